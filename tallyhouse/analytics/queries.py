@@ -138,6 +138,21 @@ def offence_specialisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return municipalities.specialisation(monthly_table(spark, data_dir))
 
 
+def pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the states' concentration curve over all years of the newest silver snapshot."""
+    return _short_list(exploration.pareto_curve(latest_silver(spark, data_dir), measure="cantidad"))
+
+
+def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the legal interests' shares over all years of the newest silver snapshot."""
+    return _short_list(exploration.shares(latest_silver(spark, data_dir), measure="cantidad"))
+
+
+def seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the commonest types' seasons over all years of the newest silver snapshot."""
+    return exploration.seasonality(latest_silver(spark, data_dir), measure="cantidad")
+
+
 def offence_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up each year at every depth of the offence hierarchy."""
     return hierarchy.hierarchy_totals(latest_silver(spark, data_dir))

@@ -16,7 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("plans", "quality", "vault", "history", "analytics", "models", "streaming")
+AREAS = (
+    "plans",
+    "quality",
+    "vault",
+    "history",
+    "analytics",
+    "models",
+    "streaming",
+    "sources",
+    "operators",
+    "functions",
+)
 
 
 def named_queries() -> dict[str, Query]:

@@ -50,7 +50,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     values = df.selectExpr(f"inline(array({', '.join(entries)}))").distinct()
     counts = values.groupBy("position").agg(F.count_if("known").alias("distinct_count"))
     profile = table_profile(df)
-    return side_by_side([profile, counts], ["position"]).select(*profile.columns, "distinct_count")
+    distinct = F.zeroifnull("distinct_count").alias("distinct_count")
+    return side_by_side([profile, counts], ["position"]).select(*profile.columns, distinct)
 
 
 def distinct_counts(

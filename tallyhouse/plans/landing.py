@@ -1,18 +1,15 @@
 """Filling a lake: landing fetched files in the raw zone, and restoring layers from an archive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import iso_utc, utc_day
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import in_parallel
 from tallyhouse.sources.files import write_files, write_table
 from tallyhouse.sources.lake import Archive, Lake
 from tallyhouse.sources.manifests import manifest_body, measure_files, parse_manifests
 from tallyhouse.sources.raw import MANIFEST_SUFFIX, RawFolder, stored_path
-from tallyhouse.sources.snapshots import SnapshotFolder, Snapshots, SnapshotTable
+from tallyhouse.sources.snapshots import Snapshots, SnapshotTable, copy_snapshots
 
 
 def land_downloads(downloads: DataFrame, lake: Lake) -> DataFrame:
@@ -71,12 +68,6 @@ def restore_raw(
         write_files(outputs, raw.root)
 
 
-def copy_snapshots(source: Snapshots, target: SnapshotFolder) -> None:
-    """Write each snapshot of ``source`` to the same date of ``target``."""
-    jobs = [partial(target.write, date, source.read(date)) for date in source.dates()]
-    in_parallel(target.spark, jobs)
-
-
 def restore_archive(archive: Archive, lake: Lake) -> None:
     """Unpack every layer of an archive into a lake."""
     restore_raw(archive.raw, archive.raw_manifests, lake.raw, archive.raw.dates())

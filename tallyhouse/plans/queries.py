@@ -1,15 +1,19 @@
 """The loading jobs as named queries: each runs into a scratch lake and returns what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.plans.bronze import load_bronze
+from tallyhouse.plans import bronze
 from tallyhouse.plans.inspection import audit_headers, audit_manifests, profile_columns
-from tallyhouse.plans.landing import copy_snapshots, land_downloads, restore_raw
-from tallyhouse.plans.monthly import load_monthly
+from tallyhouse.plans.landing import land_downloads, restore_raw
+from tallyhouse.plans.monthly import ANALYSIS_YEAR, load_monthly
 from tallyhouse.plans.refresh import refresh
 from tallyhouse.plans.silver import backfill_silver, load_silver, rerun_silver, to_silver
+from tallyhouse.schema import LINEAGE, WIDE
+from tallyhouse.session import utc_clock
 from tallyhouse.sources.delimited import file_passages
 from tallyhouse.sources.lake import Archive, Lake, open_layers
+from tallyhouse.sources.snapshots import Snapshots, copy_snapshots
 
 
 def _lake_with_latest_raw(spark: SparkSession, data_dir: str, manifests: bool) -> Lake:
@@ -19,6 +23,14 @@ def _lake_with_latest_raw(spark: SparkSession, data_dir: str, manifests: bool) -
     return lake
 
 
+def _quarantine_of(spark: SparkSession, source: Snapshots, dates: list[str]) -> DataFrame:
+    store = Lake.scratch(spark).quarantine
+    for date in dates:
+        _, quarantine = to_silver(source.read(date))
+        store.write(date, quarantine)
+    return store.read_all()
+
+
 def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each day's last fetch of every file in the raw zone, and list the manifests."""
     return land_downloads(Archive(spark, data_dir).downloads, Lake.scratch(spark))
@@ -41,9 +53,28 @@ def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_manifests(data.raw.read_all(), data.raw_manifests)
 
 
+def scan_csv_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the newest raw files with a sound header as typed rows, without storing anything."""
+    passages = file_passages(open_layers(spark, data_dir).raw.latest())
+    return bronze.wide_rows(passages, bronze.admit_by_header(passages)).select(*WIDE.names)
+
+
+def scan_csv_year(spark: SparkSession, data_dir: str, year: int = ANALYSIS_YEAR) -> DataFrame:
+    """Read one year of the newest raw files."""
+    return scan_csv_lenient(spark, data_dir).where(F.col("ano") == year)
+
+
+def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the lineage that the rows of each loadable raw file would get."""
+    data = open_layers(spark, data_dir)
+    files = bronze.admit_files(file_passages(data.raw.read_all()), data.raw_manifests)
+    loadable = files.where(F.col("status") == bronze.LOADED)
+    return bronze.stamp_lineage(loadable, utc_clock()).select("file_id", *LINEAGE)
+
+
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest raw files as a typed bronze snapshot with lineage."""
-    return load_bronze(_lake_with_latest_raw(spark, data_dir, manifests=True))
+    return bronze.load_bronze(_lake_with_latest_raw(spark, data_dir, manifests=True))
 
 
 def csv_to_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +89,14 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_to_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the null and negative month cells of the newest bronze snapshot."""
-    bronze = open_layers(spark, data_dir).bronze
-    _, quarantine = to_silver(bronze.latest())
-    if not bronze.dates():
-        return quarantine
-    return Lake.scratch(spark).quarantine.write(bronze.resolve(), quarantine)
+    source = open_layers(spark, data_dir).bronze
+    return _quarantine_of(spark, source, source.dates()[-1:])
+
+
+def write_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the quarantine of every bronze snapshot."""
+    source = open_layers(spark, data_dir).bronze
+    return _quarantine_of(spark, source, source.dates())
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

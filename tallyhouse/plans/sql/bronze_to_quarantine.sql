@@ -1,4 +1,2 @@
-SELECT *, 'negative_or_null_cantidad_source_error' AS exclusion_reason
-FROM $bronze_cells
-WHERE (cantidad IS NULL OR cantidad < 0)
-  AND _ingestion_date = (SELECT max(_ingestion_date) FROM bronze_counts)
+SELECT * FROM $write_quarantine
+WHERE _ingestion_date = (SELECT max(_ingestion_date) FROM bronze_counts)

@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import quoted, text_literal
 from tallyhouse.operators.reshape import missing_columns
 from tallyhouse.quality import figures as fig
 from tallyhouse.quality.figures import Figure, measure
-from tallyhouse.schema import INT, LONG, TEXT, Expectations, table_type
+from tallyhouse.schema import FIRST_YEAR, INT, LONG, SILVER, TEXT, Expectations, table_type
 
 PASS = "PASS"
 FAIL = "FAIL"
@@ -25,6 +25,14 @@ RESULTS = table_type(
     metrics=TEXT,
 )
 
+# What makes a single silver row faulty, as SQL conditions.
+ROW_FAULTS = {
+    "null_rows": " OR ".join(f"{column} IS NULL" for column in SILVER.names),
+    "negative_rows": "cantidad < 0",
+    "invalid_month_rows": "mes NOT BETWEEN 1 AND 12",
+    "early_year_rows": f"anio < {FIRST_YEAR}",
+}
+
 
 @dataclass(frozen=True)
 class Check:

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.profile import duplicate_keys
 from tallyhouse.operators.ranking import preview
-from tallyhouse.quality import figures, gates, reconciliation
-from tallyhouse.quality.checks import FAIL, run_checks
-from tallyhouse.schema import GRAIN
-from tallyhouse.sources.lake import Lake, Layers, open_layers
+from tallyhouse.quality import checks, figures, gates, reconciliation
+from tallyhouse.quality.checks import FAIL, Check, run_checks
+from tallyhouse.schema import GRAIN, SILVER, SNAPSHOT_DATE, Expectations
+from tallyhouse.sources.lake import Lake, Layers, latest_silver, open_layers
 
 
 def _latest_release(data: Layers) -> dict[str, DataFrame]:
     return gates.release_tables(data, *data.silver.dates()[-1:])
 
 
+def _run_one(spark: SparkSession, data_dir: str, check: Check) -> DataFrame:
+    return run_checks(_latest_release(open_layers(spark, data_dir)), [check]).drop("position")
+
+
 def validate_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether the newest bronze snapshot has its lineage columns and any rows."""
     bronze = open_layers(spark, data_dir).bronze
@@ -89,16 +93,83 @@ def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         **dict(zip(("states", "municipalities", "offence_types"), figures.CATALOG_SIZES)),
         "total": figures.SILVER_TOTAL,
     }
-    silver = open_layers(spark, data_dir).silver.latest()
+    silver = latest_silver(spark, data_dir)
     return figures.measure({figures.SUBJECT: silver}, wanted.values()).toDF(*wanted)
 
 
 def silver_duplicate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cells that the newest silver snapshot holds twice or more, with their extremes."""
     extremes = {"min_cantidad": ("min", "cantidad"), "max_cantidad": ("max", "cantidad")}
-    return duplicate_keys(open_layers(spark, data_dir).silver.latest(), GRAIN, extremes)
+    return duplicate_keys(latest_silver(spark, data_dir), GRAIN, extremes)
 
 
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten first cells of the newest silver snapshot."""
-    return preview(open_layers(spark, data_dir).silver.latest(), [*GRAIN, "cantidad"])
+    return preview(latest_silver(spark, data_dir), [*GRAIN, "cantidad"])
+
+
+def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select the rows of the newest silver snapshot that break a row-level rule."""
+    return latest_silver(spark, data_dir).where(" OR ".join(checks.ROW_FAULTS.values()))
+
+
+def wide_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up each month column of the newest bronze snapshot."""
+    return reconciliation.wide_month_totals(open_layers(spark, data_dir).bronze.latest())
+
+
+def negative_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the negative month cells of each bronze snapshot."""
+    tables = {"bronze": open_layers(spark, data_dir).bronze.read_all()}
+    return figures.measure(tables, [figures.NEGATIVE_CELLS], [SNAPSHOT_DATE])
+
+
+def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check only that the newest silver snapshot has rows."""
+    return _run_one(spark, data_dir, checks.not_empty())
+
+
+def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check only that the newest silver snapshot has all its columns."""
+    check = checks.required_columns(latest_silver(spark, data_dir), SILVER.names)
+    return _run_one(spark, data_dir, check)
+
+
+def check_no_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check only that the newest silver snapshot has no nulls."""
+    return _run_one(spark, data_dir, checks.no_nulls(SILVER.names))
+
+
+def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check only that the newest silver snapshot has no negative count."""
+    return _run_one(spark, data_dir, checks.non_negative("cantidad"))
+
+
+def check_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check only that the newest silver snapshot's months run from 1 to 12."""
+    return _run_one(spark, data_dir, checks.month_range())
+
+
+def check_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check only that the newest silver snapshot starts no earlier than the series does."""
+    return _run_one(spark, data_dir, checks.year_range(Expectations().first_year))
+
+
+def check_unique_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check only that the newest silver snapshot holds each cell once."""
+    return _run_one(spark, data_dir, checks.unique_grain(GRAIN))
+
+
+def check_catalog_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check only that the newest silver snapshot covers the whole country."""
+    return _run_one(spark, data_dir, checks.catalog_cardinality(Expectations()))
+
+
+def check_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check only that the newest silver snapshot and its quarantine hold all of bronze's cells."""
+    return _run_one(spark, data_dir, checks.row_reconciliation())
+
+
+def check_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check only that the newest silver snapshot and its quarantine add up to bronze's total."""
+    return _run_one(spark, data_dir, checks.total_reconciliation())

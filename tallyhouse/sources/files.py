@@ -1,6 +1,6 @@
 """Files and Parquet tables on any file system that the cluster can reach."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -91,13 +91,13 @@ def write_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFr
     return dict(zip(tables, in_parallel(spark, jobs)))
 
 
-def table_inventory(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """The ``row_count`` and stored ``size_mb`` of tables that lie under their names in ``root``."""
+def table_inventory(tables: Mapping[str, DataFrame], path: Callable[[str], str]) -> DataFrame:
+    """The ``row_count`` and ``size_mb`` of stored tables; ``path`` tells where each name lies."""
     return stack(
         table.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            mebibytes(F.lit(Folder(table.sparkSession, f"{root}/{name}").size())).alias("size_mb"),
+            mebibytes(F.lit(Folder(table.sparkSession, path(name)).size())).alias("size_mb"),
         )
         for name, table in tables.items()
     )

@@ -51,6 +51,16 @@ class Lake:
 class Archive:
     """A read-only copy of a lake with one Parquet table per layer, all its dates together."""
 
+    TABLES = (
+        "downloads",
+        "raw_files",
+        "raw_manifests",
+        "bronze_counts",
+        "silver_counts",
+        "quarantine_counts",
+        "monthly_counts",
+    )
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = tune_scans(spark)
         self.root = root.rstrip("/")

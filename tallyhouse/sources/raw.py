@@ -1,9 +1,8 @@
 """The raw zone: the publisher's files, byte for byte, in dated folders with their manifests."""
 
 from dataclasses import dataclass
-from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +11,7 @@ from tallyhouse.functions.numbers import MEBIBYTE
 from tallyhouse.schema import LONG, TEXT, table_type
 from tallyhouse.sources.delimited import ENCODING, file_passages, line_passages
 from tallyhouse.sources.files import empty_table
-from tallyhouse.sources.snapshots import DatedFolders, Snapshots
+from tallyhouse.sources.snapshots import DatedFolders, Snapshots, SnapshotTable
 
 FILE_KEY = ("file_id", "ingestion_date", "raw_filename")
 MANIFEST_SUFFIX = ".manifest.json"
@@ -21,6 +20,8 @@ MANIFEST_SUFFIX = ".manifest.json"
 WHOLE_FILE_BYTES = 32 * MEBIBYTE
 
 _LISTING = table_type(**dict.fromkeys(FILE_KEY, TEXT), length=LONG, content=T.BinaryType())
+_IS_DATA = "NOT endswith(_metadata.file_name, '.json')"
+_IS_MANIFEST = f"endswith(_metadata.file_name, '{MANIFEST_SUFFIX}')"
 
 
 @dataclass(frozen=True)
@@ -32,73 +33,60 @@ class RawRelease:
     manifests: DataFrame
 
 
-def stored_path(date: ColumnLike, name: ColumnLike, subfolder: Column | None = None) -> Column:
-    """Where a file belongs below the raw zone's root.
-
-    Names come from outside, so whatever could leave the folder, hide the file from Spark or pass
-    for a manifest is percent-encoded. Letters, digits, spaces, dots, dashes and underscores stay.
-    """
-    name = _escaped(name)
-    for pattern, escape in [(r"\A\.", "%2E"), (r"\A_", "%5F"), (r"\.(?=json\z|_COPYING_)", "%2E")]:
-        name = F.regexp_replace(name, pattern, escape)
-    folder = F.concat(F.lit("ingestion_date="), F.replace(_escaped(date), F.lit(" "), F.lit("%20")))
-    return F.concat_ws("/", folder, F.lit(None) if subfolder is None else subfolder, name)
-
-
-def _escaped(text: ColumnLike) -> Column:
-    return F.replace(F.translate(F.url_encode(text), "+", " "), F.lit("*"), F.lit(quote("*")))
-
-
-def _unescaped(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit(quote("+")))), text)
-
-
 class RawFolder(DatedFolders, Snapshots):
     """Dated folders of raw files. A file's ``file_id`` is its path below the root."""
 
     def read(self, *dates: str) -> DataFrame:
         """The data files of these dates, each with its ``content`` of up to 2 GiB."""
-        return self._scan(dates)[0].drop("length")
+        files, _ = self._scan(self.complete_paths(*dates))
+        return files.drop("length")
 
     def manifests(self, *dates: str) -> DataFrame:
         """The ``body`` of each manifest of these dates, under the ``file_id`` it describes."""
-        return self._scan(dates)[1]
+        _, manifests = self._scan(self.complete_paths(*dates))
+        return manifests
 
     def release(
         self, date: str | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
     ) -> RawRelease:
-        """The files of one date, the newest by default, ready to be cut into records."""
+        """The files of one date, the newest by default, of any size and ready to be parsed."""
         date = self.resolve(date)
-        files, manifests = self._scan([date])
+        files, manifests = self._scan([self.path(date)])
         passages = file_passages(files.where(F.col("length") <= whole_file_bytes).drop("length"))
         if files.where(F.col("length") > whole_file_bytes).count():
             lines = self._lines(date, whole_file_bytes)
             passages = passages.unionByName(line_passages(lines, FILE_KEY))
         return RawRelease(date, passages, manifests)
 
-    def _scan(self, dates) -> tuple[DataFrame, DataFrame]:
-        if paths := self.complete_paths(*dates):
-            scan = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-            name = F.col("_metadata.file_name")
-            files, sidecars = (
-                self._identified(scan.where(wanted), "length", "content")
-                for wanted in (~name.endswith(".json"), name.endswith(MANIFEST_SUFFIX))
-            )
-        else:
-            files = sidecars = empty_table(self.spark, _LISTING)
+    def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
+        """Stream the data files of all dates as they land."""
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+        scan = self.spark.readStream.load(self.root, "binaryFile", schema, **options)
+        return self._identified(scan.where(_IS_DATA), "content")
+
+    def manifests_beside(self, files: DataFrame) -> DataFrame:
+        """The manifests in the folders of these files, even while more is being landed there."""
+        dates = SnapshotTable(files, date_column="ingestion_date").dates()
+        _, manifests = self._scan([self.path(date) for date in dates])
+        return manifests
+
+    def _scan(self, folders: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The data files and the manifests of these folders, from one listing."""
+        files = sidecars = empty_table(self.spark, _LISTING)
+        if folders:
+            scan = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+            files = self._identified(scan.where(_IS_DATA), "length", "content")
+            sidecars = self._identified(scan.where(_IS_MANIFEST), "content")
         described = F.left("file_id", F.length("file_id") - len(MANIFEST_SUFFIX))
         body = F.col("content").cast("string")
         return files, sidecars.select(described.alias("file_id"), body.alias("body"))
 
     def _lines(self, date: str, above_bytes: int) -> DataFrame:
         scan = self.spark.read.text(self.path(date), lineSep="\n", recursiveFileLookup=True)
-        large = scan.where(
-            (F.col("_metadata.file_size") > above_bytes)
-            & ~F.col("_metadata.file_name").endswith(".json")
-        )
         # A scan meets a block's lines in file order on every attempt, so the numbers are stable.
         return self._identified(
-            large,
+            scan.where(_IS_DATA).where(F.col("_metadata.file_size") > above_bytes),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),
             F.decode(F.col("value").cast("binary"), ENCODING).alias("text"),
@@ -113,3 +101,35 @@ class RawFolder(DatedFolders, Snapshots):
             _unescaped(F.substring_index("file_id", "/", -1)).alias("raw_filename"),
             *located.columns[1:],
         )
+
+
+def read_fetched_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that some other tool has fetched, as downloads made when they were last modified."""
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+        F.xxhash64("path").alias("download_id"),
+        F.col("path").alias("source_url"),
+        _unescaped(F.col("_metadata.file_name")).alias("raw_filename"),
+        F.col("modificationTime").alias("fetched_at"),
+        "content",
+    )
+
+
+def stored_path(date: ColumnLike, name: ColumnLike, subfolder: Column | None = None) -> Column:
+    """Where a file belongs below the raw zone's root.
+
+    Names come from outside, so whatever could leave the folder, hide the file from Spark or pass
+    for a manifest is percent-encoded. Letters, digits, spaces, dots, dashes and underscores stay.
+    """
+    name = _escaped(name)
+    for pattern, escape in [(r"\A\.", "%2E"), (r"\A_", "%5F"), (r"\.(?=json\z|_COPYING_)", "%2E")]:
+        name = F.regexp_replace(name, pattern, escape)
+    folder = F.concat(F.lit("ingestion_date="), F.replace(_escaped(date), F.lit(" "), F.lit("%20")))
+    return F.concat_ws("/", folder, F.lit(None) if subfolder is None else subfolder, name)
+
+
+def _escaped(text: ColumnLike) -> Column:
+    return F.replace(F.translate(F.url_encode(text), "+", " "), F.lit("*"), F.lit("%2A"))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -7,7 +7,7 @@ reads one of them or compares them; it never adds them up. Dates compare as text
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import SnapshotNotFound
 from tallyhouse.schema import SNAPSHOT_DATE
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.files import Folder, empty_table, write_table, write_tables
 
 
@@ -173,3 +174,9 @@ class TableSetFolder(DatedFolders):
         """Replace these tables of one snapshot, and return them as stored."""
         with self.publishing(date):
             return write_tables(tables, self.path(date))
+
+
+def copy_snapshots(source: Snapshots, target: SnapshotFolder) -> None:
+    """Write each snapshot of ``source`` to the same date of ``target``."""
+    jobs = [partial(target.write, date, source.read(date)) for date in source.dates()]
+    in_parallel(target.spark, jobs)

@@ -37,10 +37,10 @@ LOAD_LOG = table_type(
 class BronzeLoad(StreamJob):
     """Raw files to bronze, each under its own date, with a log line per file, loaded or not.
 
-    ``manifests`` is called for every batch, so manifests that arrive meanwhile are seen.
+    ``manifests`` is called with every batch of files, so manifests that arrive meanwhile are seen.
     """
 
-    def __init__(self, spark: SparkSession, root: str, manifests: Callable[[], DataFrame]):
+    def __init__(self, spark: SparkSession, root: str, manifests: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, root)
         self.manifests = manifests
         self.bronze = SnapshotFolder(spark, f"{self.root}/bronze", BRONZE)
@@ -48,7 +48,7 @@ class BronzeLoad(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         passages = file_passages(batch)
-        admissions = pin(admit_files(passages, self.manifests()))
+        admissions = pin(admit_files(passages, self.manifests(batch)))
         rows = pin(wide_rows(passages, admissions))
         bronze = stamp_lineage(rows, utc_clock()).select(*BRONZE.names)
         loads = rows.groupBy("file_id").agg(

@@ -8,17 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.quality.checks import status
-from tallyhouse.schema import (
-    BYTE,
-    FIRST_YEAR,
-    LONG,
-    MONTHS,
-    SILVER,
-    SNAPSHOT_DATE,
-    TEXT,
-    table_type,
-)
+from tallyhouse.quality.checks import ROW_FAULTS, status
+from tallyhouse.schema import BYTE, LONG, MONTHS, SNAPSHOT_DATE, TEXT, table_type
 from tallyhouse.sources.manifests import measure_files
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.sinks import UpsertTable
@@ -74,25 +65,18 @@ class VersionRegister(Monitor):
 class FileQuality(Monitor):
     """For each source file, how many of its silver rows break each row-level rule."""
 
-    RULES = {
-        "null_rows": " OR ".join(f"{column} IS NULL" for column in SILVER.names),
-        "negative_rows": "cantidad < 0",
-        "invalid_month_rows": "mes NOT BETWEEN 1 AND 12",
-        "early_year_rows": f"anio < {FIRST_YEAR}",
-    }
-
     keys = ("ingestion_date", "source_file")
     schema = table_type(
-        **dict.fromkeys(keys, TEXT), row_count=LONG, **dict.fromkeys(RULES, LONG), status=TEXT
+        **dict.fromkeys(keys, TEXT), row_count=LONG, **dict.fromkeys(ROW_FAULTS, LONG), status=TEXT
     )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         file = {"ingestion_date": F.col(SNAPSHOT_DATE), "source_file": F.col("_source_file")}
         counts = arrivals.withColumns(file).groupBy(*self.keys).agg(
             F.count("*").alias("row_count"),
-            *(F.expr(f"count_if({rule}) AS {name}") for name, rule in self.RULES.items()),
+            *(F.expr(f"count_if({rule}) AS {name}") for name, rule in ROW_FAULTS.items()),
         )
-        return counts.withColumn("status", status(F.greatest(*self.RULES) == 0))
+        return counts.withColumn("status", status(F.greatest(*ROW_FAULTS) == 0))
 
 
 class StateMonthTotals(Monitor):

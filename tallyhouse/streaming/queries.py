@@ -13,7 +13,7 @@ from tallyhouse.streaming.monitors import FileQuality, StateMonthTotals, Version
 def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw files into bronze as they arrive, and return the log of loads and refusals."""
     archive = Archive(spark, data_dir)
-    job = BronzeLoad(spark, scratch_folder(spark), lambda: archive.table("raw_manifests"))
+    job = BronzeLoad(spark, scratch_folder(spark), lambda files: archive.raw_manifests)
     return job.catch_up(read_arrivals(spark, archive.path("raw_files"), RAW_FILES)).drop("reason")
 
 

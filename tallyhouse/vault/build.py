@@ -110,6 +110,6 @@ def load_vault(silver: Snapshots, lake: Lake, date: str | None = None) -> DataFr
     """Store the vault of a silver snapshot, the newest by default, and list its tables."""
     date = silver.resolve(date)
     stored = lake.vault.write(date, build_vault(silver.read(date)))
-    return table_inventory(stored, lake.vault.path(date)).select(
+    return table_inventory(stored, lambda name: f"{lake.vault.path(date)}/{name}").select(
         "table_name", F.lit(date).alias("ingestion_date"), "row_count", "size_mb"
     )

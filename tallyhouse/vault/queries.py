@@ -4,10 +4,11 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.sources.lake import Lake, open_layers
+from tallyhouse.sources.lake import Lake, latest_silver, open_layers
 from tallyhouse.vault import model, validation
-from tallyhouse.vault.build import build_hub, build_link, build_satellite, load_vault
+from tallyhouse.vault.build import build_hub, build_link, build_satellite, build_vault, load_vault
 from tallyhouse.vault.mart import load_state_mart
 
 
@@ -25,6 +26,12 @@ def _stored_hub(spark: SparkSession, data_dir: str, hub: model.Hub) -> DataFrame
     return _stored_table(spark, data_dir, hub.name, partial(build_hub, hub=hub))
 
 
+def _assertions(spark: SparkSession, data_dir: str, named: str) -> DataFrame:
+    silver = latest_silver(spark, data_dir)
+    results = validation.check_vault(build_vault(silver), silver)
+    return results.where(F.col("check_name").rlike(named))
+
+
 def hub_entidad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hub of states."""
     return _stored_hub(spark, data_dir, model.STATE)
@@ -82,4 +89,29 @@ def vault_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hash keys that stand for more than one description."""
-    return validation.conflicting_hub_keys(open_layers(spark, data_dir).silver.latest())
+    return validation.conflicting_hub_keys(latest_silver(spark, data_dir))
+
+
+def vault_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foretell, without storing the vault, its assertions on tables and their rows."""
+    return _assertions(spark, data_dir, "_(exists|rows)$")
+
+
+def vault_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foretell, without storing the vault, its assertions on null keys and hashdiffs."""
+    return _assertions(spark, data_dir, "_null_")
+
+
+def vault_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foretell, without storing the vault, its assertions on repeated keys."""
+    return _assertions(spark, data_dir, "_duplicate_keys$")
+
+
+def vault_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foretell, without storing the vault, its assertions on orphans."""
+    return _assertions(spark, data_dir, "_orphans$")
+
+
+def vault_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foretell, without storing the vault, whether its satellite adds up to silver."""
+    return _assertions(spark, data_dir, "_total$")

@@ -8,16 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.catalog import equivalent_sql
-
-TABLES = (
-    "downloads",
-    "raw_files",
-    "raw_manifests",
-    "bronze_counts",
-    "silver_counts",
-    "quarantine_counts",
-    "monthly_counts",
-)
+from tallyhouse.sources.lake import Archive
 
 # Queries with a clock reading, a file size or free text: that column, and the SQL for the others.
 PARTLY_STATED = {
@@ -26,13 +17,15 @@ PARTLY_STATED = {
     "quality_suite": ("message", "latest_checks"),
     "quality_report": ("generated_at_utc", "report_summaries_without_time"),
     "silver_to_vault": ("size_mb", "vault_inventory_without_sizes"),
+    "table_inventory": ("size_mb", "archive_table_rows"),
+    "stamp_lineage": ("_load_datetime_utc", "lineage_of_loadable_files"),
 }
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in Archive.TABLES:
             path = Path(data_dir, f"{name}.parquet")
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
