@@ -33,7 +33,8 @@ def adjusted_index(
     jobs = [lambda: pin(_cohorts(silver)), lambda: pin(_calendars(silver))]
     cohorts, calendars = in_parallel(silver.sparkSession, jobs)
     sizes = cohorts.groupBy(TYPE).agg(F.sum(F.size("present")).alias("size"))
-    fit = _fit_per_type if sizes.where(F.col("size") > one_task_periods).isEmpty() else _fit_by_joins
+    all_small = sizes.where(F.col("size") > one_task_periods).isEmpty()
+    fit = _fit_per_type if all_small else _fit_by_joins
     fitted = calendars.join(fit(cohorts, calendars, iterations), TYPE)
 
     mean = _array_sum(F.col("index")) / F.size("index")
@@ -61,7 +62,8 @@ def _cohorts(silver: DataFrame) -> DataFrame:
 
 def _calendars(silver: DataFrame) -> DataFrame:
     """Per type, arrays in time order of each ``period``, its ``total`` and ``municipalities``."""
-    series = aggregate_by_month(reported(silver, *PAIR), [*PAIR, "anio"], {"n": ("sum", "cantidad")})
+    sums = {"n": ("sum", "cantidad")}
+    series = aggregate_by_month(reported(silver, *PAIR), [*PAIR, "anio"], sums)
     periods = series.groupBy(TYPE, month_index().alias("period")).agg(
         F.sum("n").alias("total"), F.count("*").alias("municipalities")
     )

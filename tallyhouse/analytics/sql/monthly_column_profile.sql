@@ -1,7 +1,8 @@
 WITH columns AS (
   SELECT column_name, row_number() OVER ()::INT AS position,
          CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
-              WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(column_type) END AS data_type
+              WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(column_type) END
+                AS data_type
   FROM (DESCRIBE monthly_counts)
 ), counts AS (
   UNPIVOT (

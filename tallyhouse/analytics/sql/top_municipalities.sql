@@ -1,4 +1,5 @@
-SELECT row_number() OVER (ORDER BY sum(incidencia) DESC, cvegeo, municipio, entidad)::INT AS position,
+SELECT row_number() OVER (ORDER BY sum(incidencia) DESC, cvegeo, municipio, entidad)::INT
+  AS position,
        cvegeo, municipio, entidad, municipio || ' (' || entidad || ')' AS label,
        sum(incidencia)::BIGINT AS total
 FROM monthly_counts

@@ -11,5 +11,6 @@ WITH RECURSIVE passes(clave_municipio, tipo_delito, kept) AS (
 )
 SELECT clave_municipio, tipo_delito, min(len(kept)) AS months_kept,
        max(len(kept)) - min(len(kept)) AS months_dropped,
-       arg_min(list_avg(kept), len(kept)) AS baseline_mean, min(list_max(kept))::BIGINT AS baseline_max
+       arg_min(list_avg(kept), len(kept)) AS baseline_mean,
+       min(list_max(kept))::BIGINT AS baseline_max
 FROM passes GROUP BY ALL

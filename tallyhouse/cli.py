@@ -112,7 +112,7 @@ def _stream(lake: Lake, args: Namespace) -> DataFrame:
 
 
 def _sql(lake: Lake, args: Namespace) -> DataFrame:
-    register_views(open_layers(lake.spark, lake.root))
+    register_views(lake if lake.silver.dates() else open_layers(lake.spark, lake.root))
     return lake.spark.sql(args.statement)
 
 

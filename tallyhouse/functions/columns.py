@@ -1,4 +1,4 @@
-"""Naming columns and quoting text safely."""
+"""Helpers for writing expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,15 @@ def as_column(column: ColumnLike) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def computed_once(column: Column) -> Column:
+    """The same values, for a ``select`` of their own, but never inlined into later expressions.
+
+    The optimizer copies a projected expression into every place where a later filter uses it,
+    including the bodies of array functions. It leaves the output of a generator alone.
+    """
+    return F.explode(F.array(column))
+
+
 def quoted(name: str) -> str:
     """``name`` as an identifier, so that ``Cve. Municipio`` is not read as a struct's field."""
     return "`" + name.replace("`", "``") + "`"

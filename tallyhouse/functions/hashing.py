@@ -19,7 +19,7 @@ def joined_key(first: ColumnLike, *others: ColumnLike) -> Column:
 
 def case_blind_key(*parts: ColumnLike) -> Column:
     """A key that ignores the parts' case and outer spaces."""
-    return upper_case(joined_key(*map(F.trim, parts)))
+    return joined_key(*(upper_case(F.trim(part)) for part in parts))
 
 
 def hash_key(prefix: str, *parts: ColumnLike) -> Column:

@@ -31,7 +31,7 @@ def forecast_year(silver: DataFrame, year: int) -> DataFrame:
     seasons = _seasonal_factors(years.where(F.col("anio") < year))
     months = (
         lookup(years.where(F.col("anio") <= year), seasons, ["tipo_delito"])
-        .select(*PAIR, "anio", "season", F.posexplode(F.array(*PIVOT_MONTHS)).alias("slot", "total"))
+        .select("*", F.posexplode(F.array(*PIVOT_MONTHS)).alias("slot", "total"))
         .selectExpr(*PAIR, "anio", "tinyint(slot + 1) AS mes", "total", "season[slot] AS factor")
     )
     series = months.groupBy(*PAIR).agg(

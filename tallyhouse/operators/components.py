@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two BIGINT columns. A component's least node gets no row of its own.
     """
-    links = pin(_contract_batches(_downward(edges)))
+    links = pin(_solve_batches(_downward(edges)))
     while not _is_star_forest(links):
         links = pin(_small_star(_large_star(links)))
     return links.toDF("node", "component")
@@ -27,10 +27,10 @@ def _downward(edges: DataFrame) -> DataFrame:
     return ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _solve_batches(links: DataFrame) -> DataFrame:
     """Solve each batch of neighbouring edges on the spot, which spares most passes a shuffle."""
 
-    def contract(batches):
+    def solve(batches):
         import numpy as np
         import pyarrow as pa
 
@@ -44,7 +44,7 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             below = root != np.arange(len(nodes))
             yield pa.record_batch({"high": nodes[below], "low": nodes[root[below]]})
 
-    return links.sortWithinPartitions("low").mapInArrow(contract, "high bigint, low bigint")
+    return links.sortWithinPartitions("low").mapInArrow(solve, "high bigint, low bigint")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

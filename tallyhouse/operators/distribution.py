@@ -100,7 +100,9 @@ def box_outliers(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return boxed.where(_outside_fences(F.col(value), F.col("q1"), F.col("q3")))
 
 
-def percentile_tiers(df: DataFrame, value: str, by: Sequence[str] = (), tiers: int = 5) -> DataFrame:
+def percentile_tiers(
+    df: DataFrame, value: str, by: Sequence[str] = (), tiers: int = 5
+) -> DataFrame:
     """Add each row's ``percentile``, the share of its group with a smaller value, and its ``tier``.
 
     Tiers are equal bands of percentiles, numbered from 1. Equal values share both.

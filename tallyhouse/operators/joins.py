@@ -69,16 +69,21 @@ def salted_join(
 
 def unseen(candidates: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """The candidates whose key is not stored yet. Both have one row per key and may be large."""
-    return candidates.join(stored.select(*on).hint("merge"), list(on), "anti")
+    # Spark would push an anti join below the grouping that made the candidates' keys unique, and
+    # shuffle the raw rows, hot keys and all. An outer join stays where it is written.
+    marks = stored.select(*on, F.lit(True).alias("_stored")).hint("merge")
+    return candidates.join(marks, list(on), "left").where("_stored IS NULL").drop("_stored")
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, on: Sequence[str]) -> DataFrame:
     """The child's keys that the parent lacks, with the ``rows`` that carry each.
 
-    A null key is always an orphan. Counting comes before the join, so no key is hot in it.
+    A null key is always an orphan. Both sides are counted in one grouping, so no key is hot.
     """
-    counts = child.groupBy(*on).agg(F.count("*").alias("rows"))
-    return counts.join(parent.select(*on).distinct(), list(on), "anti")
+    uses = child.select(*on, F.lit(1).alias("pointer")).union(parent.select(*on, F.lit(0)))
+    counts = uses.groupBy(*on).agg(F.sum("pointer").alias("rows"), F.min("pointer").alias("alone"))
+    incomplete = " OR ".join(f"{quoted(name)} IS NULL" for name in on)
+    return counts.where(f"rows > 0 AND (alone = 1 OR {incomplete})").drop("alone")
 
 
 def key_audit(keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:

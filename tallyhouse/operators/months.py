@@ -3,11 +3,15 @@
 A long table repeats its wide text keys twelve times a year, and its cells are nearly all distinct,
 so a plain ``GROUP BY keys, mes`` gains nothing from partial aggregation. Grouping by the keys alone
 with one accumulator per month gives the same figures for a twelfth of the shuffled rows.
+
+In such a *folded* row each aggregate is an array of twelve, and the bits of ``_filled`` tell which
+months had rows. ``_dozen`` is 0 for months 1 to 12; any other month, or a null one, goes to a row
+with another value, so that none is lost or merged.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, as_column, quoted
@@ -15,37 +19,46 @@ from tallyhouse.functions.columns import ColumnLike, as_column, quoted
 # Result name -> (SQL aggregate function that skips nulls, its argument).
 Aggregates = Mapping[str, tuple[str, ColumnLike]]
 
+ALL_MONTHS = (1 << 12) - 1
 
-def fold_months(df: DataFrame, keys: Sequence[str], aggregates: Aggregates) -> DataFrame:
-    """Group by ``keys``, giving each aggregate as an array with one place per ``mes``.
 
-    Months outside 1..12 and null months go to rows of their own, so none is lost or merged.
-    """
+def fold_months(df: DataFrame, keys: Sequence[str], aggregates: Aggregates) -> DataFrame:
+    """Group by ``keys`` and the TINYINT ``mes`` into folded rows."""
     staged = df.select(
         *keys,
-        F.expr("floor((CAST(mes AS INT) - 1) / 12) AS _dozen"),
-        F.expr("coalesce(pmod(CAST(mes AS INT) - 1, 12), 0) AS _slot"),
+        F.expr("floor((int(mes) - 1) / 12) AS _dozen"),
+        F.expr("coalesce(pmod(int(mes) - 1, 12), 0) AS _slot"),
         *(as_column(argument).alias(name) for name, (_, argument) in aggregates.items()),
     )
-
-    def by_slot(name: str, function: str) -> str:
-        slots = (f"{function}(IF(_slot = {slot}, {name}, NULL))" for slot in range(12))
-        return f"array({', '.join(slots)}) AS {name}"
-
     return staged.groupBy(*keys, "_dozen").agg(
         F.expr("bit_or(shiftleft(1, _slot)) AS _filled"),
-        *(F.expr(by_slot(quoted(name), function)) for name, (function, _) in aggregates.items()),
+        *(
+            _per_slot(f"{function}(IF(_slot = {{slot}}, {quoted(name)}, NULL))").alias(name)
+            for name, (function, _) in aggregates.items()
+        ),
+    )
+
+
+def refold_months(folded: DataFrame, keys: Sequence[str], sql: Mapping[str, str]) -> DataFrame:
+    """Group folded rows again by other keys, month by month, with named SQL aggregates.
+
+    In the SQL, ``NAME[{slot}]`` is an earlier aggregate's value for the month, and ``{filled}``
+    whether the folded row has that month at all.
+    """
+    return folded.groupBy(*keys, "_dozen").agg(
+        F.expr("bit_or(_filled) AS _filled"),
+        *(_per_slot(aggregate).alias(name) for name, aggregate in sql.items()),
     )
 
 
 def unfold_months(folded: DataFrame, aggregates: Iterable[str]) -> DataFrame:
-    """Turn the result of ``fold_months`` into one row per ``mes`` that had rows."""
+    """One row per ``mes`` that had rows, with that month's value of each of ``aggregates``."""
     aggregates = list(aggregates)
     others = (name for name in folded.columns if name not in {"_dozen", "_filled", *aggregates})
     slots = folded.selectExpr("*", "explode(sequence(0, 11)) AS _slot")
     return slots.where("getbit(_filled, _slot) = 1").selectExpr(
         *map(quoted, others),
-        "CAST(_dozen * 12 + _slot + 1 AS TINYINT) AS mes",
+        "tinyint(_dozen * 12 + _slot + 1) AS mes",
         *(f"{name}[_slot] AS {name}" for name in map(quoted, aggregates)),
     )
 
@@ -60,3 +73,8 @@ def aggregate_by_month(
     """
     folded = fold_months(df, keys, aggregates)
     return unfold_months(folded.repartition(*cluster_by) if cluster_by else folded, aggregates)
+
+
+def _per_slot(sql: str) -> Column:
+    slots = (sql.format(slot=slot, filled=f"getbit(_filled, {slot}) = 1") for slot in range(12))
+    return F.expr(f"array({', '.join(slots)})")

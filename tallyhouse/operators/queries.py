@@ -78,7 +78,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each silver snapshot's codes and names of places; a surplus of names is misspellings."""
+    """Count each silver snapshot's place codes and place names, to reveal misspellings."""
     columns = {
         "state_codes": "clave_entidad",
         "state_names": "entidad",

@@ -63,7 +63,9 @@ def running_totals_by_block(
     )
     within = _so_far(Window.partitionBy("_key").orderBy(*order_by))
     running = {name: F.col(name) + F.sum(amount).over(within) for name, amount in amounts.items()}
-    return df.select("*", key).join(offsets, "_key").withColumns(running).drop("_key")
+    # The hint makes the join's shuffle the window's too, whatever Spark estimates the sizes to be.
+    placed = df.select("*", key).join(offsets.hint("shuffle_hash"), "_key")
+    return placed.withColumns(running).drop("_key")
 
 
 def _so_far(order: WindowSpec) -> WindowSpec:

@@ -80,13 +80,18 @@ def wide_rows(passages: DataFrame, admissions: DataFrame) -> DataFrame:
     texts = passages.select("file_id", "text", "has_header")
     rows = records(lookup(texts, admitted, ["file_id"])).where("NOT is_header")
 
-    def typed(place: int) -> Column:
-        field = F.expr(f"get(fields, places[{place}])")
-        return lenient_long(field) if WIDE[place].dataType == LONG else F.nullif(field, F.lit(""))
-
-    return rows.select(
-        *admitted.drop("places").columns,
-        *(typed(place).alias(name) for place, name in enumerate(WIDE.names)),
+    # Parsing all numbers in one loop keeps the generated code small enough for the JIT compiler.
+    numbers = [field.name for field in WIDE if field.dataType == LONG]
+    places = F.expr(f"array({', '.join(f'places[{WIDE.names.index(name)}]' for name in numbers)})")
+    parsed = F.transform(places, lambda place: lenient_long(F.get("fields", place)))
+
+    def typed(name: str) -> str:
+        if name in numbers:
+            return f"numbers[{numbers.index(name)}] AS {name}"
+        return f"nullif(get(fields, places[{WIDE.names.index(name)}]), '') AS {name}"
+
+    return rows.withColumn("numbers", parsed).selectExpr(
+        *admitted.drop("places").columns, *map(typed, WIDE.names)
     )
 
 

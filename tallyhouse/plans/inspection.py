@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import computed_once
 from tallyhouse.functions.numbers import lenient_long
 from tallyhouse.functions.text import snake_case
 from tallyhouse.schema import WIDE
@@ -54,7 +55,7 @@ def header_layouts(passages: DataFrame) -> DataFrame:
 
     ``missing``, ``clashing`` (repeated) and ``extra`` are sorted arrays of names.
     """
-    named = headers(passages).withColumn("names", F.transform("header", snake_case))
+    named = headers(passages).withColumn("names", computed_once(F.transform("header", snake_case)))
     expected = F.lit(WIDE.names)
     given = F.array_remove("names", "")
 

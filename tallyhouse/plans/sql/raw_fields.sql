@@ -1,6 +1,7 @@
 -- One row per field of every raw file; record 1 is the header. Latin-1 bytes are code points.
 WITH decoded AS (
-  SELECT file_id, ('"' || regexp_replace(hex(content), '(..)', '\\u00\1', 'g') || '"') ->> '$' AS text
+  SELECT file_id,
+         ('"' || regexp_replace(hex(content), '(..)', '\\u00\1', 'g') || '"') ->> '$' AS text
   FROM raw_files
 ), records AS (
   SELECT file_id, generate_subscripts(found, 1) AS record, unnest(found) AS line

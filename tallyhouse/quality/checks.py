@@ -55,26 +55,26 @@ def status(passed: Column) -> Column:
     return F.when(passed, PASS).otherwise(FAIL)
 
 
-def run_checks(
-    tables: Mapping[str, DataFrame], checks: Sequence[Check], by: Sequence[str] = ()
-) -> DataFrame:
-    """One result per check, and per ``by`` if given, with its metrics as JSON text.
+def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One result per check, with its metrics as JSON text.
 
     ``tables`` holds the table under test as ``SUBJECT`` and, for the reconciliation checks,
     ``bronze`` and ``quarantine``. A check that lacks a column fails, and the others still run.
     """
-    measured = measure(tables, (figure for check in checks for figure in check.figures), by)
-    results = ", ".join(_result(at, check) for at, check in enumerate(checks, start=1))
-    return measured.selectExpr(*by, f"inline(array({results}))")
+    measured = measure(tables, (figure for check in checks for figure in check.figures))
+    results = ", ".join(_result(at, check, tables) for at, check in enumerate(checks, start=1))
+    return measured.selectExpr(f"inline(array({results}))")
 
 
-def _result(position: int, check: Check) -> str:
+def _result(position: int, check: Check, tables: Mapping[str, DataFrame]) -> str:
     observed = f"bigint({check.observed})"
+    measurable = all(figure.is_measurable(tables) for figure in check.figures)
+    passes = (check.passes or f"{observed} = 0") if measurable else "false"
     opening = text_literal(f"Expected {check.expectation}; observed ")
     fields = (
         position,
         text_literal(check.name),
-        f"IF({check.passes or observed + ' = 0'}, '{PASS}', '{FAIL}')",
+        f"IF({passes}, '{PASS}', '{FAIL}')",
         text_literal(check.severity),
         observed,
         f"concat({opening}, coalesce(string({observed}), 'nothing'), '.')",

@@ -27,6 +27,9 @@ class Figure:
     table: str = SUBJECT
     if_empty: str = "0"
 
+    def is_measurable(self, tables: Mapping[str, DataFrame]) -> bool:
+        return not missing_columns(tables[self.table], self.columns)
+
 
 @dataclass(frozen=True, kw_only=True)
 class Aggregate(Figure):
@@ -95,7 +98,7 @@ def measure(
     A figure is null if its table lacks a column that it needs.
     """
     figures = list(dict.fromkeys(figures))
-    feasible = [f for f in figures if not missing_columns(tables[f.table], f.columns)]
+    feasible = [figure for figure in figures if figure.is_measurable(tables)]
     passes = [
         result
         for name, table in tables.items()

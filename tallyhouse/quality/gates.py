@@ -79,11 +79,9 @@ def enforce(results: DataFrame, subject: str, strict: bool = True) -> DataFrame:
         if result["status"] != PASS:
             failures.append(result)
     if strict and failures:
-        first = failures[0]
-        raise GateFailed(
-            f"{subject} failed at check {first['position']}, {first['check_name']}:"
-            f" observed {first['observed']}."
-        )
+        first = failures[0].asDict()
+        place = f"{first.pop('position')}, {first.pop('check_name')}"
+        raise GateFailed(f"{subject} failed at check {place}: {first}")
     return results
 
 

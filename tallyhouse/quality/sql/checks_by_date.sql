@@ -1,5 +1,6 @@
 WITH nulls AS (
-  SELECT ingestion_date, sum(null_count)::BIGINT AS null_values FROM $silver_nulls_by_date GROUP BY 1
+  SELECT ingestion_date, sum(null_count)::BIGINT AS null_values FROM $silver_nulls_by_date
+  GROUP BY 1
 )
 SELECT ingestion_date, position, check_name,
        IF(coalesce(passed, observed = 0), 'PASS', 'FAIL') AS status,

@@ -28,7 +28,8 @@ WITH silver AS (
 SELECT _ingestion_date AS ingestion_date, silver.* EXCLUDE (_ingestion_date),
        coalesce(bronze.n, 0) AS bronze_rows, coalesce(bronze.total, 0)::BIGINT AS bronze_total_raw,
        coalesce(negatives, 0) AS negative_sentinel_rows,
-       coalesce(held.n, 0) AS quarantined_rows, coalesce(held.total, 0)::BIGINT AS quarantined_total,
+       coalesce(held.n, 0) AS quarantined_rows,
+       coalesce(held.total, 0)::BIGINT AS quarantined_total,
        12 * bronze_rows - quarantined_rows AS expected_silver_rows,
        silver_total + quarantined_total - bronze_total_raw AS difference
 FROM silver LEFT JOIN bronze USING (_ingestion_date) LEFT JOIN held USING (_ingestion_date)

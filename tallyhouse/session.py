@@ -10,14 +10,12 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Count tables compress to two bytes a row, so Spark's smallest default split of 4 MiB would put
-# millions of rows in one task while other cores idle.
-SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
-
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -35,8 +33,17 @@ def build_session(
 
 
 def tune_scans(spark: SparkSession) -> SparkSession:
-    """Apply those of ``SCAN_SETTINGS`` that the session's owner has not chosen a value for."""
-    for key, value in SCAN_SETTINGS.items():
+    """Cut scans into smaller tasks, unless the session's owner has chosen these settings.
+
+    Count tables compress to two bytes a row, so Spark's smallest split of 4 MiB holds millions of
+    rows. And one date of a flat table lies in a fraction of the splits, which leaves cores idle
+    unless there are several splits per core.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.files.minPartitionNum": str(4 * spark.sparkContext.defaultParallelism),
+    }
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

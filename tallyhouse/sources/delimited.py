@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MalformedFile
+from tallyhouse.functions.columns import computed_once
 from tallyhouse.operators.running import running_totals_by_block
 from tallyhouse.sources.scratch import pin
 
@@ -23,6 +24,7 @@ ENCODING = "ISO-8859-1"
 MAX_RECORD_LINES = 10_000
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
+_QUOTED_FIELD = f'(?s)"({_QUOTED_TEXT})"?(.*)'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
@@ -96,14 +98,14 @@ def records(passages: DataFrame) -> DataFrame:
     return passages.select(*others, "has_header", found).select(
         *others,
         (F.col("has_header") & (F.col("number") == 0)).alias("is_header"),
-        _fields(F.col("record")).alias("fields"),
+        computed_once(_fields(F.col("record"))).alias("fields"),
     )
 
 
 def _fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        plain = F.replace(inner, F.lit('""'), F.lit('"'))
+        inner, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+        plain = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)
         return F.when(field.startswith('"'), plain).otherwise(field)
 
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -13,6 +13,9 @@ from tallyhouse.functions.numbers import mebibytes
 from tallyhouse.operators.reshape import stack
 from tallyhouse.session import in_parallel
 
+# A row group is read by one task, and at two bytes a row one of the usual size would hold 60M rows.
+ROW_GROUP_ROWS = 500_000
+
 
 class Entry(NamedTuple):
     """One line of a folder listing. ``modified`` is in milliseconds since 1970."""
@@ -78,9 +81,18 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*columns).limit(0)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file that Spark has listed for a scan, without listing again."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("file_path")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the unpartitioned ZSTD Parquet table at ``path``, and return it as stored."""
-    df.write.parquet(path, mode="overwrite", compression="zstd")
+    writer = df.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+    writer.parquet(path, mode="overwrite", compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.errors import SnapshotNotFound
 from tallyhouse.schema import BRONZE, QUARANTINE, SILVER, Origin
 from tallyhouse.session import tune_scans
 from tallyhouse.sources.files import Folder, empty_table
@@ -108,10 +109,17 @@ Layers = Lake | Archive
 
 
 def open_layers(spark: SparkSession, root: str) -> Layers:
-    """Open a folder for reading, whether it holds an archive or a lake."""
-    if Folder(spark, root).holds("*.parquet"):
+    """Open a folder for reading, whether it holds an archive or a lake of one dataset."""
+    folder = Folder(spark, root)
+    if folder.holds("*.parquet"):
         return Archive(spark, root)
-    return Lake(tune_scans(spark), root)
+    sources, datasets = (
+        {entry.name for entry in folder.entries("{raw,bronze,silver,monthly}" + depth)}
+        for depth in ("/*", "/*/*")
+    )
+    if len(sources) != 1 or len(datasets) != 1:
+        raise SnapshotNotFound(f"{root} holds no archive, and no lake of exactly one dataset.")
+    return Lake(tune_scans(spark), root, Origin(*sources, *datasets))
 
 
 def latest_silver(spark: SparkSession, root: str) -> DataFrame:

@@ -55,4 +55,5 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows and stored size of each table of an archive."""
     archive = Archive(spark, data_dir)
-    return files.table_inventory({name: archive.table(name) for name in Archive.TABLES}, archive.path)
+    tables = {name: archive.table(name) for name in Archive.TABLES}
+    return files.table_inventory(tables, archive.path)

@@ -4,13 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyhouse.functions.columns import ColumnLike
 from tallyhouse.functions.numbers import MEBIBYTE
-from tallyhouse.schema import LONG, TEXT, table_type
 from tallyhouse.sources.delimited import ENCODING, file_passages, line_passages
-from tallyhouse.sources.files import empty_table
+from tallyhouse.sources.files import listed_files
+from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.snapshots import DatedFolders, Snapshots, SnapshotTable
 
 FILE_KEY = ("file_id", "ingestion_date", "raw_filename")
@@ -19,9 +18,9 @@ MANIFEST_SUFFIX = ".manifest.json"
 # A larger file is read by many tasks.
 WHOLE_FILE_BYTES = 32 * MEBIBYTE
 
-_LISTING = table_type(**dict.fromkeys(FILE_KEY, TEXT), length=LONG, content=T.BinaryType())
-_IS_DATA = "NOT endswith(_metadata.file_name, '.json')"
-_IS_MANIFEST = f"endswith(_metadata.file_name, '{MANIFEST_SUFFIX}')"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_SCANNED = ("_metadata.file_path", "_metadata.file_size", "content")
+_IS_DATA = "NOT endswith(file_path, '.json')"
 
 
 @dataclass(frozen=True)
@@ -38,69 +37,73 @@ class RawFolder(DatedFolders, Snapshots):
 
     def read(self, *dates: str) -> DataFrame:
         """The data files of these dates, each with its ``content`` of up to 2 GiB."""
-        files, _ = self._scan(self.complete_paths(*dates))
-        return files.drop("length")
+        return _data_files(self._scan(self.complete_paths(*dates))).drop("file_size")
 
     def manifests(self, *dates: str) -> DataFrame:
         """The ``body`` of each manifest of these dates, under the ``file_id`` it describes."""
-        _, manifests = self._scan(self.complete_paths(*dates))
-        return manifests
+        return _manifests(self._scan(self.complete_paths(*dates)))
 
     def release(
         self, date: str | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
     ) -> RawRelease:
         """The files of one date, the newest by default, of any size and ready to be parsed."""
         date = self.resolve(date)
-        files, manifests = self._scan([self.path(date)])
-        passages = file_passages(files.where(F.col("length") <= whole_file_bytes).drop("length"))
-        if files.where(F.col("length") > whole_file_bytes).count():
+        scan = self._scan([self.path(date)])
+        large = F.col("file_size") > whole_file_bytes
+        passages = file_passages(_data_files(scan).where(~large).drop("file_size"))
+        if not scan.where(large).isEmpty():
             lines = self._lines(date, whole_file_bytes)
             passages = passages.unionByName(line_passages(lines, FILE_KEY))
-        return RawRelease(date, passages, manifests)
+        return RawRelease(date, passages, _manifests(scan))
 
     def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
-        """Stream the data files of all dates as they land."""
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        """Stream the data files of all dates as they land, except for empty ones."""
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
-        scan = self.spark.readStream.load(self.root, "binaryFile", schema, **options)
-        return self._identified(scan.where(_IS_DATA), "content")
+        scan = self.spark.readStream.load(self.root, "binaryFile", _BINARY_FILES, **options)
+        return _identified(scan.select(*_SCANNED).where(_IS_DATA), "content")
 
     def manifests_beside(self, files: DataFrame) -> DataFrame:
         """The manifests in the folders of these files, even while more is being landed there."""
         dates = SnapshotTable(files, date_column="ingestion_date").dates()
-        _, manifests = self._scan([self.path(date) for date in dates])
-        return manifests
-
-    def _scan(self, folders: list[str]) -> tuple[DataFrame, DataFrame]:
-        """The data files and the manifests of these folders, from one listing."""
-        files = sidecars = empty_table(self.spark, _LISTING)
-        if folders:
-            scan = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-            files = self._identified(scan.where(_IS_DATA), "length", "content")
-            sidecars = self._identified(scan.where(_IS_MANIFEST), "content")
-        described = F.left("file_id", F.length("file_id") - len(MANIFEST_SUFFIX))
-        body = F.col("content").cast("string")
-        return files, sidecars.select(described.alias("file_id"), body.alias("body"))
+        return _manifests(self._scan([self.path(date) for date in dates]))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        return files.select(*_SCANNED)
 
     def _lines(self, date: str, above_bytes: int) -> DataFrame:
         scan = self.spark.read.text(self.path(date), lineSep="\n", recursiveFileLookup=True)
         # A scan meets a block's lines in file order on every attempt, so the numbers are stable.
-        return self._identified(
-            scan.where(_IS_DATA).where(F.col("_metadata.file_size") > above_bytes),
-            F.col("_metadata.file_block_start").alias("block"),
+        return _identified(
+            scan.select("_metadata.*", "value").where(f"{_IS_DATA} AND file_size > {above_bytes}"),
+            F.col("file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),
             F.decode(F.col("value").cast("binary"), ENCODING).alias("text"),
         )
 
-    def _identified(self, scan: DataFrame, *columns: ColumnLike) -> DataFrame:
-        below_root = F.regexp_extract("_metadata.file_path", f".*/({self.label}=[^/]*/.*)", 1)
-        located = scan.select(_unescaped(below_root).alias("file_id"), *columns)
-        return located.select(
-            "file_id",
-            _unescaped(F.regexp_extract("file_id", "=([^/]*)/", 1)).alias("ingestion_date"),
-            _unescaped(F.substring_index("file_id", "/", -1)).alias("raw_filename"),
-            *located.columns[1:],
-        )
+
+def _data_files(scan: DataFrame) -> DataFrame:
+    # A scan gives no row for a file of no bytes, yet such a file must be reported like any other.
+    listed, scanned = (_identified(files.where(_IS_DATA)) for files in (listed_files(scan), scan))
+    empty = pin(listed.subtract(scanned)).select("*", F.lit(0), F.lit(b""))
+    return _identified(scan.where(_IS_DATA), "file_size", "content").union(empty)
+
+
+def _manifests(scan: DataFrame) -> DataFrame:
+    sidecars = _identified(scan.where(F.col("file_path").endswith(MANIFEST_SUFFIX)), "content")
+    described = F.left("file_id", F.length("file_id") - len(MANIFEST_SUFFIX))
+    return sidecars.select(described, F.col("content").cast("string")).toDF("file_id", "body")
+
+
+def _identified(scan: DataFrame, *columns: ColumnLike) -> DataFrame:
+    below_root = F.regexp_extract("file_path", ".*/(ingestion_date=[^/]*/.*)", 1)
+    located = scan.select(_unescaped(below_root).alias("file_id"), *columns)
+    return located.select(
+        "file_id",
+        _unescaped(F.regexp_extract("file_id", "=([^/]*)/", 1)).alias("ingestion_date"),
+        _unescaped(F.substring_index("file_id", "/", -1)).alias("raw_filename"),
+        *located.columns[1:],
+    )
 
 
 def read_fetched_files(spark: SparkSession, folder: str) -> DataFrame:

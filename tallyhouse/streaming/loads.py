@@ -12,14 +12,14 @@ from tallyhouse.operators.joins import unseen
 from tallyhouse.operators.reshape import stack, where_known
 from tallyhouse.plans.bronze import admit_files, stamp_lineage, wide_rows
 from tallyhouse.plans.silver import load_summary, to_silver
-from tallyhouse.schema import BRONZE, LONG, QUARANTINE, SILVER, SNAPSHOT_DATE, TEXT, table_type
+from tallyhouse.schema import BRONZE, LONG, QUARANTINE, SILVER, TEXT, table_type
 from tallyhouse.session import in_parallel, utc_clock
 from tallyhouse.sources.delimited import file_passages
 from tallyhouse.sources.files import empty_table
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.snapshots import SnapshotFolder, SnapshotTable, TableSetFolder
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.sinks import append_by_date, batch_name
+from tallyhouse.streaming.sinks import append_batch, batch_name
 from tallyhouse.vault.build import build_link, build_satellite
 from tallyhouse.vault.model import AUDIT, HUBS, LINK, LINK_KEY, SATELLITE, count_hashdiff
 
@@ -57,7 +57,9 @@ class BronzeLoad(StreamJob):
             F.sum(across_months("{cell}")).alias("total"),
         )
         log = admissions.join(loads, "file_id", "left").fillna(0, loads.columns[1:])
-        append_by_date(self.bronze, bronze, batch_id)
+        dates = SnapshotTable(admissions, date_column="ingestion_date").dates()
+        appends = (partial(append_batch, self.bronze, date, bronze, batch_id) for date in dates)
+        in_parallel(self.spark, appends)
         self.log.write(batch_name(batch_id), log.select(*LOAD_LOG.names))
 
     def result(self) -> DataFrame:
@@ -70,14 +72,18 @@ class SilverLoad(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, skip: Collection[str] = ()):
         super().__init__(spark, root)
-        self.skip = list(skip)
+        self.skip = set(skip)
         self.silver = SnapshotFolder(spark, f"{self.root}/silver", SILVER)
         self.quarantine = SnapshotFolder(spark, f"{self.root}/quarantine", QUARANTINE)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        outputs = to_silver(batch.where(~F.col(SNAPSHOT_DATE).isin(self.skip)))
-        layers = zip((self.silver, self.quarantine), outputs)
-        in_parallel(self.spark, (partial(append_by_date, *pair, batch_id) for pair in layers))
+        outputs = dict(zip((self.silver, self.quarantine), to_silver(batch)))
+        appends = (
+            partial(append_batch, layer, date, rows, batch_id)
+            for date in set(SnapshotTable(batch).dates()) - self.skip
+            for layer, rows in outputs.items()
+        )
+        in_parallel(self.spark, appends)
 
     def result(self) -> DataFrame:
         """What has been written, per date, state and month."""

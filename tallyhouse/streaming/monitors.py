@@ -25,7 +25,8 @@ class Monitor(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = UpsertTable(spark, f"{self.root}/table", self.schema, self.keys, self.newest_by)
+        folder = f"{self.root}/table"
+        self.table = UpsertTable(spark, folder, self.schema, self.keys, self.newest_by)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.ranking import first_rows_per_group
 from tallyhouse.schema import LONG, SNAPSHOT_DATE, table_type
+from tallyhouse.sources.files import write_table
 from tallyhouse.sources.snapshots import SnapshotFolder
 
 
@@ -16,11 +17,10 @@ def batch_name(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def append_by_date(layer: SnapshotFolder, rows: DataFrame, batch_id: int) -> None:
-    """Add rows to the snapshots of their own dates, in a subfolder that belongs to the batch."""
-    folders = {layer.label: F.col(SNAPSHOT_DATE), "batch": F.lit(batch_name(batch_id))}
-    writer = rows.withColumns(folders).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(layer.root, mode="overwrite", partitionBy=list(folders), compression="zstd")
+def append_batch(layer: SnapshotFolder, date: str, rows: DataFrame, batch_id: int) -> None:
+    """Add those rows that are of ``date`` to its snapshot, in a subfolder of the batch's own."""
+    of_date = rows.where(F.col(SNAPSHOT_DATE) == date)
+    write_table(of_date, f"{layer.path(date)}/batch={batch_name(batch_id)}")
 
 
 class UpsertTable:

@@ -1,5 +1,6 @@
 WITH loads AS (
-  SELECT file_id, count(*) AS n, sum(12 - list_count(cells)) AS nulls, sum(list_sum(cells)) AS summed
+  SELECT file_id, count(*) AS n, sum(12 - list_count(cells)) AS nulls,
+         sum(list_sum(cells)) AS summed
   FROM (
     SELECT file_id, [enero, febrero, marzo, abril, mayo, junio, julio, agosto, septiembre, octubre,
                      noviembre, diciembre] AS cells

@@ -4,12 +4,12 @@ Nothing is filtered or repaired here: a null key stays null, and a key with two
 hub rows. Validation exists to report exactly that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.months import Aggregates, fold_months, unfold_months
+from tallyhouse.operators.months import Aggregates, fold_months, refold_months, unfold_months
 from tallyhouse.operators.ranking import sort_rows
 from tallyhouse.sources.files import table_inventory
 from tallyhouse.sources.lake import Lake
@@ -29,8 +29,8 @@ from tallyhouse.vault.model import (
     link_hash,
 )
 
-# What identifies a link row in the result of ``linked_cells``.
-LINK_GRAIN = (MUNICIPALITY.hashkey, OFFENCE.hashkey, "_year", "anio_mes")
+# What the link rows of one year have in common.
+LINK_YEAR = (MUNICIPALITY.hashkey, OFFENCE.hashkey, "_year")
 
 
 def earliest_audit() -> list[Column]:
@@ -46,15 +46,13 @@ def build_hub(silver: DataFrame, hub: Hub) -> DataFrame:
     return sort_rows(rows, hub.sorted_by).select(hub.hash(), "*")
 
 
-def linked_cells(
+def linked_years(
     silver: DataFrame, by: Sequence[str] = (), aggregates: Aggregates | None = None
 ) -> DataFrame:
-    """Aggregate silver per link row, spelling and ``by``, ready to be grouped by ``LINK_GRAIN``.
+    """Fold silver's months into one row per ``LINK_YEAR``, spelling and ``by``.
 
-    The months of a year travel as one row, which is upper-cased and hashed once. The result is
-    partitioned so that grouping it by ``LINK_GRAIN``, to merge the spellings, needs no shuffle.
+    A year's offence class is upper-cased and hashed once instead of twelve times.
     """
-    aggregates = aggregates or {}
     # The period's key is anio_mes, whatever anio and mes say. Irregular text is kept whole.
     regular = f"right(anio_mes, 2) IN {tuple(f'{month:02d}' for month in range(1, 13))}"
     split = silver.withColumns(
@@ -64,26 +62,21 @@ def linked_cells(
         }
     )
     spelling = [*MUNICIPALITY.key_columns, *OFFENCE.key_columns]
-    years = (
-        fold_months(split, [*spelling, "_year", *by], aggregates)
-        .select("*", MUNICIPALITY.hash(), OFFENCE.hash())
-        .drop(*spelling)
-        .repartition(*LINK_GRAIN[:-1])
-    )
-    period = F.expr("concat(_year, coalesce(lpad(mes, 2, '0'), ''))")
-    return unfold_months(years, aggregates).withColumn("anio_mes", period).drop("mes")
+    years = fold_months(split, [*spelling, "_year", *by], aggregates or {})
+    return years.select("*", MUNICIPALITY.hash(), OFFENCE.hash()).drop(*spelling)
 
 
-def with_link_key(cells: DataFrame) -> DataFrame:
-    """Replace ``LINK_GRAIN`` by the link key and the three hub keys that it is made of."""
-    others = [name for name in cells.columns if name not in LINK_GRAIN]
-    return cells.select("*", PERIOD.hash()).select(link_hash(), *LINKED_KEYS, *others)
+def link_rows(years: DataFrame, sql: Mapping[str, str]) -> DataFrame:
+    """One row per link key of ``linked_years``: the four keys and these monthly aggregates."""
+    months = unfold_months(refold_months(years, LINK_YEAR, sql), sql)
+    periods = months.selectExpr("*", "concat(_year, coalesce(lpad(mes, 2, '0'), '')) AS anio_mes")
+    return periods.select("*", PERIOD.hash()).select(link_hash(), *LINKED_KEYS, *sql)
 
 
 def build_link(silver: DataFrame) -> DataFrame:
     """One row per municipality, offence class and period; repeats and case variants merge."""
-    cells = linked_cells(silver, list(AUDIT))
-    return with_link_key(cells.groupBy(*LINK_GRAIN).agg(*earliest_audit()))
+    earliest = {name: f"min(IF({{filled}}, {column}, NULL))" for column, name in AUDIT.items()}
+    return link_rows(linked_years(silver, list(AUDIT)), earliest)
 
 
 def build_satellite(silver: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ tables(t, name) AS (
          (SELECT count(*) FROM pointers ANTI JOIN owned USING (home, key) WHERE home = t), 0
   FROM tables WHERE t BETWEEN 2 AND 5
   UNION ALL
-  SELECT 6, 6, 'sat_incidencia_mensual_total', coalesce(sum(cantidad), 0), (SELECT total FROM silver)
+  SELECT 6, 6, 'sat_incidencia_mensual_total', coalesce(sum(cantidad), 0),
+         (SELECT total FROM silver)
   FROM sat
 )
 SELECT row_number() OVER (ORDER BY kind, t)::INT AS position, check_name,

@@ -6,4 +6,5 @@ WITH used AS (
   SELECT unnest([municipio_hashkey, delito_hashkey, periodo_hashkey]) AS hashkey
   FROM $hashed_silver WHERE _ingestion_date = (SELECT max(_ingestion_date) FROM $previous_silver)
 )
-SELECT hub_name, hashkey, count(*) AS link_rows FROM used ANTI JOIN known USING (hashkey) GROUP BY ALL
+SELECT hub_name, hashkey, count(*) AS link_rows FROM used ANTI JOIN known USING (hashkey)
+GROUP BY ALL

@@ -14,7 +14,7 @@ from tallyhouse.quality.gates import enforce
 from tallyhouse.schema import INT, LONG, TEXT, Expectations, table_type
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.snapshots import SnapshotFolder, Snapshots
-from tallyhouse.vault.build import LINK_GRAIN, build_vault, linked_cells
+from tallyhouse.vault.build import build_vault, link_rows, linked_years
 from tallyhouse.vault.model import (
     HUBS,
     LINK,
@@ -74,12 +74,12 @@ def _assertions(
 def _figures(vault: Mapping[str, DataFrame], silver: DataFrame) -> DataFrame:
     """One row of everything the assertions compare. Each key is shuffled once for all of them."""
     uses = [
-        *((name, name, "true") for name in _OWN_KEYS),
-        *((LINK, hub.name, "false") for hub in LINKED_HUBS),
-        (SATELLITE, LINK, "false"),
+        *((name, name, True) for name in _OWN_KEYS),
+        *((LINK, hub.name, False) for hub in LINKED_HUBS),
+        (SATELLITE, LINK, False),
     ]
     keys = stack(
-        vault[table].selectExpr(f"'{home}' AS home", f"{_OWN_KEYS[home]} AS key", f"{owner} AS owner")
+        vault[table].select(F.lit(home), _OWN_KEYS[home], F.lit(owner)).toDF("home", "key", "owner")
         for table, home, owner in uses
     )
     of_keys = key_audit(keys, ["home"]).selectExpr(
@@ -126,7 +126,7 @@ def keys_missing_from_hubs(silver: DataFrame, earlier_silver: DataFrame) -> Data
 
     These are the rows that the hubs need before the new link can be loaded without orphans.
     """
-    link = linked_cells(silver).select(*LINK_GRAIN).distinct().select("*", PERIOD.hash())
+    link = link_rows(linked_years(silver), {})
     keys = [F.col(hub.hashkey).alias(hub.name) for hub in LINKED_HUBS]
     used = link.unpivot([], keys, "hub_name", "hashkey")
     known = stack(

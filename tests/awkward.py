@@ -1,4 +1,4 @@
-"""An archive of deliberately corrupted, made-up rows that keep only the tables' non-null columns."""
+"""An archive of deliberately corrupted, made-up rows, with nulls wherever one may be."""
 
 import random
 from datetime import timedelta

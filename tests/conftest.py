@@ -1,7 +1,10 @@
 import os
+import re
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.lake import Lake
@@ -47,3 +50,44 @@ def archive(request) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "a lake"))
+
+
+@pytest.fixture
+def setting(spark):
+    """Set a Spark option for one test."""
+    changed = []
+
+    def change(key: str, value: str) -> None:
+        changed.append((key, spark.conf.get(key, None)))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in reversed(changed):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+class Interrupted(Exception):
+    """Stands for a job being killed."""
+
+
+@pytest.fixture
+def interrupt(monkeypatch):
+    """Within the block, a Parquet write to a matching path dies after writing only one row."""
+    write = DataFrameWriter.parquet
+
+    @contextmanager
+    def at(pattern: str):
+        def dying_write(writer, path, **options):
+            if not re.search(pattern, path):
+                return write(writer, path, **options)
+            write(writer._df.limit(1).write, path, **options)
+            raise Interrupted(f"interrupted at {path}")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="interrupted at"):
+            patch.setattr(DataFrameWriter, "parquet", dying_write)
+            yield
+
+    return at

@@ -4,6 +4,7 @@ import csv
 import hashlib
 import io
 import json
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.schema import MONTHS
 from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.snapshots import SnapshotTable
 
 DAY = "2026-01-15"
 CLOCK = datetime(2026, 1, 15, tzinfo=UTC)
@@ -162,7 +164,24 @@ def frame(rows: list[dict] | list[tuple], schema: StructType | str) -> DataFrame
     return SparkSession.active().createDataFrame(arrow_table(rows, schema), schema)
 
 
+def layer(rows: list[dict], schema: StructType) -> SnapshotTable:
+    """The rows as snapshots, by their own ingestion dates."""
+    return SnapshotTable(frame(rows, schema))
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in ascending order, nulls first."""
     rows = map(tuple, (df.select(*columns) if columns else df).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def files_in(folder: str) -> dict[Path, int]:
+    """Every file below a folder with its modification time, to show that nothing was rewritten."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
