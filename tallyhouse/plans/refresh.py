@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ def refresh(
 def _steps(lake: Lake, date: str, clock: datetime, expected: Expectations) -> list[Step]:
     bronze_gate, silver_gate = gate_results(lake, "bronze"), gate_results(lake, "silver")
     reports, vault_gate = QualityReports(lake), vault_results(lake)
+    figures = cache(lambda: measure_release(lake, date))
     return [
         Step("bronze", lake.raw, lake.bronze, lambda: load_bronze(lake, date, clock)),
         Step(
@@ -80,14 +82,16 @@ def _steps(lake: Lake, date: str, clock: datetime, expected: Expectations) -> li
             "silver gate",
             lake.silver,
             silver_gate,
-            lambda: gate_silver(lake, lake, date, strict=False),
+            lambda: gate_silver(lake, lake, date, strict=False, measured=figures()),
             silver_gate.read,
         ),
         Step(
             "quality suite",
             lake.silver,
             reports,
-            lambda: gate_quality(lake, lake, date, strict=False, expected=expected, clock=clock),
+            lambda: gate_quality(
+                lake, lake, date, strict=False, expected=expected, clock=clock, measured=figures()
+            ),
             reports.results,
         ),
         Step("vault", lake.silver, lake.vault, lambda: load_vault(lake.silver, lake, date)),

@@ -55,13 +55,21 @@ def status(passed: Column) -> Column:
     return F.when(passed, PASS).otherwise(FAIL)
 
 
-def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def figures_of(checks: Sequence[Check]) -> list[Figure]:
+    return [figure for check in checks for figure in check.figures]
+
+
+def run_checks(
+    tables: Mapping[str, DataFrame], checks: Sequence[Check], measured: DataFrame | None = None
+) -> DataFrame:
     """One result per check, with its metrics as JSON text.
 
     ``tables`` holds the table under test as ``SUBJECT`` and, for the reconciliation checks,
-    ``bronze`` and ``quarantine``. A check that lacks a column fails, and the others still run.
+    ``bronze`` and ``quarantine``. They are not read if the figures are given as ``measured``. A
+    check that lacks a column fails, and the others still run.
     """
-    measured = measure(tables, (figure for check in checks for figure in check.figures))
+    if measured is None:
+        measured = measure(tables, figures_of(checks))
     results = ", ".join(_result(at, check, tables) for at, check in enumerate(checks, start=1))
     return measured.selectExpr(f"inline(array({results}))")
 

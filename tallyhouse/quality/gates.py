@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import GateFailed
 from tallyhouse.operators.reshape import missing_columns
 from tallyhouse.quality import checks, figures
-from tallyhouse.quality.checks import PASS, RESULTS, Check, run_checks, status
+from tallyhouse.quality.checks import PASS, RESULTS, Check, figures_of, run_checks, status
 from tallyhouse.quality.report import QualityReports
 from tallyhouse.schema import GRAIN, LINEAGE, SILVER, SNAPSHOT_DATE, Expectations
 from tallyhouse.session import in_parallel, utc_clock
 from tallyhouse.sources.lake import Lake, Layers
+from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.snapshots import SnapshotFolder
 
 log = logging.getLogger(__name__)
@@ -42,12 +43,13 @@ def bronze_checks(bronze: DataFrame) -> list[Check]:
 def silver_checks(silver: DataFrame) -> list[Check]:
     """The five conditions for building on a silver snapshot. Nulls are reported but pass."""
     columns = checks.required_columns(silver, SILVER.names)
+    present = [column for column in SILVER.names if column in silver.columns]
     return [
         checks.row_reconciliation(),
         replace(
             columns,
-            figures=[figures.nulls(column) for column in silver.columns],
-            metrics={**columns.metrics, "null_counts": checks.null_count_map(silver.columns)},
+            figures=[figures.nulls(column) for column in present],
+            metrics={**columns.metrics, "null_counts": checks.null_count_map(present)},
         ),
         checks.non_negative("cantidad"),
         checks.month_range(),
@@ -114,13 +116,23 @@ def _check_bronze(bronze: DataFrame) -> DataFrame:
     return run_checks({figures.SUBJECT: bronze}, bronze_checks(bronze))
 
 
+def measure_release(data: Layers, date: str) -> DataFrame:
+    """Measure a date once, to pass as ``measured`` to both ``gate_silver`` and ``gate_quality``."""
+    tables = release_tables(data, date)
+    return pin(figures.measure(tables, figures_of(suite_checks(tables[figures.SUBJECT]))))
+
+
 def gate_silver(
-    data: Layers, lake: Lake, date: str | None = None, strict: bool = True
+    data: Layers,
+    lake: Lake,
+    date: str | None = None,
+    strict: bool = True,
+    measured: DataFrame | None = None,
 ) -> DataFrame:
     """Validate a silver snapshot, the newest by default, against the bronze it came from."""
     date = data.silver.resolve(date)
     tables = release_tables(data, date)
-    results = run_checks(tables, silver_checks(tables[figures.SUBJECT]))
+    results = run_checks(tables, silver_checks(tables[figures.SUBJECT]), measured)
     stored = gate_results(lake, "silver").write(date, results)
     return enforce(stored, f"The silver gate of {date}", strict)
 
@@ -132,11 +144,12 @@ def gate_quality(
     strict: bool = True,
     expected: Expectations = Expectations(),
     clock: datetime | None = None,
+    measured: DataFrame | None = None,
 ) -> DataFrame:
     """Write the quality report of a silver snapshot. A failure of any severity fails the gate."""
     date = data.silver.resolve(date)
     tables = release_tables(data, date)
-    results = run_checks(tables, suite_checks(tables[figures.SUBJECT], expected))
+    results = run_checks(tables, suite_checks(tables[figures.SUBJECT], expected), measured)
     reports = QualityReports(lake)
     reports.write(date, results, clock)
     return enforce(reports.results(date), f"The quality suite of {date}", strict)
@@ -158,7 +171,7 @@ def report_all_releases(
 def release_metrics(data: Layers) -> DataFrame:
     """The figures behind the checks for every silver snapshot, to follow quality over time."""
     tables = release_tables(data, *data.silver.dates())
-    wanted = (f for check in suite_checks(tables[figures.SUBJECT]) for f in check.figures)
+    wanted = figures_of(suite_checks(tables[figures.SUBJECT]))
     return figures.measure(tables, wanted, [SNAPSHOT_DATE]).selectExpr(
         f"{SNAPSHOT_DATE} AS ingestion_date",
         "silver_rows",

@@ -37,11 +37,11 @@ def tune_scans(spark: SparkSession) -> SparkSession:
 
     Count tables compress to two bytes a row, so Spark's smallest split of 4 MiB holds millions of
     rows. And one date of a flat table lies in a fraction of the splits, which leaves cores idle
-    unless there are several splits per core.
+    unless there are more splits than cores.
     """
     settings = {
         "spark.sql.files.openCostInBytes": "128k",
-        "spark.sql.files.minPartitionNum": str(4 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.minPartitionNum": str(2 * spark.sparkContext.defaultParallelism),
     }
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:

@@ -91,15 +91,18 @@ def headers(passages: DataFrame) -> DataFrame:
     return first.withColumn("header", header).drop("text", "has_header", "record")
 
 
-def records(passages: DataFrame) -> DataFrame:
-    """One row per record, with its ``fields`` and whether it ``is_header``; no empty lines."""
+def record_passages(passages: DataFrame) -> DataFrame:
+    """Cut passages into ones of a single record each. Empty lines are skipped."""
     others = [name for name in passages.columns if name not in ("text", "has_header")]
-    found = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("number", "record")
-    return passages.select(*others, "has_header", found).select(
-        *others,
-        (F.col("has_header") & (F.col("number") == 0)).alias("is_header"),
-        computed_once(_fields(F.col("record"))).alias("fields"),
-    )
+    found = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("number", "text")
+    first = (F.col("has_header") & (F.col("number") == 0)).alias("has_header")
+    return passages.select(*others, "has_header", found).select(*others, first, "text")
+
+
+def records(passages: DataFrame) -> DataFrame:
+    """One row per record, with its ``fields`` and whether it ``is_header``."""
+    singles = record_passages(passages).withColumnRenamed("has_header", "is_header")
+    return singles.withColumn("fields", computed_once(_fields(F.col("text")))).drop("text")
 
 
 def _fields(record: Column) -> Column:

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import across_months
 from tallyhouse.history.vault import hub_keys, linkable
+from tallyhouse.operators.balance import balanced, is_lopsided, spread
 from tallyhouse.operators.joins import unseen
 from tallyhouse.operators.reshape import stack, where_known
 from tallyhouse.plans.bronze import admit_files, stamp_lineage, wide_rows
 from tallyhouse.plans.silver import load_summary, to_silver
 from tallyhouse.schema import BRONZE, LONG, QUARANTINE, SILVER, TEXT, table_type
 from tallyhouse.session import in_parallel, utc_clock
-from tallyhouse.sources.delimited import file_passages
+from tallyhouse.sources.delimited import file_passages, record_passages
 from tallyhouse.sources.files import empty_table
+from tallyhouse.sources.raw import WHOLE_FILE_BYTES
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.snapshots import SnapshotFolder, SnapshotTable, TableSetFolder
 from tallyhouse.streaming.job import StreamJob
@@ -49,17 +51,23 @@ class BronzeLoad(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         passages = file_passages(batch)
         admissions = pin(admit_files(passages, self.manifests(batch)))
+        if is_lopsided(batch, F.octet_length("content"), WHOLE_FILE_BYTES):
+            passages = spread(record_passages(passages))
         rows = pin(wide_rows(passages, admissions))
-        bronze = stamp_lineage(rows, utc_clock()).select(*BRONZE.names)
+
+        bronze = SnapshotTable(stamp_lineage(rows, utc_clock()).select(*BRONZE.names))
+        appends = (
+            partial(append_batch, self.bronze, date, bronze.read(date), batch_id)
+            for date in SnapshotTable(admissions, date_column="ingestion_date").dates()
+        )
+        in_parallel(self.spark, appends)
+
         loads = rows.groupBy("file_id").agg(
             F.count("*").alias("bronze_rows"),
             F.sum(across_months("{cell} IS NULL")).alias("null_cells"),
             F.sum(across_months("{cell}")).alias("total"),
         )
         log = admissions.join(loads, "file_id", "left").fillna(0, loads.columns[1:])
-        dates = SnapshotTable(admissions, date_column="ingestion_date").dates()
-        appends = (partial(append_batch, self.bronze, date, bronze, batch_id) for date in dates)
-        in_parallel(self.spark, appends)
         self.log.write(batch_name(batch_id), log.select(*LOAD_LOG.names))
 
     def result(self) -> DataFrame:
@@ -77,12 +85,12 @@ class SilverLoad(StreamJob):
         self.quarantine = SnapshotFolder(spark, f"{self.root}/quarantine", QUARANTINE)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        outputs = dict(zip((self.silver, self.quarantine), to_silver(batch)))
-        appends = (
-            partial(append_batch, layer, date, rows, batch_id)
-            for date in set(SnapshotTable(batch).dates()) - self.skip
-            for layer, rows in outputs.items()
-        )
+        releases = SnapshotTable(batch)
+        appends = []
+        for date in set(releases.dates()) - self.skip:
+            silver, quarantine = to_silver(balanced(releases.read(date)))
+            appends.append(partial(append_batch, self.silver, date, silver, batch_id))
+            appends.append(partial(append_batch, self.quarantine, date, quarantine, batch_id))
         in_parallel(self.spark, appends)
 
     def result(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.ranking import first_rows_per_group
-from tallyhouse.schema import LONG, SNAPSHOT_DATE, table_type
+from tallyhouse.schema import LONG, table_type
 from tallyhouse.sources.files import write_table
 from tallyhouse.sources.snapshots import SnapshotFolder
 
@@ -18,9 +18,8 @@ def batch_name(batch_id: int) -> str:
 
 
 def append_batch(layer: SnapshotFolder, date: str, rows: DataFrame, batch_id: int) -> None:
-    """Add those rows that are of ``date`` to its snapshot, in a subfolder of the batch's own."""
-    of_date = rows.where(F.col(SNAPSHOT_DATE) == date)
-    write_table(of_date, f"{layer.path(date)}/batch={batch_name(batch_id)}")
+    """Add rows to the snapshot of ``date``, in a subfolder of the batch's own."""
+    write_table(rows, f"{layer.path(date)}/batch={batch_name(batch_id)}")
 
 
 class UpsertTable:
