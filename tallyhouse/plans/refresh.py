@@ -13,7 +13,14 @@ from tallyhouse.functions.numbers import across_months, total
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.bronze import load_bronze
 from tallyhouse.plans.silver import load_silver
-from tallyhouse.quality.gates import enforce, gate_bronze, gate_quality, gate_results, gate_silver
+from tallyhouse.quality.gates import (
+    enforce,
+    gate_bronze,
+    gate_quality,
+    gate_results,
+    gate_silver,
+    measure_release,
+)
 from tallyhouse.quality.report import QualityReports
 from tallyhouse.schema import Expectations
 from tallyhouse.session import utc_clock
