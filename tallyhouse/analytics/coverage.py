@@ -23,9 +23,7 @@ TYPE = "tipo_delito"
 ONE_TASK_PERIODS = 5_000_000
 
 
-def adjusted_index(
-    silver: DataFrame, iterations: int = 20, one_task_periods: int = ONE_TASK_PERIODS
-) -> DataFrame:
+def adjusted_index(silver: DataFrame, iterations: int = 20) -> DataFrame:
     """Per offence type and period: the total, the municipalities present and the index.
 
     A type's indexes average 1, or are all 0 if it has no offences.
@@ -33,7 +31,7 @@ def adjusted_index(
     jobs = [lambda: pin(_cohorts(silver)), lambda: pin(_calendars(silver))]
     cohorts, calendars = in_parallel(silver.sparkSession, jobs)
     sizes = cohorts.groupBy(TYPE).agg(F.sum(F.size("present")).alias("size"))
-    all_small = sizes.where(F.col("size") > one_task_periods).isEmpty()
+    all_small = sizes.where(F.col("size") > ONE_TASK_PERIODS).isEmpty()
     fit = _fit_per_type if all_small else _fit_by_joins
     fitted = calendars.join(fit(cohorts, calendars, iterations), TYPE)
 

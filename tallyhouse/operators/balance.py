@@ -7,6 +7,8 @@ can all fall to one task; so does a file that is stored as a single value.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+NEGLIGIBLE_ROWS = 10_000
+
 
 def is_lopsided(df: DataFrame, weight: Column, negligible: int) -> bool:
     """Whether one task would get over twice a core's share of ``weight``, and enough to matter."""
@@ -20,9 +22,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(_cores(df))
 
 
-def balanced(df: DataFrame, negligible_rows: int = 10_000) -> DataFrame:
+def balanced(df: DataFrame) -> DataFrame:
     """``df`` as it is, or spread if its rows are lopsided. Counting them reads next to no data."""
-    return spread(df) if is_lopsided(df, F.lit(1), negligible_rows) else df
+    return spread(df) if is_lopsided(df, F.lit(1), NEGLIGIBLE_ROWS) else df
 
 
 def _cores(df: DataFrame) -> int:

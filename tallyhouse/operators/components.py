@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.files import write_table
+from tallyhouse.sources.scratch import pin, scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = pin(_solve_batches(_downward(edges)))
     while not _is_star_forest(links):
-        links = pin(_small_star(_large_star(links)))
+        # A checkpoint would inherit the size estimates of all earlier self-joins, and their number
+        # of digits grows exponentially. A written table starts from its true size.
+        links = write_table(_small_star(_large_star(links)), scratch_folder(edges.sparkSession))
     return links.toDF("node", "component")
 
 

@@ -1,8 +1,9 @@
 """Joins that hold up when one key carries a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,9 +13,8 @@ from tallyhouse.sources.scratch import pin
 
 BROADCAST_BYTES = 64 * MEBIBYTE
 
-# Beyond the broadcast limit, this many of the commonest keys are each split this many ways.
-HOT_KEYS = 1000
-SALTS = 256
+# Beyond the broadcast limit, no key may bring more than one such part of the facts to one task.
+PARTS = 1000
 
 
 def size_in_bytes(df: DataFrame) -> int:
@@ -32,11 +32,7 @@ def size_in_bytes(df: DataFrame) -> int:
 
 
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``facts`` to a table with one row per key. ``how`` is inner, left, semi or anti.
 
@@ -44,7 +40,7 @@ def lookup(
     not move; otherwise both are shuffled, with the hot keys split.
     """
     dimension = pin(dimension)
-    if size_in_bytes(dimension) <= broadcast_bytes:
+    if size_in_bytes(dimension) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(dimension), list(on), how)
     return salted_join(facts, dimension, on, how)
 
@@ -52,19 +48,26 @@ def lookup(
 def salted_join(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A shuffle join that spreads the facts of the commonest keys over many tasks.
+    """A shuffle join that splits each hot key as many ways as it has ``PARTS`` of the facts.
 
-    Only those keys' dimension rows are copied. Any other key holds under a thousandth of the
-    facts. The salt is the source partition, which also separates identical rows.
+    So fewer than ``PARTS`` keys are hot, and the dimension grows by fewer than that many rows. The
+    salt is the source partition, which also separates identical rows.
     """
-    counts = facts.groupBy(F.xxhash64(*on).alias("key")).count()
-    commonest = counts.where("count > 1").orderBy(F.desc("count"), "key").limit(HOT_KEYS)
-    hot = F.xxhash64(*on).isin([row.key for row in commonest.collect()])
-
-    salt = F.when(hot, F.spark_partition_id() % SALTS).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0))
-    copies = dimension.withColumn("_salt", F.explode(every_salt)).hint("merge")
-    return facts.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
+    key = F.xxhash64(*on)
+    counts = facts.groupBy(key.alias("key")).count().rollup("key").agg(total("count").alias("n"))
+    sizes = dict(counts.orderBy(F.desc("n"), "key").limit(PARTS + 1).collect())
+    part = max(1, sizes.pop(None, 0) / PARTS)
+    hot = {value: math.ceil(rows / part) for value, rows in sizes.items() if rows > part}
+
+    def ways(row_key: Column) -> Column:
+        listed = F.expr(f"map({', '.join(f'{value}L, {n}' for value, n in hot.items())})")
+        return F.when(row_key.isin(*hot), listed[row_key]).otherwise(1) if hot else F.lit(1)
+
+    # Equal values of different types hash differently.
+    same_key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways(same_key) - 1)))
+    salted = facts.withColumn("_salt", F.spark_partition_id() % ways(key))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def unseen(candidates: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:

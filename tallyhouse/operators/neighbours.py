@@ -44,12 +44,11 @@ def nearest_by_cosine(
     """
     vectors = pin(_unit_vectors(entries.toDF("item", "feature", "weight")))
     # Of any number of equal vectors, k + 1 take part in the search and serve as the others' peers.
-    alike = (
+    alike = pin(
         first_rows_per_group(vectors, _VECTOR, ["item"], k + 1)
         .groupBy(*_VECTOR)
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    alike = pin(alike)
     spares = (
         lookup(vectors, alike.where(F.size("items") > k), _VECTOR)
         .where(F.col("item") > F.array_max("items"))
@@ -77,55 +76,86 @@ def _unit_vectors(entries: DataFrame) -> DataFrame:
 
 def _search(vectors: DataFrame, k: int, tolerance: float, block_items: int) -> DataFrame:
     """Candidate matches: for each item, the best k of every block that it has to visit."""
-    axes, tree = _sampled_tree(vectors, block_items)
-    item_type = vectors.schema["item"].dataType.simpleString()
-    row_type = vectors.schema.simpleString()
+    steps = _Steps(*_sampled_tree(vectors, block_items), k, tolerance, block_items)
+    item = vectors.schema["item"].dataType.simpleString()
+    vector = vectors.schema.simpleString()
 
-    def place(batches):
+    placed = vectors.mapInArrow(steps.place, f"member {vector}, first bigint, count bigint")
+    block = F.expr("first + pmod(xxhash64(member.item), count) AS block")
+    blocks = pin(placed.groupBy(block).agg(F.collect_list("member").alias("members")))
+    # Blocks are numbered along the tree, so a range of them has most of its destinations in common.
+    visits = blocks.repartitionByRange("block").mapInArrow(
+        steps.plan_visits, f"block bigint, visitors array<{vector}>, bars array<double>"
+    )
+    meetings = lookup(visits, blocks, ["block"]).drop("block")
+    return meetings.mapInArrow(steps.match, f"item {item}, peer {item}, similarity double")
+
+
+@dataclass(frozen=True)
+class _Steps:
+    """What the search does within tasks. Each step maps Arrow batches to Arrow batches."""
+
+    axes: np.ndarray
+    tree: "_Region"
+    k: int
+    tolerance: float
+    block_items: int
+
+    def place(self, batches):
+        """Tell each vector the ``first`` of its leaf's blocks, and their ``count``."""
         for batch in batches:
             rows = batch.to_struct_array()
             first, count = np.zeros((2, len(rows)), dtype=np.int64)
-            for region, inside in tree.holding(_points(rows, axes), np.arange(len(rows))):
-                first[inside], count[inside] = region.blocks.start, len(region.blocks)
+            for leaf, inside in self.tree.holding(_points(rows, self.axes), np.arange(len(rows))):
+                first[inside], count[inside] = leaf.blocks.start, len(leaf.blocks)
             yield pa.record_batch({"member": rows, "first": first, "count": count})
 
-    def plan_visits(batches):
-        for home, members in _rows(batches):
-            members = members.values
-            bars = _kth_greatest(_similarities(members, members), k)
-            visitors = {home.as_py(): np.arange(len(members))}
-            reach = 2 - 2 * (bars + tolerance)
-            for region, near in tree.near(_points(members, axes), np.arange(len(members)), reach):
-                visitors = dict.fromkeys(region.blocks, near) | visitors
-            chosen = np.concatenate(list(visitors.values()))
-            ends = np.cumsum([0, *map(len, visitors.values())])
-            packs = [pa.ListArray.from_arrays(ends, part.take(chosen)) for part in (members, bars)]
-            yield pa.record_batch([list(visitors), *packs], names=["block", "visitors", "bars"])
-
-    def match(batches):
-        for visitors, bars, members in _rows(batches):
-            similarity = _similarities(visitors.values, members.values)
-            depth = min(k, similarity.shape[1])
-            peers = np.argpartition(-similarity, depth - 1, axis=1)[:, :depth]
-            best = np.take_along_axis(similarity, peers, axis=1)
-            # The slack keeps the very matches that set the bar, whatever the order of summation.
-            visitor, rank = np.nonzero(best >= np.maximum(bars.values, 0)[:, None] - 1e-12)
-            yield pa.record_batch(
-                {
-                    "item": visitors.values.field("item").take(visitor),
-                    "peer": members.values.field("item").take(peers[visitor, rank]),
-                    "similarity": np.minimum(best[visitor, rank], 1.0),
-                }
-            )
-
-    placed = vectors.mapInArrow(place, f"member {row_type}, first bigint, count bigint")
-    block = F.expr("first + pmod(xxhash64(member.item), count) AS block")
-    blocks = pin(placed.groupBy(block).agg(F.collect_list("member").alias("members")))
-    visits = blocks.mapInArrow(
-        plan_visits, f"block bigint, visitors array<{row_type}>, bars array<double>"
-    )
-    meetings = lookup(visits, blocks, ["block"]).drop("block")
-    return meetings.mapInArrow(match, f"item {item_type}, peer {item_type}, similarity double")
+    def plan_visits(self, batches):
+        """Send each block's members, in packs, to their own block and to all within reach."""
+        for batch in batches:
+            members = batch["members"].flatten()
+            everyone = np.arange(len(members))
+            bars = np.concatenate([self._bars(block.values) for block in batch["members"]])
+            ends = np.cumsum(batch["members"].value_lengths())
+            visitors = dict(zip(batch["block"].to_pylist(), np.split(everyone, ends)))
+
+            # Between unit vectors, the squared distance is 2 - 2 cosine.
+            reach = 2 - 2 * (bars + self.tolerance)
+            for leaf, near in self.tree.near(_points(members, self.axes), everyone, reach):
+                for block in leaf.blocks:
+                    visitors[block] = np.union1d(near, visitors.get(block, near[:0]))
+
+            for block, rows in visitors.items():
+                cuts = [*range(0, len(rows), self.block_items), len(rows)]
+                packs = (pa.ListArray.from_arrays(cuts, of.take(rows)) for of in (members, bars))
+                columns = [[block] * (len(cuts) - 1), *packs]
+                yield pa.record_batch(columns, names=["block", "visitors", "bars"])
+
+    def match(self, batches):
+        """Give each visitor the best k of a block's members that reach its bar."""
+        for batch in batches:
+            for packs in zip(*batch.columns):
+                visitors, bars, members = (pack.values for pack in packs)
+                similarity = _similarities(visitors, members)
+                # The slack keeps the matches that set the bar, whatever the order of summation.
+                floor = np.maximum(bars, 0)[:, None] - 1e-12
+                hopeful = np.flatnonzero((similarity >= floor).any(axis=1))
+                depth = min(self.k, len(members))
+                peers = np.argpartition(similarity[hopeful], -depth, axis=1)[:, -depth:]
+                best = similarity[hopeful[:, None], peers]
+                row, rank = np.nonzero(best >= floor[hopeful])
+                yield pa.record_batch(
+                    {
+                        "item": visitors.field("item").take(hopeful[row]),
+                        "peer": members.field("item").take(peers[row, rank]),
+                        "similarity": np.minimum(best[row, rank], 1.0),
+                    }
+                )
+
+    def _bars(self, members: pa.StructArray) -> np.ndarray:
+        if len(members) <= self.k:
+            return np.full(len(members), -1.0)
+        return np.partition(_similarities(members, members), -self.k, axis=1)[:, -self.k].copy()
 
 
 @dataclass
@@ -187,10 +217,6 @@ def _sampled_tree(vectors: DataFrame, block_items: int) -> tuple[np.ndarray, _Re
     return axes, tree
 
 
-def _rows(batches: Iterator[pa.RecordBatch]):
-    return (row for batch in batches for row in zip(*batch.columns))
-
-
 def _dense(rows: pa.StructArray, features: np.ndarray) -> np.ndarray:
     """The rows' weights on the given sorted features."""
     own, weights = (rows.field(name).flatten().to_numpy() for name in _VECTOR)
@@ -214,9 +240,3 @@ def _similarities(visitors: pa.StructArray, members: pa.StructArray) -> np.ndarr
     itself = pc.index_in(visitors.field("item"), members.field("item"))
     similarity[np.flatnonzero(itself.is_valid()), itself.drop_null().to_numpy()] = -1
     return similarity
-
-
-def _kth_greatest(values: np.ndarray, k: int) -> np.ndarray:
-    if values.shape[1] < k:
-        return np.full(len(values), -1.0)
-    return np.partition(values, -k, axis=1)[:, -k]

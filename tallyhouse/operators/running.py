@@ -21,7 +21,6 @@ def running_totals(
     amounts: Mapping[str, Column],
     order_by: Sequence[ColumnLike],
     partition_by: Sequence[str] = (),
-    one_task_rows: int = ONE_TASK_ROWS,
 ) -> DataFrame:
     """Accumulate non-null amounts row by row, in an order that has no ties.
 
@@ -29,7 +28,7 @@ def running_totals(
     its sum over the row's partition. An amount of 1 numbers the rows.
     """
     df = pin(df)
-    if df.count() <= one_task_rows:
+    if df.count() <= ONE_TASK_ROWS:
         order = Window.partitionBy(*partition_by).orderBy(*order_by)
         return df.select(
             "*",

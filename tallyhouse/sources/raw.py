@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike
 from tallyhouse.functions.numbers import MEBIBYTE
+from tallyhouse.session import tune_scans
 from tallyhouse.sources.delimited import ENCODING, file_passages, line_passages
 from tallyhouse.sources.files import listed_files
 from tallyhouse.sources.scratch import pin
@@ -43,17 +44,14 @@ class RawFolder(DatedFolders, Snapshots):
         """The ``body`` of each manifest of these dates, under the ``file_id`` it describes."""
         return _manifests(self._scan(self.complete_paths(*dates)))
 
-    def release(
-        self, date: str | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
-    ) -> RawRelease:
+    def release(self, date: str | None = None) -> RawRelease:
         """The files of one date, the newest by default, of any size and ready to be parsed."""
         date = self.resolve(date)
         scan = self._scan([self.path(date)])
-        large = F.col("file_size") > whole_file_bytes
+        large = F.col("file_size") > WHOLE_FILE_BYTES
         passages = file_passages(_data_files(scan).where(~large).drop("file_size"))
         if not scan.where(large).isEmpty():
-            lines = self._lines(date, whole_file_bytes)
-            passages = passages.unionByName(line_passages(lines, FILE_KEY))
+            passages = passages.unionByName(line_passages(self._lines(date, large), FILE_KEY))
         return RawRelease(date, passages, _manifests(scan))
 
     def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
@@ -71,11 +69,14 @@ class RawFolder(DatedFolders, Snapshots):
         files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
         return files.select(*_SCANNED)
 
-    def _lines(self, date: str, above_bytes: int) -> DataFrame:
-        scan = self.spark.read.text(self.path(date), lineSep="\n", recursiveFileLookup=True)
+    def _lines(self, date: str, of_files: Column) -> DataFrame:
+        # With the scan settings fixed, blocks do not shift as executors come and go between passes.
+        scan = tune_scans(self.spark).read.text(
+            self.path(date), lineSep="\n", recursiveFileLookup=True
+        )
         # A scan meets a block's lines in file order on every attempt, so the numbers are stable.
         return _identified(
-            scan.select("_metadata.*", "value").where(f"{_IS_DATA} AND file_size > {above_bytes}"),
+            scan.select("_metadata.*", "value").where(_IS_DATA).where(of_files),
             F.col("file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),
             F.decode(F.col("value").cast("binary"), ENCODING).alias("text"),

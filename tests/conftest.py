@@ -69,6 +69,12 @@ def setting(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def limit(monkeypatch):
+    """Lower one of the library's size limits, so that small inputs take the path of large ones."""
+    return lambda name, value: monkeypatch.setattr(f"tallyhouse.{name}", value)
+
+
 class Interrupted(Exception):
     """Stands for a job being killed."""
 

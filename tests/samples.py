@@ -4,7 +4,6 @@ import csv
 import hashlib
 import io
 import json
-from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -177,9 +176,7 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def files_in(folder: str) -> dict[Path, int]:

@@ -103,8 +103,9 @@ class TestCoverageIndex:
     def test_matches_a_plain_fit(self, spark, archive):
         self.assert_is_fitted(queries.coverage_adjusted_index(spark, archive), archive, 20)
 
-    def test_types_too_large_for_one_task_get_the_same_fit(self, spark, sample_archive):
-        found = adjusted_index(latest_silver(spark, sample_archive), one_task_periods=0)
+    def test_types_too_large_for_one_task_get_the_same_fit(self, spark, sample_archive, limit):
+        limit("analytics.coverage.ONE_TASK_PERIODS", 0)
+        found = adjusted_index(latest_silver(spark, sample_archive))
         self.assert_is_fitted(found, sample_archive, 20)
 
     def test_a_large_municipality_joining_does_not_move_the_index(self):

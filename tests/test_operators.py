@@ -76,8 +76,9 @@ class TestJoins:
         return spark.range(3000).selectExpr("id AS k", "string(id) AS label")
 
     @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-    def test_a_large_dimension_gives_the_same_rows_without_a_broadcast(self, facts, dimension, how):
-        joined = joins.lookup(facts, dimension, ["k"], how, broadcast_bytes=1000)
+    def test_a_large_dimension_gives_the_same_rows_unbroadcast(self, facts, dimension, how, limit):
+        limit("operators.joins.BROADCAST_BYTES", 1000)
+        joined = joins.lookup(facts, dimension, ["k"], how)
         assert rows_of(joined) == rows_of(facts.join(dimension, "k", how))
         assert "Broadcast" not in plan_of(joined)
 
@@ -90,6 +91,14 @@ class TestJoins:
         tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
         assert max(count for _, count in rows_of(tasks)) < 1500
 
+    def test_salting_copes_with_no_facts_and_with_a_single_key(self, facts, dimension):
+        assert joins.salted_join(facts.where("v = 2"), dimension, ["k"]).isEmpty()
+        assert joins.salted_join(facts.where("k = 7"), dimension, ["k"]).count() == 2001
+
+    def test_a_hot_key_finds_its_dimension_row_although_their_types_differ(self, facts, dimension):
+        narrow = facts.withColumn("k", F.col("k").cast("int"))
+        assert joins.salted_join(narrow, dimension, ["k"]).where("k = 7").count() == 2001
+
     def test_size_counts_the_text_that_files_compress_away(self):
         table = frame([("x" * 1000, [1])] * 50, "s string, a array<int>")
         assert joins.size_in_bytes(table) > 50_000
@@ -101,12 +110,13 @@ class TestJoins:
 
 class TestRanking:
     @pytest.mark.parametrize("one_task_rows", [10, 10_000])
-    def test_running_totals_match_a_loop(self, setting, one_task_rows):
+    def test_running_totals_match_a_loop(self, setting, limit, one_task_rows):
+        limit("operators.running.ONE_TASK_ROWS", one_task_rows)
         setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
         dice = random.Random(0)
         rows = [(dice.choice([None, "a", "a", "b"]), at, dice.randint(-5, 9)) for at in range(900)]
         table = frame(rows, "g string, at int, v bigint")
-        result = running_totals(table, {"run": F.col("v")}, [F.desc("at")], ["g"], one_task_rows)
+        result = running_totals(table, {"run": F.col("v")}, [F.desc("at")], ["g"])
 
         expected = {}
         for group in (None, "a", "b"):
@@ -114,9 +124,10 @@ class TestRanking:
             expected |= {at: (run, sum(amounts)) for at, run in zip(places, accumulate(amounts))}
         assert {row.at: (row.run, row.run_overall) for row in result.collect()} == expected
 
-    def test_a_long_ordering_is_numbered_in_many_tasks(self, spark, setting):
+    def test_a_long_ordering_is_numbered_in_many_tasks(self, spark, setting, limit):
+        limit("operators.running.ONE_TASK_ROWS", 10)
         setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-        numbered = running_totals(spark.range(1000), {"n": F.lit(1)}, ["id"], one_task_rows=10)
+        numbered = running_totals(spark.range(1000), {"n": F.lit(1)}, ["id"])
         rows = numbered.withColumn("task", F.spark_partition_id()).collect()
         assert all(row.n == row.id + 1 and row.n_overall == 1000 for row in rows)
         assert len({row.task for row in rows}) > 2
@@ -186,10 +197,10 @@ class TestProfile:
 @pytest.mark.parametrize("batch_rows", ["2", "10000"])
 def test_components_of_a_long_chain_a_star_and_a_loop(setting, batch_rows):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
-    chain = random.Random(0).sample(range(-20, 60), 80)
+    chain = random.Random(0).sample(range(-3000, 60), 3060)
     star = [(500, leaf) for leaf in range(100, 300)]
     edges = frame([*pairwise(chain), *star, *star, (900, 900)], "a bigint, b bigint")
-    expected = [(node, -20) for node in range(-19, 60)]
+    expected = [(node, -3000) for node in range(-2999, 60)]
     expected += [(node, 100) for node in [*range(101, 300), 500]]
     assert rows_of(connected_components(edges)) == expected
 

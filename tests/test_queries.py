@@ -9,7 +9,7 @@ import pytest
 from tallyhouse.catalog import named_queries, sql_files
 from tallyhouse.errors import SnapshotNotFound
 from tests.compare import PARTLY_STATED, assert_matches_sql
-from tests.samples import rows_of
+from tests.samples import plan_of, rows_of
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in sql_files() or name in PARTLY_STATED]
@@ -41,7 +41,9 @@ def run_ahead(request, test, check):
 @pytest.fixture(scope="module")
 def comparisons(request, spark, archive):
     def check(name):
-        assert_matches_sql(QUERIES[name](spark, archive), name, archive)
+        result = QUERIES[name](spark, archive)
+        assert_matches_sql(result, name, archive)
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
 
     return run_ahead(request, test_query_matches_its_sql, check)
 

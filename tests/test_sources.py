@@ -110,25 +110,27 @@ class TestDelimited:
         fields = delimited.records(delimited.file_passages(files)).first().fields
         assert fields[0] == field and len(fields) == 20_001
 
-    def test_a_large_file_is_read_in_blocks_with_the_same_records(self, lake, setting):
+    def test_a_large_file_is_read_in_blocks_with_the_same_records(self, lake, setting, limit):
         dice = random.Random(0)
         pieces = ["año", "a,b", 'dijo "no"', "dos\r\nlíneas", "\n\n", "x\n" * 400, "", "\xa0\x85"]
         rows = [["Año", "con\nsalto"], *(dice.choices(pieces, k=3) for _ in range(200))]
         put_raw(lake, "large one.csv", b"\r\n" + csv_bytes(rows))
         put_raw(lake, "small.csv", b"h\n1\n")
         setting("spark.sql.files.maxPartitionBytes", "2000")
+        limit("sources.raw.WHOLE_FILE_BYTES", 1000)
 
-        passages = lake.raw.release(whole_file_bytes=1000).passages
+        passages = lake.raw.release().passages
         expected = [("large one.csv", at == 0, row) for at, row in enumerate(rows)]
         expected += [("small.csv", True, ["h"]), ("small.csv", False, ["1"])]
         found = rows_of(delimited.records(passages), "raw_filename", "is_header", "fields")
         assert found == sorted(expected)
         assert rows_of(delimited.headers(passages), "header") == [(rows[0],), (["h"],)]
 
-    def test_a_large_file_with_an_unclosed_quote_is_refused_by_name(self, lake):
+    def test_a_large_file_with_an_unclosed_quote_is_refused_by_name(self, lake, limit):
+        limit("sources.raw.WHOLE_FILE_BYTES", 10)
         put_raw(lake, "cut.csv", b'h\n"open\n' + b"1\n" * delimited.MAX_RECORD_LINES)
         with pytest.raises(MalformedFile, match="cut.csv"):
-            lake.raw.release(whole_file_bytes=10)
+            lake.raw.release()
 
 
 def test_only_one_complete_json_object_is_a_manifest():
