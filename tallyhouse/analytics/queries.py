@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics import coverage, exploration, hierarchy, municipalities, series, sketches
 from tallyhouse.analytics.exploration import HOMICIDE, MEASURE
 from tallyhouse.analytics.report import write_analysis_report
+from tallyhouse.analytics.spellings import harmonize, spelling_catalog
 from tallyhouse.operators import ranking
 from tallyhouse.operators.distribution import box_outliers
 from tallyhouse.operators.profile import column_profile
@@ -107,6 +108,18 @@ def pareto_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return _short_list(exploration.pareto_curve(monthly_table(spark, data_dir)))
 
 
+def canonical_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each spelling of a state, legal interest or offence type to its prevailing form."""
+    columns = ["entidad", "bien_juridico", "tipo_delito"]
+    return spelling_catalog(monthly_table(spark, data_dir), columns)
+
+
+def pareto_states_harmonized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the states' concentration curve with each state's spellings counted together."""
+    monthly = harmonize(monthly_table(spark, data_dir), ["entidad"])
+    return _short_list(exploration.pareto_curve(monthly))
+
+
 def pareto_cutoff(spark: SparkSession, data_dir: str, threshold_pct: float = 80) -> DataFrame:
     """Count the leading states that it takes to pass 80 percent of all offences."""
     curve = ranking.concentration(monthly_table(spark, data_dir), ["entidad"], MEASURE)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics import exploration
 from tallyhouse.analytics.exploration import MEASURE
 from tallyhouse.functions.numbers import percent, total
+from tallyhouse.operators.ranking import group_totals
 from tallyhouse.operators.reshape import side_by_side
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.files import write_table
@@ -56,6 +57,7 @@ def _headlines(tables: Mapping[str, DataFrame]) -> DataFrame:
     def leader(key: str) -> Column:
         return F.min_by(key, F.struct(-F.col("total"), key))
 
+    tables = {**tables, "month_totals": group_totals(tables["month_totals"], ["mes"], "total")}
     first_ten = F.sum(F.when(F.col("position") <= 10, F.col("total")))
     figures = {
         "month_totals": [total("total").alias("total"), leader("mes").alias("peak_month")],

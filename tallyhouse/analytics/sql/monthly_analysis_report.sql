@@ -3,7 +3,8 @@ SELECT total,
        (SELECT tipo_delito FROM $top_types WHERE position = 1) AS leading_type,
        (SELECT bien_juridico FROM $legal_interest_shares WHERE position = 1)
          AS leading_legal_interest,
-       (SELECT mes FROM $totals_by_month t ORDER BY t.total DESC, mes LIMIT 1) AS peak_month,
+       (SELECT mes FROM monthly_counts GROUP BY mes ORDER BY sum(incidencia) DESC, mes LIMIT 1)
+         AS peak_month,
        (SELECT entidad FROM $rank_states_for_type t ORDER BY t.total DESC, entidad LIMIT 1)
          AS leading_homicide_state,
        100 * (SELECT sum(t.total) FROM $pareto_states t WHERE position <= 10) / nullif(total, 0)

@@ -29,7 +29,6 @@ from tallyhouse.quality.reconciliation import snapshot_sizes
 from tallyhouse.schema import BRONZE, DOWNLOADS, SILVER, Expectations, Origin
 from tallyhouse.session import build_session
 from tallyhouse.sources.delimited import read_unknown_csv
-from tallyhouse.sources.files import write_table
 from tallyhouse.sources.lake import Archive, Lake, open_layers, register_views
 from tallyhouse.sources.raw import read_fetched_files
 from tallyhouse.streaming.job import read_arrivals
@@ -228,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
         if command.gate:
             _offer(Expectations, sub)
         _offer(Origin, sub)
-        sub.add_argument("--out", help="also store the whole result here, as Parquet")
+        sub.add_argument("--out", help="store the result as Parquet in this new folder")
         sub.add_argument("--show", type=int, default=30, help="rows to print (%(default)s)")
     return parser
 
@@ -248,5 +247,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except TallyhouseError as failure:
         print(failure, file=sys.stderr)
         return 1
-    (write_table(result, args.out) if args.out else result).show(args.show, truncate=80)
+    if args.out:
+        result.write.parquet(args.out, mode="errorifexists", compression="zstd")
+    else:
+        result.show(args.show, truncate=80)
     return 0

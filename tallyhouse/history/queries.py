@@ -12,6 +12,12 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.changed_cells(silver.previous(), silver.latest())
 
 
+def revisions_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which calendar months the newest silver snapshot still moved, and how much."""
+    silver = open_layers(spark, data_dir).silver
+    return revisions.revisions_by_period(silver.previous(), silver.latest())
+
+
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by how much each release moved the municipalities' yearly totals."""
     return revisions.moved_yearly_totals(open_layers(spark, data_dir).bronze)

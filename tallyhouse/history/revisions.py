@@ -10,8 +10,8 @@ from tallyhouse.schema import GRAIN, SNAPSHOT_DATE, YEAR_GRAIN
 from tallyhouse.sources.snapshots import Snapshots
 
 
-def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The cells that were ``added``, ``removed`` or ``revised`` between two silver snapshots."""
+def compared_cells(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every cell of two silver snapshots; ``change`` is added, removed, revised or else null."""
     sides = {"old_cantidad": old, "new_cantidad": new}
     rows = stack(
         where_known(side, *GRAIN, "cantidad").select(*GRAIN, F.col("cantidad").alias(name))
@@ -19,8 +19,12 @@ def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     cells = aggregate_by_month(rows, YEAR_GRAIN, {name: ("sum", name) for name in sides})
     before, after = map(F.col, sides)
-    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("revised")
-    return cells.where(~before.eqNullSafe(after)).select(
+    change = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "removed")
+        .when(before != after, "revised")
+    )
+    return cells.select(
         *GRAIN,
         change.alias("change"),
         *sides,
@@ -28,6 +32,30 @@ def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The cells that differ between two silver snapshots."""
+    return where_known(compared_cells(old, new), "change")
+
+
+def revisions_by_period(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How much of each calendar month a release moved, to tell settled months from provisional.
+
+    ``churn_pct`` adds up rises and falls alike, since they may well cancel in the total.
+    """
+    changes = ("added", "removed", "revised")
+    return (
+        compared_cells(old, new)
+        .groupBy("anio", "mes")
+        .agg(
+            F.count("*").alias("cells"),
+            *(F.count_if(F.col("change") == change).alias(change) for change in changes),
+            total("old_cantidad").alias("old_total"),
+            total("new_cantidad").alias("new_total"),
+            percent(F.sum(F.abs("delta")), total("old_cantidad")).alias("churn_pct"),
+        )
+    )
+
+
 def moved_yearly_totals(bronze: Snapshots) -> DataFrame:
     """The yearly totals of municipalities that each release changed; absence counts as 0."""
     dates = bronze.dates()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import computed_once
 from tallyhouse.functions.numbers import lenient_long
 from tallyhouse.functions.text import snake_case
+from tallyhouse.operators.reshape import stack
 from tallyhouse.schema import WIDE
 from tallyhouse.sources.delimited import headers, records
 from tallyhouse.sources.manifests import measure_files, parse_manifests
@@ -100,3 +101,22 @@ def audit_manifests(files: DataFrame, manifests: DataFrame) -> DataFrame:
     return measured.join(declared, "file_id", "full").select(
         "file_id", "ingestion_date", "raw_filename", status.alias("status")
     )
+
+
+def changed_files(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per file name, whether a raw release ``added``, ``removed``, ``changed`` or ``kept`` it."""
+    sides = {"old_bytes": old, "new_bytes": new}
+    files = stack(
+        measure_files(side).selectExpr("raw_filename", "file_sha256", f"file_size_bytes AS {name}")
+        for name, side in sides.items()
+    )
+    sizes = [F.sum(name).alias(name) for name in sides]
+    before, after = map(F.col, sides)
+    change = (
+        F.when(F.count(before) == 0, "added")
+        .when(F.count(after) == 0, "removed")
+        .when(F.every(before.eqNullSafe(after)), "kept")
+        .otherwise("changed")
+    )
+    versions = files.groupBy("raw_filename", "file_sha256").agg(*sizes)
+    return versions.groupBy("raw_filename").agg(change.alias("change"), *sizes)

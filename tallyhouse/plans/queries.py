@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import bronze
-from tallyhouse.plans.inspection import audit_headers, audit_manifests, profile_columns
+from tallyhouse.plans.inspection import (
+    audit_headers,
+    audit_manifests,
+    changed_files,
+    profile_columns,
+)
 from tallyhouse.plans.landing import land_downloads, restore_raw
 from tallyhouse.plans.monthly import ANALYSIS_YEAR, load_monthly
 from tallyhouse.plans.refresh import refresh
@@ -53,6 +58,12 @@ def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_manifests(data.raw.read_all(), data.raw_manifests)
 
 
+def raw_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell by their digests which files the newest raw release added, removed, changed or kept."""
+    raw = open_layers(spark, data_dir).raw
+    return changed_files(raw.previous(), raw.latest())
+
+
 def scan_csv_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the newest raw files with a sound header as typed rows, without storing anything."""
     passages = file_passages(open_layers(spark, data_dir).raw.latest())

@@ -73,6 +73,11 @@ def quarantine_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.unreported_rates(open_layers(spark, data_dir).bronze.read_all())
 
 
+def unreported_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how far unreported cells understate each state's years in the newest release."""
+    return reconciliation.unreported_estimates(open_layers(spark, data_dir).bronze.latest())
+
+
 def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each quarantined cell when, and with what count, it was reported at last."""
     data = open_layers(spark, data_dir)

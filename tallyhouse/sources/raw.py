@@ -14,7 +14,10 @@ from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.snapshots import DatedFolders, Snapshots, SnapshotTable
 
 FILE_KEY = ("file_id", "ingestion_date", "raw_filename")
+
+# A file's manifest is named after it. Failing that, a folder's manifest may name the file inside.
 MANIFEST_SUFFIX = ".manifest.json"
+FOLDER_MANIFEST = "metadata.json"
 
 # A larger file is read by many tasks.
 WHOLE_FILE_BYTES = 32 * MEBIBYTE
@@ -91,9 +94,21 @@ def _data_files(scan: DataFrame) -> DataFrame:
 
 
 def _manifests(scan: DataFrame) -> DataFrame:
-    sidecars = _identified(scan.where(F.col("file_path").endswith(MANIFEST_SUFFIX)), "content")
-    described = F.left("file_id", F.length("file_id") - len(MANIFEST_SUFFIX))
-    return sidecars.select(described, F.col("content").cast("string")).toDF("file_id", "body")
+    documents = _identified(scan.where(f"NOT ({_IS_DATA})"), F.expr("string(content) AS body"))
+    path = F.col("file_id")
+    is_own = path.endswith(MANIFEST_SUFFIX)
+
+    def without(ending: str) -> Column:
+        return F.left(path, F.length(path) - len(ending))
+
+    named_inside = F.concat(without(FOLDER_MANIFEST), F.get_json_object("body", "$.raw_filename"))
+    return (
+        documents.where(is_own | path.endswith(f"/{FOLDER_MANIFEST}"))
+        .select(F.when(is_own, without(MANIFEST_SUFFIX)).otherwise(named_inside), "body", is_own)
+        .toDF("file_id", "body", "is_own")
+        .groupBy("file_id")
+        .agg(F.max_by("body", "is_own").alias("body"))
+    )
 
 
 def _identified(scan: DataFrame, *columns: ColumnLike) -> DataFrame:

@@ -156,7 +156,8 @@ def _raw_files(dice: random.Random) -> list[tuple]:
     }
     named = [(f"{number}.csv", content) for number, content in enumerate(sound)] + [*odd.items()]
     files = [(number, "2026-05-19", *file) for number, file in enumerate(named)]
-    return [*files, (len(files), "2026-04-16", "0.csv", sound[0])]
+    earlier = [("0.csv", sound[0]), ("1.csv", sound[1]), ("gone.csv", sound[2])]
+    return files + [(number, "2026-04-16", *file) for number, file in enumerate(earlier, start=100)]
 
 
 def _manifests(files: list[tuple]) -> list[tuple]:

@@ -11,6 +11,7 @@ from tallyhouse.analytics import queries, series
 from tallyhouse.analytics.coverage import adjusted_index
 from tallyhouse.analytics.exploration import seasonality
 from tallyhouse.analytics.report import write_analysis_report
+from tallyhouse.analytics.spellings import harmonize
 from tallyhouse.catalog import equivalent_sql
 from tallyhouse.schema import GRAIN, MONTHLY, OFFENCE_LEVELS, SILVER
 from tallyhouse.sources.lake import latest_silver
@@ -47,6 +48,18 @@ def test_the_report_stores_every_table_and_a_rerun_replaces_them(spark, tmp_path
     assert rows_of(spark.read.parquet(f"{tmp_path}/state_ranking")) == [(1, "Sur", 1)]
 
 
+def test_the_peak_month_counts_all_spellings_of_its_name(tmp_path):
+    rows = [monthly_row(1), monthly_row(2), monthly_row(2, mes_nombre="FEBRERO")]
+    assert write_analysis_report(frame(rows, MONTHLY), str(tmp_path)).first().peak_month == 2
+
+
+def test_harmonizing_merges_spellings_and_keeps_every_row():
+    names = ["Yucatán ", "Yucatán ", "YUCATAN", "Yucatßn", "Norte", None]
+    merged = harmonize(frame([monthly_row(entidad=name) for name in names], MONTHLY), ["entidad"])
+    assert merged.columns == MONTHLY.names
+    assert rows_of(merged, "entidad") == [(None,), ("Norte",), *[("Yucatán",)] * 4]
+
+
 class TestSeries:
     def test_gaps_cross_year_ends_and_a_zero_is_a_report(self):
         rows = silver_series([None, *[0] * 9, None, None, None, 3, None])

@@ -102,6 +102,15 @@ class TestBronze:
             ("stale.csv", "bad_manifest", "manifest is of another date"),
         ]
 
+    def test_a_folders_manifest_serves_the_file_it_names_unless_that_has_its_own(self, lake):
+        put_raw(lake, "a.csv", RELEASE, manifest=False)
+        put_raw(lake, "b.csv", RELEASE, manifest=False)
+        body = manifest_for(RELEASE, raw_filename="a.csv", record_source="CARPETA")
+        put_raw(lake, "metadata.json", body.encode(), manifest=False)
+        assert rows_of(load_bronze(lake), "_record_source") == [("CARPETA",)] * 4
+        put_raw(lake, "a.csv", RELEASE)
+        assert rows_of(load_bronze(lake), "_record_source") == [("REGISTRO",)] * 4
+
     def test_a_file_of_no_bytes_is_reported_too(self, lake):
         put_raw(lake, "an empty.csv", b"")
         load_bronze(lake)

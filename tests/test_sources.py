@@ -117,9 +117,11 @@ class TestDelimited:
         put_raw(lake, "large one.csv", b"\r\n" + csv_bytes(rows))
         put_raw(lake, "small.csv", b"h\n1\n")
         setting("spark.sql.files.maxPartitionBytes", "2000")
+        setting("spark.sql.sources.binaryFile.maxLength", "1000")
         limit("sources.raw.WHOLE_FILE_BYTES", 1000)
 
         passages = lake.raw.release().passages
+        assert len(lake.raw.release().manifests.collect()) == 2
         expected = [("large one.csv", at == 0, row) for at, row in enumerate(rows)]
         expected += [("small.csv", True, ["h"]), ("small.csv", False, ["1"])]
         found = rows_of(delimited.records(passages), "raw_filename", "is_header", "fields")
