@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.numbers import percent, total
 from tallyhouse.operators.months import Aggregates, aggregate_by_month
-from tallyhouse.operators.reshape import side_by_side
+from tallyhouse.operators.reshape import combinations, side_by_side
 
 
 def null_count(column: str) -> Column:
@@ -61,11 +61,10 @@ def distinct_counts(
 
     Spark copies each row once per distinct count, so the combinations are made distinct first.
     """
-    combinations = df.select(*dict.fromkeys([*by, *map(quoted, columns.values())])).distinct()
     template = "count(DISTINCT {0})"
     if count_null:
         template += " + least(count_if({0} IS NULL), 1)"
-    return combinations.groupBy(*by).agg(
+    return combinations(df, *by, *columns.values()).groupBy(*by).agg(
         *(F.expr(template.format(quoted(column))).alias(name) for name, column in columns.items())
     )
 

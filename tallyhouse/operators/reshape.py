@@ -55,6 +55,16 @@ def where_known(df: DataFrame, *columns: str) -> DataFrame:
     return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
 
 
+def combinations(df: DataFrame, *columns: str) -> DataFrame:
+    """The distinct combinations of ``columns``, as a cheap first step before a costly grouping.
+
+    The optimizer drops a plain ``distinct`` before aggregates that ignore repeats, such as ``min``,
+    even where those then sort every row. A condition on the count keeps this step in the plan.
+    """
+    groups = df.groupBy(*map(quoted, dict.fromkeys(columns))).agg(F.expr("count(*) AS _rows"))
+    return groups.where("_rows > 0").drop("_rows")
+
+
 def unpivot_months(wide: DataFrame, value: str) -> DataFrame:
     """Twelve rows of ``mes_nombre``, ``value`` and ``mes`` per wide row, null cells included."""
     others = [quoted(name) for name in wide.columns if name not in MONTHS]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnLike
 from tallyhouse.sources.scratch import pin
 
-ONE_TASK_ROWS = 500_000
+ONE_TASK_ROWS = 100_000
 
 
 def running_totals(

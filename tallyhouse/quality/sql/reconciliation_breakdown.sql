@@ -9,7 +9,9 @@ SELECT 'silver_nulls' AS section, column_name AS metric, null_count AS value
 FROM $silver_nulls_by_date WHERE ingestion_date = (FROM latest) AND null_count > 0
 UNION ALL
 SELECT 'bronze_month_totals', mes_nombre, coalesce(sum(cantidad), 0)::BIGINT
-FROM $bronze_cells WHERE _ingestion_date = (FROM latest) GROUP BY mes_nombre
+FROM $month_names
+LEFT JOIN (FROM $bronze_cells WHERE _ingestion_date = (FROM latest)) USING (mes_nombre)
+GROUP BY mes_nombre
 UNION ALL
 SELECT 'silver_month_totals', coalesce(mes::TEXT, 'null'), coalesce(sum(cantidad), 0)::BIGINT
 FROM $latest_silver GROUP BY mes

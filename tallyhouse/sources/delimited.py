@@ -88,7 +88,7 @@ def headers(passages: DataFrame) -> DataFrame:
     """One row per file, with the fields of its first record as ``header``; none if it is empty."""
     first = passages.where("has_header").withColumn("record", F.regexp_extract("text", _RECORD, 0))
     header = F.when(F.col("record") == "", F.array()).otherwise(_fields(F.col("record")))
-    return first.withColumn("header", header).drop("text", "has_header", "record")
+    return first.withColumn("header", computed_once(header)).drop("text", "has_header", "record")
 
 
 def record_passages(passages: DataFrame) -> DataFrame:

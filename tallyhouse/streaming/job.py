@@ -31,7 +31,10 @@ class StreamJob(ABC):
         self.root = root.rstrip("/")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming part of the job; Spark keeps the state of any aggregation in it."""
+        """The streaming part of the job. Spark keeps the state of any aggregation in it.
+
+        Filters and projections belong here too, since those in ``write_batch`` miss the scan.
+        """
         return arrivals
 
     @abstractmethod

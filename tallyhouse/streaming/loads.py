@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import unseen
 from tallyhouse.operators.reshape import stack, where_known
 from tallyhouse.plans.bronze import admit_files, stamp_lineage, wide_rows
 from tallyhouse.plans.silver import load_summary, to_silver
-from tallyhouse.schema import BRONZE, LONG, QUARANTINE, SILVER, TEXT, table_type
+from tallyhouse.schema import BRONZE, LONG, QUARANTINE, SILVER, SNAPSHOT_DATE, TEXT, table_type
 from tallyhouse.session import in_parallel, utc_clock
 from tallyhouse.sources.delimited import file_passages, record_passages
 from tallyhouse.sources.files import empty_table
@@ -22,7 +22,7 @@ from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.snapshots import SnapshotFolder, SnapshotTable, TableSetFolder
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.sinks import append_batch, batch_name
-from tallyhouse.vault.build import build_link, build_satellite
+from tallyhouse.vault.build import build_link, earliest_audit, with_link_key
 from tallyhouse.vault.model import AUDIT, HUBS, LINK, LINK_KEY, SATELLITE, count_hashdiff
 
 LOAD_LOG = table_type(
@@ -80,14 +80,17 @@ class SilverLoad(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, skip: Collection[str] = ()):
         super().__init__(spark, root)
-        self.skip = set(skip)
+        self.skip = list(skip)
         self.silver = SnapshotFolder(spark, f"{self.root}/silver", SILVER)
         self.quarantine = SnapshotFolder(spark, f"{self.root}/quarantine", QUARANTINE)
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.where(~F.col(SNAPSHOT_DATE).isin(self.skip))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         releases = SnapshotTable(batch)
         appends = []
-        for date in set(releases.dates()) - self.skip:
+        for date in releases.dates():
             silver, quarantine = to_silver(balanced(releases.read(date)))
             appends.append(partial(append_batch, self.silver, date, silver, batch_id))
             appends.append(partial(append_batch, self.quarantine, date, quarantine, batch_id))
@@ -123,7 +126,12 @@ class VaultLoad(StreamJob):
             return self._offered(empty_table(self.spark, SILVER))[name]
         return self.spark.read.parquet(*paths)
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        keys = (column for hub in HUBS for column in hub.key_columns)
+        return arrivals.select(*keys, "cantidad", *AUDIT, SNAPSHOT_DATE)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # An earlier attempt at this batch must not count as seen.
         self.batches.withdraw(batch_name(batch_id))
         tables = self._offered(batch)
         if self.batches.dates():
@@ -135,9 +143,10 @@ class VaultLoad(StreamJob):
 
     def _offered(self, silver: DataFrame) -> dict[str, DataFrame]:
         counts = (
-            build_satellite(where_known(linkable(silver), "cantidad"))
+            with_link_key(where_known(linkable(silver), "cantidad"))
+            .withColumnRenamed(SNAPSHOT_DATE, "ingestion_date")
             .groupBy(*self.KEYS[SATELLITE])
-            .agg(*(F.min(name).alias(name) for name in AUDIT.values()))
+            .agg(*earliest_audit())
         )
         return {
             **{hub.name: hub_keys(silver, hub) for hub in HUBS},

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.months import Aggregates, fold_months, refold_months, unfold_months
 from tallyhouse.operators.ranking import sort_rows
+from tallyhouse.operators.reshape import combinations
 from tallyhouse.sources.files import table_inventory
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.snapshots import Snapshots
@@ -18,6 +19,7 @@ from tallyhouse.vault.model import (
     AUDIT,
     HUBS,
     LINK,
+    LINK_KEY,
     LINKED_HUBS,
     LINKED_KEYS,
     MUNICIPALITY,
@@ -41,7 +43,7 @@ def earliest_audit() -> list[Column]:
 def build_hub(silver: DataFrame, hub: Hub) -> DataFrame:
     """One row per distinct description of the hub's concept, sorted."""
     # The minimum of a text is aggregated by sorting, so the rows are first made few by hashing.
-    descriptions = silver.select(*hub.columns, *AUDIT).distinct()
+    descriptions = combinations(silver, *hub.columns, *AUDIT)
     rows = descriptions.groupBy(*hub.columns).agg(*earliest_audit())
     return sort_rows(rows, hub.sorted_by).select(hub.hash(), "*")
 
@@ -79,10 +81,16 @@ def build_link(silver: DataFrame) -> DataFrame:
     return link_rows(linked_years(silver, list(AUDIT)), earliest)
 
 
+def with_link_key(silver: DataFrame) -> DataFrame:
+    """Add each row's link key."""
+    hashed = silver.select("*", *(hub.hash() for hub in LINKED_HUBS))
+    return hashed.select(*silver.columns, link_hash())
+
+
 def build_satellite(silver: DataFrame) -> DataFrame:
     """One row per silver row: its count, hashdiff and lineage under its link key. No shuffle."""
-    return silver.select("*", *(hub.hash() for hub in LINKED_HUBS)).select(
-        link_hash(),
+    return with_link_key(silver).select(
+        LINK_KEY,
         *(F.col(column).alias(name) for column, name in AUDIT.items()),
         count_hashdiff(),
         F.col("fecha_periodo").alias("effective_from_date"),

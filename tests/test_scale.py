@@ -13,7 +13,7 @@ from tallyhouse.operators.months import fold_months
 from tallyhouse.plans.silver import to_silver
 from tallyhouse.schema import YEAR_GRAIN
 from tallyhouse.sources.lake import Archive
-from tallyhouse.vault.build import build_satellite
+from tallyhouse.vault.build import build_hub, build_satellite
 from tallyhouse.vault.model import STATE
 from tests.compare import assert_matches_sql
 from tests.samples import frame, plan_of
@@ -84,6 +84,12 @@ def test_hub_keys_are_made_unique_before_they_meet_the_stored_ones(sample):
     assert plan.index("Join") < plan.index("Aggregate")
 
 
+def test_hubs_reduce_the_rows_by_hashing_before_anything_is_sorted(sample):
+    for build in (build_hub, hub_keys):
+        plan = plan_of(build(sample.silver.latest(), STATE))
+        assert plan.rindex("HashAggregate") > plan.rindex("Sort")
+
+
 def test_only_lopsided_scans_are_rebalanced(spark):
     cores = spark.sparkContext.defaultParallelism
     even = spark.range(1_000_000, numPartitions=cores)
