@@ -54,10 +54,7 @@ def salted_join(
     salt is the source partition, which also separates identical rows.
     """
     key = F.xxhash64(*on)
-    counts = facts.groupBy(key.alias("key")).count().rollup("key").agg(total("count").alias("n"))
-    sizes = dict(counts.orderBy(F.desc("n"), "key").limit(PARTS + 1).collect())
-    part = max(1, sizes.pop(None, 0) / PARTS)
-    hot = {value: math.ceil(rows / part) for value, rows in sizes.items() if rows > part}
+    hot = _hot_keys(facts, key)
 
     def ways(row_key: Column) -> Column:
         listed = F.expr(f"map({', '.join(f'{value}L, {n}' for value, n in hot.items())})")
@@ -70,6 +67,14 @@ def salted_join(
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(facts: DataFrame, key: Column) -> dict[int, int]:
+    """The values of ``key`` that have more than one of the facts' ``PARTS``, and how many each."""
+    counts = facts.groupBy(key.alias("key")).count().rollup("key").agg(total("count").alias("n"))
+    sizes = dict(counts.orderBy(F.desc("n"), "key").limit(PARTS + 1).collect())
+    part = max(1, sizes.pop(None, 0) / PARTS)
+    return {value: math.ceil(rows / part) for value, rows in sizes.items() if rows > part}
+
+
 def unseen(candidates: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """The candidates whose key is not stored yet. Both have one row per key and may be large."""
     # Spark would push an anti join below the grouping that made the candidates' keys unique, and

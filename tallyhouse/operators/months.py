@@ -51,6 +51,19 @@ def refold_months(folded: DataFrame, keys: Sequence[str], sql: Mapping[str, str]
     )
 
 
+def subtract_months(folded: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join: ``folded`` without the months of ``taken``, which is folded by ``keys``."""
+    key = F.struct(*keys, "_dozen").alias("_key")
+    masks = taken.select(key, F.col("_filled").alias("_taken")).hint("merge")
+    return (
+        folded.select("*", key)
+        .join(masks, "_key", "left")
+        .withColumn("_filled", F.expr("_filled & ~coalesce(_taken, 0)"))
+        .where("_filled != 0")
+        .drop("_key", "_taken")
+    )
+
+
 def unfold_months(folded: DataFrame, aggregates: Iterable[str]) -> DataFrame:
     """One row per ``mes`` that had rows, with that month's value of each of ``aggregates``."""
     aggregates = list(aggregates)

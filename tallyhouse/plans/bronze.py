@@ -26,13 +26,18 @@ BAD_MANIFEST = "bad_manifest"
 
 REJECTED_FILES = table_type(ingestion_date=TEXT, raw_filename=TEXT, status=TEXT, reason=TEXT)
 
+_NUMBERS = [field.name for field in WIDE if field.dataType == LONG]
+_TEXTS = [field.name for field in WIDE if field.dataType == TEXT]
+
 
 def admit_by_header(passages: DataFrame) -> DataFrame:
     """Decide per file whether it has each wide column exactly once; other columns do not matter.
 
     Gives the file's ``status``, the ``reason`` for a refusal, and the ``places`` of the columns.
     """
-    expected = F.lit(WIDE.names)
+
+    def places_of(names: list[str]) -> Column:
+        return F.transform(F.lit(names), lambda n: F.array_position("names", n).cast("int") - 1)
 
     def complaint(verb: str, names: Column) -> Column:
         return F.when(F.size(names) > 0, F.concat(F.lit(f"{verb} "), F.array_join(names, ", ")))
@@ -40,9 +45,9 @@ def admit_by_header(passages: DataFrame) -> DataFrame:
     reason = F.concat_ws(
         "; ",
         complaint("lacks", F.col("missing")),
-        complaint("repeats", F.array_intersect("clashing", expected)),
+        complaint("repeats", F.array_intersect("clashing", F.lit(WIDE.names))),
     )
-    places = F.transform(expected, lambda name: F.array_position("names", name).cast("int") - 1)
+    places = F.struct(places_of(_NUMBERS).alias("numbers"), places_of(_TEXTS).alias("texts"))
     return (
         header_layouts(passages)
         .select(*FILE_KEY, reason.alias("reason"), places.alias("places"))
@@ -81,17 +86,11 @@ def wide_rows(passages: DataFrame, admissions: DataFrame) -> DataFrame:
     rows = records(lookup(texts, admitted, ["file_id"])).where("NOT is_header")
 
     # Parsing all numbers in one loop keeps the generated code small enough for the JIT compiler.
-    numbers = [field.name for field in WIDE if field.dataType == LONG]
-    places = F.expr(f"array({', '.join(f'places[{WIDE.names.index(name)}]' for name in numbers)})")
-    parsed = F.transform(places, lambda place: lenient_long(F.get("fields", place)))
-
-    def typed(name: str) -> str:
-        if name in numbers:
-            return f"numbers[{numbers.index(name)}] AS {name}"
-        return f"nullif(get(fields, places[{WIDE.names.index(name)}]), '') AS {name}"
-
-    return rows.withColumn("numbers", parsed).selectExpr(
-        *admitted.drop("places").columns, *map(typed, WIDE.names)
+    numbers = F.transform("places.numbers", lambda place: lenient_long(F.get("fields", place)))
+    return rows.withColumn("numbers", numbers).selectExpr(
+        *admitted.drop("places").columns,
+        *(f"numbers[{at}] AS {name}" for at, name in enumerate(_NUMBERS)),
+        *(f"nullif(get(fields, places.texts[{at}]), '') {name}" for at, name in enumerate(_TEXTS)),
     )
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import across_months
-from tallyhouse.history.vault import hub_keys, linkable
+from tallyhouse.history.vault import countable, hub_keys, new_link_rows
 from tallyhouse.operators.balance import balanced, is_lopsided, spread
 from tallyhouse.operators.joins import unseen
-from tallyhouse.operators.reshape import stack, where_known
+from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.bronze import admit_files, stamp_lineage, wide_rows
 from tallyhouse.plans.silver import load_summary, to_silver
 from tallyhouse.schema import BRONZE, LONG, QUARANTINE, SILVER, SNAPSHOT_DATE, TEXT, table_type
@@ -22,8 +22,16 @@ from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.snapshots import SnapshotFolder, SnapshotTable, TableSetFolder
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.sinks import append_batch, batch_name
-from tallyhouse.vault.build import build_link, earliest_audit, with_link_key
-from tallyhouse.vault.model import AUDIT, HUBS, LINK, LINK_KEY, SATELLITE, count_hashdiff
+from tallyhouse.vault.build import earliest_audit, with_link_key
+from tallyhouse.vault.model import (
+    AUDIT,
+    HUBS,
+    LINK,
+    LINK_KEY,
+    LINKED_KEYS,
+    SATELLITE,
+    count_hashdiff,
+)
 
 LOAD_LOG = table_type(
     file_id=LONG,
@@ -109,10 +117,16 @@ class VaultLoad(StreamJob):
     would be a second copy of the link.
     """
 
-    KEYS = {
-        **{hub.name: ["hashkey"] for hub in HUBS},
-        LINK: [LINK_KEY],
-        SATELLITE: [LINK_KEY, "ingestion_date", "cantidad"],
+    _AUDIT = dict.fromkeys(AUDIT.values(), TEXT)
+    _HUB = table_type(hashkey=TEXT, business_key=TEXT, **_AUDIT)
+
+    # Each table's hash key comes first.
+    SCHEMAS = {
+        **dict.fromkeys((hub.name for hub in HUBS), _HUB),
+        LINK: table_type(**dict.fromkeys((LINK_KEY, *LINKED_KEYS, "anio_mes"), TEXT), **_AUDIT),
+        SATELLITE: table_type(
+            **{LINK_KEY: TEXT}, ingestion_date=TEXT, cantidad=LONG, **_AUDIT, hashdiff=TEXT
+        ),
     }
 
     def __init__(self, spark: SparkSession, root: str):
@@ -123,8 +137,8 @@ class VaultLoad(StreamJob):
         """All that has been stored in one of the six tables."""
         paths = [f"{self.batches.path(batch)}/{name}" for batch in self.batches.dates()]
         if not paths:
-            return self._offered(empty_table(self.spark, SILVER))[name]
-        return self.spark.read.parquet(*paths)
+            return empty_table(self.spark, self.SCHEMAS[name])
+        return self.spark.read.schema(self.SCHEMAS[name]).parquet(*paths)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         keys = (column for hub in HUBS for column in hub.key_columns)
@@ -133,26 +147,22 @@ class VaultLoad(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # An earlier attempt at this batch must not count as seen.
         self.batches.withdraw(batch_name(batch_id))
-        tables = self._offered(batch)
-        if self.batches.dates():
-            stored = {name: self.table(name) for name in tables}
-            of_these_dates = F.col("ingestion_date").isin(SnapshotTable(batch).dates())
-            stored[SATELLITE] = stored[SATELLITE].where(of_these_dates)
-            tables = {name: unseen(tables[name], stored[name], self.KEYS[name]) for name in tables}
-        self.batches.write(batch_name(batch_id), tables)
-
-    def _offered(self, silver: DataFrame) -> dict[str, DataFrame]:
-        counts = (
-            with_link_key(where_known(linkable(silver), "cantidad"))
-            .withColumnRenamed(SNAPSHOT_DATE, "ingestion_date")
-            .groupBy(*self.KEYS[SATELLITE])
-            .agg(*earliest_audit())
-        )
-        return {
-            **{hub.name: hub_keys(silver, hub) for hub in HUBS},
-            LINK: build_link(linkable(silver)),
-            SATELLITE: counts.select("*", count_hashdiff()),
+        added = {
+            hub.name: unseen(hub_keys(batch, hub), self.table(hub.name), ["hashkey"])
+            for hub in HUBS
         }
+        added[LINK] = new_link_rows(batch, self.table(LINK))
+        added[SATELLITE] = self._new_counts(batch)
+        self.batches.write(batch_name(batch_id), added)
+
+    def _new_counts(self, batch: DataFrame) -> DataFrame:
+        key = [LINK_KEY, "ingestion_date", "cantidad"]
+        keyed = with_link_key(countable(batch)).withColumnRenamed(SNAPSHOT_DATE, "ingestion_date")
+        stored = self.table(SATELLITE)
+        if self.batches.dates():
+            stored = stored.where(F.col("ingestion_date").isin(SnapshotTable(batch).dates()))
+        counts = unseen(keyed.groupBy(*key).agg(*earliest_audit()), stored, key)
+        return counts.select("*", count_hashdiff())
 
     def result(self) -> DataFrame:
         """Each table's rows and the range of its hash keys."""
@@ -160,8 +170,8 @@ class VaultLoad(StreamJob):
             self.table(name).agg(
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("row_count"),
-                F.min(key).alias("min_hashkey"),
-                F.max(key).alias("max_hashkey"),
+                F.min(key.name).alias("min_hashkey"),
+                F.max(key.name).alias("max_hashkey"),
             )
-            for name, (key, *_) in self.KEYS.items()
+            for name, (key, *_) in self.SCHEMAS.items()
         )

@@ -4,12 +4,9 @@ Nothing is filtered or repaired here: a null key stays null, and a key with two
 hub rows. Validation exists to report exactly that.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.months import Aggregates, fold_months, refold_months, unfold_months
 from tallyhouse.operators.ranking import sort_rows
 from tallyhouse.operators.reshape import combinations
 from tallyhouse.sources.files import table_inventory
@@ -21,18 +18,17 @@ from tallyhouse.vault.model import (
     LINK,
     LINK_KEY,
     LINKED_HUBS,
-    LINKED_KEYS,
-    MUNICIPALITY,
-    OFFENCE,
-    PERIOD,
     SATELLITE,
     Hub,
     count_hashdiff,
     link_hash,
 )
+from tallyhouse.vault.years import link_rows, linked_years
 
-# What the link rows of one year have in common.
-LINK_YEAR = (MUNICIPALITY.hashkey, OFFENCE.hashkey, "_year")
+# ``earliest_audit`` for each month of folded rows.
+EARLIEST_AUDIT_BY_MONTH = {
+    name: f"min(IF({{filled}}, {column}, NULL))" for column, name in AUDIT.items()
+}
 
 
 def earliest_audit() -> list[Column]:
@@ -48,37 +44,9 @@ def build_hub(silver: DataFrame, hub: Hub) -> DataFrame:
     return sort_rows(rows, hub.sorted_by).select(hub.hash(), "*")
 
 
-def linked_years(
-    silver: DataFrame, by: Sequence[str] = (), aggregates: Aggregates | None = None
-) -> DataFrame:
-    """Fold silver's months into one row per ``LINK_YEAR``, spelling and ``by``.
-
-    A year's offence class is upper-cased and hashed once instead of twelve times.
-    """
-    # The period's key is anio_mes, whatever anio and mes say. Irregular text is kept whole.
-    regular = f"right(anio_mes, 2) IN {tuple(f'{month:02d}' for month in range(1, 13))}"
-    split = silver.withColumns(
-        {
-            "mes": F.expr(f"IF({regular}, tinyint(right(anio_mes, 2)), NULL)"),
-            "_year": F.expr(f"IF({regular}, left(anio_mes, length(anio_mes) - 2), anio_mes)"),
-        }
-    )
-    spelling = [*MUNICIPALITY.key_columns, *OFFENCE.key_columns]
-    years = fold_months(split, [*spelling, "_year", *by], aggregates or {})
-    return years.select("*", MUNICIPALITY.hash(), OFFENCE.hash()).drop(*spelling)
-
-
-def link_rows(years: DataFrame, sql: Mapping[str, str]) -> DataFrame:
-    """One row per link key of ``linked_years``: the four keys and these monthly aggregates."""
-    months = unfold_months(refold_months(years, LINK_YEAR, sql), sql)
-    periods = months.selectExpr("*", "concat(_year, coalesce(lpad(mes, 2, '0'), '')) AS anio_mes")
-    return periods.select("*", PERIOD.hash()).select(link_hash(), *LINKED_KEYS, *sql)
-
-
 def build_link(silver: DataFrame) -> DataFrame:
     """One row per municipality, offence class and period; repeats and case variants merge."""
-    earliest = {name: f"min(IF({{filled}}, {column}, NULL))" for column, name in AUDIT.items()}
-    return link_rows(linked_years(silver, list(AUDIT)), earliest)
+    return link_rows(linked_years(silver, list(AUDIT)), EARLIEST_AUDIT_BY_MONTH).drop("anio_mes")
 
 
 def with_link_key(silver: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.quality.gates import enforce
 from tallyhouse.schema import INT, LONG, TEXT, Expectations, table_type
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.snapshots import SnapshotFolder, Snapshots
-from tallyhouse.vault.build import build_vault, link_rows, linked_years
+from tallyhouse.vault.build import build_vault
 from tallyhouse.vault.model import (
     HUBS,
     LINK,
@@ -25,6 +25,7 @@ from tallyhouse.vault.model import (
     STATE,
     TABLES,
 )
+from tallyhouse.vault.years import link_rows, linked_years
 
 ASSERTIONS = table_type(position=INT, check_name=TEXT, observed=LONG, expected=LONG, status=TEXT)
 
