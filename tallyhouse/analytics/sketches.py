@@ -1,4 +1,4 @@
-"""Cheap answers about silver, from summaries of bounded size that merge across tasks."""
+"""Cheap answers about all of silver, from one scan and small summaries that merge across tasks."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -103,7 +103,9 @@ def _stream(lake: Lake, args: Namespace) -> DataFrame:
         job, arrivals = BronzeLoad(lake.spark, root, lake.raw.manifests_beside), lake.raw.arrivals()
     elif args.arrivals:
         kind, schema = STREAMS[args.stream]
-        job, arrivals = kind(lake.spark, root), read_arrivals(lake.spark, args.arrivals, schema)
+        options = {"skip": lake.silver.dates()} if kind is SilverLoad else {}
+        job = kind(lake.spark, root, **options)
+        arrivals = read_arrivals(lake.spark, args.arrivals, schema)
     else:
         raise TallyhouseError(f"The {args.stream} stream needs --arrivals.")
     job.start(arrivals, args.every).awaitTermination()

@@ -1,18 +1,17 @@
 """Next year's monthly counts per municipality and offence type.
 
 Most series are too sparse to show seasons of their own, so the forecast is the series' recent level
-times a seasonal factor pooled over its offence type. How quickly the level forgets old months is
-chosen by forecasting the last known year from the years before it.
+times a seasonal factor pooled over its offence type. Spikes are damped in both. How quickly the
+level forgets old months is chosen by forecasting the last known year from the years before it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.series import PAIR, reported
-from tallyhouse.functions.numbers import across_months
 from tallyhouse.functions.periods import month_index
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.reshape import PIVOT_MONTHS, pivot_months
+from tallyhouse.operators.months import fold_months
 from tallyhouse.sources.scratch import pin
 
 # Candidate half-lives in months. The first is used when there is too little history to choose.
@@ -21,66 +20,87 @@ HALF_LIVES = (6, 3, 12, 24)
 # Offences added to both sides of a seasonal factor, which draws those of rare types towards 1.
 SEASON_PRIOR = 50
 
+# A series with more offences a month than this has no more say in its type's seasons.
+SEASON_SAY = 20
+
 
 def forecast_year(silver: DataFrame, year: int) -> DataFrame:
     """Twelve forecasts for each series reported in the year before, learnt from earlier years only.
 
     ``actual`` and ``prior`` are that month's totals in ``year`` and a year earlier, if reported.
     """
-    years = pin(pivot_months(reported(silver, *PAIR), [*PAIR, "anio"], "cantidad"))
-    seasons = _seasonal_factors(years.where(F.col("anio") < year))
-    months = (
-        lookup(years.where(F.col("anio") <= year), seasons, ["tipo_delito"])
-        .select("*", F.posexplode(F.array(*PIVOT_MONTHS)).alias("slot", "total"))
-        .selectExpr(*PAIR, "anio", "tinyint(slot + 1) AS mes", "total", "season[slot] AS factor")
-    )
-    series = months.groupBy(*PAIR).agg(
-        _level(year, _best_half_life(months, year - 1)).alias("level"),
-        _months_of(year - 1).alias("before"),
-        _months_of(year)["total"].alias("actuals"),
-    )
-    return series.select(*PAIR, "level", "actuals", F.inline("before")).select(
+    years = pin(_years(silver.where(F.col("anio") <= year)))
+    years = lookup(years, _seasons(years.where(F.col("anio") < year)), ["tipo_delito"])
+    series = _levels(years, year, [_best_half_life(years, year - 1)])
+    return series.select(*PAIR, "levels", "outcome", F.inline("before")).select(
         *PAIR,
         "mes",
-        F.round(F.col("level") * F.col("factor"), 6).alias("forecast"),
-        F.get("actuals", F.col("mes") - 1).alias("actual"),
+        F.round(F.col("levels")[0] * F.col("factor"), 6).alias("forecast"),
+        F.get("outcome.total", F.col("mes") - 1).alias("actual"),
         F.col("total").alias("prior"),
     )
 
 
-def _seasonal_factors(years: DataFrame) -> DataFrame:
-    """Per type, each month's offences over what their series' yearly means would give."""
-    mean = across_months("{cell}", PIVOT_MONTHS) / across_months("{cell} IS NOT NULL", PIVOT_MONTHS)
-    factors = ", ".join(
-        f"(sum(coalesce({month}, 0)) + {SEASON_PRIOR})"
-        f" / (sum(IF({month} IS NULL, 0, mean)) + {SEASON_PRIOR})"
-        for month in PIVOT_MONTHS
+def _years(silver: DataFrame) -> DataFrame:
+    """Per series and year, its twelve ``totals`` and a ``ceiling`` well above their median."""
+    years = fold_months(reported(silver, *PAIR), [*PAIR, "anio"], {"totals": ("sum", "cantidad")})
+    return (
+        years.selectExpr("*", "sort_array(array_compact(totals)) AS known")
+        .selectExpr("*", "known[size(known) DIV 2] AS median")
+        .selectExpr(*PAIR, "anio", "totals", "1.5D * median + 3 * sqrt(median) + 2 AS ceiling")
+    )
+
+
+def _seasons(years: DataFrame) -> DataFrame:
+    """Per type, a ``season`` of twelve factors: offences over what the yearly means would give."""
+    months = (
+        years.selectExpr("*", "transform(totals, n -> IF(n > ceiling, ceiling, n)) AS damped")
+        .selectExpr("*", "array_compact(damped) AS known")
+        .selectExpr("*", "aggregate(known, 0D, (sum, n) -> sum + n) / size(known) AS mean")
+        .selectExpr("tipo_delito", "mean", "posexplode(damped) AS (slot, n)")
     )
-    by_type = years.withColumn("mean", mean).groupBy("tipo_delito")
-    return by_type.agg(F.expr(f"array({factors}) AS season"))
+    say = F.when(F.col("n").isNotNull(), SEASON_SAY / F.greatest("mean", F.lit(SEASON_SAY)))
+    seen, expected = (F.zeroifnull(F.sum(say * F.col(name))) for name in ("n", "mean"))
+    return (
+        months.groupBy("tipo_delito", "slot")
+        .agg(((seen + SEASON_PRIOR) / (expected + SEASON_PRIOR)).alias("factor"))
+        .groupBy("tipo_delito")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "factor")))["factor"].alias("season"))
+    )
+
 
+def _levels(years: DataFrame, year: int, half_lives: list[int]) -> DataFrame:
+    """Per series, its seasonally adjusted level before ``year`` for each half-life.
+
+    Beside these ``levels`` are its months in the year ``before``, and in ``year`` as ``outcome``.
+    """
+    recent = F.max(F.when(F.col("anio") == year - 1, F.col("ceiling")))
+    months = (
+        years.withColumn("ceiling", F.least("ceiling", recent.over(Window.partitionBy(*PAIR))))
+        .selectExpr("*", "posexplode(totals) AS (slot, total)")
+        .selectExpr("*", "tinyint(slot + 1) AS mes", "season[slot] AS factor")
+    )
 
-def _level(year: int, half_life: int) -> Column:
-    """Aggregate: the seasonally adjusted mean before ``year``, recent months weighing most."""
-    known = (F.col("anio") < year) & F.col("total").isNotNull()
-    weight = F.when(known, F.pow(0.5, (12 * year - month_index()) / half_life))
-    return F.try_divide(F.sum(weight * F.col("total")), F.sum(weight * F.col("factor")))
+    def level(half_life: int) -> Column:
+        known = (F.col("anio") < year) & F.col("total").isNotNull()
+        weight = F.when(known, F.pow(0.5, (12 * year - month_index()) / half_life))
+        damped = F.least("total", "ceiling")
+        return F.try_divide(F.sum(weight * damped), F.sum(weight * F.col("factor")))
 
+    def months_of(wanted: int) -> Column:
+        month = F.when(F.col("anio") == wanted, F.struct("mes", "total", "factor"))
+        return F.sort_array(F.collect_list(month))
 
-def _months_of(year: int) -> Column:
-    """Aggregate: a series' twelve months of one year, or none if it has no rows in it."""
-    month = F.when(F.col("anio") == year, F.struct("mes", "total", "factor"))
-    return F.sort_array(F.collect_list(month))
+    return months.groupBy(*PAIR).agg(
+        F.array(*map(level, half_lives)).alias("levels"),
+        months_of(year - 1).alias("before"),
+        months_of(year).alias("outcome"),
+    )
 
 
-def _best_half_life(months: DataFrame, year: int) -> int:
+def _best_half_life(years: DataFrame, year: int) -> int:
     """The half-life that would have forecast ``year`` with the least absolute error."""
-    levels = F.array(*(_level(year, half_life) for half_life in HALF_LIVES))
-    trials = (
-        months.groupBy(*PAIR)
-        .agg(levels.alias("levels"), _months_of(year).alias("held_out"))
-        .select("levels", F.inline("held_out"))
-    )
+    trials = _levels(years, year, list(HALF_LIVES)).select("levels", F.inline("outcome"))
     errors = trials.selectExpr(
         *(f"round(sum(abs(total - levels[{at}] * factor)), 3)" for at in range(len(HALF_LIVES)))
     ).first()

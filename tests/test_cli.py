@@ -31,6 +31,8 @@ def test_a_fetched_file_is_taken_step_by_step_to_a_report(tmp_path, capsys):
         ["monthly"],
         ["report"],
         ["stream", "bronze"],
+        ["stream", "silver", "--arrivals", f"{root}/bronze"],
+        ["stream", "file-quality", "--arrivals", f"{root}/silver"],
         ["query", "manifest_audit"],
         ["sql", "SELECT sum(cantidad) AS total FROM silver", "--out", out],
     ]

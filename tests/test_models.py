@@ -86,6 +86,11 @@ class TestForecast:
         real, other = (forecast_year(rows, 2025) for rows in (silver, with_another_future(silver)))
         assert rows_of(real.drop("actual")) == rows_of(other.drop("actual"))
 
+    def test_a_wild_month_or_a_wild_earlier_year_hardly_moves_the_forecast(self):
+        counts = [10**9] * 12 + [10] * 22 + [10**9, 10]
+        forecasts = forecast_year(frame(silver_series(counts, 2022), SILVER), 2025)
+        assert all(9 < forecast < 18 for (forecast,) in rows_of(forecasts, "forecast"))
+
     def test_a_single_month_is_carried_forward(self):
         forecasts = forecast_year(frame(silver_series([4], 2024), SILVER), 2025)
         assert rows_of(forecasts, "forecast") == [(4,)] * 12
