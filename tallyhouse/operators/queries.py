@@ -35,7 +35,7 @@ def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Foretell by year how the newest bronze snapshot will divide into silver and quarantine."""
+    """Show by year how the newest bronze snapshot will divide into silver and quarantine."""
     sides = reshape.split_invalid(unpivot_months(spark, data_dir), "cantidad")
     cells = reshape.stack(
         side.withColumn("layer", F.lit(name)) for name, side in zip(("silver", "quarantine"), sides)

@@ -1,5 +1,7 @@
 """The loading jobs as named queries: each runs into a scratch lake and returns what it stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ from tallyhouse.plans.monthly import ANALYSIS_YEAR, load_monthly
 from tallyhouse.plans.refresh import refresh
 from tallyhouse.plans.silver import backfill_silver, load_silver, rerun_silver, to_silver
 from tallyhouse.schema import LINEAGE, WIDE
-from tallyhouse.session import utc_clock
+from tallyhouse.session import in_parallel, utc_clock
 from tallyhouse.sources.delimited import file_passages
 from tallyhouse.sources.lake import Archive, Lake, open_layers
-from tallyhouse.sources.snapshots import Snapshots, copy_snapshots
+from tallyhouse.sources.snapshots import Snapshots, SnapshotTable, copy_snapshots
 
 
 def _lake_with_latest_raw(spark: SparkSession, data_dir: str, manifests: bool) -> Lake:
@@ -30,9 +32,9 @@ def _lake_with_latest_raw(spark: SparkSession, data_dir: str, manifests: bool) -
 
 def _quarantine_of(spark: SparkSession, source: Snapshots, dates: list[str]) -> DataFrame:
     store = Lake.scratch(spark).quarantine
-    for date in dates:
-        _, quarantine = to_silver(source.read(date))
-        store.write(date, quarantine)
+    _, quarantine = to_silver(source.read(*dates))
+    held = SnapshotTable(quarantine)
+    in_parallel(spark, (partial(store.write, date, held.read(date)) for date in dates))
     return store.read_all()
 
 

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.sources.lake import Lake, latest_silver, open_layers
 from tallyhouse.vault import model, validation
@@ -28,8 +27,7 @@ def _stored_hub(spark: SparkSession, data_dir: str, hub: model.Hub) -> DataFrame
 
 def _assertions(spark: SparkSession, data_dir: str, named: str) -> DataFrame:
     silver = latest_silver(spark, data_dir)
-    results = validation.check_vault(build_vault(silver), silver)
-    return results.where(F.col("check_name").rlike(named))
+    return validation.check_vault(build_vault(silver), silver, matching=named)
 
 
 def hub_entidad(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,25 +91,25 @@ def hub_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vault_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Foretell, without storing the vault, its assertions on tables and their rows."""
+    """Run, without storing the vault, its assertions on tables and their rows."""
     return _assertions(spark, data_dir, "_(exists|rows)$")
 
 
 def vault_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Foretell, without storing the vault, its assertions on null keys and hashdiffs."""
+    """Run, without storing the vault, its assertions on null keys and hashdiffs."""
     return _assertions(spark, data_dir, "_null_")
 
 
 def vault_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Foretell, without storing the vault, its assertions on repeated keys."""
+    """Run, without storing the vault, its assertions on repeated keys."""
     return _assertions(spark, data_dir, "_duplicate_keys$")
 
 
 def vault_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Foretell, without storing the vault, its assertions on orphans."""
+    """Run, without storing the vault, its assertions on orphans."""
     return _assertions(spark, data_dir, "_orphans$")
 
 
 def vault_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Foretell, without storing the vault, whether its satellite adds up to silver."""
+    """Check, without storing the vault, that its satellite adds up to silver."""
     return _assertions(spark, data_dir, "_total$")

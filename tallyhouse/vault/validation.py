@@ -1,5 +1,6 @@
 """The vault's 26 assertions, and diagnostics for the ones that fail most often."""
 
+import re
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
@@ -34,20 +35,27 @@ _KEY_FIGURES = ("owner_rows", "null_keys", "duplicate_keys", "orphan_rows")
 
 
 def check_vault(
-    vault: Mapping[str, DataFrame], silver: DataFrame, expected: Expectations = Expectations()
+    vault: Mapping[str, DataFrame],
+    silver: DataFrame,
+    expected: Expectations = Expectations(),
+    matching: str = "",
 ) -> DataFrame:
     """Hold a vault's tables against each other and against the silver they were built from.
 
     In order: existence, row counts, null keys, duplicate keys, orphans and the total count. A
-    missing table fails its own assertion and is taken as empty in the others.
+    missing table fails its own assertion and is taken as empty in the others. ``matching`` is a
+    pattern that selects assertions by name, and only what those need is measured.
     """
-    stand_ins = {} if set(TABLES) <= set(vault) else build_vault(silver.limit(0))
-    figures = _figures({**stand_ins, **vault}, silver)
+    everything = enumerate(_assertions(vault, expected), start=1)
+    chosen = {at: assertion for at, assertion in everything if re.search(matching, assertion[0])}
     rows = (
         f"struct({at} AS position, '{name}' AS check_name,"
         f" bigint({observed}) AS observed, bigint({wanted}) AS expected)"
-        for at, (name, observed, wanted) in enumerate(_assertions(vault, expected), start=1)
+        for at, (name, observed, wanted) in chosen.items()
     )
+    stand_ins = {} if set(TABLES) <= set(vault) else build_vault(silver.limit(0))
+    needed = {value for _, *values in chosen.values() for value in values}
+    figures = _figures({**stand_ins, **vault}, silver, needed)
     results = figures.selectExpr(f"inline(array({', '.join(rows)}))")
     return results.withColumn("status", status(F.col("observed") == F.col("expected")))
 
@@ -72,13 +80,13 @@ def _assertions(
     yield f"{SATELLITE}_total", "satellite_total", "silver_total"
 
 
-def _figures(vault: Mapping[str, DataFrame], silver: DataFrame) -> DataFrame:
-    """One row of everything the assertions compare. Each key is shuffled once for all of them."""
-    uses = [
-        *((name, name, True) for name in _OWN_KEYS),
-        *((LINK, hub.name, False) for hub in LINKED_HUBS),
-        (SATELLITE, LINK, False),
-    ]
+def _figures(vault: Mapping[str, DataFrame], silver: DataFrame, needed: set) -> DataFrame:
+    """One row with the figures that are ``needed``. Each key is shuffled once for all of them."""
+    pointing_to = {LINK: SATELLITE, **{hub.name: LINK for hub in LINKED_HUBS}}
+    uses = [(name, name, True) for name in _OWN_KEYS]
+    for home, table in pointing_to.items():
+        if f"{home}_orphan_rows" in needed:
+            uses.append((table, home, False))
     keys = stack(
         vault[table].select(F.lit(home), _OWN_KEYS[home], F.lit(owner)).toDF("home", "key", "owner")
         for table, home, owner in uses
@@ -98,7 +106,8 @@ def _figures(vault: Mapping[str, DataFrame], silver: DataFrame) -> DataFrame:
     of_silver = silver.agg(
         F.count("*").alias("silver_rows"), total("cantidad").alias("silver_total")
     )
-    return side_by_side([of_keys, of_satellite, of_silver])
+    parts = (of_keys, of_satellite, of_silver)
+    return side_by_side([part for part in parts if needed & set(part.columns)] or [of_silver])
 
 
 def vault_results(lake: Lake) -> SnapshotFolder:
