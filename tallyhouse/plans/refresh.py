@@ -13,8 +13,8 @@ from tallyhouse.functions.numbers import across_months, total
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.bronze import load_bronze
 from tallyhouse.plans.silver import load_silver
+from tallyhouse.quality.checks import FAIL
 from tallyhouse.quality.gates import (
-    enforce,
     gate_bronze,
     gate_quality,
     gate_results,
@@ -46,6 +46,10 @@ class Step:
         """Whether the output is complete, and no older than what it was made from."""
         return self.target.published().get(date, -1) >= self.source.published()[date]
 
+    def has_failed(self, date: str) -> bool:
+        """Whether this is a gate whose stored results hold a failure."""
+        return bool(self.results and self.results(date).where(F.col("status") == FAIL).count())
+
 
 def refresh(
     lake: Lake,
@@ -58,20 +62,20 @@ def refresh(
 
     Finished steps are skipped, so the same call resumes a stopped run and catches up after files
     were landed again. Every gate's results are stored; if ``strict``, the first failing gate ends
-    the run, also when it failed in an earlier one. Returns ``release_inventory``.
+    the run, and one that failed before is tried again. Returns ``release_inventory``.
     """
     date = lake.raw.resolve(date)
-    for step in _steps(lake, date, utc_clock(clock), expected):
-        if step.is_finished(date):
+    for step in _steps(lake, date, utc_clock(clock), strict, expected):
+        if step.is_finished(date) and not (strict and step.has_failed(date)):
             log.info("%s of %s is up to date", step.name, date)
         else:
             step.run()
-        if strict and step.results:
-            enforce(step.results(date), f"The {step.name} of {date}")
     return release_inventory(lake, date)
 
 
-def _steps(lake: Lake, date: str, clock: datetime, expected: Expectations) -> list[Step]:
+def _steps(
+    lake: Lake, date: str, clock: datetime, strict: bool, expected: Expectations
+) -> list[Step]:
     bronze_gate, silver_gate = gate_results(lake, "bronze"), gate_results(lake, "silver")
     reports, vault_gate = QualityReports(lake), vault_results(lake)
     figures = cache(lambda: measure_release(lake, date))
@@ -81,7 +85,7 @@ def _steps(lake: Lake, date: str, clock: datetime, expected: Expectations) -> li
             "bronze gate",
             lake.bronze,
             bronze_gate,
-            lambda: gate_bronze(lake, lake, date, strict=False),
+            lambda: gate_bronze(lake, lake, date, strict),
             bronze_gate.read,
         ),
         Step("silver", lake.bronze, lake.silver, lambda: load_silver(lake.bronze, lake, date)),
@@ -89,16 +93,14 @@ def _steps(lake: Lake, date: str, clock: datetime, expected: Expectations) -> li
             "silver gate",
             lake.silver,
             silver_gate,
-            lambda: gate_silver(lake, lake, date, strict=False, measured=figures()),
+            lambda: gate_silver(lake, lake, date, strict, figures()),
             silver_gate.read,
         ),
         Step(
             "quality suite",
             lake.silver,
             reports,
-            lambda: gate_quality(
-                lake, lake, date, strict=False, expected=expected, clock=clock, measured=figures()
-            ),
+            lambda: gate_quality(lake, lake, date, strict, expected, clock, figures()),
             reports.results,
         ),
         Step("vault", lake.silver, lake.vault, lambda: load_vault(lake.silver, lake, date)),
@@ -106,7 +108,7 @@ def _steps(lake: Lake, date: str, clock: datetime, expected: Expectations) -> li
             "vault gate",
             lake.vault,
             vault_gate,
-            lambda: gate_vault(lake.silver, lake, date, strict=False, expected=expected),
+            lambda: gate_vault(lake.silver, lake, date, strict, expected),
             vault_gate.read,
         ),
     ]

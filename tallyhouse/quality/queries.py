@@ -22,6 +22,8 @@ def _run_one(spark: SparkSession, data_dir: str, check: Check) -> DataFrame:
 def validate_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether the newest bronze snapshot has its lineage columns and any rows."""
     bronze = open_layers(spark, data_dir).bronze
+    if SNAPSHOT_DATE not in bronze.read_all().columns:
+        return gates.bronze_verdict(bronze.read_all(), None)
     return gates.bronze_verdict(bronze.latest(), max(bronze.dates(), default=None))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import SnapshotNotFound
+from tallyhouse.operators.reshape import require_columns
 from tallyhouse.schema import SNAPSHOT_DATE
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.files import Folder, empty_table, write_table, write_tables
@@ -70,7 +71,8 @@ class SnapshotTable(Snapshots):
     @cached_property
     def _dates(self) -> list[str]:
         # One short value per release day, whatever the size of the table.
-        return sorted(date for (date,) in self._rows.select(self._date_column).distinct().collect())
+        column = require_columns(self._rows, [self._date_column]).select(self._date_column)
+        return sorted(date for (date,) in column.distinct().collect())
 
     def dates(self) -> list[str]:
         return list(self._dates)
@@ -88,7 +90,7 @@ class DatedFolders(Dated):
     ``_status/`` holds a note per snapshot, which is emptied before the folder is touched and
     filled once all of it is written. Readers skip a snapshot whose note is empty, so one that was
     cut short is never taken for the latest. A folder without a note was put there by other means
-    and is accepted as it is.
+    and is accepted, unless it holds the remains of an uncommitted Spark write.
     """
 
     def __init__(self, spark: SparkSession, root: str, label: str = "ingestion_date"):
@@ -108,10 +110,16 @@ class DatedFolders(Dated):
         # Notes are written before folders, so listing them second misses none.
         folders = Folder(self.spark, self.root).entries(f"{self.label}=*")
         notes = {note.name: note for note in self._status.entries(f"{self.label}=*")}
+
+        def is_complete(name: str) -> bool:
+            if name in notes:
+                return notes[name].size > 0
+            return not Folder(self.spark, f"{self.root}/{name}/_temporary").exists()
+
         return {
             unquote(folder.name.partition("=")[2]): notes.get(folder.name, folder).modified
             for folder in folders
-            if folder.name not in notes or notes[folder.name].size > 0
+            if is_complete(folder.name)
         }
 
     def dates(self) -> list[str]:

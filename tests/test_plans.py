@@ -178,6 +178,14 @@ class TestSilver:
         rerun_silver(layer([bronze_row("2025-01-01")], BRONZE), lake)
         assert rows_of(lake.silver.read_all(), "_ingestion_date") == [("2025-01-01",)]
 
+    def test_a_rerun_that_was_cut_short_can_be_asked_for_again(self, lake, interrupt):
+        bronze = layer([bronze_row()], BRONZE)
+        load_silver(bronze, lake)
+        with interrupt("silver/"):
+            rerun_silver(bronze, lake, DAY)
+        rerun_silver(bronze, lake, DAY)
+        assert lake.silver.read(DAY).count() == 12
+
 
 class TestRefresh:
     def test_a_release_passes_all_gates_however_often_the_run_is_stopped(self, lake, interrupt):
@@ -210,6 +218,9 @@ class TestRefresh:
         assert QualityReports(lake).summaries().first().failed_names == "catalog_cardinality"
         assert rows_of(refresh(lake, strict=False), "table_name", "row_count", "total") == INVENTORY
 
+        refresh(lake, expected=TWO_STATES)
+        assert QualityReports(lake).summaries().first().status == "PASS"
+
     def test_files_landed_later_the_same_day_are_carried_through(self, lake):
         def land_and_refresh(name):
             download = (1, "https://datos.example", name, CLOCK, RELEASE)

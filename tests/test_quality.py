@@ -114,6 +114,12 @@ class TestGates:
         with pytest.raises(GateFailed, match="check 2, not_empty"):
             gate_bronze(lake, lake)
 
+    def test_a_bronze_table_without_dates_is_judged_whole(self, spark, tmp_path):
+        undated = frame([bronze_row()], BRONZE).drop("_ingestion_date")
+        undated.write.parquet(str(tmp_path / "bronze_counts.parquet"))
+        verdict = named_queries()["validate_bronze"](spark, str(tmp_path))
+        assert rows_of(verdict) == [(None, 1, 25, "_ingestion_date", "FAIL")]
+
     def test_silver_names_its_first_failure(self, lake):
         store(lake, first_changed(mes=0, cantidad=-1))
         with pytest.raises(GateFailed, match="check 3, non_negative_cantidad"):

@@ -14,7 +14,7 @@ from tallyhouse.schema import BRONZE, QUARANTINE
 from tallyhouse.session import tune_scans
 from tallyhouse.sources import delimited
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.lake import Archive
+from tallyhouse.sources.lake import Archive, open_layers
 from tallyhouse.sources.manifests import parse_manifests
 from tallyhouse.sources.scratch import scratch_folder, shared_folder
 from tests.samples import DAY, bronze_row, csv_bytes, files_in, frame, put_raw, rows_of
@@ -53,6 +53,15 @@ class TestSnapshots:
         with pytest.raises(SnapshotNotFound, match=DAY):
             lake.bronze.resolve(DAY)
 
+    def test_another_writers_snapshot_counts_once_it_is_committed(self, lake):
+        frame([bronze_row(EARLIER)], BRONZE).write.parquet(lake.bronze.path(EARLIER))
+        Path(lake.bronze.path(DAY), "_temporary").mkdir(parents=True)
+        assert lake.bronze.dates() == [EARLIER]
+
+    def test_a_folder_without_data_is_not_taken_for_an_empty_lake(self, spark, tmp_path):
+        with pytest.raises(SnapshotNotFound, match="no archive"):
+            open_layers(spark, str(tmp_path / "mistyped"))
+
     def test_an_absent_snapshot_reads_as_empty_but_cannot_be_required(self, lake):
         assert lake.quarantine.read(DAY).schema == QUARANTINE
         with pytest.raises(SnapshotNotFound):
