@@ -7,25 +7,22 @@ can all fall to one task; so does a file that is stored as a single value.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NEGLIGIBLE_ROWS = 10_000
+# Fewer rows than this are not worth a task, or the file that it writes.
+LEAST_TASK_ROWS = 5000
 
 
-def is_lopsided(df: DataFrame, weight: Column, negligible: int) -> bool:
-    """Whether one task would get over twice a core's share of ``weight``, and enough to matter."""
+def tasks_to_even_out(df: DataFrame, weight: Column, least_load: int) -> int:
+    """How many tasks to spread ``df`` over, or 0 if none has more than twice its due of ``weight``.
+
+    A task's due is a core's share, but no less than ``least_load``.
+    """
     tasks = df.groupBy(F.spark_partition_id()).agg(F.sum(weight).alias("load"))
     heaviest, overall = (load or 0 for load in tasks.agg(F.max("load"), F.sum("load")).first())
-    return heaviest > max(negligible, 2 * overall / _cores(df))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows out evenly over all cores."""
-    return df.repartition(_cores(df))
+    due = max(least_load, overall // df.sparkSession.sparkContext.defaultParallelism)
+    return overall // due if heaviest > 2 * due else 0
 
 
 def balanced(df: DataFrame) -> DataFrame:
     """``df`` as it is, or spread if its rows are lopsided. Counting them reads next to no data."""
-    return spread(df) if is_lopsided(df, F.lit(1), NEGLIGIBLE_ROWS) else df
-
-
-def _cores(df: DataFrame) -> int:
-    return df.sparkSession.sparkContext.defaultParallelism
+    tasks = tasks_to_even_out(df, F.lit(1), LEAST_TASK_ROWS)
+    return df.repartition(tasks) if tasks else df

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property, partial
+from threading import Lock
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,15 +68,16 @@ class SnapshotTable(Snapshots):
         self.name = name
         self._rows = rows
         self._date_column = date_column
-
-    @cached_property
-    def _dates(self) -> list[str]:
-        # One short value per release day, whatever the size of the table.
-        column = require_columns(self._rows, [self._date_column]).select(self._date_column)
-        return sorted(date for (date,) in column.distinct().collect())
+        self._dates: list[str] | None = None
+        self._lock = Lock()
 
     def dates(self) -> list[str]:
-        return list(self._dates)
+        # Found once, however many jobs ask: one short value per release, whatever the table's size.
+        with self._lock:
+            if self._dates is None:
+                column = require_columns(self._rows, [self._date_column]).select(self._date_column)
+                self._dates = [date for (date,) in column.distinct().collect()]
+        return sorted(self._dates)
 
     def read(self, *dates: str) -> DataFrame:
         return self._rows.where(F.col(self._date_column).isin(*dates))

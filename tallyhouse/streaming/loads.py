@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import across_months
+from tallyhouse.functions.numbers import MEBIBYTE, across_months
 from tallyhouse.history.vault import countable, hub_keys, new_link_rows
-from tallyhouse.operators.balance import balanced, is_lopsided, spread
+from tallyhouse.operators.balance import balanced, tasks_to_even_out
 from tallyhouse.operators.joins import unseen
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.bronze import admit_files, stamp_lineage, wide_rows
@@ -17,7 +17,6 @@ from tallyhouse.schema import BRONZE, LONG, QUARANTINE, SILVER, SNAPSHOT_DATE, T
 from tallyhouse.session import in_parallel, utc_clock
 from tallyhouse.sources.delimited import file_passages, record_passages
 from tallyhouse.sources.files import empty_table
-from tallyhouse.sources.raw import WHOLE_FILE_BYTES
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.snapshots import SnapshotFolder, SnapshotTable, TableSetFolder
 from tallyhouse.streaming.job import StreamJob
@@ -33,6 +32,9 @@ from tallyhouse.vault.model import (
     count_hashdiff,
 )
 
+# Less CSV text than this is not worth a task.
+LEAST_TASK_BYTES = 4 * MEBIBYTE
+
 LOAD_LOG = table_type(
     file_id=LONG,
     ingestion_date=TEXT,
@@ -59,8 +61,8 @@ class BronzeLoad(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         passages = file_passages(batch)
         admissions = pin(admit_files(passages, self.manifests(batch)))
-        if is_lopsided(batch, F.octet_length("content"), WHOLE_FILE_BYTES):
-            passages = spread(record_passages(passages))
+        if tasks := tasks_to_even_out(batch, F.octet_length("content"), LEAST_TASK_BYTES):
+            passages = record_passages(passages).repartition(tasks)
         rows = pin(wide_rows(passages, admissions))
 
         bronze = SnapshotTable(stamp_lineage(rows, utc_clock()).select(*BRONZE.names))

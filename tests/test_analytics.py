@@ -1,3 +1,5 @@
+"""The analyses. All counts and misspellings here are made up for the tests."""
+
 import random
 import statistics
 from fractions import Fraction

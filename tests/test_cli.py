@@ -1,3 +1,5 @@
+"""The command line, from a made-up download to its report."""
+
 import pyarrow.parquet as pq
 
 from tallyhouse.catalog import named_queries

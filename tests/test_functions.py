@@ -1,3 +1,5 @@
+"""The column builders. The corrupted text here is made up for the tests."""
+
 import re
 from datetime import UTC, date, datetime
 

@@ -1,3 +1,5 @@
+"""Merges and comparisons across made-up releases."""
+
 import pytest
 
 from tallyhouse.errors import SnapshotNotFound

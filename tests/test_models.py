@@ -1,3 +1,5 @@
+"""The models, against brute force, held-out years and made-up rows."""
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""The general operators, against plain loops and hand-worked cases."""
+
 import random
 from itertools import accumulate, pairwise
 

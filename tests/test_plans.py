@@ -1,3 +1,5 @@
+"""The loading jobs. Broken files and hostile names here are made up for the tests."""
+
 import hashlib
 import json
 from datetime import timedelta

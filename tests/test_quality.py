@@ -1,3 +1,5 @@
+"""Checks and gates. Every flaw here is made up to fail a check."""
+
 import json
 from pathlib import Path
 

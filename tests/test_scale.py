@@ -47,9 +47,9 @@ def sample(spark, sample_archive):
 def test_results_are_the_same_when_nothing_is_small(spark, awkward_archive, setting, limit, name):
     limit("operators.joins.BROADCAST_BYTES", 0)
     limit("operators.running.ONE_TASK_ROWS", 0)
-    limit("operators.balance.NEGLIGIBLE_ROWS", 0)
+    limit("operators.balance.LEAST_TASK_ROWS", 1)
     limit("sources.raw.WHOLE_FILE_BYTES", 0)
-    limit("streaming.loads.WHOLE_FILE_BYTES", 0)
+    limit("streaming.loads.LEAST_TASK_BYTES", 1)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert_matches_sql(named_queries()[name](spark, awkward_archive), name, awkward_archive)

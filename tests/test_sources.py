@@ -1,3 +1,5 @@
+"""Storage and parsing. The malformed CSV and JSON here is made up for the tests."""
+
 import csv
 import io
 import random

@@ -1,3 +1,5 @@
+"""Building and validating the vault. The damage done to it here is made up for the tests."""
+
 from pathlib import Path
 
 import pyarrow.parquet as pq
