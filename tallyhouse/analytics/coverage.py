@@ -6,14 +6,15 @@ present in the same periods enter that fit only through their summed total, so t
 into one *cohort* first.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.series import PAIR, monthly_series, reported
+from tallyhouse.analytics.series import PAIR, reported
 from tallyhouse.functions.numbers import ratio_or_zero
 from tallyhouse.functions.periods import month_index, month_of_index, year_of_index
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.months import aggregate_by_month
+from tallyhouse.operators.months import fold_months, unfold_months
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import pin
 
@@ -28,7 +29,8 @@ def adjusted_index(silver: DataFrame, iterations: int = 20) -> DataFrame:
 
     A type's indexes average 1, or are all 0 if it has no offences.
     """
-    jobs = [lambda: pin(_cohorts(silver)), lambda: pin(_calendars(silver))]
+    years = pin(fold_months(reported(silver, *PAIR), [*PAIR, "anio"], {"n": ("sum", "cantidad")}))
+    jobs = [lambda: pin(_cohorts(years)), lambda: pin(_calendars(years))]
     cohorts, calendars = in_parallel(silver.sparkSession, jobs)
     sizes = cohorts.groupBy(TYPE).agg(F.sum(F.size("present")).alias("size"))
     all_small = sizes.where(F.col("size") > ONE_TASK_PERIODS).isEmpty()
@@ -51,18 +53,18 @@ def adjusted_index(silver: DataFrame, iterations: int = 20) -> DataFrame:
     )
 
 
-def _cohorts(silver: DataFrame) -> DataFrame:
+def _cohorts(years: DataFrame) -> DataFrame:
     """Per type and set of periods ``present``, the ``offences`` of the municipalities with it."""
     present = F.sort_array(F.collect_list(month_index())).alias("present")
-    municipalities = monthly_series(silver, PAIR).groupBy(*PAIR).agg(present, F.sum("total"))
-    return municipalities.groupBy(TYPE, "present").agg(F.sum("sum(total)").alias("offences"))
+    months = unfold_months(years.repartition(*PAIR), ["n"])
+    municipalities = months.groupBy(*PAIR).agg(present, F.sum("n").alias("n"))
+    return municipalities.groupBy(TYPE, "present").agg(F.sum("n").alias("offences"))
 
 
-def _calendars(silver: DataFrame) -> DataFrame:
+def _calendars(years: DataFrame) -> DataFrame:
     """Per type, arrays in time order of each ``period``, its ``total`` and ``municipalities``."""
-    sums = {"n": ("sum", "cantidad")}
-    series = aggregate_by_month(reported(silver, *PAIR), [*PAIR, "anio"], sums)
-    periods = series.groupBy(TYPE, month_index().alias("period")).agg(
+    months = unfold_months(years, ["n"])
+    periods = months.groupBy(TYPE, month_index().alias("period")).agg(
         F.sum("n").alias("total"), F.count("*").alias("municipalities")
     )
     fields = periods.columns[1:]
@@ -78,8 +80,6 @@ def _fit_per_type(cohorts: DataFrame, calendars: DataFrame, iterations: int) ->
     """Each type's ``index`` array, with all iterations in one task per type."""
 
     def fit(cohort, calendar):
-        import numpy as np
-
         def divide(part, whole):
             return np.divide(part, whole, out=np.zeros(len(whole)), where=whole != 0)
 
@@ -92,7 +92,7 @@ def _fit_per_type(cohorts: DataFrame, calendars: DataFrame, iterations: int) ->
             index = divide(totals, np.bincount(place, level[member]))
         return calendar[[TYPE]].assign(index=[index])
 
-    by_type = cohorts.groupBy(TYPE).cogroup(calendars.toDF(*calendars.columns).groupBy(TYPE))
+    by_type = cohorts.groupBy(TYPE).cogroup(calendars.groupBy(TYPE))
     return by_type.applyInPandas(fit, f"{TYPE} string, index array<double>")
 
 

@@ -4,6 +4,8 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 never adds to the number of edges and needs about log n passes even for one long chain.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +36,6 @@ def _solve_batches(links: DataFrame) -> DataFrame:
     """Solve each batch of neighbouring edges on the spot, which spares most passes a shuffle."""
 
     def solve(batches):
-        import numpy as np
-        import pyarrow as pa
-
         for batch in batches:
             nodes, ends = np.unique([batch["high"], batch["low"]], return_inverse=True)
             root = np.arange(len(nodes))

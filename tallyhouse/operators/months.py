@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, as_column, quoted
+from tallyhouse.schema import MONTHS
 
 # Result name -> (SQL aggregate function that skips nulls, its argument).
 Aggregates = Mapping[str, tuple[str, ColumnLike]]
 
-ALL_MONTHS = (1 << 12) - 1
-
 
 def fold_months(df: DataFrame, keys: Sequence[str], aggregates: Aggregates) -> DataFrame:
     """Group by ``keys`` and the TINYINT ``mes`` into folded rows."""
@@ -39,6 +38,24 @@ def fold_months(df: DataFrame, keys: Sequence[str], aggregates: Aggregates) -> D
     )
 
 
+def fold_wide(wide: DataFrame, keys: Sequence[str], sql: Mapping[str, str]) -> DataFrame:
+    """Group a table with twelve month columns into folded rows, by SQL aggregates of ``{cell}``."""
+    arrays = (
+        F.expr(f"array({', '.join(aggregate.format(cell=month) for month in MONTHS)})").alias(name)
+        for name, aggregate in sql.items()
+    )
+    return wide.groupBy(*keys).agg(F.expr("0L AS _dozen"), F.lit(0xFFF).alias("_filled"), *arrays)
+
+
+def align_months(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full outer join of two tables folded by ``keys``, in which nulls are equal."""
+    both = left.unionByName(right, allowMissingColumns=True)
+    arrays = (name for name in both.columns if name not in {*keys, "_dozen", "_filled"})
+    return both.groupBy(*keys, "_dozen").agg(
+        F.expr("bit_or(_filled) AS _filled"), *(F.max(name).alias(name) for name in arrays)
+    )
+
+
 def refold_months(folded: DataFrame, keys: Sequence[str], sql: Mapping[str, str]) -> DataFrame:
     """Group folded rows again by other keys, month by month, with named SQL aggregates.
 

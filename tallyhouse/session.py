@@ -10,17 +10,17 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+# These can only be set before the session starts.
+START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
+# These give way to the cluster's own settings.
+DEFAULT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.session.timeZone": "UTC"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,7 +29,8 @@ def build_session(
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    return tune_scans(builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate())
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    return tune_scans(_set_where_unset(spark, DEFAULT_SETTINGS))
 
 
 def tune_scans(spark: SparkSession) -> SparkSession:
@@ -43,6 +44,10 @@ def tune_scans(spark: SparkSession) -> SparkSession:
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.files.minPartitionNum": str(2 * spark.sparkContext.defaultParallelism),
     }
+    return _set_where_unset(spark, settings)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -1,9 +1,12 @@
 """Files and Parquet tables on any file system that the cluster can reach."""
 
+import posixpath
+import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -123,11 +126,6 @@ def write_files(files: DataFrame, root: str) -> None:
     address = Folder(files.sparkSession, root).uri.replace("s3a://", "s3://", 1)
 
     def write(batches):
-        import posixpath
-        import uuid
-
-        from pyarrow.fs import FileSystem
-
         store, base = FileSystem.from_uri(address)
         made = set()
         for batch in batches:
