@@ -1,15 +1,15 @@
-"""Stored quality reports: one JSON document per ingestion date."""
+"""Stored quality reports: per ingestion date, a JSON document and a Markdown page of it."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.quality.checks import PASS, RESULTS, status
 from tallyhouse.schema import LONG, TEXT, table_type
 from tallyhouse.session import utc_clock
-from tallyhouse.sources.files import empty_table
+from tallyhouse.sources.files import Folder, empty_table
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.snapshots import DatedFolders, Snapshots
 
@@ -49,14 +49,13 @@ class QualityReports(DatedFolders, Snapshots):
         )
         with self.publishing(date):
             report.write.json(self.path(date), mode="overwrite", ignoreNullFields=False)
+            page = _as_markdown(self._read_folders([self.path(date)]).first())
+            Folder(self.spark, self.path(date)).put("report.md", page)
 
     def read(self, *dates: str) -> DataFrame:
         """One row per report."""
         paths = self.complete_paths(*dates)
-        if not paths:
-            return empty_table(self.spark, REPORT)
-        reader = self.spark.read.schema(REPORT).option("basePath", self.root)
-        return reader.json(paths).select(*REPORT.names)
+        return self._read_folders(paths) if paths else empty_table(self.spark, REPORT)
 
     def results(self, date: str) -> DataFrame:
         """One row per check of a date's report."""
@@ -72,3 +71,22 @@ class QualityReports(DatedFolders, Snapshots):
             "summary.*",
             F.array_join(failed, ",").alias("failed_names"),
         )
+
+    def _read_folders(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(REPORT).option("basePath", self.root)
+        return reader.json(paths, pathGlobFilter="*.json").select(*REPORT.names)
+
+
+def _as_markdown(report: Row) -> str:
+    summary = report.summary
+    paragraphs = [
+        f"# {summary.status}: {report.dataset_name}, release of {report.ingestion_date}",
+        f"{summary.passed_checks} of {summary.total_checks} checks passed"
+        f" at {report.generated_at_utc}.",
+        *(
+            f"{check.position}. **{check.status}** `{check.check_name}` ({check.severity})."
+            f" {check.message} `{check.metrics}`"
+            for check in report.checks
+        ),
+    ]
+    return "\n\n".join(paragraphs) + "\n"

@@ -154,6 +154,8 @@ class TestGates:
             "expected_silver_rows": 12,
             "actual_silver_rows": 12,
         }
+        page = Path(QualityReports(lake).path(DAY), "report.md").read_text(encoding="utf-8")
+        assert "9 of 10 checks passed" in page and "8. **FAIL** `catalog_cardinality`" in page
 
         gate_quality(lake, lake, expected=ONE_TOWN)
         assert stored_report()["summary"]["status"] == "PASS"
