@@ -4,12 +4,19 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.lake import Lake
 from tests.awkward import awkward_tables, write_archive
 
+# Examples run Spark jobs, so they have no deadline; and every run draws the same ones.
+settings.register_profile(
+    "spark", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():

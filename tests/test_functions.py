@@ -14,7 +14,7 @@ from tallyhouse.functions.columns import text_literal
 from tests.samples import frame
 
 latin1 = st.text(st.characters(max_codepoint=0xFF), max_size=12)
-few_examples = settings(max_examples=5, deadline=None, database=None)
+few_examples = settings(max_examples=5)
 
 
 def apply(column, values, kind="string"):
@@ -53,7 +53,6 @@ def test_snake_name(header, name):
 
 
 @given(st.text())
-@settings(database=None)
 def test_a_snake_name_is_plain_and_final(header):
     name = text.snake_name(header)
     assert re.fullmatch("([a-z0-9]+(_[a-z0-9]+)*)?", name)

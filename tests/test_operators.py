@@ -49,7 +49,7 @@ class TestReshape:
         assert rows_of(reshape.side_by_side([left, right], ["k"])) == [(None, 1, 3), (2, 2, None)]
 
 
-@settings(max_examples=6, deadline=None, database=None)
+@settings(max_examples=6)
 @given(
     st.lists(
         st.tuples(

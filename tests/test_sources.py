@@ -101,7 +101,7 @@ class TestScratch:
 
 
 class TestDelimited:
-    @settings(max_examples=5, deadline=None, database=None)
+    @settings(max_examples=5)
     @given(st.lists(st.text('a,"\n\r ñ\x85$\\', max_size=30), min_size=50, max_size=150))
     def test_any_text_is_cut_as_the_csv_module_cuts_it(self, texts):
         contents = [text.encode("latin-1") for text in texts]
