@@ -1,8 +1,10 @@
 """Spark session settings, the run's clock, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,8 @@ START_SETTINGS = {
 # These give way to the cluster's own settings.
 DEFAULT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.session.timeZone": "UTC"}
 
+_SETTINGS_LOCK = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -54,6 +58,19 @@ def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> SparkS
     return spark
 
 
+@contextmanager
+def shuffle_partitions_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the number of shuffle partitions for the length of a block."""
+    key = "spark.sql.shuffle.partitions"
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(key)
+        spark.conf.set(key, min(int(before), limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+
 def utc_clock(reading: datetime | None = None) -> datetime:
     """The given time in UTC, or the present one. A reading without a zone is taken as UTC."""
     if reading is None:

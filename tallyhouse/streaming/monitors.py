@@ -7,9 +7,11 @@ and not with their rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.quality.checks import ROW_FAULTS, status
 from tallyhouse.schema import BYTE, LONG, MONTHS, SNAPSHOT_DATE, TEXT, table_type
+from tallyhouse.session import shuffle_partitions_at_most
 from tallyhouse.sources.manifests import measure_files
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.sinks import UpsertTable
@@ -28,6 +30,12 @@ class Monitor(StreamJob):
         folder = f"{self.root}/table"
         self.table = UpsertTable(spark, folder, self.schema, self.keys, self.newest_by)
 
+    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A stream's first start fixes one state store per shuffle partition, and every batch writes
+        # to each of them. A setting that suits the batch jobs would be far too high for this state.
+        with shuffle_partitions_at_most(self.spark, self.spark.sparkContext.defaultParallelism):
+            return super().start(arrivals, every)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)
 

@@ -54,6 +54,15 @@ def test_monitors(rough_ride, awkward_archive, monitor, table, statement):
     assert_matches_sql(job.result(), statement, awkward_archive)
 
 
+def test_a_monitor_keeps_no_more_state_stores_than_cores(spark, setting, awkward_archive, tmp_path):
+    setting("spark.sql.shuffle.partitions", "2000")
+    arrivals = read_arrivals(spark, f"{awkward_archive}/silver_counts.parquet", SILVER)
+    FileQuality(spark, str(tmp_path)).catch_up(arrivals)
+    stores = list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_bronze_load(spark, rough_ride, awkward_archive):
     def new_job(spark, root):
         return BronzeLoad(spark, root, lambda files: Archive(spark, awkward_archive).raw_manifests)
