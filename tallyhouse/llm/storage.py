@@ -1,0 +1,47 @@
+"""Shared storage for intermediate tables, and for files that tasks read and write as streams."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources.files import Folder, write_table
+from tallyhouse.sources.scratch import scratch_folder
+
+BUFFER_BYTES = 1 << 20
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a compressed table that outlives any executor."""
+    return write_table(df, scratch_folder(df.sparkSession))
+
+
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder as tasks reach it, through pyarrow's local, HDFS, S3, GCS or Azure file system."""
+
+    uri: str
+
+    def open(self, name: str) -> pa.NativeFile:
+        """Open a file for reading at any position."""
+        store, base = FileSystem.from_uri(self.uri)
+        return store.open_input_file(f"{base}/{name}")
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """Write under a hidden temporary name, which becomes ``name`` once the file is whole."""
+        store, base = FileSystem.from_uri(self.uri)
+        store.create_dir(base)
+        draft = f"{base}/.{name}.{uuid.uuid4().hex}.open"
+        with store.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as stream:
+            yield stream
+        store.move(draft, f"{base}/{name}")
+
+
+def task_folder(spark: SparkSession, path: str) -> TaskFolder:
+    """The folder that ``path`` means to the session, by an address that holds on every machine."""
+    return TaskFolder(Folder(spark, path).uri.replace("s3a://", "s3://", 1))
