@@ -3,9 +3,12 @@
 Per offence type, a reported count is modelled as the municipality's level times the period's
 index, and the two are fitted in turn (iterative proportional fitting). Municipalities that are
 present in the same periods enter that fit only through their summed total, so they are merged
-into one *cohort* first.
+into one *cohort* first. Each round is then one parallel aggregation over the cohorts, and only
+the model, one number per type and period, passes between rounds.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +18,17 @@ from tallyhouse.functions.numbers import ratio_or_zero
 from tallyhouse.functions.periods import month_index, month_of_index, year_of_index
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.months import fold_months, unfold_months
-from tallyhouse.session import in_parallel
+from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.running import running_totals
 from tallyhouse.sources.scratch import pin
 
 TYPE = "tipo_delito"
 
-# Types whose cohorts have at most this many periods in all are each fitted within one task.
-ONE_TASK_PERIODS = 5_000_000
+# Types are fitted in batches of about this many periods in all, which bounds the model's size.
+BATCH_PERIODS = 200_000
+
+# Once a round changes no index by more than this share, further ones would only repeat it.
+SETTLED = 1e-13
 
 
 def adjusted_index(silver: DataFrame, iterations: int = 20) -> DataFrame:
@@ -30,17 +37,26 @@ def adjusted_index(silver: DataFrame, iterations: int = 20) -> DataFrame:
     A type's indexes average 1, or are all 0 if it has no offences.
     """
     years = pin(fold_months(reported(silver, *PAIR), [*PAIR, "anio"], {"n": ("sum", "cantidad")}))
-    jobs = [lambda: pin(_cohorts(years)), lambda: pin(_calendars(years))]
-    cohorts, calendars = in_parallel(silver.sparkSession, jobs)
-    sizes = cohorts.groupBy(TYPE).agg(F.sum(F.size("present")).alias("size"))
-    all_small = sizes.where(F.col("size") > ONE_TASK_PERIODS).isEmpty()
-    fit = _fit_per_type if all_small else _fit_by_joins
-    fitted = calendars.join(fit(cohorts, calendars, iterations), TYPE)
-
+    # A type's periods take consecutive places in its batch's model, from ``first`` on.
+    before = "(upto - size(period))"
+    numbered = running_totals(_calendars(years), {"upto": F.size("period")}, [TYPE])
+    places = f"{before} div {BATCH_PERIODS} AS batch", f"int({before} % {BATCH_PERIODS}) AS first"
+    calendars = pin(numbered.selectExpr("*", *places))
+    present = "transform(present, p -> int(first + array_position(period, p) - 1)) AS places"
+    placed = lookup(_cohorts(years), calendars.select(TYPE, "period", "batch", "first"), [TYPE])
+    cohorts = pin(placed.selectExpr("batch", "offences", present))
+
+    def fitted(batch: int) -> DataFrame:
+        types, members = (rows.where(F.col("batch") == batch) for rows in (calendars, cohorts))
+        model = _as_array(_fit(members, types, iterations))
+        return types.withColumn("index", F.slice(model, F.col("first") + 1, F.size("period")))
+
+    batches = [batch for (batch,) in calendars.select("batch").distinct().collect()]
     mean = _array_sum(F.col("index")) / F.size("index")
     periods = F.inline(F.arrays_zip("period", "total", "municipalities", "index"))
     return (
-        fitted.withColumn("mean", mean)
+        stack(map(fitted, batches or [0]))
+        .withColumn("mean", mean)
         .select(TYPE, "mean", periods)
         .select(
             TYPE,
@@ -72,49 +88,31 @@ def _calendars(years: DataFrame) -> DataFrame:
     return periods.groupBy(TYPE).agg(*(in_order[name].alias(name) for name in fields))
 
 
-def _array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda summed, value: summed + value)
-
-
-def _fit_per_type(cohorts: DataFrame, calendars: DataFrame, iterations: int) -> DataFrame:
-    """Each type's ``index`` array, with all iterations in one task per type."""
+def _fit(cohorts: DataFrame, calendars: DataFrame, iterations: int) -> np.ndarray:
+    """The index at each place of a batch's model."""
+    by_place = calendars.selectExpr("first", "posexplode(total)").selectExpr("first + pos", "col")
+    totals = _as_vector(by_place)
+    index = np.ones(len(totals))
+    for _ in range(iterations):
+        exposure = F.aggregate("places", F.lit(0.0), lambda summed, at: summed + _as_array(index)[at])
+        levels = cohorts.select("places", ratio_or_zero("offences", exposure).alias("level"))
+        present = levels.select(F.explode("places").alias("place"), "level")
+        summed = _as_vector(present.groupBy("place").sum("level"))
+        earlier, index = index, np.divide(totals, summed, out=np.zeros(len(index)), where=summed != 0)
+        if np.allclose(index, earlier, rtol=SETTLED, atol=0):
+            break
+    return index
 
-    def fit(cohort, calendar):
-        def divide(part, whole):
-            return np.divide(part, whole, out=np.zeros(len(whole)), where=whole != 0)
 
-        periods, totals = calendar.loc[0, ["period", "total"]]
-        member = np.repeat(np.arange(len(cohort)), cohort["present"].map(len))
-        place = np.searchsorted(periods, np.concatenate(cohort["present"].tolist()))
-        index = np.ones(len(periods))
-        for _ in range(iterations):
-            level = divide(cohort["offences"].to_numpy(), np.bincount(member, index[place]))
-            index = divide(totals, np.bincount(place, level[member]))
-        return calendar[[TYPE]].assign(index=[index])
+def _as_vector(values_by_place: DataFrame) -> np.ndarray:
+    places, values = values_by_place.toArrow().columns
+    return np.bincount(places.to_numpy(), values.to_numpy())
 
-    by_type = cohorts.groupBy(TYPE).cogroup(calendars.groupBy(TYPE))
-    return by_type.applyInPandas(fit, f"{TYPE} string, index array<double>")
 
+def _as_array(vector: np.ndarray) -> Column:
+    """A constant array. As text it takes one call to the JVM instead of one for each element."""
+    return F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")
 
-def _fit_by_joins(cohorts: DataFrame, calendars: DataFrame, iterations: int) -> DataFrame:
-    """The same fit for types of any size: each iteration is one scan of the cohorts."""
-    places = F.transform("present", lambda period: F.array_position("period", period) - 1)
-    placed = lookup(cohorts, calendars.select(TYPE, "period"), [TYPE])
-    cohorts = pin(placed.select(TYPE, "offences", places.alias("places")))
 
-    fitted = calendars.select(TYPE, F.array_repeat(F.lit(1.0), F.size("period")).alias("index"))
-    exposure = _array_sum(F.transform("places", lambda place: F.col("index")[place]))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "level")))["level"]
-    for _ in range(iterations):
-        fitted = (
-            lookup(cohorts, fitted, [TYPE])
-            .withColumn("level", ratio_or_zero("offences", exposure))
-            .select(TYPE, "level", F.explode("places").alias("place"))
-            .groupBy(TYPE, "place")
-            .agg(F.sum("level").alias("level"))
-            .groupBy(TYPE)
-            .agg(in_order.alias("levels"))
-            .join(calendars, TYPE)
-            .select(TYPE, F.zip_with("total", "levels", ratio_or_zero).alias("index"))
-        )
-    return fitted
+def _array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda summed, value: summed + value)

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import coverage, exploration, hierarchy, municipalities, series, sketches
+from tallyhouse.analytics import (
+    coverage,
+    exploration,
+    geography,
+    hierarchy,
+    municipalities,
+    rates,
+    series,
+    sketches,
+)
 from tallyhouse.analytics.exploration import HOMICIDE, MEASURE
 from tallyhouse.analytics.report import write_analysis_report
 from tallyhouse.analytics.spellings import harmonize, spelling_catalog
@@ -10,7 +19,9 @@ from tallyhouse.operators import ranking
 from tallyhouse.operators.distribution import box_outliers
 from tallyhouse.operators.profile import column_profile
 from tallyhouse.operators.reshape import cast_columns
-from tallyhouse.sources.lake import latest_silver, monthly_table, open_layers
+from tallyhouse.schema import ANALYSIS_YEAR
+from tallyhouse.sources.files import empty_table
+from tallyhouse.sources.lake import Lake, latest_silver, monthly_table, open_layers
 from tallyhouse.sources.scratch import scratch_folder
 
 
@@ -219,3 +230,31 @@ def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of municipality and offence type with a thousandth or more of all offences."""
     return sketches.heavy_hitters(latest_silver(spark, data_dir))
+
+
+def gold_offence_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and rank the yearly rates per inhabitant of municipalities, states and the nation."""
+    data = open_layers(spark, data_dir)
+    if not data.silver.dates():
+        return empty_table(spark, rates.RATES)
+    return rates.load_offence_rates(data, Lake.scratch(spark))
+
+
+def offence_hot_zones(spark: SparkSession, data_dir: str, year: int = ANALYSIS_YEAR) -> DataFrame:
+    """Find the zones of bordering municipalities in which high offence rates cluster."""
+    data = open_layers(spark, data_dir)
+    census, links = data.context("census_areas"), data.context("municipal_links")
+    return geography.hot_zones(data.silver.latest(), census, links, year)
+
+
+def safest_freight_routes(
+    spark: SparkSession,
+    data_dir: str,
+    depot: int | None = None,
+    year: int = ANALYSIS_YEAR,
+    offence_type: str = geography.THEFT,
+) -> DataFrame:
+    """Find the road route with fewest thefts from a depot to everywhere, beside the shortest."""
+    data = open_layers(spark, data_dir)
+    links = data.context("municipal_links")
+    return geography.freight_routes(data.silver.latest(), links, depot, year, offence_type)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import exploration
@@ -13,7 +13,9 @@ from tallyhouse.operators.ranking import group_totals
 from tallyhouse.operators.reshape import side_by_side
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.files import write_table
+from tallyhouse.sources.lake import UNDATED
 from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.snapshots import TableSetFolder, new_version
 
 Analysis = Callable[[DataFrame], DataFrame]
 
@@ -41,16 +43,22 @@ OF_ROLLUP: dict[str, Analysis] = {
 }
 
 
+def analysis_reports(spark: SparkSession, folder: str) -> TableSetFolder:
+    """The report in ``folder``; ``read()`` gives its tables by name."""
+    return TableSetFolder(spark, folder, label="report")
+
+
 def write_analysis_report(monthly: DataFrame, folder: str) -> DataFrame:
-    """Replace the report's Parquet tables in ``folder``; the last, ``headlines``, is returned."""
+    """Replace the report's Parquet tables all at once; the last, ``headlines``, is returned."""
     rollup = pin(monthly.groupBy(*ROLLUP_KEYS).agg(F.sum(MEASURE).alias(MEASURE)))
 
     def store(name: str, analysis: Analysis) -> DataFrame:
-        return write_table(analysis(monthly if name in OF_ROWS else rollup), f"{folder}/{name}")
+        return write_table(analysis(monthly if name in OF_ROWS else rollup), f"{path}/{name}")
 
-    analyses = OF_ROWS | OF_ROLLUP
-    stored = in_parallel(monthly.sparkSession, (partial(store, *item) for item in analyses.items()))
-    return write_table(_headlines(dict(zip(analyses, stored))), f"{folder}/headlines")
+    spark, analyses = monthly.sparkSession, OF_ROWS | OF_ROLLUP
+    with new_version([analysis_reports(spark, folder)], UNDATED) as (path,):
+        stored = in_parallel(spark, (partial(store, *item) for item in analyses.items()))
+        return write_table(_headlines(dict(zip(analyses, stored))), f"{path}/headlines")
 
 
 def _headlines(tables: Mapping[str, DataFrame]) -> DataFrame:

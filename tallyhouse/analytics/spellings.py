@@ -14,13 +14,15 @@ def spelling_catalog(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each ``spelling`` in these columns, with its ``occurrences`` and ``canonical`` form.
 
     Spellings are one name if they differ only in case, accents, spacing or punctuation, or by the
-    ``ß`` that a wrong code page makes of ``á``. The canonical form is the commonest, cleaned.
+    ``ß`` that a wrong code page makes of ``á``. The canonical form is the commonest, cleaned. A
+    spelling without any Latin letter or digit is one name only with those that it equals when clean.
     """
     values = df.unpivot([], list(columns), "column_name", "spelling").where("spelling IS NOT NULL")
+    plain = F.nullif(snake_case(F.translate("spelling", "ß", "á")), F.lit(""))
     spellings = pin(
         values.groupBy("column_name", "spelling")
         .agg(F.count("*").alias("occurrences"))
-        .withColumn("name", snake_case(F.translate("spelling", "ß", "á")))
+        .withColumn("name", F.coalesce(plain, clean_text("spelling")))
     )
     commonest = F.min_by("spelling", F.struct(-F.col("occurrences"), "spelling"))
     names = spellings.groupBy("column_name", "name").agg(clean_text(commonest).alias("canonical"))

@@ -10,46 +10,42 @@ from dataclasses import dataclass, fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from tallyhouse.analytics.rates import load_offence_rates
 from tallyhouse.analytics.report import write_analysis_report
 from tallyhouse.catalog import named_queries
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.history.current import merge_current
-from tallyhouse.history.places import merge_name_history
-from tallyhouse.history.vault import merge_hubs, merge_link, merge_satellite
-from tallyhouse.operators.reshape import normalize_headers
+from tallyhouse.history.repair import MERGES, repair_history
 from tallyhouse.plans.bronze import load_bronze
+from tallyhouse.plans.inference import first_look
 from tallyhouse.plans.inspection import profile_columns
-from tallyhouse.plans.landing import land_downloads, restore_archive
-from tallyhouse.plans.monthly import ANALYSIS_YEAR, load_monthly
+from tallyhouse.plans.landing import land_downloads, land_folder, restore_archive
+from tallyhouse.plans.monthly import load_monthly
 from tallyhouse.plans.refresh import refresh
 from tallyhouse.plans.silver import backfill_silver, load_silver, rerun_silver
 from tallyhouse.quality.gates import gate_bronze, gate_quality, gate_silver
 from tallyhouse.quality.reconciliation import snapshot_sizes
-from tallyhouse.schema import BRONZE, DOWNLOADS, SILVER, Expectations, Origin
+from tallyhouse.schema import (
+    ANALYSIS_YEAR,
+    BRONZE,
+    CONTEXT_TABLES,
+    DOWNLOADS,
+    SILVER,
+    Expectations,
+    Origin,
+)
 from tallyhouse.session import build_session
-from tallyhouse.sources.delimited import read_unknown_csv
 from tallyhouse.sources.lake import Archive, Lake, open_layers, register_views
-from tallyhouse.sources.raw import read_fetched_files
 from tallyhouse.streaming.job import read_arrivals
-from tallyhouse.streaming.loads import BronzeLoad, SilverLoad, VaultLoad
+from tallyhouse.streaming.loads import RawZoneLoad, SilverLoad, VaultLoad
 from tallyhouse.streaming.monitors import FileQuality, StateMonthTotals, VersionRegister
 from tallyhouse.vault.build import load_vault
 from tallyhouse.vault.mart import load_state_mart
 from tallyhouse.vault.validation import gate_vault
 
-MERGES = {
-    "current": merge_current,
-    "hubs": merge_hubs,
-    "link": merge_link,
-    "satellite": merge_satellite,
-    "names": merge_name_history,
-}
-
-# The streams that read Parquet, with the rows they expect. The bronze stream reads the raw zone.
-STREAMS = {
-    "silver": (SilverLoad, BRONZE),
-    "vault": (VaultLoad, SILVER),
+# The monitors, with the rows that they expect.
+MONITORS = {
     "versions": (VersionRegister, DOWNLOADS),
     "file-quality": (FileQuality, SILVER),
     "state-totals": (StateMonthTotals, BRONZE),
@@ -58,15 +54,18 @@ STREAMS = {
 ARGUMENTS = {
     "archive": {"help": "folder with one Parquet table per layer"},
     "fetched": {"help": "folder of fetched files, or a table of downloads named *.parquet"},
+    "name": {"choices": CONTEXT_TABLES},
+    "parquet": {"help": "the table's Parquet file or folder"},
     "query": {"choices": named_queries(), "metavar": "query", "help": "see the list command"},
     "statement": {"help": "Spark SQL over the views bronze, silver and quarantine"},
-    "stream": {"choices": ["bronze", *STREAMS]},
+    "stream": {"choices": ["bronze", "silver", "vault", *MONITORS]},
     "table": {"choices": MERGES},
     "--arrivals": {"help": "folder in which Parquet files arrive; not for the bronze stream"},
     "--clock": {"type": datetime.fromisoformat, "help": "time to record (default: now)"},
     "--date": {"help": "ingestion date (default: the newest)"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--lenient": {"action": "store_false", "dest": "strict", "help": "only record failed checks"},
+    "--state-stores": {"type": int, "help": "of a monitor, fixed at its first start"},
     "--year": {"type": int, "default": ANALYSIS_YEAR},
 }
 
@@ -89,25 +88,30 @@ def _restore(lake: Lake, args: Namespace) -> DataFrame:
 def _land(lake: Lake, args: Namespace) -> DataFrame:
     if args.fetched.rstrip("/").endswith(".parquet"):
         return land_downloads(lake.spark.read.parquet(args.fetched), lake)
-    return land_downloads(read_fetched_files(lake.spark, args.fetched), lake)
+    return land_folder(args.fetched, lake)
 
 
-def _peek(lake: Lake, args: Namespace) -> DataFrame:
-    folder = lake.raw.path(lake.raw.resolve(args.date))
-    return normalize_headers(read_unknown_csv(lake.spark, folder))
+def _context(lake: Lake, args: Namespace) -> DataFrame:
+    return lake.replace_context(args.name, lake.spark.read.parquet(args.parquet))
 
 
 def _stream(lake: Lake, args: Namespace) -> DataFrame:
     root = lake.folder(f"streams/{args.stream}")
+
+    def inbox(schema: StructType) -> DataFrame:
+        if not args.arrivals:
+            raise TallyhouseError(f"The {args.stream} stream needs --arrivals.")
+        return read_arrivals(lake.spark, args.arrivals, schema)
+
     if args.stream == "bronze":
-        job, arrivals = BronzeLoad(lake.spark, root, lake.raw.manifests_beside), lake.raw.arrivals()
-    elif args.arrivals:
-        kind, schema = STREAMS[args.stream]
-        options = {"skip": lake.silver.dates()} if kind is SilverLoad else {}
-        job = kind(lake.spark, root, **options)
-        arrivals = read_arrivals(lake.spark, args.arrivals, schema)
+        job, arrivals = RawZoneLoad(lake), lake.raw.arrivals()
+    elif args.stream == "silver":
+        job, arrivals = SilverLoad(lake), inbox(BRONZE)
+    elif args.stream == "vault":
+        job, arrivals = VaultLoad(lake.spark, root), inbox(SILVER)
     else:
-        raise TallyhouseError(f"The {args.stream} stream needs --arrivals.")
+        monitor, schema = MONITORS[args.stream]
+        job, arrivals = monitor(lake.spark, root, args.state_stores), inbox(schema)
     job.start(arrivals, args.every).awaitTermination()
     return job.result()
 
@@ -120,7 +124,12 @@ def _sql(lake: Lake, args: Namespace) -> DataFrame:
 COMMANDS = {
     "restore": Command("unpack an archive into the lake", _restore, ["archive"]),
     "land": Command("store fetched files in the raw zone, with manifests", _land, ["fetched"]),
-    "peek": Command("show the first rows of a raw release of unknown layout", _peek, ["--date"]),
+    "context": Command("replace the census or the map of links", _context, ["name", "parquet"]),
+    "peek": Command(
+        "show each raw file's columns with their inferred types and first five values",
+        lambda lake, a: first_look(lake.raw.release(a.date).passages).sort("file_id", "position"),
+        ["--date"],
+    ),
     "profile-raw": Command(
         "describe the columns of a raw release",
         lambda lake, a: profile_columns(lake.raw.release(a.date).passages).orderBy("position"),
@@ -187,6 +196,15 @@ COMMANDS = {
         lambda lake, a: MERGES[a.table](lake.silver, lake),
         ["table"],
     ),
+    "repair": Command(
+        "rebuild the silver dates that do not match bronze, and the history built on them",
+        lambda lake, a: repair_history(lake.bronze, lake),
+    ),
+    "rates": Command(
+        "store a silver snapshot's yearly offence rates per 100,000 inhabitants",
+        lambda lake, a: load_offence_rates(lake, lake, a.date),
+        ["--date"],
+    ),
     "monthly": Command(
         "build the analysts' table of one year from a raw release",
         lambda lake, a: load_monthly(lake, a.date, a.year, a.clock),
@@ -196,7 +214,9 @@ COMMANDS = {
         "store the exploratory analysis of the monthly table",
         lambda lake, a: write_analysis_report(lake.monthly, lake.folder("reports/analysis")),
     ),
-    "stream": Command("run or resume a stream", _stream, ["stream", "--arrivals", "--every"]),
+    "stream": Command(
+        "run or resume a stream", _stream, ["stream", "--arrivals", "--every", "--state-stores"]
+    ),
     "query": Command(
         "run a named query on a lake or an archive",
         lambda lake, a: named_queries()[a.query](lake.spark, lake.root),

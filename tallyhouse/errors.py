@@ -13,9 +13,5 @@ class SchemaMismatch(TallyhouseError, ValueError):
     """A table's columns are missing, unnamed or ambiguous."""
 
 
-class MalformedFile(TallyhouseError, ValueError):
-    """A raw file cannot be cut into records."""
-
-
 class GateFailed(TallyhouseError):
     """A validation found at least one failing check."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import periods, text
 from tallyhouse.schema import MUNICIPALITY_CODE_WIDTH, STATE_CODE_WIDTH, TEXT, WIDE
-from tallyhouse.sources.delimited import file_passages, headers
+from tallyhouse.sources.delimited import headers
 from tallyhouse.sources.lake import latest_silver, monthly_table, open_layers
 from tallyhouse.vault import model
 from tallyhouse.vault.build import with_link_key
@@ -17,7 +17,8 @@ def _values(df: DataFrame, *columns: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every header spelling in the raw files to its column name."""
-    files = headers(file_passages(open_layers(spark, data_dir).raw.read_all()))
+    raw = open_layers(spark, data_dir).raw
+    files = headers(raw.passages(raw.read_all()))
     spellings = _values(files.select(F.explode("header").alias("header")), "header")
     return spellings.withColumn("column_name", text.snake_case("header"))
 

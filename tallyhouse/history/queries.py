@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.history import current, places, revisions, vault
+from tallyhouse.history import current, places, repair, revisions, vault
 from tallyhouse.sources.lake import Lake, open_layers
+from tallyhouse.sources.snapshots import copy_snapshots
 
 
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,14 @@ def vault_satellite_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return vault.merge_satellite(open_layers(spark, data_dir).silver, Lake.scratch(spark))
 
 
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse on a copy the repair of silver and its history, and list the corrected versions."""
+    data, lake = open_layers(spark, data_dir), Lake.scratch(spark)
+    copy_snapshots(data.quarantine, lake.quarantine)
+    copy_snapshots(data.silver, lake.silver)
+    return repair.repair_history(data.bronze, lake)
+
+
 def vault_point_in_time(spark: SparkSession, data_dir: str, as_of: str = "2025-12-31") -> DataFrame:
     """Give every count as it was known on a past date and as it is now."""
     return vault.point_in_time(open_layers(spark, data_dir).silver.read_all(), as_of)

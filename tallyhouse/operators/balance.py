@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 LEAST_TASK_ROWS = 5000
 
 
-def tasks_to_even_out(df: DataFrame, weight: Column, least_load: int) -> int:
-    """How many tasks to spread ``df`` over, or 0 if none has more than twice its due of ``weight``.
+def tasks_for_loads(loads: DataFrame, least_load: int) -> int:
+    """How many tasks to spread a scan over, or 0 if no task's ``load`` is above twice its due.
 
     A task's due is a core's share, but no less than ``least_load``.
     """
-    tasks = df.groupBy(F.spark_partition_id()).agg(F.sum(weight).alias("load"))
-    heaviest, overall = (load or 0 for load in tasks.agg(F.max("load"), F.sum("load")).first())
-    due = max(least_load, overall // df.sparkSession.sparkContext.defaultParallelism)
+    heaviest, overall = (load or 0 for load in loads.agg(F.max("load"), F.sum("load")).first())
+    due = max(least_load, overall // loads.sparkSession.sparkContext.defaultParallelism)
     return overall // due if heaviest > 2 * due else 0
 
 
+def tasks_to_even_out(df: DataFrame, weight: Column, least_load: int) -> int:
+    """``tasks_for_loads`` where a task's load is the ``weight`` of its rows."""
+    loads = df.groupBy(F.spark_partition_id()).agg(F.sum(weight).alias("load"))
+    return tasks_for_loads(loads, least_load)
+
+
 def balanced(df: DataFrame) -> DataFrame:
     """``df`` as it is, or spread if its rows are lopsided. Counting them reads next to no data."""
     tasks = tasks_to_even_out(df, F.lit(1), LEAST_TASK_ROWS)

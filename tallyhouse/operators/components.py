@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.files import write_table
-from tallyhouse.sources.scratch import pin, scratch_folder
+from tallyhouse.sources.scratch import pin, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _is_star_forest(links):
         # A checkpoint would inherit the size estimates of all earlier self-joins, and their number
         # of digits grows exponentially. A written table starts from its true size.
-        links = write_table(_small_star(_large_star(links)), scratch_folder(edges.sparkSession))
+        links = stored(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 

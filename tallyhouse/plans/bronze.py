@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import lenient_long
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.inspection import header_layouts
-from tallyhouse.schema import BRONZE, LONG, TEXT, WIDE, table_type
-from tallyhouse.session import utc_clock
-from tallyhouse.sources.delimited import records
+from tallyhouse.schema import BRONZE, EXTRA_VALUES, LONG, TEXT, WIDE, table_type
+from tallyhouse.session import in_parallel, utc_clock
+from tallyhouse.sources.delimited import numbered_records, records
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.manifests import parse_manifests
 from tallyhouse.sources.raw import FILE_KEY
 from tallyhouse.sources.scratch import pin
-from tallyhouse.sources.snapshots import SnapshotFolder
+from tallyhouse.sources.snapshots import SnapshotFolder, write_together
 
 log = logging.getLogger(__name__)
 
 LOADED = "loaded"
 BAD_HEADER = "bad_header"
 BAD_MANIFEST = "bad_manifest"
+BAD_RECORD = "bad_record"
 
 REJECTED_FILES = table_type(ingestion_date=TEXT, raw_filename=TEXT, status=TEXT, reason=TEXT)
 
@@ -33,7 +34,8 @@ _TEXTS = [field.name for field in WIDE if field.dataType == TEXT]
 def admit_by_header(passages: DataFrame) -> DataFrame:
     """Decide per file whether it has each wide column exactly once; other columns do not matter.
 
-    Gives the file's ``status``, the ``reason`` for a refusal, and the ``places`` of the columns.
+    Gives the file's ``status``, the ``reason`` for a refusal, the ``places`` of the wide columns
+    and the ``added`` ones. A file with a record too long to hold is refused as well.
     """
 
     def places_of(names: list[str]) -> Column:
@@ -48,11 +50,17 @@ def admit_by_header(passages: DataFrame) -> DataFrame:
         complaint("repeats", F.array_intersect("clashing", F.lit(WIDE.names))),
     )
     places = F.struct(places_of(_NUMBERS).alias("numbers"), places_of(_TEXTS).alias("texts"))
-    return (
-        header_layouts(passages)
-        .select(*FILE_KEY, reason.alias("reason"), places.alias("places"))
-        .withColumn("status", F.when(F.col("reason") == "", LOADED).otherwise(BAD_HEADER))
-    )
+    columns = """transform(names, (name, at) ->
+        named_struct('position', at + 1, 'header', header[at], 'column_name', name))"""
+    added = F.filter(F.expr(columns), lambda column: ~column["column_name"].isin(WIDE.names))
+    cut_short = F.col("incomplete")
+    verdict = {
+        "status": F.when(cut_short, BAD_RECORD).when(reason == "", LOADED).otherwise(BAD_HEADER),
+        "reason": F.when(cut_short, "a record is too long to hold").otherwise(reason),
+        "places": places,
+        "added": added,
+    }
+    return header_layouts(passages).withColumns(verdict).select(*FILE_KEY, *verdict)
 
 
 def admit_files(passages: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -71,24 +79,41 @@ def admit_files(passages: DataFrame, manifests: DataFrame) -> DataFrame:
         F.when(fault.isNotNull(), BAD_MANIFEST).otherwise(F.col("status")).alias("status"),
         F.coalesce(fault, "reason").alias("reason"),
         "places",
+        "added",
         "manifest.record_source",
         "manifest.file_sha256",
     )
 
 
-def wide_rows(passages: DataFrame, admissions: DataFrame) -> DataFrame:
+def wide_rows(passages: DataFrame, admissions: DataFrame, tasks: int = 0) -> DataFrame:
     """The records of the admitted files as the 21 wide columns, beside their file's admission.
 
     Empty and absent fields are null, as are numbers that do not parse; no record is dropped.
     """
-    admitted = admissions.where(F.col("status") == LOADED).drop("status", "reason")
-    texts = passages.select("file_id", "text", "has_header")
-    rows = records(lookup(texts, admitted, ["file_id"])).where("NOT is_header")
-
+    admitted = admissions.where(F.col("status") == LOADED).drop("status", "reason", "added")
+    texts = lookup(passages.select("file_id", "part", "text"), admitted, ["file_id"])
+    rows = records(texts, tasks).where("NOT is_header")
+    return _with_wide_columns(rows, *admitted.drop("places").columns)
+
+
+def extra_values(passages: DataFrame, admissions: DataFrame, clock: datetime) -> DataFrame:
+    """One row per record of an admitted file and column that is none of the 21 wide ones."""
+    widened = admissions.where((F.col("status") == LOADED) & (F.size("added") > 0))
+    # A semi join is applied before the text is read, so the other files are not opened.
+    texts = passages.select("file_id", "part", "is_last", "text")
+    texts = lookup(texts, widened.select("file_id"), ["file_id"], "semi")
+    rows = lookup(numbered_records(texts).where("NOT is_header"), widened, ["file_id"])
+    wide = _with_wide_columns(rows, *widened.columns, "record_no", "fields")
+    values = stamp_lineage(wide, clock).selectExpr("*", "inline(added)")
+    text = F.expr("nullif(get(fields, position - 1), '')")
+    return values.withColumn("value", text).select(*EXTRA_VALUES.names)
+
+
+def _with_wide_columns(rows: DataFrame, *kept: str) -> DataFrame:
     # Parsing all numbers in one loop keeps the generated code small enough for the JIT compiler.
     numbers = F.transform("places.numbers", lambda place: lenient_long(F.get("fields", place)))
     return rows.withColumn("numbers", numbers).selectExpr(
-        *admitted.drop("places").columns,
+        *kept,
         *(f"numbers[{at}] AS {name}" for at, name in enumerate(_NUMBERS)),
         *(f"nullif(get(fields, places.texts[{at}]), '') {name}" for at, name in enumerate(_TEXTS)),
     )
@@ -116,14 +141,27 @@ def rejected_files(lake: Lake, job: str) -> SnapshotFolder:
 def report_rejections(admissions: DataFrame, report: SnapshotFolder, date: str) -> None:
     """Store the refused files with their reasons, and warn if there are any."""
     refused = admissions.where(F.col("status") != LOADED).select(*REJECTED_FILES.names)
-    if count := report.write(date, refused).count():
-        log.warning("%d raw files of %s were left out; see %s", count, date, report.path(date))
+    example = F.min(F.format_string("%s (%s)", "raw_filename", "reason"))
+    count, first = report.write(date, refused).agg(F.count("*"), example).first()
+    if count:
+        message = "%d raw files of %s were left out, such as %s; see %s"
+        log.warning(message, count, date, first, report.path(date))
 
 
 def load_bronze(lake: Lake, date: str | None = None, clock: datetime | None = None) -> DataFrame:
-    """Load a raw release, the newest by default, as that date's bronze; return it as stored."""
-    release = lake.raw.release(date)
+    """Load a raw release, the newest by default, as that date's bronze; return it as stored.
+
+    The values of columns that the publisher has added appear with it, in ``lake.extras``.
+    """
+    release, clock = lake.raw.release(date), utc_clock(clock)
     admissions = pin(admit_files(release.passages, release.manifests))
-    report_rejections(admissions, rejected_files(lake, "bronze"), release.date)
-    bronze = stamp_lineage(wide_rows(release.passages, admissions), utc_clock(clock))
-    return lake.bronze.write(release.date, bronze.select(*BRONZE.names))
+    wide, extras, _ = in_parallel(
+        lake.spark,
+        [
+            lambda: wide_rows(release.passages, admissions),
+            lambda: extra_values(release.passages, admissions, clock),
+            lambda: report_rejections(admissions, rejected_files(lake, "bronze"), release.date),
+        ],
+    )
+    bronze = stamp_lineage(wide, clock).select(*BRONZE.names)
+    return write_together({lake.bronze: bronze, lake.extras: extras}, release.date)[0]

@@ -9,7 +9,7 @@ from tallyhouse.functions.text import snake_case
 from tallyhouse.operators.reshape import stack
 from tallyhouse.schema import WIDE
 from tallyhouse.sources.delimited import headers, records
-from tallyhouse.sources.manifests import measure_files, parse_manifests
+from tallyhouse.sources.manifests import parse_manifests
 
 
 def profile_columns(passages: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def profile_columns(passages: DataFrame) -> DataFrame:
 
 
 def header_layouts(passages: DataFrame) -> DataFrame:
-    """Per file, its normalized header ``names`` and how they depart from the wide layout.
+    """Per file, its ``header``, the normalized ``names`` and how they depart from the wide layout.
 
     ``missing``, ``clashing`` (repeated) and ``extra`` are sorted arrays of names.
     """
@@ -63,7 +63,7 @@ def header_layouts(passages: DataFrame) -> DataFrame:
     def is_repeat(name: Column, place: Column) -> Column:
         return (name != "") & (F.array_position("names", name) <= place)
 
-    return named.drop("header").withColumns(
+    return named.withColumns(
         {
             "missing": F.sort_array(F.array_except(expected, given)),
             "clashing": F.sort_array(F.array_distinct(F.filter("names", is_repeat))),
@@ -83,9 +83,8 @@ def audit_headers(passages: DataFrame) -> DataFrame:
     )
 
 
-def audit_manifests(files: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Hold every file against its manifest; ``status`` is the first thing wrong, or ``ok``."""
-    measured = measure_files(files).drop("content")
+def audit_manifests(measured: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Hold measured files against their manifests; ``status`` is the first fault, or ``ok``."""
     declared = parse_manifests(manifests).withColumn("declared", F.lit(True))
     claim = F.col("manifest")
     essentials = ("file_size_bytes", "ingestion_date", "file_sha256", "record_source")
@@ -104,10 +103,10 @@ def audit_manifests(files: DataFrame, manifests: DataFrame) -> DataFrame:
 
 
 def changed_files(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per file name, whether a raw release ``added``, ``removed``, ``changed`` or ``kept`` it."""
+    """Per name of a measured file, whether it was ``added``, ``removed``, ``changed`` or ``kept``."""
     sides = {"old_bytes": old, "new_bytes": new}
     files = stack(
-        measure_files(side).selectExpr("raw_filename", "file_sha256", f"file_size_bytes AS {name}")
+        side.selectExpr("raw_filename", "file_sha256", f"file_size_bytes AS {name}")
         for name, side in sides.items()
     )
     sizes = [F.sum(name).alias(name) for name in sides]

@@ -1,14 +1,17 @@
 """Filling a lake: landing fetched files in the raw zone, and restoring layers from an archive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import SnapshotNotFound
 from tallyhouse.functions.periods import iso_utc, utc_day
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.files import write_files, write_table
+from tallyhouse.schema import CONTEXT_TABLES
+from tallyhouse.sources.files import Folder, copy_files, list_files, write_files
 from tallyhouse.sources.lake import Archive, Lake
 from tallyhouse.sources.manifests import manifest_body, measure_files, parse_manifests
-from tallyhouse.sources.raw import MANIFEST_SUFFIX, RawFolder, stored_path
+from tallyhouse.sources.raw import MANIFEST_SUFFIX, RawFolder, measure_stored, stored_path
+from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.snapshots import Snapshots, SnapshotTable, copy_snapshots
 
 
@@ -18,11 +21,44 @@ def land_downloads(downloads: DataFrame, lake: Lake) -> DataFrame:
     Landing again replaces the same day's files of the same names and nothing else. Returns the
     stored manifests of the days touched.
     """
+    winners, dates = _last_fetches(downloads, lake)
+    # The manifest goes first, so whoever sees a file also finds its manifest.
+    pair = F.array(_manifest_file(), F.struct("path", "content"))
+    with lake.raw.publishing(*dates):
+        write_files(measure_files(winners).select(F.inline(pair)), lake.raw.root)
+    return parse_manifests(lake.raw.manifests(*dates)).select("manifest.*")
+
+
+def land_folder(folder: str, lake: Lake) -> DataFrame:
+    """``land_downloads`` for files that another tool has fetched when it last modified them.
+
+    They are hashed and copied as streams on the executors, so they may have any size.
+    """
+    source = Folder(lake.spark, folder)
+    if not source.exists():
+        raise SnapshotNotFound(f"There is no folder {folder}.")
+    fetches = pin(list_files(lake.spark, folder)).select(
+        F.col("path").alias("download_id"),
+        F.concat(F.lit(f"{source.uri}/"), "path").alias("source_url"),
+        F.substring_index("path", "/", -1).alias("raw_filename"),
+        F.col("modified").alias("fetched_at"),
+        "size",
+    )
+    winners, dates = _last_fetches(fetches, lake)
+    landed = pin(measure_stored(winners, folder, "download_id"))
+    with lake.raw.publishing(*dates):
+        write_files(landed.select(F.inline(F.array(_manifest_file()))), lake.raw.root)
+        copy_files(landed.withColumnRenamed("download_id", "source"), folder, lake.raw.root)
+    return parse_manifests(lake.raw.manifests(*dates)).select("manifest.*")
+
+
+def _last_fetches(downloads: DataFrame, lake: Lake) -> tuple[DataFrame, list[str]]:
+    """The downloads that land, with their origin and their ``path``, and the days touched."""
     dated = downloads.withColumn("ingestion_date", utc_day("fetched_at"))
     # The winners are chosen without reading any content, so repeated fetches are never shuffled.
     last = F.max(F.struct("fetched_at", "download_id"))["download_id"].alias("download_id")
     winners = dated.groupBy("ingestion_date", "raw_filename").agg(last).select("download_id")
-    landed = measure_files(lookup(dated, winners, ["download_id"], "semi")).withColumns(
+    described = lookup(dated, winners, ["download_id"], "semi").withColumns(
         {
             "source_system": F.lit(lake.origin.source_system),
             "dataset_name": F.lit(lake.origin.dataset_name),
@@ -31,25 +67,23 @@ def land_downloads(downloads: DataFrame, lake: Lake) -> DataFrame:
             "path": stored_path("ingestion_date", "raw_filename"),
         }
     )
-    manifest = F.struct(
+    return described, SnapshotTable(dated, date_column="ingestion_date").dates()
+
+
+def _manifest_file() -> Column:
+    return F.struct(
         F.concat("path", F.lit(MANIFEST_SUFFIX)).alias("path"),
         manifest_body().cast("binary").alias("content"),
     )
-    # The manifest goes first, so whoever sees a file also finds its manifest.
-    files = landed.select(F.inline(F.array(manifest, F.struct("path", "content"))))
-
-    dates = SnapshotTable(dated, date_column="ingestion_date").dates()
-    with lake.raw.publishing(*dates):
-        write_files(files, lake.raw.root)
-    return parse_manifests(lake.raw.manifests(*dates)).select("manifest.*")
 
 
 def restore_raw(
     files: Snapshots, manifests: DataFrame | None, raw: RawFolder, dates: list[str]
-) -> None:
+) -> DataFrame:
     """Put archived files of these dates back into dated folders, with their manifests if given.
 
     Where several files of a date share a name, all but the first get a subfolder of their own.
+    Returns the ``path`` that each ``file_id`` now has.
     """
     rows = files.read(*dates)
     name = ["ingestion_date", "raw_filename"]
@@ -66,6 +100,7 @@ def restore_raw(
         outputs = outputs.union(beside)
     with raw.publishing(*dates):
         write_files(outputs, raw.root)
+    return placed.select("file_id", "path")
 
 
 def restore_archive(archive: Archive, lake: Lake) -> None:
@@ -74,4 +109,6 @@ def restore_archive(archive: Archive, lake: Lake) -> None:
     copy_snapshots(archive.bronze, lake.bronze)
     copy_snapshots(archive.quarantine, lake.quarantine)
     copy_snapshots(archive.silver, lake.silver)
-    write_table(archive.monthly, lake.folder("monthly"))
+    lake.replace_monthly(archive.monthly)
+    for name in filter(archive.holds, CONTEXT_TABLES):
+        lake.replace_context(name, archive.context(name))

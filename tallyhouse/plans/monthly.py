@@ -14,6 +14,7 @@ from tallyhouse.functions.text import pad_code
 from tallyhouse.operators.reshape import conform_columns, fill_zero, require_columns, unpivot_months
 from tallyhouse.plans.bronze import admit_by_header, rejected_files, report_rejections, wide_rows
 from tallyhouse.schema import (
+    ANALYSIS_YEAR,
     LONG_NAMES,
     MONTHLY,
     MONTHS,
@@ -22,12 +23,9 @@ from tallyhouse.schema import (
     WIDE,
 )
 from tallyhouse.session import utc_clock
-from tallyhouse.sources.files import write_table
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.scratch import pin
 
-ANALYSIS_YEAR = 2025
-
 
 def to_monthly(wide: DataFrame, year: int, record_source: str, clock: datetime) -> DataFrame:
     """Twelve zero-filled rows for each wide row of ``year``."""
@@ -62,4 +60,4 @@ def load_monthly(
     report_rejections(admissions, rejected_files(lake, "monthly"), release.date)
     wide = wide_rows(release.passages, admissions)
     monthly = to_monthly(wide, year, lake.origin.record_source, utc_clock(clock))
-    return write_table(monthly, lake.folder("monthly"))
+    return lake.replace_monthly(monthly)

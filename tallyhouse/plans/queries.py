@@ -1,11 +1,14 @@
 """The loading jobs as named queries: each runs into a scratch lake and returns what it stored."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import bronze
+from tallyhouse.plans.inference import first_look, typed_values
 from tallyhouse.plans.inspection import (
     audit_headers,
     audit_manifests,
@@ -13,21 +16,35 @@ from tallyhouse.plans.inspection import (
     profile_columns,
 )
 from tallyhouse.plans.landing import land_downloads, restore_raw
-from tallyhouse.plans.monthly import ANALYSIS_YEAR, load_monthly
+from tallyhouse.plans.monthly import load_monthly
 from tallyhouse.plans.refresh import refresh
 from tallyhouse.plans.silver import backfill_silver, load_silver, rerun_silver, to_silver
-from tallyhouse.schema import LINEAGE, WIDE
+from tallyhouse.schema import ANALYSIS_YEAR, LINEAGE, WIDE
 from tallyhouse.session import in_parallel, utc_clock
-from tallyhouse.sources.delimited import file_passages
 from tallyhouse.sources.lake import Archive, Lake, open_layers
+from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.snapshots import Snapshots, SnapshotTable, copy_snapshots
 
+Renaming = Callable[[DataFrame], DataFrame]
 
-def _lake_with_latest_raw(spark: SparkSession, data_dir: str, manifests: bool) -> Lake:
+
+def _latest_raw(spark: SparkSession, data_dir: str, manifests: bool) -> tuple[Lake, Renaming]:
+    """A scratch lake whose raw zone has the newest release, and the way back to the files' ids."""
     data, lake = open_layers(spark, data_dir), Lake.scratch(spark)
+    if isinstance(data, Lake):
+        lake.raw = data.raw
+        return lake, lambda rows: rows
     sidecars = data.raw_manifests if manifests else None
-    restore_raw(data.raw, sidecars, lake.raw, [data.raw.resolve()])
-    return lake
+    paths = restore_raw(data.raw, sidecars, lake.raw, [data.raw.resolve()])
+
+    def with_archived_ids(rows: DataFrame) -> DataFrame:
+        return lookup(rows.withColumnRenamed("file_id", "path"), paths, ["path"]).select(rows.columns)
+
+    return lake, with_archived_ids
+
+
+def _lake_with_latest_raw(spark: SparkSession, data_dir: str, manifests: bool) -> Lake:
+    return _latest_raw(spark, data_dir, manifests)[0]
 
 
 def _quarantine_of(spark: SparkSession, source: Snapshots, dates: list[str]) -> DataFrame:
@@ -51,25 +68,30 @@ def profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every raw file which columns its header lacks, repeats or adds."""
-    return audit_headers(file_passages(open_layers(spark, data_dir).raw.read_all()))
+    raw = open_layers(spark, data_dir).raw
+    return audit_headers(raw.passages(raw.read_all()))
 
 
 def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify every raw file's date, size and digest against its manifest."""
     data = open_layers(spark, data_dir)
-    return audit_manifests(data.raw.read_all(), data.raw_manifests)
+    return audit_manifests(data.raw.measured(data.raw.read_all()), data.raw_manifests)
 
 
 def raw_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell by their digests which files the newest raw release added, removed, changed or kept."""
     raw = open_layers(spark, data_dir).raw
-    return changed_files(raw.previous(), raw.latest())
+    return changed_files(raw.measured(raw.previous()), raw.measured(raw.latest()))
 
 
 def scan_csv_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the newest raw files with a sound header as typed rows, without storing anything."""
-    passages = file_passages(open_layers(spark, data_dir).raw.latest())
-    return bronze.wide_rows(passages, bronze.admit_by_header(passages)).select(*WIDE.names)
+    """Read the newest raw files with a sound header as typed rows, and warn of the others."""
+    raw = open_layers(spark, data_dir).raw
+    date = raw.resolve()
+    passages = raw.passages(raw.read(date))
+    admissions = pin(bronze.admit_by_header(passages))
+    bronze.report_rejections(admissions, bronze.rejected_files(Lake.scratch(spark), "scan"), date)
+    return bronze.wide_rows(passages, admissions).select(*WIDE.names)
 
 
 def scan_csv_year(spark: SparkSession, data_dir: str, year: int = ANALYSIS_YEAR) -> DataFrame:
@@ -77,10 +99,22 @@ def scan_csv_year(spark: SparkSession, data_dir: str, year: int = ANALYSIS_YEAR)
     return scan_csv_lenient(spark, data_dir).where(F.col("ano") == year)
 
 
+def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the newest raw files without knowing their layout, each value as its column's type."""
+    lake, with_archived_ids = _latest_raw(spark, data_dir, manifests=False)
+    return with_archived_ids(typed_values(lake.raw.release().passages))
+
+
+def raw_first_look(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the columns of each newest raw file, with their inferred types and first five values."""
+    lake, with_archived_ids = _latest_raw(spark, data_dir, manifests=False)
+    return with_archived_ids(first_look(lake.raw.release().passages))
+
+
 def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the lineage that the rows of each loadable raw file would get."""
     data = open_layers(spark, data_dir)
-    files = bronze.admit_files(file_passages(data.raw.read_all()), data.raw_manifests)
+    files = bronze.admit_files(data.raw.passages(data.raw.read_all()), data.raw_manifests)
     loadable = files.where(F.col("status") == bronze.LOADED)
     return bronze.stamp_lineage(loadable, utc_clock()).select("file_id", *LINEAGE)
 
@@ -90,6 +124,13 @@ def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.load_bronze(_lake_with_latest_raw(spark, data_dir, manifests=True))
 
 
+def bronze_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest raw files into bronze, and return the values of the columns they add."""
+    lake, with_archived_ids = _latest_raw(spark, data_dir, manifests=True)
+    bronze.load_bronze(lake)
+    return with_archived_ids(lake.extras.latest())
+
+
 def csv_to_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the analysts' zero-filled table of one year from the newest raw files."""
     return load_monthly(_lake_with_latest_raw(spark, data_dir, manifests=False))

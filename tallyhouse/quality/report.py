@@ -11,7 +11,7 @@ from tallyhouse.schema import LONG, TEXT, table_type
 from tallyhouse.session import utc_clock
 from tallyhouse.sources.files import Folder, empty_table
 from tallyhouse.sources.lake import Lake
-from tallyhouse.sources.snapshots import DatedFolders, Snapshots
+from tallyhouse.sources.snapshots import Snapshots, VersionedFolders, new_version
 
 REPORT = table_type(
     ingestion_date=TEXT,
@@ -22,9 +22,11 @@ REPORT = table_type(
 )
 
 
-class QualityReports(DatedFolders, Snapshots):
+class QualityReports(VersionedFolders, Snapshots):
     """A lake's reports. Each holds the dataset's name, the time, a summary and all its checks."""
 
+    FOREIGN_FILES = "*.json"
+
     def __init__(self, lake: Lake):
         super().__init__(lake.spark, lake.folder("reports/data_quality"))
         self.dataset_name = lake.origin.dataset_name
@@ -34,6 +36,7 @@ class QualityReports(DatedFolders, Snapshots):
         passed = F.col("status") == PASS
         checks = F.sort_array(F.collect_list(F.struct(*RESULTS.names)))
         report = results.agg(
+            F.lit(date).alias("ingestion_date"),
             F.lit(self.dataset_name).alias("dataset_name"),
             F.lit(utc_clock(clock).isoformat()).alias("generated_at_utc"),
             F.struct(
@@ -47,10 +50,10 @@ class QualityReports(DatedFolders, Snapshots):
                 checks, lambda check: check.withField("metrics", F.parse_json(check["metrics"]))
             ).alias("checks"),
         )
-        with self.publishing(date):
-            report.write.json(self.path(date), mode="overwrite", ignoreNullFields=False)
-            page = _as_markdown(self._read_folders([self.path(date)]).first())
-            Folder(self.spark, self.path(date)).put("report.md", page)
+        with new_version([self], date) as (path,):
+            report.write.json(path, ignoreNullFields=False)
+            page = _as_markdown(self._read_folders([path]).first())
+            Folder(self.spark, path).put("report.md", page)
 
     def read(self, *dates: str) -> DataFrame:
         """One row per report."""
@@ -73,8 +76,7 @@ class QualityReports(DatedFolders, Snapshots):
         )
 
     def _read_folders(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(REPORT).option("basePath", self.root)
-        return reader.json(paths, pathGlobFilter="*.json").select(*REPORT.names)
+        return self.spark.read.schema(REPORT).json([f"{path}/*.json" for path in paths])
 
 
 def _as_markdown(report: Row) -> str:

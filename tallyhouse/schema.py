@@ -54,6 +54,7 @@ LONG_NAMES = {
 STATE_CODE_WIDTH = 2
 MUNICIPALITY_CODE_WIDTH = 5
 FIRST_YEAR = 2015
+ANALYSIS_YEAR = 2025
 
 
 @dataclass(frozen=True)
@@ -79,6 +80,7 @@ TEXT = T.StringType()
 LONG = T.LongType()
 INT = T.IntegerType()
 BYTE = T.ByteType()
+DOUBLE = T.DoubleType()
 
 
 def table_type(**columns: T.DataType) -> T.StructType:
@@ -104,7 +106,7 @@ MANIFEST = table_type(
     ingestion_datetime_utc=TEXT,
     ingestion_date=TEXT,
     file_size_bytes=LONG,
-    file_size_mb=T.DoubleType(),
+    file_size_mb=DOUBLE,
     file_sha256=TEXT,
     record_source=TEXT,
 )
@@ -124,6 +126,19 @@ WIDE = table_type(
 
 BRONZE = T.StructType([*WIDE, *table_type(**dict.fromkeys(LINEAGE, TEXT))])
 
+# What ties a value of an added column to its bronze row.
+BRONZE_ROW_KEY = ("ano", "cve_municipio", *WIDE.names[5:9], "_source_file", SNAPSHOT_DATE)
+
+EXTRA_VALUES = table_type(
+    file_id=TEXT,
+    record_no=LONG,
+    position=INT,
+    header=TEXT,
+    column_name=TEXT,
+    value=TEXT,
+    **{name: BRONZE[name].dataType for name in BRONZE_ROW_KEY},
+)
+
 SILVER = table_type(
     anio=INT,
     mes=BYTE,
@@ -170,3 +185,23 @@ MONTHLY = table_type(
     record_source=TEXT,
     load_date=T.TimestampType(),
 )
+
+# What is known about the municipalities from elsewhere than the registry.
+CONTEXT_TABLES = {
+    "census_areas": table_type(
+        census_id=LONG,
+        area_id=LONG,
+        anio=INT,
+        clave_entidad=LONG,
+        clave_municipio=LONG,
+        population=LONG,
+        businesses=LONG,
+    ),
+    "municipal_links": table_type(
+        link_id=LONG,
+        municipio_a=LONG,
+        municipio_b=LONG,
+        shares_border=T.BooleanType(),
+        road_km=LONG,
+    ),
+}

@@ -42,7 +42,7 @@ def tune_scans(spark: SparkSession) -> SparkSession:
 
     Count tables compress to two bytes a row, so Spark's smallest split of 4 MiB holds millions of
     rows. And one date of a flat table lies in a fraction of the splits, which leaves cores idle
-    unless there are more splits than cores.
+    unless there are more splits than cores. Call this on a session that was started elsewhere.
     """
     settings = {
         "spark.sql.files.openCostInBytes": "128k",
@@ -59,12 +59,12 @@ def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> SparkS
 
 
 @contextmanager
-def shuffle_partitions_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the number of shuffle partitions for the length of a block."""
+def shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
+    """Use this number of shuffle partitions, if one is given, for the length of a block."""
     key = "spark.sql.shuffle.partitions"
     with _SETTINGS_LOCK:
         before = spark.conf.get(key)
-        spark.conf.set(key, min(int(before), limit))
+        spark.conf.set(key, number or before)
         try:
             yield
         finally:

@@ -2,109 +2,67 @@
 
 The files of one release differ in their headers' spelling, order and length, whereas Spark's CSV
 source reads a folder with a single layout, and reads a file with quoted line breaks in a single
-task. So files are read as text and cut up with built-in expressions.
+task. So files are read as text and cut up with built-in expressions. A quote opens a field only at
+its start and is text anywhere else; a field that is never closed runs to the end of its file.
 
-The unit is the *passage*: a row whose ``text`` holds whole records of one file, and whose
-``has_header`` says that the first of them is the file's header.
+The unit is the *passage*: a row whose ``text`` holds whole records of one file. A file's passages
+are numbered by ``part``, of which 0 has the header, and the final one ``is_last``. All of them are
+``incomplete`` if the file has a record too long to be held, which is left out.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import MalformedFile
 from tallyhouse.functions.columns import computed_once
-from tallyhouse.operators.running import running_totals_by_block
-from tallyhouse.sources.scratch import pin
+from tallyhouse.operators.joins import lookup
 
 ENCODING = "ISO-8859-1"
 
-# A record of more lines than this is taken for a quote that was never closed.
-MAX_RECORD_LINES = 10_000
-
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _QUOTED_FIELD = f'(?s)"({_QUOTED_TEXT})"?(.*)'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
-def read_unknown_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A first look at CSV files of one unknown layout, with their headers and inferred types."""
-    return spark.read.csv(
-        path,
-        header=True,
-        inferSchema=True,
-        multiLine=True,
-        escape='"',
-        encoding=ENCODING,
-        pathGlobFilter="*.csv",
-    )
-
-
 def file_passages(files: DataFrame) -> DataFrame:
-    """One passage per file, from its ``content`` bytes. Nothing is shuffled."""
-    passage = {"text": F.decode("content", ENCODING), "has_header": F.lit(True)}
-    return files.withColumns(passage).drop("content")
-
-
-def line_passages(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
-    """One passage per record, from large files that many tasks have read a ``block`` each of.
-
-    ``lines`` has each line's ``text`` and its ``line`` number within the block. A line break lies
-    within quotes if an odd number of quotes precede it in the file; such lines are joined again.
-    """
-    odd = F.regexp_count("text", F.lit('"')) % 2
-    filled = (~F.col("text").isin("", "\r")).cast("int")
-    counted = running_totals_by_block(
-        lines.withColumn("odd", odd),
-        {"flips": F.col("odd"), "filled": filled},
-        "block",
-        ["line"],
-        file_key,
-    )
-    in_quotes = (F.col("odd") == 1) | (F.col("flips") % 2 == 1)
-    marked = pin(
-        counted.select(
-            *file_key,
-            F.struct("block", "line", "text").alias("piece"),
-            F.when(in_quotes, F.ceil(F.col("flips") / 2)).alias("record"),
-            ((F.col("filled") == 1) & (filled == 1)).alias("has_header"),
-        )
-    )
-
-    broken = marked.where("record IS NOT NULL").groupBy(*file_key, "record")
-    if runaway := broken.count().where(F.col("count") > MAX_RECORD_LINES).first():
-        raise MalformedFile(f"{runaway[0]} has a quote that is open for {runaway['count']} lines.")
-    joined = broken.agg(
-        F.array_join(F.sort_array(F.collect_list("piece"))["text"], "\n").alias("text"),
-        F.max("has_header").alias("has_header"),
-    )
-    whole = marked.where("record IS NULL").select(*file_key, "piece.text", "has_header")
-    return whole.unionByName(joined.drop("record"))
+    """One passage per file that is held as a value, its ``content`` bytes. Nothing is shuffled."""
+    whole = ("0L AS part", "true AS is_last", "false AS incomplete")
+    return files.selectExpr("*", *whole, f"decode(content, '{ENCODING}') AS text").drop("content")
 
 
 def headers(passages: DataFrame) -> DataFrame:
     """One row per file, with the fields of its first record as ``header``; none if it is empty."""
-    first = passages.where("has_header").withColumn("record", F.regexp_extract("text", _RECORD, 0))
+    first = passages.where("part = 0").withColumn("record", F.regexp_extract("text", _RECORD, 0))
     header = F.when(F.col("record") == "", F.array()).otherwise(_fields(F.col("record")))
-    return first.withColumn("header", computed_once(header)).drop("text", "has_header", "record")
+    return first.withColumn("header", computed_once(header)).drop("text", "record")
 
 
 def record_passages(passages: DataFrame) -> DataFrame:
-    """Cut passages into ones of a single record each. Empty lines are skipped."""
-    others = [name for name in passages.columns if name not in ("text", "has_header")]
+    """One row per record, with its ``text`` and its ``number`` in the passage, from 0."""
+    others = [name for name in passages.columns if name != "text"]
     found = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("number", "text")
-    first = (F.col("has_header") & (F.col("number") == 0)).alias("has_header")
-    return passages.select(*others, "has_header", found).select(*others, first, "text")
+    return passages.select(*others, found)
 
 
-def records(passages: DataFrame) -> DataFrame:
-    """One row per record, with its ``fields`` and whether it ``is_header``."""
-    singles = record_passages(passages).withColumnRenamed("has_header", "is_header")
+def records(passages: DataFrame, tasks: int = 0) -> DataFrame:
+    """One row per record, with its ``fields`` and whether it ``is_header``.
+
+    Empty lines are skipped. With ``tasks``, the records are spread over so many before being split.
+    """
+    singles = record_passages(passages).selectExpr("*", "part = 0 AND number = 0 AS is_header")
+    singles = singles.repartition(tasks) if tasks else singles
     return singles.withColumn("fields", computed_once(_fields(F.col("text")))).drop("text")
 
 
+def numbered_records(passages: DataFrame) -> DataFrame:
+    """``records`` with their ``record_no`` in the file, which is 0 for the header."""
+    order = Window.partitionBy("file_id").orderBy("part")
+    passed = F.sum(F.regexp_count("text", F.lit(_RECORD))).over(order).alias("earlier")
+    offsets = passages.where("NOT is_last").select("file_id", F.expr("part + 1 AS part"), passed)
+    placed = records(lookup(passages, offsets, ["file_id", "part"], "left"))
+    return placed.withColumn("record_no", F.expr("coalesce(earlier, 0) + number")).drop("earlier")
+
+
 def _fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
         inner, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))

@@ -1,24 +1,27 @@
 """Files and Parquet tables on any file system that the cluster can reach."""
 
-import posixpath
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
-from tallyhouse.functions.columns import quoted
+from tallyhouse.functions.columns import ColumnLike, quoted
 from tallyhouse.functions.numbers import mebibytes
 from tallyhouse.operators.reshape import stack
 from tallyhouse.session import in_parallel
+from tallyhouse.sources.task_files import TaskFolder
 
 # A row group is read by one task, and at two bytes a row one of the usual size would hold 60M rows.
 ROW_GROUP_ROWS = 500_000
 
+LISTED_ROWS = 10_000
+
 
 class Entry(NamedTuple):
     """One line of a folder listing. ``modified`` is in milliseconds since 1970."""
@@ -84,18 +87,10 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*columns).limit(0)
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``file_path`` of every file that Spark has listed for a scan, without listing again."""
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listing.toDF(), spark).toDF("file_path")
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the unpartitioned ZSTD Parquet table at ``path``, and return it as stored."""
+    """Write an unpartitioned ZSTD Parquet table to a new folder, and return it as stored."""
     writer = df.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
-    writer.parquet(path, mode="overwrite", compression="zstd")
+    writer.parquet(path, mode="errorifexists", compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -118,28 +113,69 @@ def table_inventory(tables: Mapping[str, DataFrame], path: Callable[[str], str])
     )
 
 
+def task_folder(spark: SparkSession, path: str) -> TaskFolder:
+    """The folder that ``path`` means to the session, by an address that holds on every machine."""
+    return TaskFolder(Folder(spark, path).uri.replace("s3a://", "s3://", 1))
+
+
+def list_files(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
+    """The ``path`` below ``root``, ``size`` and ``modified`` time of files, empty ones included.
+
+    Each subfolder is listed by a task of its own.
+    """
+    folder = task_folder(spark, root)
+    schema = pa.schema(
+        {"path": pa.string(), "size": pa.int64(), "modified": pa.timestamp("us", "UTC")}
+    )
+
+    def list_each(batches):
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            for entries in batched(folder.listing(subfolders[number]), LISTED_ROWS):
+                yield pa.RecordBatch.from_pylist(entries, schema)
+
+    numbers = spark.range(len(subfolders), numPartitions=max(len(subfolders), 1))
+    return numbers.mapInArrow(list_each, "path string, size bigint, modified timestamp")
+
+
+def per_file(function: Callable, returns: DataType, *arguments: ColumnLike) -> Column:
+    """What a function that works on a file gives for each row, with a batch of rows to a call."""
+    arrow_type = to_arrow_type(returns)
+
+    def for_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(function, *(column.to_pylist() for column in columns)), arrow_type)
+
+    return F.arrow_udf(for_batch, returns)(*arguments)
+
+
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row's ``content`` bytes to its ``path`` below ``root``, from the executors.
 
     A file appears under its name only when whole, so retried and speculative tasks are harmless.
     """
-    address = Folder(files.sparkSession, root).uri.replace("s3a://", "s3://", 1)
+    target = task_folder(files.sparkSession, root)
+
+    def write(path: pa.Scalar, content: pa.Scalar) -> None:
+        with target.create(path.as_py()) as stream:
+            stream.write(content.as_buffer())
+
+    _for_each(files.select("path", "content"), write)
 
-    def write(batches):
-        store, base = FileSystem.from_uri(address)
-        made = set()
+
+def copy_files(files: DataFrame, source_root: str, root: str) -> None:
+    """Like ``write_files``, but streaming each row's file ``source`` from below ``source_root``."""
+    origin, target = (task_folder(files.sparkSession, path) for path in (source_root, root))
+
+    def copy(source: pa.Scalar, path: pa.Scalar) -> None:
+        origin.copy(source.as_py(), target, path.as_py())
+
+    _for_each(files.select("source", "path"), copy)
+
+
+def _for_each(rows: DataFrame, act: Callable[..., None]) -> None:
+    def run(batches):
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                target = posixpath.join(base, path)
-                folder = posixpath.dirname(target)
-                if folder not in made:
-                    store.create_dir(folder)
-                    made.add(folder)
-                draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
-                with store.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                store.move(draft, target)
-            yield batch.select(["path"])
-
-    written = files.select("path", "content").mapInArrow(write, "path string")
-    written.write.format("noop").mode("append").save()
+            for row in zip(*batch.columns):
+                act(*row)
+            yield pa.record_batch({"rows": [len(batch)]})
+
+    rows.mapInArrow(run, "rows bigint").write.format("noop").mode("append").save()

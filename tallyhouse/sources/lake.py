@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import SnapshotNotFound
-from tallyhouse.schema import BRONZE, QUARANTINE, SILVER, Origin
-from tallyhouse.session import tune_scans
+from tallyhouse.schema import BRONZE, EXTRA_VALUES, MONTHLY, QUARANTINE, CONTEXT_TABLES, SILVER, Origin
 from tallyhouse.sources.files import Folder, empty_table
-from tallyhouse.sources.raw import RawFolder
+from tallyhouse.sources.raw import RawFolder, RawTable
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.snapshots import SnapshotFolder, SnapshotTable, TableSetFolder
 
+# The name of the only snapshot of a table that is not kept by date.
+UNDATED = "current"
+
 
 class Lake:
     """Where the jobs write: ``ROOT/ZONE/SOURCE/DATASET/ingestion_date=DATE/``."""
@@ -23,8 +25,10 @@ class Lake:
         self.origin = origin
         self.raw = RawFolder(spark, self.folder("raw"))
         self.bronze = self.layer("bronze", BRONZE)
+        self.extras = self.layer("bronze_extras", EXTRA_VALUES, beside=self.bronze, role="extras")
         self.silver = self.layer("silver", SILVER)
-        self.quarantine = self.layer("quarantine", QUARANTINE)
+        self.quarantine = self.layer("quarantine", QUARANTINE, beside=self.silver, role="quarantine")
+        self.monthly_store = self.layer("monthly", MONTHLY, label="table")
         self.vault = TableSetFolder(spark, self.folder("vault"))
 
     @classmethod
@@ -36,9 +40,9 @@ class Lake:
         """This dataset's folder in a zone."""
         return f"{self.root}/{zone}/{self.origin.source_system.lower()}/{self.origin.dataset_name}"
 
-    def layer(self, zone: str, schema: StructType) -> SnapshotFolder:
+    def layer(self, zone: str, schema: StructType, **options) -> SnapshotFolder:
         """This dataset's dated Parquet snapshots in a zone."""
-        return SnapshotFolder(self.spark, self.folder(zone), schema)
+        return SnapshotFolder(self.spark, self.folder(zone), schema, **options)
 
     @property
     def raw_manifests(self) -> DataFrame:
@@ -46,7 +50,23 @@ class Lake:
 
     @property
     def monthly(self) -> DataFrame:
-        return self.spark.read.parquet(self.folder("monthly"))
+        return self.monthly_store.read(self.monthly_store.resolve())
+
+    def replace_monthly(self, rows: DataFrame) -> DataFrame:
+        """Publish a new monthly table, which has no dates, and return it as stored."""
+        return self.monthly_store.write(UNDATED, rows)
+
+    def context(self, name: str) -> DataFrame:
+        """One of the ``CONTEXT_TABLES``."""
+        store = self._context_store(name)
+        return store.read(store.resolve())
+
+    def replace_context(self, name: str, rows: DataFrame) -> DataFrame:
+        """Publish a new edition of one of the ``CONTEXT_TABLES``, and return it as stored."""
+        return self._context_store(name).write(UNDATED, rows.to(CONTEXT_TABLES[name]))
+
+    def _context_store(self, name: str) -> SnapshotFolder:
+        return self.layer(f"context/{name}", CONTEXT_TABLES[name], label="table")
 
 
 class Archive:
@@ -63,7 +83,7 @@ class Archive:
     )
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = tune_scans(spark)
+        self.spark = spark
         self.root = root.rstrip("/")
 
     def path(self, table: str) -> str:
@@ -73,13 +93,25 @@ class Archive:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def context(self, name: str) -> DataFrame:
+        """One of the ``CONTEXT_TABLES``."""
+        return self.table(name)
+
+    def holds(self, name: str) -> bool:
+        return Folder(self.spark, self.path(name)).exists()
+
+    def _layer(self, name: str) -> SnapshotTable:
+        # Rows can only change with the file that holds them, and its name and time cost no reading.
+        files = ("_metadata.file_name", "_metadata.file_modification_time")
+        return SnapshotTable(self.table(name), name, telling=files)
+
     @cached_property
     def downloads(self) -> DataFrame:
         return self.table("downloads")
 
     @cached_property
-    def raw(self) -> SnapshotTable:
-        return SnapshotTable(self.table("raw_files"), "raw_files", "ingestion_date")
+    def raw(self) -> RawTable:
+        return RawTable(self.table("raw_files"), "raw_files", "ingestion_date")
 
     @cached_property
     def raw_manifests(self) -> DataFrame:
@@ -87,24 +119,25 @@ class Archive:
 
     @cached_property
     def bronze(self) -> SnapshotTable:
-        return SnapshotTable(self.table("bronze_counts"), "bronze_counts")
+        return self._layer("bronze_counts")
 
     @cached_property
     def silver(self) -> SnapshotTable:
-        return SnapshotTable(self.table("silver_counts"), "silver_counts")
+        return self._layer("silver_counts")
 
     @cached_property
     def quarantine(self) -> SnapshotTable:
-        if not Folder(self.spark, self.path("quarantine_counts")).exists():
+        if not self.holds("quarantine_counts"):
             return SnapshotTable(empty_table(self.spark, QUARANTINE), "quarantine_counts")
-        return SnapshotTable(self.table("quarantine_counts"), "quarantine_counts")
+        return self._layer("quarantine_counts")
 
     @cached_property
     def monthly(self) -> DataFrame:
         return self.table("monthly_counts")
 
 
-# Both offer ``raw``, ``raw_manifests``, ``bronze``, ``silver``, ``quarantine`` and ``monthly``.
+# Both offer ``raw``, ``raw_manifests``, ``bronze``, ``silver``, ``quarantine``, ``monthly`` and
+# ``context``.
 Layers = Lake | Archive
 
 
@@ -119,7 +152,7 @@ def open_layers(spark: SparkSession, root: str) -> Layers:
     )
     if len(sources) != 1 or len(datasets) != 1:
         raise SnapshotNotFound(f"{root} holds no archive, and no lake of exactly one dataset.")
-    return Lake(tune_scans(spark), root, Origin(*sources, *datasets))
+    return Lake(spark, root, Origin(*sources, *datasets))
 
 
 def latest_silver(spark: SparkSession, root: str) -> DataFrame:

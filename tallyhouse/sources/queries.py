@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total
 from tallyhouse.sources import files
 from tallyhouse.sources.lake import Archive, Lake, monthly_table, open_layers, register_views
-from tallyhouse.sources.manifests import measure_files, parse_manifests
+from tallyhouse.sources.manifests import parse_manifests
 from tallyhouse.sources.snapshots import copy_snapshots
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the newest bronze snapshot."""
-    return open_layers(spark, data_dir).bronze.latest()
+    """Read the newest bronze snapshot, and fail if there is none."""
+    bronze = open_layers(spark, data_dir).bronze
+    return bronze.read(bronze.resolve())
 
 
 def optional_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the size and digest of every raw file."""
-    return measure_files(open_layers(spark, data_dir).raw.read_all()).drop("content")
+    raw = open_layers(spark, data_dir).raw
+    return raw.measured(raw.read_all())
 
 
 def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the monthly table into one unpartitioned table and read it back."""
-    return files.write_table(monthly_table(spark, data_dir), Lake.scratch(spark).folder("monthly"))
+    return Lake.scratch(spark).replace_monthly(monthly_table(spark, data_dir))
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

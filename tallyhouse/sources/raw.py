@@ -1,30 +1,56 @@
 """The raw zone: the publisher's files, byte for byte, in dated folders with their manifests."""
 
+import logging
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.functions.columns import ColumnLike
-from tallyhouse.functions.numbers import MEBIBYTE
-from tallyhouse.session import tune_scans
-from tallyhouse.sources.delimited import ENCODING, file_passages, line_passages
-from tallyhouse.sources.files import listed_files
+from tallyhouse.functions.numbers import MEBIBYTE, mebibytes, total
+from tallyhouse.schema import INT, LONG, TEXT, table_type
+from tallyhouse.sources.blocks import cuts, summarize
+from tallyhouse.sources.delimited import ENCODING, file_passages
+from tallyhouse.sources.files import Folder, list_files, per_file, task_folder
+from tallyhouse.sources.manifests import measure_files
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.snapshots import DatedFolders, Snapshots, SnapshotTable
 
+log = logging.getLogger(__name__)
+
 FILE_KEY = ("file_id", "ingestion_date", "raw_filename")
 
 # A file's manifest is named after it. Failing that, a folder's manifest may name the file inside.
 MANIFEST_SUFFIX = ".manifest.json"
 FOLDER_MANIFEST = "metadata.json"
 
-# A larger file is read by many tasks.
-WHOLE_FILE_BYTES = 32 * MEBIBYTE
+BLOCK_BYTES = 4 * MEBIBYTE
+# A task reads about this much, and opening a file costs as much as reading that.
+TASK_BYTES = 16 * MEBIBYTE
+OPENING_BYTES = 4096
+LEAST_TASK_BYTES = MEBIBYTE // 4
+
+# Spark holds a record as one value. One that runs on for longer has a quote that is never closed.
+MOST_RECORD_BYTES = 256 * MEBIBYTE
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_SCANNED = ("_metadata.file_path", "_metadata.file_size", "content")
-_IS_DATA = "NOT endswith(file_path, '.json')"
+_IS_DATA = "NOT endswith(file_id, '.json')"
+_SUMMARY = table_type(blank=T.BooleanType(), exits=T.ArrayType(INT), ends=T.ArrayType(LONG))
+_RANGES = table_type(
+    file_id=TEXT,
+    part=LONG,
+    is_last=T.BooleanType(),
+    incomplete=T.BooleanType(),
+    start=LONG,
+    stop=LONG,
+)
 
 
 @dataclass(frozen=True)
@@ -36,100 +62,161 @@ class RawRelease:
     manifests: DataFrame
 
 
+class RawTable(SnapshotTable):
+    """Raw files as rows with their ``content``, which offer the same readings as a folder's."""
+
+    def passages(self, files: DataFrame) -> DataFrame:
+        return file_passages(files)
+
+    def measured(self, files: DataFrame) -> DataFrame:
+        return measure_files(files).drop("content")
+
+
 class RawFolder(DatedFolders, Snapshots):
-    """Dated folders of raw files. A file's ``file_id`` is its path below the root."""
+    """Dated folders of raw files of any size. A file's ``file_id`` is its path below the root.
+
+    Files are added to a folder in place. Its note in ``_status/`` is empty meanwhile, and readers
+    skip such a date, so a landing that was cut short is never taken for a release. A folder without
+    a note was filled by other means and is accepted.
+    """
+
+    def published(self) -> dict[str, int]:
+        # Notes are written before folders, so listing them second misses none.
+        folders, finished = self.folders(), {}
+        notes = {note.name: note for note in self._status().entries()}
+        for date, changed in folders.items():
+            note = notes.get(self.folder_name(date))
+            if note is None or note.size > 0:
+                finished[date] = note.modified if note else changed
+        return finished
+
+    @contextmanager
+    def publishing(self, *dates: str) -> Iterator[None]:
+        """Hide these dates while the block adds files; show them only if it succeeds."""
+        for date in dates:
+            self._status().put(self.folder_name(date), "")
+        yield
+        for date in dates:
+            self._status().put(self.folder_name(date), "complete\n")
 
     def read(self, *dates: str) -> DataFrame:
-        """The data files of these dates, each with its ``content`` of up to 2 GiB."""
-        return _data_files(self._scan(self.complete_paths(*dates))).drop("file_size")
+        """The data files of these dates, each with its ``size``."""
+        return self.listing(*set(dates) & set(self.dates())).where(_IS_DATA)
+
+    def listing(self, *dates: str) -> DataFrame:
+        """All files in the folders of these dates, even while more is being landed there."""
+        listed = list_files(self.spark, self.root, sorted(map(self.folder_name, dates)))
+        return _identified(pin(listed.selectExpr("path AS file_id", "size")))
+
+    def measured(self, files: DataFrame) -> DataFrame:
+        """The size and digest of these files, each read as a stream."""
+        return measure_stored(files, self.root, "file_id").drop("size")
+
+    def passages(self, files: DataFrame) -> DataFrame:
+        """The text of these files in passages of about a block, read only where it is used."""
+        folder = task_folder(self.spark, self.root)
+        tasks, largest = _workload(files)
+        one_block = files.where(F.col("size") <= BLOCK_BYTES)
+        ranges = one_block.selectExpr("file_id", "0L", "true", "false", "0L", "size")
+        if largest > BLOCK_BYTES:
+            ranges = ranges.union(self._cut(files.where(F.col("size") > BLOCK_BYTES), tasks))
+        content = per_file(folder.read, T.BinaryType(), "file_id", "start", "stop")
+        spread = _identified(ranges.toDF(*_RANGES.names).repartition(tasks))
+        return spread.withColumn("text", F.decode(content, ENCODING)).drop("start", "stop")
 
     def manifests(self, *dates: str) -> DataFrame:
-        """The ``body`` of each manifest of these dates, under the ``file_id`` it describes."""
-        return _manifests(self._scan(self.complete_paths(*dates)))
+        """The ``body`` of each manifest in these dates' folders, under its file's ``file_id``."""
+        return self._manifests(self.listing(*dates))
 
     def release(self, date: str | None = None) -> RawRelease:
-        """The files of one date, the newest by default, of any size and ready to be parsed."""
+        """The files of one date, the newest by default, ready to be parsed."""
         date = self.resolve(date)
-        scan = self._scan([self.path(date)])
-        large = F.col("file_size") > WHOLE_FILE_BYTES
-        passages = file_passages(_data_files(scan).where(~large).drop("file_size"))
-        if not scan.where(large).isEmpty():
-            passages = passages.unionByName(line_passages(self._lines(date, large), FILE_KEY))
-        return RawRelease(date, passages, _manifests(scan))
+        files = self.listing(date)
+        return RawRelease(date, self.passages(files.where(_IS_DATA)), self._manifests(files))
 
     def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
-        """Stream the data files of all dates as they land, except for empty ones."""
+        """Stream the names and sizes of data files as they land. An empty one gives no row."""
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
         scan = self.spark.readStream.load(self.root, "binaryFile", _BINARY_FILES, **options)
-        return _identified(scan.select(*_SCANNED).where(_IS_DATA), "content")
-
-    def manifests_beside(self, files: DataFrame) -> DataFrame:
-        """The manifests in the folders of these files, even while more is being landed there."""
-        dates = SnapshotTable(files, date_column="ingestion_date").dates()
-        return _manifests(self._scan([self.path(date) for date in dates]))
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-        return files.select(*_SCANNED)
-
-    def _lines(self, date: str, of_files: Column) -> DataFrame:
-        # With the scan settings fixed, blocks do not shift as executors come and go between passes.
-        scan = tune_scans(self.spark).read.text(
-            self.path(date), lineSep="\n", recursiveFileLookup=True
-        )
-        # A scan meets a block's lines in file order on every attempt, so the numbers are stable.
-        return _identified(
-            scan.select("_metadata.*", "value").where(_IS_DATA).where(of_files),
-            F.col("file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-            F.decode(F.col("value").cast("binary"), ENCODING).alias("text"),
+        below_root = F.regexp_extract("path", ".*/(ingestion_date=[^/]*/.*)", 1)
+        files = scan.select(below_root.alias("file_id"), F.col("length").alias("size"))
+        return _identified(files.where(_IS_DATA))
+
+    def empty_files(self) -> DataFrame:
+        """The data files of no bytes, whatever their date."""
+        return self.listing(*self.folders()).where(f"size = 0 AND {_IS_DATA}")
+
+    def _cut(self, files: DataFrame, tasks: int) -> DataFrame:
+        """The byte ranges of whole records that files of several blocks divide into."""
+        folder, block, longest = task_folder(self.spark, self.root), BLOCK_BYTES, MOST_RECORD_BYTES
+
+        def summary(path: str, start: int) -> dict:
+            return summarize(folder.read(path, start, start + block))
+
+        def chain(blocks: pa.Table) -> pa.Table:
+            summaries = blocks.sort_by("start").to_pylist()
+            spans = list(pairwise([0, *cuts(summaries), summaries[0]["size"]]))
+            held = [(a, b if b - a <= longest + block else a) for a, b in spans]
+            shared = {"file_id": summaries[0]["file_id"], "incomplete": held != spans}
+            rows = [
+                shared | {"part": part, "is_last": part == len(held) - 1, "start": a, "stop": b}
+                for part, (a, b) in enumerate(held)
+            ]
+            return pa.Table.from_pylist(rows, schema)
+
+        schema = to_arrow_schema(_RANGES)
+        starts = f"explode(sequence(0L, size - 1, {block}L)) AS start"
+        blocks = files.selectExpr("file_id", "size", starts).repartition(tasks)
+        read = blocks.withColumn("summary", per_file(summary, _SUMMARY, "file_id", "start"))
+        by_file = read.select(*blocks.columns, "summary.*").groupBy("file_id")
+        ranges = pin(by_file.applyInArrow(chain, _RANGES))
+        if runaway := ranges.where("incomplete").first():
+            log.warning("Records too long to hold are left out, as in %s", runaway["file_id"])
+        return ranges
+
+    def _manifests(self, files: DataFrame) -> DataFrame:
+        path = F.col("file_id")
+        is_own = path.endswith(MANIFEST_SUFFIX)
+        read = task_folder(self.spark, self.root).read
+        body = per_file(read, T.BinaryType(), path, F.lit(0), "size").cast("string")
+
+        def without(ending: str) -> Column:
+            return F.left(path, F.length(path) - len(ending))
+
+        inside = F.concat(without(FOLDER_MANIFEST), F.get_json_object(body, "$.raw_filename"))
+        return (
+            files.where(is_own | path.endswith(f"/{FOLDER_MANIFEST}"))
+            .repartition("file_id")
+            .select(F.when(is_own, without(MANIFEST_SUFFIX)).otherwise(inside), body, is_own)
+            .toDF("file_id", "body", "is_own")
+            .groupBy("file_id")
+            .agg(F.max_by("body", "is_own").alias("body"))
         )
 
+    def _status(self) -> Folder:
+        return Folder(self.spark, f"{self.root}/_status")
 
-def _data_files(scan: DataFrame) -> DataFrame:
-    # A scan gives no row for a file of no bytes, yet such a file must be reported like any other.
-    listed, scanned = (_identified(files.where(_IS_DATA)) for files in (listed_files(scan), scan))
-    empty = pin(listed.subtract(scanned)).select("*", F.lit(0), F.lit(b""))
-    return _identified(scan.where(_IS_DATA), "file_size", "content").union(empty)
 
+def measure_stored(files: DataFrame, root: str, path: str) -> DataFrame:
+    """``measure_files`` for files of a ``size`` that lie at ``path`` below ``root``."""
+    digest = per_file(task_folder(files.sparkSession, root).sha256, TEXT, path)
+    sizes = {"file_size_bytes": F.col("size"), "file_size_mb": mebibytes("size")}
+    return files.repartition(_workload(files)[0]).withColumns(sizes | {"file_sha256": digest})
 
-def _manifests(scan: DataFrame) -> DataFrame:
-    documents = _identified(scan.where(f"NOT ({_IS_DATA})"), F.expr("string(content) AS body"))
-    path = F.col("file_id")
-    is_own = path.endswith(MANIFEST_SUFFIX)
 
-    def without(ending: str) -> Column:
-        return F.left(path, F.length(path) - len(ending))
+def _workload(files: DataFrame) -> tuple[int, int]:
+    """How many tasks to read these files with, and the size of the largest."""
+    cost, largest = files.agg(total(F.col("size") + OPENING_BYTES), F.max("size")).first()
+    busy_cores = min(files.sparkSession.sparkContext.defaultParallelism, cost // LEAST_TASK_BYTES)
+    return max(1, busy_cores, math.ceil(cost / TASK_BYTES)), largest or 0
 
-    named_inside = F.concat(without(FOLDER_MANIFEST), F.get_json_object("body", "$.raw_filename"))
-    return (
-        documents.where(is_own | path.endswith(f"/{FOLDER_MANIFEST}"))
-        .select(F.when(is_own, without(MANIFEST_SUFFIX)).otherwise(named_inside), "body", is_own)
-        .toDF("file_id", "body", "is_own")
-        .groupBy("file_id")
-        .agg(F.max_by("body", "is_own").alias("body"))
-    )
 
-
-def _identified(scan: DataFrame, *columns: ColumnLike) -> DataFrame:
-    below_root = F.regexp_extract("file_path", ".*/(ingestion_date=[^/]*/.*)", 1)
-    located = scan.select(_unescaped(below_root).alias("file_id"), *columns)
-    return located.select(
+def _identified(files: DataFrame) -> DataFrame:
+    return files.select(
         "file_id",
         _unescaped(F.regexp_extract("file_id", "=([^/]*)/", 1)).alias("ingestion_date"),
         _unescaped(F.substring_index("file_id", "/", -1)).alias("raw_filename"),
-        *located.columns[1:],
-    )
-
-
-def read_fetched_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files that some other tool has fetched, as downloads made when they were last modified."""
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
-        F.xxhash64("path").alias("download_id"),
-        F.col("path").alias("source_url"),
-        _unescaped(F.col("_metadata.file_name")).alias("raw_filename"),
-        F.col("modificationTime").alias("fetched_at"),
-        "content",
+        *files.drop("file_id").columns,
     )
 
 

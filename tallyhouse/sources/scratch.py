@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise TallyhouseError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share.")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        folder = _temporary_below(spark, tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -26,12 +26,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in shared storage that lasts until the application ends."""
-    path = f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}"
-    Folder(spark, path).make_temporary()
-    return path
+    return _temporary_below(spark, shared_folder(spark))
 
 
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``pin``, but as a Parquet table: smaller, read by column, and of known size."""
+    return write_table(df, f"{scratch_folder(df.sparkSession)}/table")
+
+
+def _temporary_below(spark: SparkSession, parent: str) -> str:
+    path = f"{parent}/tallyhouse-{uuid.uuid4().hex}"
+    Folder(spark, path).make_temporary()
+    return path

@@ -5,9 +5,9 @@ reads one of them or compares them; it never adds them up. Dates compare as text
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cached_property, partial
+from functools import partial
 from threading import Lock
 from urllib.parse import quote, unquote
 
@@ -20,6 +20,7 @@ from tallyhouse.operators.reshape import require_columns
 from tallyhouse.schema import SNAPSHOT_DATE
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.files import Folder, empty_table, write_table, write_tables
+from tallyhouse.sources.journal import APPEND, REPLACE, WITHDRAW, Journal, Note
 
 
 class Dated(ABC):
@@ -48,6 +49,10 @@ class Snapshots(Dated):
     def read(self, *dates: str) -> DataFrame:
         """The rows of these dates. A date without a snapshot adds none; no other stands in."""
 
+    @abstractmethod
+    def versions(self) -> dict[str, str]:
+        """For each date, a text that changes whenever the snapshot's rows do."""
+
     def read_all(self) -> DataFrame:
         """The rows of every snapshot."""
         return self.read(*self.dates())
@@ -62,12 +67,22 @@ class Snapshots(Dated):
 
 
 class SnapshotTable(Snapshots):
-    """A layer kept as one table in which a column names each row's snapshot."""
+    """A layer kept as one table in which a column names each row's snapshot.
 
-    def __init__(self, rows: DataFrame, name: str = "The table", date_column: str = SNAPSHOT_DATE):
+    A snapshot's version is a digest of its rows, or of only the ``telling`` columns if given.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        name: str = "The table",
+        date_column: str = SNAPSHOT_DATE,
+        telling: Sequence[str] = ("*",),
+    ):
         self.name = name
         self._rows = rows
         self._date_column = date_column
+        self._telling = telling
         self._dates: list[str] | None = None
         self._lock = Lock()
 
@@ -79,6 +94,11 @@ class SnapshotTable(Snapshots):
                 self._dates = [date for (date,) in column.distinct().collect()]
         return sorted(self._dates)
 
+    def versions(self) -> dict[str, str]:
+        digests = self._rows.select(self._date_column, F.xxhash64(*self._telling).alias("digest"))
+        summed = F.expr("string(sum(CAST(digest AS DECIMAL(38, 0))))")
+        return dict(digests.groupBy(self._date_column).agg(summed).collect())
+
     def read(self, *dates: str) -> DataFrame:
         return self._rows.where(F.col(self._date_column).isin(*dates))
 
@@ -87,19 +107,23 @@ class SnapshotTable(Snapshots):
 
 
 class DatedFolders(Dated):
-    """One ``ingestion_date=DATE`` folder per snapshot.
-
-    ``_status/`` holds a note per snapshot, which is emptied before the folder is touched and
-    filled once all of it is written. Readers skip a snapshot whose note is empty, so one that was
-    cut short is never taken for the latest. A folder without a note was put there by other means
-    and is accepted, unless it holds the remains of an uncommitted Spark write.
-    """
+    """One ``ingestion_date=DATE`` folder per snapshot."""
 
     def __init__(self, spark: SparkSession, root: str, label: str = "ingestion_date"):
         self.spark = spark
         self.root = self.name = root.rstrip("/")
         self.label = label
 
+    @abstractmethod
+    def published(self) -> dict[str, int]:
+        """When each complete snapshot was finished, by date, in milliseconds since 1970."""
+
+    def dates(self) -> list[str]:
+        return sorted(self.published())
+
+    def versions(self) -> dict[str, str]:
+        return {date: str(finished) for date, finished in self.published().items()}
+
     def path(self, date: str) -> str:
         """The folder of one snapshot."""
         return f"{self.root}/{self.folder_name(date)}"
@@ -107,83 +131,156 @@ class DatedFolders(Dated):
     def folder_name(self, date: str) -> str:
         return f"{self.label}={quote(date, safe='')}"
 
-    def published(self) -> dict[str, int]:
-        """When each complete snapshot was finished, by date, in milliseconds since 1970."""
-        # Notes are written before folders, so listing them second misses none.
-        folders = Folder(self.spark, self.root).entries(f"{self.label}=*")
-        notes = {note.name: note for note in self._status.entries(f"{self.label}=*")}
+    def folders(self) -> dict[str, int]:
+        """When each date's folder, complete or not, was last changed."""
+        entries = Folder(self.spark, self.root).entries(f"{self.label}=*")
+        return {unquote(entry.name.partition("=")[2]): entry.modified for entry in entries}
 
-        def is_complete(name: str) -> bool:
-            if name in notes:
-                return notes[name].size > 0
-            return not Folder(self.spark, f"{self.root}/{name}/_temporary").exists()
 
-        return {
-            unquote(folder.name.partition("=")[2]): notes.get(folder.name, folder).modified
-            for folder in folders
-            if is_complete(folder.name)
-        }
+class VersionedFolders(DatedFolders):
+    """Dated folders in which nothing is ever overwritten.
 
-    def dates(self) -> list[str]:
-        return sorted(self.published())
+    Each write goes to a new ``version=N`` below its date and counts once the journal has its note.
+    Until then, and if the write fails, readers keep seeing what was there. A date without notes
+    was written by other means, and counts if its folder holds a committed Spark write.
+    """
+
+    FOREIGN_FILES = "*.parquet"
 
-    def complete_paths(self, *dates: str) -> list[str]:
-        """The folders of those of ``dates`` that are complete."""
-        return [self.path(date) for date in self.dates() if date in dates]
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        label: str = "ingestion_date",
+        beside: "VersionedFolders | None" = None,
+        role: str = "main",
+    ):
+        super().__init__(spark, root, label)
+        self.journal = beside.journal if beside else Journal(spark, f"{self.root}/_status")
+        self.role = role
+
+    def in_force(self, until: int | None = None) -> dict[str, list[Note]]:
+        """The notes that make up each date, now or at a journal position; none if withdrawn."""
+        state = {}
+        for note in self.journal.notes():
+            if self.role in note.layers and (until is None or note.version <= until):
+                earlier = state.get(note.date, []) if note.action == APPEND else []
+                state[note.date] = [] if note.action == WITHDRAW else [*earlier, note]
+        return state
+
+    def published(self) -> dict[str, int]:
+        state = self.in_force()
+        return self._foreign(state) | {date: own[-1].written for date, own in state.items() if own}
+
+    def versions(self) -> dict[str, str]:
+        state = self.in_force()
+        noted = {date: own[-1].version for date, own in state.items() if own}
+        return {date: str(version) for date, version in (self._foreign(state) | noted).items()}
+
+    def origins(self) -> dict[str, str]:
+        """What each date's last write said it was made from."""
+        return {date: own[-1].origin for date, own in self.in_force().items() if own}
+
+    def written_whole(self) -> set[str]:
+        """The dates that a job has written as a whole, rather than a stream batch by batch."""
+        state = self.in_force()
+        replaced = (date for date, own in state.items() if own and own[0].action == REPLACE)
+        return {*self._foreign(state), *replaced}
+
+    def complete_paths(self, *dates: str, until: int | None = None) -> list[str]:
+        """The folders with the data of those of ``dates`` that are complete."""
+        state = self.in_force(until)
+        noted = (note for date in sorted({*dates}) for note in state.get(date, []))
+        foreign = {} if state.keys() >= {*dates} else self._foreign(state)
+        return [
+            *(self.version_path(note.date, note.version) for note in noted),
+            *(self.path(date) for date in sorted(foreign) if date in dates),
+        ]
+
+    def version_path(self, date: str, version: int) -> str:
+        return f"{self.path(date)}/version={version}"
+
+    def withdraw(self, date: str) -> None:
+        """Hide a snapshot from readers until it is written again."""
+        self.journal.add(Note(self.journal.position() + 1, date, WITHDRAW, (self.role,)))
+
+    def _foreign(self, noted: Collection[str]) -> dict[str, int]:
+        def is_committed(folder: Folder) -> bool:
+            return folder.holds(self.FOREIGN_FILES) and not folder.holds("_temporary")
 
-    @contextmanager
-    def publishing(self, *dates: str) -> Iterator[None]:
-        """Hide these snapshots while the block writes them; show them only if it succeeds."""
-        self.withdraw(*dates)
-        yield
-        for date in dates:
-            self._status.put(self.folder_name(date), "complete\n")
+        return {
+            date: changed
+            for date, changed in self.folders().items()
+            if date not in noted and is_committed(Folder(self.spark, self.path(date)))
+        }
 
-    def withdraw(self, *dates: str) -> None:
-        """Hide these snapshots from readers until they are written again."""
-        for date in dates:
-            self._status.put(self.folder_name(date), "")
 
-    @cached_property
-    def _status(self) -> Folder:
-        return Folder(self.spark, f"{self.root}/_status")
+@contextmanager
+def new_version(
+    layers: Sequence[VersionedFolders], date: str, action: str = REPLACE, origin: str = ""
+) -> Iterator[list[str]]:
+    """Give a new folder in each of these layers of one journal; publish all if the block ends well."""
+    (journal,) = {layer.journal for layer in layers}
+    # A failed attempt has left a folder but no note.
+    attempts = (Folder(layer.spark, layer.path(date)).entries("version=*") for layer in layers)
+    taken = (int(entry.name.partition("=")[2]) for entries in attempts for entry in entries)
+    version = 1 + max(journal.position(), 0, *taken)
+    yield [layer.version_path(date, version) for layer in layers]
+    journal.add(Note(version, date, action, tuple(layer.role for layer in layers), origin))
 
 
-class SnapshotFolder(DatedFolders, Snapshots):
+class SnapshotFolder(VersionedFolders, Snapshots):
     """Dated folders of ZSTD Parquet. ``schema`` is what an absent snapshot reads as."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, label: str = "ingestion_date"
-    ):
-        super().__init__(spark, root, label)
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, **options):
+        super().__init__(spark, root, **options)
         self.schema = schema
 
-    def read(self, *dates: str) -> DataFrame:
-        paths = self.complete_paths(*dates)
+    def read(self, *dates: str, until: int | None = None) -> DataFrame:
+        paths = self.complete_paths(*dates, until=until)
         if not paths:
             return empty_table(self.spark, self.schema)
+        # A foreign folder may also hold a version that is not published yet.
+        foreign = set(map(self.path, dates))
+        paths = (f"{path}/{self.FOREIGN_FILES}" if path in foreign else path for path in paths)
         # Without partition discovery, a stored ingestion_date column stays text.
         return self.spark.read.parquet(*paths, recursiveFileLookup=True)
 
-    def write(self, date: str, rows: DataFrame) -> DataFrame:
+    def write(self, date: str, rows: DataFrame, origin: str = "") -> DataFrame:
         """Replace one snapshot, even by no rows, and return it as stored."""
-        with self.publishing(date):
-            return write_table(rows, self.path(date))
+        return write_together({self: rows}, date, origin=origin)[0]
+
+
+def write_together(
+    tables: Mapping[SnapshotFolder, DataFrame], date: str, action: str = REPLACE, origin: str = ""
+) -> list[DataFrame]:
+    """Write to several layers of one journal, so that readers see all of it or none."""
+    with new_version(list(tables), date, action, origin) as paths:
+        jobs = [partial(write_table, *write) for write in zip(tables.values(), paths)]
+        return in_parallel(next(iter(tables)).spark, jobs)
 
 
-class TableSetFolder(DatedFolders):
+class TableSetFolder(VersionedFolders):
     """Dated folders that each hold several Parquet tables, complete only when all of them are."""
 
-    def read(self, date: str) -> dict[str, DataFrame]:
+    FOREIGN_FILES = "*/_SUCCESS"
+
+    def location(self, date: str | None = None) -> str:
+        """The folder with the tables of a complete snapshot, the newest by default."""
+        return self.complete_paths(self.resolve(date))[0]
+
+    def read(self, date: str | None = None) -> dict[str, DataFrame]:
         """The tables found in a complete snapshot, by name."""
-        path = self.path(self.resolve(date))
-        names = (entry.name for entry in Folder(self.spark, path).entries("[a-z]*"))
-        return {name: self.spark.read.parquet(f"{path}/{name}") for name in names}
+        path = self.location(date)
+        names = [entry.name for entry in Folder(self.spark, path).entries("[a-z]*")]
+        names = [name for name in names if not name.startswith("version=")]
+        jobs = (partial(self.spark.read.parquet, f"{path}/{name}") for name in names)
+        return dict(zip(names, in_parallel(self.spark, jobs)))
 
     def write(self, date: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace these tables of one snapshot, and return them as stored."""
-        with self.publishing(date):
-            return write_tables(tables, self.path(date))
+        """Replace one snapshot by these tables, and return them as stored."""
+        with new_version([self], date) as (path,):
+            return write_tables(tables, path)
 
 
 def copy_snapshots(source: Snapshots, target: SnapshotFolder) -> None:

@@ -21,7 +21,7 @@ class StreamJob(ABC):
     """A stream whose tables and checkpoint live together under ``root``.
 
     After a stop, Spark hands the unfinished batch to ``write_batch`` again, with the same rows and
-    id. Every write is keyed by that id and replaces its earlier attempt, so each row counts once.
+    id. Every write is published under that id, and only once it is whole, so each row counts once.
     """
 
     output_mode = "append"

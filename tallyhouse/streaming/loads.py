@@ -3,24 +3,24 @@
 from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MEBIBYTE, across_months
-from tallyhouse.history.vault import countable, hub_keys, new_link_rows
+from tallyhouse.history.vault import countable, hub_keys, linkable, new_link_rows
 from tallyhouse.operators.balance import balanced, tasks_to_even_out
 from tallyhouse.operators.joins import unseen
 from tallyhouse.operators.reshape import stack
-from tallyhouse.plans.bronze import admit_files, stamp_lineage, wide_rows
+from tallyhouse.plans.bronze import admit_files, extra_values, stamp_lineage, wide_rows
 from tallyhouse.plans.silver import load_summary, to_silver
-from tallyhouse.schema import BRONZE, LONG, QUARANTINE, SILVER, SNAPSHOT_DATE, TEXT, table_type
+from tallyhouse.schema import BRONZE, INT, LONG, SNAPSHOT_DATE, TEXT, table_type
 from tallyhouse.session import in_parallel, utc_clock
-from tallyhouse.sources.delimited import file_passages, record_passages
-from tallyhouse.sources.files import empty_table
+from tallyhouse.sources.delimited import file_passages
+from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.scratch import pin
-from tallyhouse.sources.snapshots import SnapshotFolder, SnapshotTable, TableSetFolder
+from tallyhouse.sources.snapshots import SnapshotFolder, SnapshotTable
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.sinks import append_batch, batch_name
+from tallyhouse.streaming.sinks import BatchRuns, append_batch, batch_name
 from tallyhouse.vault.build import earliest_audit, with_link_key
 from tallyhouse.vault.model import (
     AUDIT,
@@ -28,6 +28,7 @@ from tallyhouse.vault.model import (
     LINK,
     LINK_KEY,
     LINKED_KEYS,
+    MUNICIPALITY,
     SATELLITE,
     count_hashdiff,
 )
@@ -47,31 +48,39 @@ LOAD_LOG = table_type(
 
 
 class BronzeLoad(StreamJob):
-    """Raw files to bronze, each under its own date, with a log line per file, loaded or not.
+    """Raw files, arriving as rows with their ``content``, to the lake's bronze.
 
-    ``manifests`` is called with every batch of files, so manifests that arrive meanwhile are seen.
+    Each file goes under its own date and gets a log line, loaded or not. ``manifests`` is called
+    with the dates of every batch, so manifests that arrive meanwhile are seen. A date that a batch
+    job has written is left to that job, and its files are logged as ``skipped``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, manifests: Callable[[DataFrame], DataFrame]):
-        super().__init__(spark, root)
+    def __init__(self, lake: Lake, manifests: Callable[..., DataFrame]):
+        super().__init__(lake.spark, lake.folder("streams/bronze"))
+        self.lake = lake
         self.manifests = manifests
-        self.bronze = SnapshotFolder(spark, f"{self.root}/bronze", BRONZE)
-        self.log = SnapshotFolder(spark, f"{self.root}/load_log", LOAD_LOG, label="batch")
+        self.log = SnapshotFolder(self.spark, f"{self.root}/load_log", LOAD_LOG, label="batch")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        passages = file_passages(batch)
-        admissions = pin(admit_files(passages, self.manifests(batch)))
-        if tasks := tasks_to_even_out(batch, F.octet_length("content"), LEAST_TASK_BYTES):
-            passages = record_passages(passages).repartition(tasks)
-        rows = pin(wide_rows(passages, admissions))
-
-        bronze = SnapshotTable(stamp_lineage(rows, utc_clock()).select(*BRONZE.names))
-        appends = (
-            partial(append_batch, self.bronze, date, bronze.read(date), batch_id)
-            for date in SnapshotTable(admissions, date_column="ingestion_date").dates()
-        )
-        in_parallel(self.spark, appends)
+        tasks = tasks_to_even_out(batch, F.octet_length("content"), LEAST_TASK_BYTES)
+        self._load(batch, file_passages(batch), batch_id, tasks)
+
+    def _load(self, files: DataFrame, passages: DataFrame, batch_id: int, tasks: int = 0) -> None:
+        dates, clock = SnapshotTable(files, date_column="ingestion_date").dates(), utc_clock()
+        taken = self.lake.bronze.written_whole()
+        status = F.when(F.col("ingestion_date").isin(taken), "skipped").otherwise(F.col("status"))
+        admissions = pin(admit_files(passages, self.manifests(*dates)).withColumn("status", status))
+        rows = pin(wide_rows(passages, admissions, tasks))
+
+        bronze = SnapshotTable(stamp_lineage(rows, clock).select(*BRONZE.names))
+        extras = extra_values(passages, admissions, clock)
+        extras = SnapshotTable(extras.withColumn("file_id", F.col("file_id").cast("string")))
+
+        def append(date: str) -> None:
+            tables = {self.lake.bronze: bronze.read(date), self.lake.extras: extras.read(date)}
+            append_batch(tables, date, batch_id)
 
+        in_parallel(self.spark, (partial(append, date) for date in dates if date not in taken))
         loads = rows.groupBy("file_id").agg(
             F.count("*").alias("bronze_rows"),
             F.sum(across_months("{cell} IS NULL")).alias("null_cells"),
@@ -85,30 +94,50 @@ class BronzeLoad(StreamJob):
         return self.log.read_all()
 
 
+class RawZoneLoad(BronzeLoad):
+    """``BronzeLoad`` for ``lake.raw.arrivals()``, whose files are read block by block."""
+
+    def __init__(self, lake: Lake):
+        super().__init__(lake, lake.raw.manifests)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # An empty file starts a batch but has no row in it, so it is found in the listing.
+        earlier = self.log.read(*(name for name in self.log.dates() if name < batch_name(batch_id)))
+        logged = earlier.where("bronze_rows = 0").selectExpr("string(file_id) AS file_id")
+        empty = self.lake.raw.empty_files().join(logged, "file_id", "anti")
+        files = pin(batch.unionByName(empty))
+        self._load(files, self.lake.raw.passages(files), batch_id)
+
+
 class SilverLoad(StreamJob):
-    """Bronze rows to silver and quarantine, leaving out the dates in ``skip``."""
+    """Bronze rows to the lake's silver and quarantine, in which a batch's rows appear together.
 
-    def __init__(self, spark: SparkSession, root: str, skip: Collection[str] = ()):
-        super().__init__(spark, root)
+    The dates in ``skip``, and those that a batch job has written, are left out.
+    """
+
+    def __init__(self, lake: Lake, skip: Collection[str] = ()):
+        super().__init__(lake.spark, lake.folder("streams/silver"))
+        self.lake = lake
         self.skip = list(skip)
-        self.silver = SnapshotFolder(spark, f"{self.root}/silver", SILVER)
-        self.quarantine = SnapshotFolder(spark, f"{self.root}/quarantine", QUARANTINE)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where(~F.col(SNAPSHOT_DATE).isin(self.skip))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         releases = SnapshotTable(batch)
-        appends = []
-        for date in releases.dates():
+
+        def append(date: str) -> None:
             silver, quarantine = to_silver(balanced(releases.read(date)))
-            appends.append(partial(append_batch, self.silver, date, silver, batch_id))
-            appends.append(partial(append_batch, self.quarantine, date, quarantine, batch_id))
-        in_parallel(self.spark, appends)
+            tables = {self.lake.silver: silver, self.lake.quarantine: quarantine}
+            append_batch(tables, date, batch_id)
+
+        dates = set(releases.dates()) - self.lake.silver.written_whole()
+        in_parallel(self.spark, (partial(append, date) for date in dates), width=4)
 
     def result(self) -> DataFrame:
-        """What has been written, per date, state and month."""
-        written = self.silver.read_all(), self.quarantine.read_all()
+        """What the stream has written, per date, state and month."""
+        dates = set(self.lake.silver.dates()) - self.lake.silver.written_whole()
+        written = self.lake.silver.read(*dates), self.lake.quarantine.read(*dates)
         return load_summary(*written, ["entidad", "anio", "mes"])
 
 
@@ -116,55 +145,60 @@ class VaultLoad(StreamJob):
     """Silver rows to an insert-only vault. A batch's six tables become visible together.
 
     The stored tables themselves tell which keys have been seen; as streaming state, those keys
-    would be a second copy of the link.
+    would be a second copy of the link. Link and satellite are kept in the order of a ``key_range``,
+    and a batch reads only the ranges that it has rows in.
     """
 
     _AUDIT = dict.fromkeys(AUDIT.values(), TEXT)
     _HUB = table_type(hashkey=TEXT, business_key=TEXT, **_AUDIT)
+    _COUNT = {LINK_KEY: TEXT, "ingestion_date": TEXT, "cantidad": LONG}
 
     # Each table's hash key comes first.
     SCHEMAS = {
         **dict.fromkeys((hub.name for hub in HUBS), _HUB),
-        LINK: table_type(**dict.fromkeys((LINK_KEY, *LINKED_KEYS, "anio_mes"), TEXT), **_AUDIT),
-        SATELLITE: table_type(
-            **{LINK_KEY: TEXT}, ingestion_date=TEXT, cantidad=LONG, **_AUDIT, hashdiff=TEXT
+        LINK: table_type(
+            **dict.fromkeys((LINK_KEY, *LINKED_KEYS, "anio_mes"), TEXT), **_AUDIT, key_range=INT
         ),
+        SATELLITE: table_type(**_COUNT, key_range=INT, **_AUDIT, hashdiff=TEXT),
     }
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.batches = TableSetFolder(spark, f"{self.root}/vault", label="batch")
+        self.runs = BatchRuns(spark, f"{self.root}/vault", self.SCHEMAS)
 
     def table(self, name: str) -> DataFrame:
         """All that has been stored in one of the six tables."""
-        paths = [f"{self.batches.path(batch)}/{name}" for batch in self.batches.dates()]
-        if not paths:
-            return empty_table(self.spark, self.SCHEMAS[name])
-        return self.spark.read.schema(self.SCHEMAS[name]).parquet(*paths)
+        return self.runs.read(name)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         keys = (column for hub in HUBS for column in hub.key_columns)
         return arrivals.select(*keys, "cantidad", *AUDIT, SNAPSHOT_DATE)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # An earlier attempt at this batch must not count as seen.
-        self.batches.withdraw(batch_name(batch_id))
-        added = {
-            hub.name: unseen(hub_keys(batch, hub), self.table(hub.name), ["hashkey"])
-            for hub in HUBS
+        if batch_id >= self.runs.stored_batches():
+            self.runs.append(self.unseen_rows(batch), batch_id, sorted_by="key_range")
+
+    def unseen_rows(self, batch: DataFrame) -> dict[str, DataFrame]:
+        """What a batch adds to each table."""
+        link, counts = self.table(LINK), self.table(SATELLITE)
+        if self.runs.stored_batches():
+            places = linkable(batch).select(*MUNICIPALITY.key_columns, "anio_mes", SNAPSHOT_DATE)
+            touched = places.distinct().select("*", MUNICIPALITY.hash())
+            ranges, dates = touched.agg(*map(F.collect_set, (_key_range(), SNAPSHOT_DATE))).first()
+            within = f"key_range IN ({', '.join(map(str, ranges or [-1]))})"
+            link = link.where(within)
+            counts = counts.where(within).where(F.col("ingestion_date").isin(dates))
+
+        keyed = with_link_key(countable(batch)).select("*", MUNICIPALITY.hash())
+        keyed = keyed.select("*", _key_range()).withColumnRenamed(SNAPSHOT_DATE, "ingestion_date")
+        key = [*self._COUNT, "key_range"]
+        offered = keyed.groupBy(*key).agg(*earliest_audit())
+        hubs = {hub.name: hub_keys(batch, hub) for hub in HUBS}
+        return {
+            **{name: unseen(rows, self.table(name), ["hashkey"]) for name, rows in hubs.items()},
+            LINK: new_link_rows(batch, link).select("*", _key_range()),
+            SATELLITE: unseen(offered, counts, key).select("*", count_hashdiff()),
         }
-        added[LINK] = new_link_rows(batch, self.table(LINK))
-        added[SATELLITE] = self._new_counts(batch)
-        self.batches.write(batch_name(batch_id), added)
-
-    def _new_counts(self, batch: DataFrame) -> DataFrame:
-        key = [LINK_KEY, "ingestion_date", "cantidad"]
-        keyed = with_link_key(countable(batch)).withColumnRenamed(SNAPSHOT_DATE, "ingestion_date")
-        stored = self.table(SATELLITE)
-        if self.batches.dates():
-            stored = stored.where(F.col("ingestion_date").isin(SnapshotTable(batch).dates()))
-        counts = unseen(keyed.groupBy(*key).agg(*earliest_audit()), stored, key)
-        return counts.select("*", count_hashdiff())
 
     def result(self) -> DataFrame:
         """Each table's rows and the range of its hash keys."""
@@ -177,3 +211,9 @@ class VaultLoad(StreamJob):
             )
             for name, (key, *_) in self.SCHEMAS.items()
         )
+
+
+def _key_range() -> Column:
+    """One of 25,600 ranges: the year within its century, then a byte of the municipality's key."""
+    year = "pmod(coalesce(try_cast(left(anio_mes, 4) AS INT), 0), 100)"
+    return F.expr(f"{year} * 256 + int(conv(left({MUNICIPALITY.hashkey}, 2), 16, 10))").alias("key_range")

@@ -11,29 +11,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.quality.checks import ROW_FAULTS, status
 from tallyhouse.schema import BYTE, LONG, MONTHS, SNAPSHOT_DATE, TEXT, table_type
-from tallyhouse.session import shuffle_partitions_at_most
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.manifests import measure_files
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.sinks import UpsertTable
 
 
 class Monitor(StreamJob):
-    """Upserts the groups that each batch changed into a table of ``schema``, by ``keys``."""
+    """Upserts the groups that each batch changed into a table of ``schema``, by ``keys``.
+
+    The first start fixes the number of ``state_stores`` for good, and every batch writes to each of
+    them. By default it is the session's number of shuffle partitions, which suits the batch jobs
+    and is usually far more than this state needs.
+    """
 
     output_mode = "update"
     schema: T.StructType
     keys: tuple[str, ...]
     newest_by: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state_stores: int | None = None):
         super().__init__(spark, root)
+        self.state_stores = state_stores
         folder = f"{self.root}/table"
         self.table = UpsertTable(spark, folder, self.schema, self.keys, self.newest_by)
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A stream's first start fixes one state store per shuffle partition, and every batch writes
-        # to each of them. A setting that suits the batch jobs would be far too high for this state.
-        with shuffle_partitions_at_most(self.spark, self.spark.sparkContext.defaultParallelism):
+        with shuffle_partitions(self.spark, self.state_stores):
             return super().start(arrivals, every)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -3,24 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schema import BRONZE, DOWNLOADS, RAW_FILES, SILVER
-from tallyhouse.sources.lake import Archive
+from tallyhouse.sources.lake import Archive, Lake
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.streaming.job import read_arrivals
 from tallyhouse.streaming.loads import BronzeLoad, SilverLoad, VaultLoad
-from tallyhouse.streaming.monitors import FileQuality, StateMonthTotals, VersionRegister
+from tallyhouse.streaming.monitors import FileQuality, Monitor, StateMonthTotals, VersionRegister
+
+
+def _replay(monitor: type[Monitor], arrivals: DataFrame) -> DataFrame:
+    """The state is thrown away after this run, so it need only suit the cores present now."""
+    spark = arrivals.sparkSession
+    job = monitor(spark, scratch_folder(spark), state_stores=spark.sparkContext.defaultParallelism)
+    return job.catch_up(arrivals)
 
 
 def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw files into bronze as they arrive, and return the log of loads and refusals."""
     archive = Archive(spark, data_dir)
-    job = BronzeLoad(spark, scratch_folder(spark), lambda files: archive.raw_manifests)
+    job = BronzeLoad(Lake.scratch(spark), lambda *dates: archive.raw_manifests)
     return job.catch_up(read_arrivals(spark, archive.path("raw_files"), RAW_FILES)).drop("reason")
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert arriving bronze rows of the dates that silver lacks, and summarize the output."""
     archive = Archive(spark, data_dir)
-    job = SilverLoad(spark, scratch_folder(spark), skip=archive.silver.dates())
+    job = SilverLoad(Lake.scratch(spark), skip=archive.silver.dates())
     arrivals = read_arrivals(spark, archive.path("bronze_counts"), BRONZE)
     return job.catch_up(arrivals).drop("quarantined_total")
 
@@ -34,16 +41,16 @@ def stream_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register each version of a file once, however often it is fetched."""
     arrivals = read_arrivals(spark, Archive(spark, data_dir).path("downloads"), DOWNLOADS)
-    return VersionRegister(spark, scratch_folder(spark)).catch_up(arrivals)
+    return _replay(VersionRegister, arrivals)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each source file's faulty silver rows while they arrive."""
     arrivals = read_arrivals(spark, Archive(spark, data_dir).path("silver_counts"), SILVER)
-    return FileQuality(spark, scratch_folder(spark)).catch_up(arrivals)
+    return _replay(FileQuality, arrivals)
 
 
 def stream_state_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each state's monthly totals at the newest release while bronze rows arrive."""
     arrivals = read_arrivals(spark, Archive(spark, data_dir).path("bronze_counts"), BRONZE)
-    return StateMonthTotals(spark, scratch_folder(spark)).catch_up(arrivals)
+    return _replay(StateMonthTotals, arrivals)

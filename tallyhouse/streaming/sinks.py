@@ -1,6 +1,6 @@
 """Parquet tables that take the same batch twice without harm."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.ranking import first_rows_per_group
 from tallyhouse.schema import LONG, table_type
-from tallyhouse.sources.files import write_table
-from tallyhouse.sources.snapshots import SnapshotFolder
+from tallyhouse.sources.files import empty_table
+from tallyhouse.sources.journal import APPEND
+from tallyhouse.sources.snapshots import SnapshotFolder, TableSetFolder, write_together
 
 
 def batch_name(batch_id: int) -> str:
@@ -17,9 +18,60 @@ def batch_name(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def append_batch(layer: SnapshotFolder, date: str, rows: DataFrame, batch_id: int) -> None:
-    """Add rows to the snapshot of ``date``, in a subfolder of the batch's own."""
-    write_table(rows, f"{layer.path(date)}/batch={batch_name(batch_id)}")
+def append_batch(tables: Mapping[SnapshotFolder, DataFrame], date: str, batch_id: int) -> None:
+    """Add rows to a date in several layers at once, unless this batch has already done so."""
+    origin = batch_name(batch_id)
+    if all(note.origin != origin for note in next(iter(tables)).in_force().get(date, [])):
+        write_together(tables, date, APPEND, origin)
+
+
+class BatchRuns:
+    """Several insert-only tables, kept as runs of batches that merge as they age.
+
+    Every ``FAN_IN``-th batch takes over the batches since the last such, every ``FAN_IN``-th of
+    those takes over these runs in turn, and so on. A row is thus rewritten, and a reader opens
+    folders, in proportion to the logarithm of the number of batches.
+    """
+
+    FAN_IN = 16
+
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, StructType]):
+        self._runs = TableSetFolder(spark, root, label="batch")
+        self._schemas = schemas
+
+    def stored_batches(self) -> int:
+        return int(max(self._runs.dates(), default=-1)) + 1
+
+    def read(self, name: str, first_batch: int = 0) -> DataFrame:
+        """A table's rows, or those from the run that begins with ``first_batch`` on."""
+        live, stop = [], self.stored_batches()
+        while stop > first_batch:
+            live.append(batch_name(stop - 1))
+            stop -= self._run_length(stop)
+        spark, paths = self._runs.spark, self._runs.complete_paths(*live)
+        if not paths:
+            return empty_table(spark, self._schemas[name])
+        return spark.read.schema(self._schemas[name]).parquet(*(f"{path}/{name}" for path in paths))
+
+    def append(self, tables: Mapping[str, DataFrame], batch_id: int, sorted_by: str) -> None:
+        """Store the next batch. Tables with the column ``sorted_by`` can be pruned by it."""
+        first_batch = batch_id + 1 - self._run_length(batch_id + 1)
+
+        def run_of(name: str, rows: DataFrame) -> DataFrame:
+            is_sorted = sorted_by in rows.columns
+            if first_batch < batch_id:
+                rows = rows.unionByName(self.read(name, first_batch))
+                return rows.sort(sorted_by, rows.columns[0]) if is_sorted else rows.hint("rebalance")
+            return rows.sortWithinPartitions(sorted_by) if is_sorted else rows
+
+        self._runs.write(batch_name(batch_id), {n: run_of(n, rows) for n, rows in tables.items()})
+
+    def _run_length(self, stop: int) -> int:
+        """How many batches the run holds that ends before batch ``stop``."""
+        length = 1
+        while stop % (length * self.FAN_IN) == 0:
+            length *= self.FAN_IN
+        return length
 
 
 class UpsertTable:

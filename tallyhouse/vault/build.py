@@ -7,10 +7,12 @@ hub rows. Validation exists to report exactly that.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.balance import LEAST_TASK_ROWS, tasks_for_loads
 from tallyhouse.operators.ranking import sort_rows
 from tallyhouse.operators.reshape import combinations
 from tallyhouse.sources.files import table_inventory
 from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.vault.model import (
     AUDIT,
@@ -39,7 +41,10 @@ def earliest_audit() -> list[Column]:
 def build_hub(silver: DataFrame, hub: Hub) -> DataFrame:
     """One row per distinct description of the hub's concept, sorted."""
     # The minimum of a text is aggregated by sorting, so the rows are first made few by hashing.
-    descriptions = combinations(silver, *hub.columns, *AUDIT)
+    return _hub_rows(combinations(silver, *hub.columns, *AUDIT), hub)
+
+
+def _hub_rows(descriptions: DataFrame, hub: Hub) -> DataFrame:
     rows = descriptions.groupBy(*hub.columns).agg(*earliest_audit())
     return sort_rows(rows, hub.sorted_by).select(hub.hash(), "*")
 
@@ -70,15 +75,34 @@ def build_satellite(silver: DataFrame) -> DataFrame:
 
 
 def build_vault(silver: DataFrame) -> dict[str, DataFrame]:
-    """The six tables by name."""
-    hubs = {hub.name: build_hub(silver, hub) for hub in HUBS}
-    return {**hubs, LINK: build_link(silver), SATELLITE: build_satellite(silver)}
+    """The six tables by name, from three scans: one for all hubs, the link's and the satellite's.
+
+    The first also counts each task's rows, so that a lopsided scan is spread before it is hashed.
+    """
+    kept = [[*hub.columns, *AUDIT] for hub in HUBS] + [["_task"]]
+    columns = list(dict.fromkeys(name for names in kept for name in names))
+    tagged = silver.withColumn("_task", F.spark_partition_id())
+    figures = F.grouping_id().alias("_left_out"), F.count("*").alias("load")
+    groups = pin(tagged.groupingSets(kept, *columns).agg(*figures))
+
+    def grouped_by(names: list[str]) -> DataFrame:
+        bits = "".join("0" if name in names else "1" for name in columns)
+        return groups.where(F.col("_left_out") == int(bits, 2))
+
+    *descriptions, loads = map(grouped_by, kept)
+    tasks = tasks_for_loads(loads, LEAST_TASK_ROWS)
+    return {
+        **{hub.name: _hub_rows(rows, hub) for hub, rows in zip(HUBS, descriptions)},
+        LINK: build_link(silver),
+        SATELLITE: build_satellite(silver.repartition(tasks) if tasks else silver),
+    }
 
 
 def load_vault(silver: Snapshots, lake: Lake, date: str | None = None) -> DataFrame:
     """Store the vault of a silver snapshot, the newest by default, and list its tables."""
     date = silver.resolve(date)
     stored = lake.vault.write(date, build_vault(silver.read(date)))
-    return table_inventory(stored, lambda name: f"{lake.vault.path(date)}/{name}").select(
+    folder = lake.vault.location(date)
+    return table_inventory(stored, lambda name: f"{folder}/{name}").select(
         "table_name", F.lit(date).alias("ingestion_date"), "row_count", "size_mb"
     )

@@ -5,9 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.balance import balanced
 from tallyhouse.sources.lake import Lake, latest_silver, open_layers
 from tallyhouse.vault import model, validation
-from tallyhouse.vault.build import build_hub, build_link, build_satellite, build_vault, load_vault
+from tallyhouse.vault.build import build_hub, build_link, build_satellite, load_vault
 from tallyhouse.vault.mart import load_state_mart
 
 
@@ -26,8 +27,13 @@ def _stored_hub(spark: SparkSession, data_dir: str, hub: model.Hub) -> DataFrame
 
 
 def _assertions(spark: SparkSession, data_dir: str, named: str) -> DataFrame:
-    silver = latest_silver(spark, data_dir)
-    return validation.check_vault(build_vault(silver), silver, matching=named)
+    """Check a lake's newest stored vault. An archive holds none, so its vault is stored first."""
+    data = open_layers(spark, data_dir)
+    lake = data if isinstance(data, Lake) else Lake.scratch(spark)
+    if lake is not data:
+        load_vault(data.silver, lake)
+    date = data.silver.resolve(lake.vault.resolve())
+    return validation.check_vault(lake.vault.read(date), data.silver.read(date), matching=named)
 
 
 def hub_entidad(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +63,9 @@ def link_municipio_delito_periodo(spark: SparkSession, data_dir: str) -> DataFra
 
 def sat_incidencia_mensual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the satellite of monthly counts."""
-    return _stored_table(spark, data_dir, model.SATELLITE, build_satellite)
+    return _stored_table(
+        spark, data_dir, model.SATELLITE, lambda silver: build_satellite(balanced(silver))
+    )
 
 
 def silver_to_vault(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,25 +99,25 @@ def hub_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vault_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run, without storing the vault, its assertions on tables and their rows."""
+    """Check that the stored vault has its six tables, with the rows expected."""
     return _assertions(spark, data_dir, "_(exists|rows)$")
 
 
 def vault_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run, without storing the vault, its assertions on null keys and hashdiffs."""
+    """Check the stored vault for null keys and hashdiffs."""
     return _assertions(spark, data_dir, "_null_")
 
 
 def vault_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run, without storing the vault, its assertions on repeated keys."""
+    """Check the stored vault for repeated keys."""
     return _assertions(spark, data_dir, "_duplicate_keys$")
 
 
 def vault_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run, without storing the vault, its assertions on orphans."""
+    """Check the stored vault for rows that point to nothing."""
     return _assertions(spark, data_dir, "_orphans$")
 
 
 def vault_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check, without storing the vault, that its satellite adds up to silver."""
+    """Check that the stored satellite adds up to silver."""
     return _assertions(spark, data_dir, "_total$")

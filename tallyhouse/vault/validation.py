@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
@@ -81,20 +81,23 @@ def _assertions(
 
 
 def _figures(vault: Mapping[str, DataFrame], silver: DataFrame, needed: set) -> DataFrame:
-    """One row with the figures that are ``needed``. Each key is shuffled once for all of them."""
+    """One row with the figures that are ``needed``. All share one scan and shuffle of keys."""
     pointing_to = {LINK: SATELLITE, **{hub.name: LINK for hub in LINKED_HUBS}}
     uses = [(name, name, True) for name in _OWN_KEYS]
     for home, table in pointing_to.items():
         if f"{home}_orphan_rows" in needed:
             uses.append((table, home, False))
-    keys = stack(
-        vault[table].select(F.lit(home), _OWN_KEYS[home], F.lit(owner)).toDF("home", "key", "owner")
-        for table, home, owner in uses
-    )
-    of_keys = key_audit(keys, ["home"]).selectExpr(
+    tags = {home: tag for tag, home in enumerate(_OWN_KEYS)}
+
+    def keys_in(table: str) -> DataFrame:
+        own = [f"{tags[home]}Y, {_OWN_KEYS[home]}, {owner}" for at, home, owner in uses if at == table]
+        return vault[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (home, key, owner)")
+
+    keys = stack(map(keys_in, dict.fromkeys(table for table, _, _ in uses)))
+    of_keys = key_audit(keys.withColumn("key", _packed(F.col("key"))), ["home"]).selectExpr(
         *(
-            f"coalesce(max(IF(home = '{name}', {figure}, NULL)), 0) AS {name}_{figure}"
-            for name in _OWN_KEYS
+            f"coalesce(max(IF(home = {tag}, {figure}, NULL)), 0) AS {name}_{figure}"
+            for name, tag in tags.items()
             for figure in _KEY_FIGURES
         )
     )
@@ -110,6 +113,12 @@ def _figures(vault: Mapping[str, DataFrame], silver: DataFrame, needed: set) ->
     return side_by_side([part for part in parts if needed & set(part.columns)] or [of_silver])
 
 
+def _packed(key: Column) -> Column:
+    """A sound key as its 32 bytes. Any other text is padded beyond that, so that it equals none."""
+    sound = F.when((F.octet_length(key) == 64) & (key == F.lower(key)), F.unhex(key))
+    return F.coalesce(sound, F.concat(F.lit(bytes(33)), key.cast("binary")))
+
+
 def vault_results(lake: Lake) -> SnapshotFolder:
     """Where the results of the vault gate are kept."""
     return lake.layer("reports/vault_validation", ASSERTIONS)

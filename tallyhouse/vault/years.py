@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.months import Aggregates, fold_months, refold_months, unfold_months
-from tallyhouse.vault.model import LINKED_KEYS, MUNICIPALITY, OFFENCE, PERIOD, link_hash
+from tallyhouse.vault.model import LINK_KEY, LINKED_KEYS, MUNICIPALITY, OFFENCE, PERIOD, link_hash
 
 SERIES = (MUNICIPALITY.hashkey, OFFENCE.hashkey)
 LINK_YEAR = (*SERIES, "_year")
@@ -46,5 +46,10 @@ def linked_years(
 def link_rows(years: DataFrame, sql: Mapping[str, str]) -> DataFrame:
     """One row per link key of folded years: its keys, its ``anio_mes`` and these aggregates."""
     months = unfold_months(refold_months(years, LINK_YEAR, sql), sql)
+    return with_link_keys(months).select(LINK_KEY, *LINKED_KEYS, "anio_mes", *sql)
+
+
+def with_link_keys(months: DataFrame) -> DataFrame:
+    """Add ``anio_mes``, the period's key and the link key to the unfolded months of link years."""
     periods = months.selectExpr("*", "concat(_year, coalesce(lpad(mes, 2, '0'), '')) AS anio_mes")
-    return periods.select("*", PERIOD.hash()).select(link_hash(), *LINKED_KEYS, "anio_mes", *sql)
+    return periods.select("*", PERIOD.hash()).select("*", link_hash())

@@ -19,6 +19,7 @@ SCHEMAS = {
     "silver_counts": schema.SILVER,
     "quarantine_counts": schema.QUARANTINE,
     "monthly_counts": schema.MONTHLY,
+    **schema.CONTEXT_TABLES,
 }
 
 DAYS = ["2025-11-01", "2025-12-31", "2026-01-15", "2026-02-01"]
@@ -31,7 +32,7 @@ NUMBERS = ["1", " 7 ", "03", "+4", "-1", "x", "2.5", "1,204", "9" * 20, "", "1e3
 
 
 def write_archive(folder: Path, tables: dict[str, list]) -> str:
-    """Write all seven tables; those not given are empty."""
+    """Write all tables; those not given are empty."""
     for name, table_schema in SCHEMAS.items():
         table = samples.arrow_table(tables.get(name, []), table_schema)
         pq.write_table(table, folder / f"{name}.parquet")
@@ -57,6 +58,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
             [_monthly_row(dice) for _ in range(1500)],
             ["anio", "fecha", "incidencia", "load_date", "mes", "mes_nombre", "record_source"],
         ),
+        "census_areas": [_census_area(dice, number) for number in range(40)],
+        "municipal_links": [_municipal_link(dice, number) for number in range(25)],
     }
 
 
@@ -132,6 +135,16 @@ def _monthly_row(dice: random.Random) -> dict:
     )
 
 
+def _census_area(dice: random.Random, number: int) -> tuple:
+    place = dice.choice([None, 2024, 2025, 2025]), 1, dice.choice([None, 5, *CODES])
+    return number, number // 2, *place, dice.choice([None, -1, 0, 50, 50, 700, 10**13]), None
+
+
+def _municipal_link(dice: random.Random, number: int) -> tuple:
+    ends = dice.choices([None, 5, *CODES], k=2)
+    return number, *ends, dice.choice([None, False, True]), dice.choice([None, -1, 0, 3, 3, 10, 40])
+
+
 def _raw_files(dice: random.Random) -> list[tuple]:
     def records(width: int = len(HEADER)) -> list[list]:
         rows = (

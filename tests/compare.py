@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.catalog import equivalent_sql
+from tallyhouse.schema import CONTEXT_TABLES
 from tallyhouse.sources.lake import Archive
 
 # Queries with a clock reading, a file size or free text: that column, and the SQL for the others.
@@ -25,7 +26,7 @@ PARTLY_STATED = {
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in Archive.TABLES:
+        for name in (*Archive.TABLES, *CONTEXT_TABLES):
             path = Path(data_dir, f"{name}.parquet")
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")

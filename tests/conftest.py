@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.lake import Lake
 from tests.awkward import awkward_tables, write_archive
+from tests.samples import assert_scales
 
 # Examples run Spark jobs, so they have no deadline; and every run draws the same ones.
 settings.register_profile(
@@ -28,6 +30,25 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="module")
+def watched_plans():
+    """Apply ``assert_scales`` to every plan that is pinned or written, not only to a job's last."""
+    checkpoint, write = DataFrame.checkpoint, DataFrameWriter.parquet
+
+    def watched_checkpoint(df, *arguments):
+        assert_scales(df)
+        return checkpoint(df, *arguments)
+
+    def watched_write(writer, path, **options):
+        assert_scales(writer._df)
+        return write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", watched_checkpoint)
+        patch.setattr(DataFrameWriter, "parquet", watched_write)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""

@@ -4,6 +4,7 @@ import csv
 import hashlib
 import io
 import json
+import re
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -179,6 +180,11 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scales(df: DataFrame) -> None:
+    """The plan pairs no table with all of another, and calls no Python row by row."""
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(df))
+
+
 def files_in(folder: str) -> dict[Path, int]:
     """Every file below a folder with its modification time, to show that nothing was rewritten."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

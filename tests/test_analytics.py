@@ -3,7 +3,6 @@
 import random
 import statistics
 from fractions import Fraction
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,7 +11,7 @@ import pytest
 from tallyhouse.analytics import queries, series
 from tallyhouse.analytics.coverage import adjusted_index
 from tallyhouse.analytics.exploration import seasonality
-from tallyhouse.analytics.report import write_analysis_report
+from tallyhouse.analytics.report import analysis_reports, write_analysis_report
 from tallyhouse.analytics.spellings import harmonize
 from tallyhouse.catalog import equivalent_sql
 from tallyhouse.schema import GRAIN, MONTHLY, OFFENCE_LEVELS, SILVER
@@ -46,8 +45,8 @@ def test_the_report_stores_every_table_and_a_rerun_replaces_them(spark, tmp_path
         monthly = frame([monthly_row(entidad=state)], MONTHLY)
         headlines = write_analysis_report(monthly, str(tmp_path))
     assert rows_of(headlines) == [(1, "Sur", "Robo", "El patrimonio", 1, None, 100, 100)]
-    assert len(list(Path(tmp_path).glob("*/_SUCCESS"))) == 16
-    assert rows_of(spark.read.parquet(f"{tmp_path}/state_ranking")) == [(1, "Sur", 1)]
+    tables = analysis_reports(spark, str(tmp_path)).read()
+    assert len(tables) == 16 and rows_of(tables["state_ranking"]) == [(1, "Sur", 1)]
 
 
 def test_the_peak_month_counts_all_spellings_of_its_name(tmp_path):
@@ -62,6 +61,12 @@ def test_harmonizing_merges_spellings_and_keeps_every_row():
     assert rows_of(merged, "entidad") == [(None,), ("Norte",), *[("Yucatán",)] * 4]
 
 
+def test_names_in_other_scripts_stay_apart_from_each_other_and_from_blanks():
+    names = ["北部", "北部 ", "Север", " "]
+    merged = harmonize(frame([monthly_row(entidad=name) for name in names], MONTHLY), ["entidad"])
+    assert rows_of(merged, "entidad") == [("",), ("Север",), ("北部",), ("北部",)]
+
+
 class TestSeries:
     def test_gaps_cross_year_ends_and_a_zero_is_a_report(self):
         rows = silver_series([None, *[0] * 9, None, None, None, 3, None])
@@ -118,8 +123,8 @@ class TestCoverageIndex:
     def test_matches_a_plain_fit(self, spark, archive):
         self.assert_is_fitted(queries.coverage_adjusted_index(spark, archive), archive, 20)
 
-    def test_types_too_large_for_one_task_get_the_same_fit(self, spark, sample_archive, limit):
-        limit("analytics.coverage.ONE_TASK_PERIODS", 0)
+    def test_types_fitted_in_several_batches_get_the_same_fit(self, spark, sample_archive, limit):
+        limit("analytics.coverage.BATCH_PERIODS", 2500)
         found = adjusted_index(latest_silver(spark, sample_archive))
         self.assert_is_fitted(found, sample_archive, 20)
 

@@ -10,7 +10,7 @@ from tests.samples import HEADER, RECORDS, csv_bytes
 SMALL = ["--states", "2", "--min-municipalities", "2", "--periods", "24"]
 
 
-def test_a_fetched_file_is_taken_step_by_step_to_a_report(tmp_path, capsys):
+def test_a_fetched_file_is_taken_step_by_step_to_a_report(empty_archive, tmp_path, capsys):
     fetched, root, out = tmp_path / "fetched", str(tmp_path / "lake"), str(tmp_path / "out")
     fetched.mkdir()
     (fetched / "conteos 2025.csv").write_bytes(csv_bytes([HEADER, *RECORDS]))
@@ -30,11 +30,14 @@ def test_a_fetched_file_is_taken_step_by_step_to_a_report(tmp_path, capsys):
         ["refresh", *SMALL],
         ["mart"],
         ["merge", "current"],
+        ["context", "census_areas", f"{empty_archive}/census_areas.parquet"],
+        ["rates"],
+        ["repair"],
         ["monthly"],
         ["report"],
         ["stream", "bronze"],
         ["stream", "silver", "--arrivals", f"{root}/bronze"],
-        ["stream", "file-quality", "--arrivals", f"{root}/silver"],
+        ["stream", "file-quality", "--arrivals", f"{root}/silver", "--state-stores", "2"],
         ["query", "manifest_audit"],
         ["sql", "SELECT sum(cantidad) AS total FROM silver", "--out", out],
     ]

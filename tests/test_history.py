@@ -5,11 +5,12 @@ import pytest
 from tallyhouse.errors import SnapshotNotFound
 from tallyhouse.history.current import merge_current
 from tallyhouse.history.places import merge_name_history, same_as_groups
+from tallyhouse.history.repair import MERGES, repair_history
 from tallyhouse.history.revisions import changed_cells
 from tallyhouse.history.vault import merge_hubs, merge_link, merge_satellite
-from tallyhouse.schema import SILVER
+from tallyhouse.schema import BRONZE, SILVER
 from tallyhouse.sources.lake import Lake
-from tests.samples import files_in, frame, layer, rows_of, silver_row
+from tests.samples import bronze_row, files_in, frame, layer, rows_of, silver_row
 
 JAN, FEB, MAR = "2026-01-01", "2026-02-01", "2026-03-01"
 
@@ -75,6 +76,40 @@ def test_a_snapshot_that_turns_up_late_takes_its_place_in_history(spark, lake):
     assert rows_of(merge_name_history(releases(JAN, FEB, MAR), lake)) == rows_of(in_order)
 
 
+def test_a_repaired_snapshot_is_merged_again(lake):
+    for count in (99, 4):
+        current = merge_current(layer([silver_row(JAN, cantidad=count)], SILVER), lake)
+        assert rows_of(current, "cantidad") == [(count,)]
+
+
+def test_a_repair_of_an_earlier_date_survives_stops_and_corrects_every_table(spark, lake, interrupt):
+    bronze = layer([bronze_row(day, enero=4) for day in (JAN, FEB)], BRONZE)
+    sound = {day: [silver_row(day, mes=mes) for mes in range(2, 13)] for day in (JAN, FEB)}
+    lake.silver.write(JAN, frame([silver_row(JAN, cantidad=99), *sound[JAN][1:]], SILVER))
+    lake.silver.write(FEB, frame([silver_row(FEB, cantidad=4), *sound[FEB]], SILVER))
+    untouched = files_in(lake.silver.path(FEB))
+
+    with interrupt("lake/quarantine/"):
+        repair_history(bronze, lake)
+    assert lake.silver.read(JAN).count() == 11
+    with interrupt(f"history/sat.*{FEB}"):
+        repair_history(bronze, lake)
+    rebuilt = files_in(lake.silver.root)
+    changes = repair_history(bronze, lake)
+    assert rows_of(changes, *changes.columns[1:]) == [
+        (JAN, "added", None, 1, None, None),
+        (JAN, "altered", 99, 4, FEB, None),
+        (FEB, "removed", 1, None, None, None),
+        (FEB, "removed", 4, None, None, None),
+    ]
+    assert files_in(lake.silver.root) == rebuilt and files_in(lake.silver.path(FEB)) == untouched
+
+    repaired = files_in(lake.root)
+    for merge in MERGES.values():
+        assert rows_of(merge(lake.silver, lake)) == rows_of(merge(lake.silver, Lake.scratch(spark)))
+    assert repair_history(bronze, lake).isEmpty() and files_in(lake.root) == repaired
+
+
 def test_merged_snapshots_may_expire_from_silver(lake):
     merge_name_history(releases(JAN), lake)
     assert merge_name_history(releases(FEB), lake).count() == 2

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.exploration import pareto_curve
 from tallyhouse.errors import GateFailed, SchemaMismatch, SnapshotNotFound
 from tallyhouse.plans.bronze import load_bronze, rejected_files
-from tallyhouse.plans.landing import land_downloads
+from tallyhouse.plans.landing import land_downloads, land_folder
 from tallyhouse.plans.monthly import load_monthly
+from tallyhouse.plans.queries import manifest_audit, scan_csv_year
 from tallyhouse.plans.refresh import refresh
 from tallyhouse.plans.silver import backfill_silver, load_silver, rerun_silver
 from tallyhouse.quality.report import QualityReports
@@ -71,7 +73,7 @@ class TestLanding:
         self.land(lake, ("a.csv", -1, b"eve"), ("a.csv", 1, b"first"), ("b.csv", 1, b"other"))
         eve = files_in(lake.raw.path("2026-01-14"))
         self.land(lake, ("a.csv", 2, b"second"))
-        assert rows_of(lake.raw.latest(), "content") == [(b"other",), (b"second",)]
+        assert rows_of(lake.raw.release().passages, "text") == [("other",), ("second",)]
         assert files_in(lake.raw.path("2026-01-14")) == eve
 
     def test_hostile_names_stay_in_their_folder_and_read_back(self, lake):
@@ -81,6 +83,19 @@ class TestLanding:
         folders = {path.parent.name for path in files_in(lake.root)}
         assert folders == {f"ingestion_date={DAY}", "_status"}
 
+    def test_fetched_files_land_and_are_audited_as_streams(self, spark, lake, tmp_path, setting):
+        setting("spark.sql.sources.binaryFile.maxLength", "10")
+        contents = {"empty.csv": b"", "large ñ.csv": RELEASE * 9000}
+        (tmp_path / "fetched").mkdir()
+        for name, content in contents.items():
+            (tmp_path / "fetched" / name).write_bytes(content)
+            os.utime(tmp_path / "fetched" / name, (CLOCK.timestamp(),) * 2)
+        landed = land_folder(str(tmp_path / "fetched"), lake)
+        assert rows_of(landed, "raw_filename", "ingestion_date", "file_sha256") == [
+            (name, DAY, hashlib.sha256(content).hexdigest()) for name, content in contents.items()
+        ]
+        assert rows_of(manifest_audit(spark, lake.root), "status") == [("ok",)] * 2
+
 
 class TestBronze:
     def test_lineage_comes_from_the_manifest_and_the_clock(self, lake):
@@ -119,6 +134,30 @@ class TestBronze:
         refused = rejected_files(lake, "bronze").latest()
         assert rows_of(refused, "raw_filename", "status") == [("an empty.csv", "bad_header")]
 
+    def test_a_record_too_long_to_hold_refuses_only_its_own_file(self, lake, limit):
+        limit("sources.raw.BLOCK_BYTES", 100)
+        limit("sources.raw.MOST_RECORD_BYTES", 1000)
+        put_raw(lake, "cut.csv", RELEASE + b'"never closed\n' + b"1\n" * 2000)
+        put_raw(lake, "sound.csv", RELEASE)
+        assert load_bronze(lake).count() == 4
+        refused = rejected_files(lake, "bronze").latest()
+        assert rows_of(refused, "raw_filename", "status") == [("cut.csv", "bad_record")]
+
+    def test_added_columns_are_kept_beside_bronze_until_a_rerun_has_none(self, lake):
+        put_raw(lake, "a.csv", csv_bytes([["Nota Nº", *HEADER], [], *([n, *RECORDS[0]] for n in ("x", ""))]))
+        load_bronze(lake)
+        extras = rows_of(lake.extras.latest(), "record_no", "position", "column_name", "value", "ano")
+        assert extras == [(1, 1, "nota_no", "x", 2025), (2, 1, "nota_no", None, 2025)]
+        put_raw(lake, "a.csv", RELEASE)
+        load_bronze(lake)
+        assert lake.extras.dates() == [DAY] and lake.extras.latest().isEmpty()
+
+    def test_a_plain_scan_reports_the_files_that_it_skips(self, spark, lake, caplog):
+        put_raw(lake, "a.csv", RELEASE)
+        put_raw(lake, "drifted.csv", csv_bytes([HEADER[1:], *RECORDS]))
+        assert scan_csv_year(spark, lake.root).count() == 3
+        assert "1 raw files of 2026-01-15 were left out, such as drifted.csv (lacks ano)" in caplog.text
+
     @pytest.mark.parametrize("job", [load_bronze, load_monthly, refresh])
     def test_no_raw_release_is_an_error(self, lake, job):
         with pytest.raises(SnapshotNotFound):
@@ -180,13 +219,15 @@ class TestSilver:
         rerun_silver(layer([bronze_row("2025-01-01")], BRONZE), lake)
         assert rows_of(lake.silver.read_all(), "_ingestion_date") == [("2025-01-01",)]
 
-    def test_a_rerun_that_was_cut_short_can_be_asked_for_again(self, lake, interrupt):
+    @pytest.mark.parametrize("dying", ["silver/", "quarantine/"])
+    def test_a_failed_rerun_leaves_the_old_pair_and_can_be_repeated(self, lake, interrupt, dying):
+        load_silver(layer([bronze_row(mayo=-1, junio=-1)], BRONZE), lake)
         bronze = layer([bronze_row()], BRONZE)
-        load_silver(bronze, lake)
-        with interrupt("silver/"):
+        with interrupt(dying):
             rerun_silver(bronze, lake, DAY)
+        assert (lake.silver.latest().count(), lake.quarantine.latest().count()) == (10, 2)
         rerun_silver(bronze, lake, DAY)
-        assert lake.silver.read(DAY).count() == 12
+        assert (lake.silver.latest().count(), lake.quarantine.latest().count()) == (12, 0)
 
 
 class TestRefresh:

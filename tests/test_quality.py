@@ -136,7 +136,7 @@ class TestGates:
 
     def test_the_report_is_written_before_even_a_medium_failure_ends_the_job(self, lake):
         def stored_report():
-            (file,) = Path(QualityReports(lake).path(DAY)).glob("*.json")
+            (file,) = Path(*QualityReports(lake).complete_paths(DAY)).glob("*.json")
             return json.loads(file.read_text(encoding="utf-8"))
 
         store(lake, YEAR)
@@ -154,7 +154,7 @@ class TestGates:
             "expected_silver_rows": 12,
             "actual_silver_rows": 12,
         }
-        page = Path(QualityReports(lake).path(DAY), "report.md").read_text(encoding="utf-8")
+        page = Path(*QualityReports(lake).complete_paths(DAY), "report.md").read_text("utf-8")
         assert "9 of 10 checks passed" in page and "8. **FAIL** `catalog_cardinality`" in page
 
         gate_quality(lake, lake, expected=ONE_TOWN)

@@ -8,13 +8,20 @@ import pytest
 
 from tallyhouse.catalog import named_queries, sql_files
 from tallyhouse.errors import SnapshotNotFound
+from tallyhouse.sources.scratch import pin, stored
 from tests.compare import PARTLY_STATED, assert_matches_sql
-from tests.samples import plan_of, rows_of
+from tests.samples import assert_scales, rows_of
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in sql_files() or name in PARTLY_STATED]
 
 NEED_A_SNAPSHOT = {
+    "latest_snapshot",
+    "scan_csv_lenient",
+    "scan_csv_year",
+    "scan_csv_inferred",
+    "raw_first_look",
+    "bronze_extra_columns",
     "profile_raw",
     "raw_to_bronze",
     "csv_to_monthly",
@@ -24,6 +31,11 @@ NEED_A_SNAPSHOT = {
     "silver_to_vault",
     "validate_vault",
     "vault_to_state_mart",
+    "vault_row_counts",
+    "vault_null_keys",
+    "vault_duplicate_keys",
+    "vault_referential_integrity",
+    "vault_total_reconciliation",
 }
 
 # Their SQL starts from silver's dates, so it cannot say what they return when there is none.
@@ -39,11 +51,11 @@ def run_ahead(request, test, check):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, archive):
+def comparisons(request, spark, archive, watched_plans):
     def check(name):
         result = QUERIES[name](spark, archive)
         assert_matches_sql(result, name, archive)
-        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
+        assert_scales(result)
 
     return run_ahead(request, test_query_matches_its_sql, check)
 
@@ -74,6 +86,12 @@ def test_query_on_empty_tables(name, empty_runs):
         empty_runs[name].result()
 
 
+@pytest.mark.parametrize("keep", [pin, stored])
+def test_plans_are_watched_before_they_are_pinned_or_written(spark, watched_plans, keep):
+    with pytest.raises(AssertionError):
+        keep(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def test_every_query_says_what_it_does():
     assert all(inspect.getdoc(query) for query in QUERIES.values())
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.analytics import series
 from tallyhouse.catalog import named_queries
@@ -13,10 +14,11 @@ from tallyhouse.operators.months import fold_months
 from tallyhouse.plans.silver import to_silver
 from tallyhouse.schema import YEAR_GRAIN
 from tallyhouse.sources.lake import Archive
-from tallyhouse.vault.build import build_hub, build_satellite
-from tallyhouse.vault.model import STATE
+from tallyhouse.vault.build import build_hub, build_satellite, build_vault
+from tallyhouse.vault.model import LINK, SATELLITE, STATE
+from tallyhouse.vault.validation import check_vault
 from tests.compare import assert_matches_sql
-from tests.samples import frame, plan_of
+from tests.samples import DAY, frame, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +32,11 @@ def sample(spark, sample_archive):
         "land_raw_files",
         "profile_raw",
         "raw_to_bronze",
-        "stream_raw_to_bronze",
+        "bronze_extra_columns",
+    "scan_csv_inferred",
+    "stream_raw_to_bronze",
+    "vault_satellite_history",
+    "gold_offence_rates",
         "bronze_to_silver",
         "quarantine_resolution",
         "vault_to_state_mart",
@@ -48,7 +54,7 @@ def test_results_are_the_same_when_nothing_is_small(spark, awkward_archive, sett
     limit("operators.joins.BROADCAST_BYTES", 0)
     limit("operators.running.ONE_TASK_ROWS", 0)
     limit("operators.balance.LEAST_TASK_ROWS", 1)
-    limit("sources.raw.WHOLE_FILE_BYTES", 0)
+    limit("sources.raw.BLOCK_BYTES", 300)
     limit("streaming.loads.LEAST_TASK_BYTES", 1)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -96,3 +102,24 @@ def test_only_lopsided_scans_are_rebalanced(spark):
     assert balanced(even) is even
     if cores > 2:
         assert "RoundRobinPartitioning" in plan_of(balanced(even.coalesce(1)))
+
+
+def test_after_the_hubs_shared_pass_only_link_and_satellite_scan_silver(sample):
+    vault = build_vault(sample.silver.latest())
+    scans = {name: plan_of(table).count("FileScan") for name, table in vault.items()}
+    assert {name: count for name, count in scans.items() if count} == {LINK: 1, SATELLITE: 1}
+
+
+def test_copies_of_one_row_in_one_task_are_spread_before_the_satellite_hashes_them(spark, sample):
+    silver, cores = sample.silver.latest(), spark.sparkContext.defaultParallelism
+    copies = silver.limit(1).withColumn("n", F.expr(f"explode(sequence(1, {silver.count() // 2}))"))
+    lopsided = silver.repartition(2 * cores).union(copies.drop("n"))
+    tasks = build_vault(lopsided)[SATELLITE].groupBy(F.spark_partition_id()).count()
+    loads = [load for _, load in tasks.collect()]
+    assert sum(loads) == lopsided.count() and max(loads) <= 2 * max(5000, sum(loads) / cores)
+
+
+def test_validation_scans_the_link_once(sample, lake):
+    silver = sample.silver.latest().limit(5)
+    plan = plan_of(check_vault(lake.vault.write(DAY, build_vault(silver)), silver))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*delito_hashkey", plan)) == len(["hub", "link"])

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -11,15 +12,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.errors import MalformedFile, SnapshotNotFound, TallyhouseError
+from tallyhouse.errors import SnapshotNotFound, TallyhouseError
 from tallyhouse.schema import BRONZE, QUARANTINE
 from tallyhouse.session import tune_scans
-from tallyhouse.sources import delimited
+from tallyhouse.sources import blocks, delimited
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.lake import Archive, open_layers
 from tallyhouse.sources.manifests import parse_manifests
 from tallyhouse.sources.scratch import scratch_folder, shared_folder
-from tests.samples import DAY, bronze_row, csv_bytes, files_in, frame, put_raw, rows_of
+from tests.samples import DAY, bronze_row, csv_bytes, files_in, frame, plan_of, put_raw, rows_of
 
 EARLIER = "2025-12-17"
 
@@ -48,18 +49,37 @@ class TestSnapshots:
     def test_a_half_written_snapshot_is_never_the_latest(self, lake, interrupt):
         rows = frame([bronze_row()] * 2, BRONZE)
         lake.bronze.write(EARLIER, rows)
-        lake.bronze.write(DAY, rows)
         with interrupt(DAY):
             lake.bronze.write(DAY, rows)
         assert lake.bronze.resolve() == EARLIER
         with pytest.raises(SnapshotNotFound, match=DAY):
             lake.bronze.resolve(DAY)
 
+    @pytest.mark.parametrize("foreign", [False, True])
+    def test_a_snapshot_stays_readable_until_a_rerun_has_succeeded(self, lake, interrupt, foreign):
+        rows = frame([bronze_row()] * 3, BRONZE)
+        if foreign:
+            rows.write.parquet(lake.bronze.path(DAY))
+        else:
+            lake.bronze.write(DAY, rows)
+        with interrupt(DAY):
+            lake.bronze.write(DAY, rows)
+        still_reading = lake.bronze.latest()
+        lake.bronze.write(DAY, rows.limit(2))
+        assert (still_reading.count(), lake.bronze.latest().count()) == (3, 2)
+
     def test_another_writers_snapshot_counts_once_it_is_committed(self, lake):
         frame([bronze_row(EARLIER)], BRONZE).write.parquet(lake.bronze.path(EARLIER))
-        Path(lake.bronze.path(DAY), "_temporary").mkdir(parents=True)
+        frame([bronze_row()], BRONZE).write.parquet(lake.bronze.path(DAY))
+        Path(lake.bronze.path(DAY), "_temporary").mkdir()
         assert lake.bronze.dates() == [EARLIER]
 
+    def test_opening_data_changes_no_setting(self, spark, sample_archive):
+        untuned = spark.newSession()
+        before = untuned.conf.getAll
+        open_layers(untuned, sample_archive).silver.latest()
+        assert untuned.conf.getAll == before
+
     def test_a_folder_without_data_is_not_taken_for_an_empty_lake(self, spark, tmp_path):
         with pytest.raises(SnapshotNotFound, match="no archive"):
             open_layers(spark, str(tmp_path / "mistyped"))
@@ -101,49 +121,62 @@ class TestScratch:
 
 
 class TestDelimited:
-    @settings(max_examples=5)
-    @given(st.lists(st.text('a,"\n\r ñ\x85$\\', max_size=30), min_size=50, max_size=150))
+    TEXTS = st.lists(st.text('aa,""\n\r ñ\x85$\\', max_size=40), min_size=50, max_size=100)
+
+    def assert_read_like_the_csv_module(self, passages, contents: dict[str, bytes]):
+        parsed = {name: python_records(content) for name, content in contents.items()}
+        expected = [(name, *record) for name, rows in parsed.items() for record in enumerate(rows)]
+        found = rows_of(delimited.numbered_records(passages), "raw_filename", "record_no", "fields")
+        assert found == sorted(expected)
+        first = [(name, rows[0] if rows else []) for name, rows in parsed.items()]
+        assert rows_of(delimited.headers(passages), "raw_filename", "header") == sorted(first)
+
+    @settings(max_examples=4)
+    @given(TEXTS)
     def test_any_text_is_cut_as_the_csv_module_cuts_it(self, texts):
-        contents = [text.encode("latin-1") for text in texts]
-        files = frame(list(enumerate(contents)), "file_id int, content binary")
-        passages = delimited.file_passages(files)
-        parsed = list(map(python_records, contents))
-        expected = [
-            (n, at == 0, row) for n, rows in enumerate(parsed) for at, row in enumerate(rows)
-        ]
-        assert rows_of(delimited.records(passages)) == sorted(expected)
-        first = [(n, rows[0] if rows else []) for n, rows in enumerate(parsed)]
-        assert rows_of(delimited.headers(passages)) == first
-
-    def test_very_long_fields_are_read_whole(self):
+        contents = {str(number): text.encode("latin-1") for number, text in enumerate(texts)}
+        rows = [(name, name, content) for name, content in contents.items()]
+        files = frame(rows, "file_id string, raw_filename string, content binary")
+        self.assert_read_like_the_csv_module(delimited.file_passages(files), contents)
+
+    @pytest.mark.parametrize("block_bytes", [1, 7, 1000])
+    def test_stray_and_unclosed_quotes_read_alike_in_blocks_of_any_size(self, lake, limit, block_bytes):
+        dice = random.Random(block_bytes)
+        contents = {f"{n}.csv": bytes(dice.choices(b'aa,""\n\r \xf1', k=n % 60)) for n in range(150)}
+        for name, content in contents.items():
+            put_raw(lake, name, content, manifest=False)
+        limit("sources.raw.BLOCK_BYTES", block_bytes)
+        self.assert_read_like_the_csv_module(lake.raw.release().passages, contents)
+
+    @settings(max_examples=2000)
+    @given(st.text('a,"\n\r', max_size=40).map(str.encode), st.integers(1, 9))
+    def test_cuts_fall_between_records_wherever_blocks_begin(self, content, size):
+        starts = range(0, len(content), size)
+        summaries = [blocks.summarize(content[at : at + size]) | {"start": at} for at in starts]
+        spans = pairwise([0, *blocks.cuts(summaries), len(content)])
+        passages, whole = [python_records(content[a:b]) for a, b in spans], python_records(content)
+        assert sum(passages, []) == whole and passages[0][:1] == whole[:1]
+
+    def test_very_long_fields_are_read_whole(self, lake, limit):
+        limit("sources.raw.BLOCK_BYTES", 100_000)
         field = 'línea "citada",\n' * 50_000
-        files = frame([(csv_bytes([[field, *"x" * 20_000]]),)], "content binary")
-        fields = delimited.records(delimited.file_passages(files)).first().fields
+        put_raw(lake, "long.csv", csv_bytes([[field, *"x" * 20_000]]))
+        ((fields,),) = rows_of(delimited.records(lake.raw.release().passages), "fields")
         assert fields[0] == field and len(fields) == 20_001
 
-    def test_a_large_file_is_read_in_blocks_with_the_same_records(self, lake, setting, limit):
+    def test_a_large_file_is_read_in_small_passages_and_no_text_is_shuffled(self, lake, limit):
+        limit("sources.raw.BLOCK_BYTES", 2000)
         dice = random.Random(0)
         pieces = ["año", "a,b", 'dijo "no"', "dos\r\nlíneas", "\n\n", "x\n" * 400, "", "\xa0\x85"]
         rows = [["Año", "con\nsalto"], *(dice.choices(pieces, k=3) for _ in range(200))]
-        put_raw(lake, "large one.csv", b"\r\n" + csv_bytes(rows))
-        put_raw(lake, "small.csv", b"h\n1\n")
-        setting("spark.sql.files.maxPartitionBytes", "2000")
-        setting("spark.sql.sources.binaryFile.maxLength", "1000")
-        limit("sources.raw.WHOLE_FILE_BYTES", 1000)
-
+        contents = {"large one.csv": b'\r\nTubo 3" x\n' + csv_bytes(rows), "small.csv": b"h\n1\n"}
+        for name, content in contents.items():
+            put_raw(lake, name, content)
         passages = lake.raw.release().passages
-        assert len(lake.raw.release().manifests.collect()) == 2
-        expected = [("large one.csv", at == 0, row) for at, row in enumerate(rows)]
-        expected += [("small.csv", True, ["h"]), ("small.csv", False, ["1"])]
-        found = rows_of(delimited.records(passages), "raw_filename", "is_header", "fields")
-        assert found == sorted(expected)
-        assert rows_of(delimited.headers(passages), "header") == [(rows[0],), (["h"],)]
-
-    def test_a_large_file_with_an_unclosed_quote_is_refused_by_name(self, lake, limit):
-        limit("sources.raw.WHOLE_FILE_BYTES", 10)
-        put_raw(lake, "cut.csv", b'h\n"open\n' + b"1\n" * delimited.MAX_RECORD_LINES)
-        with pytest.raises(MalformedFile, match="cut.csv"):
-            lake.raw.release()
+        self.assert_read_like_the_csv_module(passages, contents)
+        assert max(len(text) for (text,) in rows_of(passages, "text")) < 5000
+        after_reading, _ = plan_of(delimited.records(passages)).split("ArrowEvalPython")
+        assert "Exchange" not in after_reading
 
 
 def test_only_one_complete_json_object_is_a_manifest():

@@ -3,17 +3,31 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.plans.silver import write_silver
+from tallyhouse.quality.gates import gate_bronze, gate_silver
 from tallyhouse.schema import BRONZE, LONG, QUARANTINE, SILVER, table_type
-from tallyhouse.sources.lake import Archive
+from tallyhouse.sources.lake import Archive, Lake
 from tallyhouse.streaming.job import read_arrivals
-from tallyhouse.streaming.loads import BronzeLoad, SilverLoad, VaultLoad
+from tallyhouse.streaming.loads import BronzeLoad, RawZoneLoad, SilverLoad, VaultLoad
 from tallyhouse.streaming.monitors import FileQuality, StateMonthTotals, VersionRegister
-from tallyhouse.streaming.sinks import UpsertTable
+from tallyhouse.streaming.sinks import BatchRuns, UpsertTable
 from tallyhouse.vault.model import LINK, LINK_KEY, SATELLITE
 from tests.awkward import SCHEMAS
 from tests.compare import assert_matches_sql
-from tests.samples import HEADER, RECORDS, csv_bytes, frame, put_raw, rows_of, silver_row
+from tests.samples import (
+    DAY,
+    HEADER,
+    RECORDS,
+    bronze_row,
+    csv_bytes,
+    frame,
+    plan_of,
+    put_raw,
+    rows_of,
+    silver_row,
+)
 
 
 @pytest.fixture
@@ -54,38 +68,63 @@ def test_monitors(rough_ride, awkward_archive, monitor, table, statement):
     assert_matches_sql(job.result(), statement, awkward_archive)
 
 
-def test_a_monitor_keeps_no_more_state_stores_than_cores(spark, setting, awkward_archive, tmp_path):
+def test_a_monitor_keeps_the_state_stores_asked_for(spark, setting, awkward_archive, tmp_path):
     setting("spark.sql.shuffle.partitions", "2000")
     arrivals = read_arrivals(spark, f"{awkward_archive}/silver_counts.parquet", SILVER)
-    FileQuality(spark, str(tmp_path)).catch_up(arrivals)
+    FileQuality(spark, str(tmp_path), state_stores=3).catch_up(arrivals)
     stores = list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))
-    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert len(stores) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
 
 
 def test_bronze_load(spark, rough_ride, awkward_archive):
     def new_job(spark, root):
-        return BronzeLoad(spark, root, lambda files: Archive(spark, awkward_archive).raw_manifests)
+        manifests = Archive(spark, awkward_archive).raw_manifests
+        return BronzeLoad(Lake(spark, root), lambda *dates: manifests)
 
     job = rough_ride(new_job, "raw_files", "load_log/{batch}")
     assert_matches_sql(job.result().drop("reason"), "stream_raw_to_bronze", awkward_archive)
-    bronze = job.bronze.read_all()
-    assert bronze.schema == BRONZE and job.bronze.dates() == ["2026-04-16", "2026-05-19"]
+    bronze = job.lake.bronze.read_all()
+    assert bronze.schema == BRONZE and job.lake.bronze.dates() == ["2026-04-16", "2026-05-19"]
     assert bronze.count() == sum(rows for (rows,) in rows_of(job.result(), "bronze_rows"))
+    extras = job.lake.extras.latest().withColumn("file_id", F.expr("bigint(file_id)"))
+    assert_matches_sql(extras, "bronze_extra_columns", awkward_archive)
 
 
 def test_silver_load(spark, rough_ride, awkward_archive):
     def new_job(spark, root):
-        return SilverLoad(spark, root, skip=Archive(spark, awkward_archive).silver.dates())
+        return SilverLoad(Lake(spark, root), skip=Archive(spark, awkward_archive).silver.dates())
 
-    job = rough_ride(new_job, "bronze_counts", "quarantine/.*/{batch}")
+    job = rough_ride(new_job, "bronze_counts", "quarantine/.*/version=2")
     summary = job.result().drop("quarantined_total")
     assert_matches_sql(summary, "stream_bronze_to_silver", awkward_archive)
-    assert (job.silver.latest().schema, job.quarantine.latest().schema) == (SILVER, QUARANTINE)
-
-
-def test_vault_load(rough_ride, awkward_archive):
-    job = rough_ride(VaultLoad, "silver_counts", "{batch}/link")
+    assert job.lake.silver.latest().schema == SILVER
+    assert job.lake.quarantine.latest().schema == QUARANTINE
+
+
+def test_gates_see_a_streams_finished_batches_and_nothing_of_an_unfinished_one(lake, interrupt):
+    job = SilverLoad(lake)
+    batches = [frame([bronze_row(ano=year, mayo=-1)], BRONZE) for year in (2024, 2025)]
+    with interrupt("quarantine/"):
+        job.write_batch(batches[0], 0)
+    assert lake.silver.dates() == lake.quarantine.dates() == []
+    job.write_batch(batches[0], 0)
+    with interrupt("quarantine/"):
+        job.write_batch(batches[1], 1)
+    assert (lake.silver.latest().count(), lake.quarantine.latest().count()) == (11, 1)
+    for _ in range(2):
+        job.write_batch(batches[1], 1)
+    lake.bronze.write(DAY, batches[0].union(batches[1]))
+    assert rows_of(gate_silver(lake, lake), "status") == [("PASS",)] * 5
+
+    write_silver(batches[0], lake, DAY)
+    job.write_batch(batches[1], 2)
+    assert lake.silver.latest().count() == 11
+
+
+def test_vault_load(rough_ride, awkward_archive, monkeypatch):
+    monkeypatch.setattr(BatchRuns, "FAN_IN", 2)
+    job = rough_ride(VaultLoad, "silver_counts", "{batch}/.*/link")
     assert_matches_sql(job.result(), "stream_vault_load", awkward_archive)
     satellite = job.table(SATELLITE)
     assert satellite.join(job.table(LINK), LINK_KEY, "anti").isEmpty()
@@ -99,6 +138,21 @@ def test_a_vault_batch_that_was_stored_but_not_acknowledged_is_not_lost(spark, t
     assert rows_of(job.result(), "row_count") == [(1,)] * 6
 
 
+def test_a_vault_batch_reads_few_runs_and_only_its_own_key_ranges(spark, tmp_path, setting):
+    setting("spark.sql.maxMetadataStringLength", "2000")
+    job = VaultLoad(spark, str(tmp_path))
+    job.runs.FAN_IN = 2
+    for batch_id in range(5):
+        job.write_batch(frame([silver_row(anio=2020 + batch_id)], SILVER), batch_id)
+    assert job.table(LINK).count() == 5
+    assert {file.split("/")[-4][-1] for file in job.table(LINK).inputFiles()} == {"3", "4"}
+
+    added = job.unseen_rows(frame([silver_row(anio=2021)], SILVER))
+    for name in (LINK, SATELLITE):
+        assert added[name].isEmpty()
+        assert f"EqualTo(key_range,{21 * 256 + 0xF3})" in plan_of(added[name])
+
+
 def test_upserts_survive_compaction_and_readers_skip_what_it_covers(spark, tmp_path):
     schema = table_type(key=LONG, release=LONG, value=LONG)
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], newest_by=["release"])
@@ -110,10 +164,13 @@ def test_upserts_survive_compaction_and_readers_skip_what_it_covers(spark, tmp_p
     assert {file.split("/")[-2][-1] for file in table.read().inputFiles()} == {"3", "4"}
 
 
-def test_bronze_can_follow_the_raw_zone(spark, lake, tmp_path):
-    job = BronzeLoad(spark, str(tmp_path / "job"), lake.raw.manifests_beside)
-    for day in ("2026-02-01", "2026-01-01"):
-        put_raw(lake, "a b.csv", csv_bytes([HEADER, *RECORDS]), day)
-        log = job.catch_up(lake.raw.arrivals())
+def test_bronze_can_follow_the_raw_zone_and_logs_each_empty_file_once(lake, setting, limit):
+    setting("spark.sql.sources.binaryFile.maxLength", "10")
+    limit("sources.raw.BLOCK_BYTES", 200)
+    release = csv_bytes([HEADER, *RECORDS])
+    for day, content in {"2026-02-01": release, "2026-03-01": b"", "2026-01-01": release}.items():
+        put_raw(lake, "a b%2A+.csv", content, day)
+        log = RawZoneLoad(lake).catch_up(lake.raw.arrivals())
     loads = rows_of(log, "status", "bronze_rows", "null_cells", "total")
-    assert loads == [("loaded", 4, 1, 242)] * 2
+    assert loads == [("bad_header", 0, 0, 0), *[("loaded", 4, 1, 242)] * 2]
+    assert rows_of(gate_bronze(lake, lake, "2026-02-01"), "status") == [("PASS",)] * 2

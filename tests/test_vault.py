@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import GateFailed, SnapshotNotFound
 from tallyhouse.schema import SILVER, Expectations
 from tallyhouse.sources.lake import Lake
+from tallyhouse.vault import queries
 from tallyhouse.vault.build import build_vault, load_vault
 from tallyhouse.vault.model import HUBS, LINK, LINK_KEY, SATELLITE
 from tallyhouse.vault.validation import check_vault, gate_vault
@@ -80,7 +81,7 @@ def test_hubs_are_stored_sorted_and_the_satellites_date_as_text(lake):
     inventory = load_vault(layer(rows, SILVER), lake)
     assert inventory.where("size_mb > 0").count() == 6
 
-    files = sorted(Path(lake.vault.path(DAY), "hub_municipio").glob("*.parquet"))
+    files = sorted(Path(lake.vault.location(DAY), "hub_municipio").glob("*.parquet"))
     stored = pq.read_table(files, partitioning=None)
     assert stored["clave_municipio"].to_pylist() == [4, 30, 100, None]
     assert rows_of(lake.vault.read(DAY)[SATELLITE], "ingestion_date") == [(DAY,)] * 4
@@ -88,10 +89,35 @@ def test_hubs_are_stored_sorted_and_the_satellites_date_as_text(lake):
 
 def test_the_gate_names_the_first_failure_and_refuses_an_unfinished_vault(lake, interrupt):
     silver = layer(ROWS, SILVER)
-    load_vault(silver, lake)
-    with pytest.raises(GateFailed, match="check 8, hub_periodo_rows"):
-        gate_vault(silver, lake, expected=Expectations(states=1))
     with interrupt(SATELLITE):
         load_vault(silver, lake)
     with pytest.raises(SnapshotNotFound):
         gate_vault(silver, lake)
+    load_vault(silver, lake)
+    with pytest.raises(GateFailed, match="check 8, hub_periodo_rows"):
+        gate_vault(silver, lake, expected=Expectations(states=1))
+
+
+@pytest.mark.parametrize(
+    "query, table, damage, check",
+    [
+        (queries.vault_row_counts, "hub_delito", None, "hub_delito_exists"),
+        (queries.vault_referential_integrity, "hub_periodo", lambda t: t.where("mes = 1"), "hub_periodo_orphans"),
+        (queries.vault_total_reconciliation, SATELLITE, lambda t: t.replace(1, 2), f"{SATELLITE}_total"),
+    ],
+)
+def test_the_named_checks_see_damage_to_a_lakes_stored_vault(
+    spark, lake, sound_vault, query, table, damage, check
+):
+    lake.silver.write(DAY, frame(ROWS, SILVER))
+    damaged = {name: rows for name, rows in sound_vault.items() if name != table}
+    if damage:
+        damaged[table] = damage(sound_vault[table])
+    for vault, verdict in [(sound_vault, "PASS"), (damaged, "FAIL")]:
+        lake.vault.write(DAY, vault)
+        assert dict(rows_of(query(spark, lake.root), "check_name", "status"))[check] == verdict
+
+
+def test_a_key_in_another_spelling_is_an_orphan(sound_vault):
+    shouting = sound_vault[SATELLITE].withColumn(LINK_KEY, F.upper(LINK_KEY))
+    assert failures(sound_vault | {SATELLITE: shouting}) == {25: 3}
