@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.forecast import forecast_year
 from tallyhouse.models.rising import predict_rises
-from tallyhouse.models.risk import commercial_risk
+from tallyhouse.models.risk import backtest, commercial_risk
 from tallyhouse.models.segments import peer_groups, risk_profiles
+from tallyhouse.schema import ANALYSIS_YEAR
 from tallyhouse.sources.lake import latest_silver, monthly_table
 
 
@@ -32,6 +33,15 @@ def predict_rising_municipalities(
     return scored.withColumnRenamed("level", f"level_{year}")
 
 
-def commercial_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def commercial_risk_score(
+    spark: SparkSession, data_dir: str, year: int = ANALYSIS_YEAR
+) -> DataFrame:
     """Score each municipality for insurance, site selection and freight."""
-    return commercial_risk(monthly_table(spark, data_dir), latest_silver(spark, data_dir))
+    return commercial_risk(monthly_table(spark, data_dir), latest_silver(spark, data_dir), year)
+
+
+def commercial_risk_backtest(
+    spark: SparkSession, data_dir: str, year: int = ANALYSIS_YEAR - 1
+) -> DataFrame:
+    """Measure how well a past year's risk scores ranked the next year, beside plain volume."""
+    return backtest(latest_silver(spark, data_dir), year)

@@ -1,8 +1,9 @@
 """A commercial risk score per municipality, for insurers, site planners and hauliers.
 
 Each use weighs the year's offences by how much they concern it. That exposure is projected one
-year ahead with the municipality's recent growth in silver, and ranked nationally. The data has no
-population figures, so scores compare volumes of offences, not rates.
+year ahead with the municipality's recent growth in silver, and ranked nationally. Scores compare
+volumes of offences, as expected losses do; ``analytics.rates`` has the rates per inhabitant.
+``backtest`` measures how well a past year's scores foretold the year after.
 """
 
 from collections.abc import Mapping
@@ -17,6 +18,7 @@ from tallyhouse.functions.text import clean_text, snake_case
 from tallyhouse.operators.distribution import percentile_tiers
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import where_known
+from tallyhouse.schema import ANALYSIS_YEAR
 from tallyhouse.sources.scratch import pin
 
 Weights = Mapping[str, Mapping[str, float]]
@@ -50,20 +52,23 @@ GROWTH_BOUNDS = (0.5, 2.0)
 
 
 def commercial_risk(
-    monthly: DataFrame, silver: DataFrame, weights: Weights = OFFENCE_WEIGHTS
+    monthly: DataFrame,
+    silver: DataFrame,
+    year: int = ANALYSIS_YEAR,
+    weights: Weights = OFFENCE_WEIGHTS,
 ) -> DataFrame:
-    """One row per municipality of the monthly table.
+    """One row per municipality that the monthly table has in ``year``. Later years play no part.
 
     Each ``USE_score`` is the percentage of municipalities with less projected exposure.
     ``risk_score`` ranks their sum in the same way, and ``tier`` is its fifth, 5 being the riskiest.
-    ``confidence`` tells how fully the municipality reported silver's last two years: silence
+    ``confidence`` tells how fully the municipality reported that year and the last: silence
     looks like safety in the monthly table, so a low score with low confidence means little.
     """
-    monthly = where_known(monthly, "cvegeo")
+    monthly = where_known(monthly.where(F.col("anio") == year), "cvegeo")
     places = pin(
         _exposures(monthly, weights)
         .join(_names(monthly), "cvegeo", "left")
-        .join(_momentum(silver), "cvegeo", "left")
+        .join(_momentum(silver, year), "cvegeo", "left")
         .fillna({"growth": 1.0, "months_reported": 0})
     )
     projected = [F.round(F.col(use) * F.col("growth"), 6).alias(use) for use in weights]
@@ -91,6 +96,31 @@ def commercial_risk(
     )
 
 
+def backtest(silver: DataFrame, year: int, weights: Weights = OFFENCE_WEIGHTS) -> DataFrame:
+    """Score ``year`` from silver alone, and hold each use's score against the following year.
+
+    ``score_correlation`` is its rank correlation with that year's offences as the use weighs them.
+    ``volume_correlation`` is what ranking by all offences of ``year`` would have achieved.
+    """
+    counts = reported(silver, "clave_municipio_str")
+    counts = counts.withColumnsRenamed({"clave_municipio_str": "cvegeo", "cantidad": MEASURE})
+    outcomes = _exposures(counts.where(F.col("anio") == year + 1), weights).drop("offences")
+    kinds = {"score": "{}_score", "volume": "double(offences)", "outcome": "round({}, 6)"}
+    series = [f"'{use}', '{kind}', {value.format(use)}" for use in weights for kind, value in kinds.items()]
+    both = commercial_risk(counts, silver, year, weights).join(outcomes, "cvegeo")
+    values = both.selectExpr("cvegeo", f"stack({len(series)}, {', '.join(series)}) AS (use, kind, value)")
+    ranked = percentile_tiers(values, "value", ["use", "kind"])
+    ranks = ranked.groupBy("use", "cvegeo").pivot("kind", list(kinds)).max("percentile")
+
+    def correlation(kind: str) -> Column:
+        spread = F.stddev_pop(kind) * F.stddev_pop("outcome")
+        return F.try_divide(F.covar_pop(kind, "outcome"), spread).alias(f"{kind}_correlation")
+
+    return ranks.groupBy("use").agg(
+        F.count("*").alias("municipalities"), correlation("score"), correlation("volume")
+    )
+
+
 def _exposures(monthly: DataFrame, weights: Weights) -> DataFrame:
     def weight(patterns: Mapping[str, float]) -> Column:
         matches = (F.when(F.col("words").rlike(text), value) for text, value in patterns.items())
@@ -120,12 +150,11 @@ def _names(monthly: DataFrame) -> DataFrame:
     return spellings.groupBy("cvegeo").agg(*(clean_text(commonest[n]).alias(n) for n in names))
 
 
-def _momentum(silver: DataFrame) -> DataFrame:
-    """The ``growth`` of the monthly level from silver's last year but one to its last."""
-    rows = reported(silver, "clave_municipio_str")
-    last = rows.agg(F.max("anio")).first()[0] or 0
+def _momentum(silver: DataFrame, last: int) -> DataFrame:
+    """The ``growth`` of the monthly level from the year before ``last`` to that year."""
     years = (
-        rows.where(F.col("anio") >= last - 1)
+        reported(silver, "clave_municipio_str")
+        .where(F.col("anio").between(last - 1, last))
         .groupBy(F.col("clave_municipio_str").alias("cvegeo"), "anio")
         .agg(F.sum("cantidad").alias("total"), distinct_months().alias("months"))
     )

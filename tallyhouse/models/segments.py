@@ -3,23 +3,21 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.municipalities import positive_totals
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.neighbours import nearest_by_cosine
-from tallyhouse.operators.ranking import top_groups
+from tallyhouse.operators.running import running_totals
+from tallyhouse.schema import table_type
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.scratch import pin
 
 # k-means can settle badly, so the best of several seeded starts is kept.
 STARTS = 4
 
-# The clusters are drawn in the space of this many of the weightiest spellings of legal interests.
-CLUSTERING_AXES = 256
-
 
 def peer_groups(monthly: DataFrame, peers: int = 5, tolerance: float = 0.01) -> DataFrame:
     """Each municipality's peers by the cosine of their totals per offence type.
@@ -52,18 +50,33 @@ def _shares(profiles: DataFrame) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    axes = top_groups(_shares(profiles), ["interest"], "share", CLUSTERING_AXES).collect()
-    if not axes:
+    """Add each profile's ``cluster``. No more different profiles than clusters need no fit."""
+    entries = F.xxhash64(F.sort_array(F.map_entries("shares")))
+    different = sorted(row[0] for row in profiles.select(entries).distinct().head(clusters + 1))
+    if clusters == 1 or not different:
         return profiles.withColumn("cluster", F.lit(0))
-    names = F.lit(sorted(axis.interest for axis in axes))
-    point = F.transform(names, lambda name: F.zeroifnull(F.try_element_at("shares", name)))
-    points = profiles.withColumn("features", array_to_vector(point))
+    if len(different) <= clusters:
+        place = F.array_position(F.lit(different).cast("array<bigint>"), entries) - 1
+        return profiles.withColumn("cluster", place.cast("int"))
+    points = pin(profiles.join(_sparse_points(profiles), "cvegeo").sortWithinPartitions("cvegeo"))
     starts = (KMeans(k=clusters, seed=seed, maxIter=100) for seed in range(STARTS))
     models = in_parallel(profiles.sparkSession, (partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
     return best.setPredictionCol("cluster").transform(points).drop("features")
 
 
+def _sparse_points(profiles: DataFrame) -> DataFrame:
+    """Each profile as ``features``, with an axis for every spelling of a legal interest."""
+    shares = _shares(profiles)
+    axes = running_totals(shares.select("interest").distinct(), {"axis": F.lit(1)}, ["interest"])
+    entries = "sort_array(collect_list(named_struct('axis', axis - 1, 'share', share)))"
+    layout = f"'type', 0, 'size', max(axis_overall), 'indices', {entries}.axis, 'values', {entries}.share"
+    # SQL has no constructor for sparse vectors, but the JSON reader takes their stored layout.
+    text = F.expr(f"to_json(named_struct('vector', named_struct({layout})))")
+    vector = F.from_json(text, table_type(vector=VectorUDT()))["vector"]
+    return lookup(shares, axes, ["interest"]).groupBy("cvegeo").agg(vector.alias("features"))
+
+
 def _with_distance(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("cluster").count()
     centres = pin(

@@ -11,7 +11,7 @@ from tallyhouse.models.rising import predict_rises
 from tallyhouse.models.risk import commercial_risk
 from tallyhouse.models.segments import risk_profiles
 from tallyhouse.schema import MONTHLY, SILVER
-from tallyhouse.sources.lake import latest_silver
+from tallyhouse.sources.lake import latest_silver, monthly_table
 from tests.compare import run_sql
 from tests.samples import frame, monthly_row, rows_of, silver_series
 
@@ -62,6 +62,30 @@ class TestClusters:
         a, b, c = rows_of(risk_profiles(frame(rows, MONTHLY)), "cvegeo", "cluster", "distance")
         assert a[1] == b[1] != c[1] and a[2] == b[2] == c[2] == 0
 
+    @pytest.mark.parametrize("kinds", [1, 3, 7])
+    def test_few_profiles_over_many_spellings(self, kinds):
+        rows = [
+            monthly_row(cvegeo=f"{kind}{copy}", bien_juridico=f"b{value}", incidencia=copy)
+            for kind in range(kinds)
+            for copy in (1, 2, 3, 4)
+            for value in range(kind, 30, kinds)
+        ]
+        found = rows_of(risk_profiles(frame(rows, MONTHLY)), "cvegeo", "cluster")
+        assert len(found) == 4 * kinds
+        assert len({(code[0], cluster) for code, cluster in found}) == kinds
+        assert {cluster for _, cluster in found} == set(range(min(kinds, 6)))
+
+    def test_groups_that_differ_only_in_their_lightest_spellings_are_told_apart(self):
+        rows = [
+            monthly_row(cvegeo=f"{group}{member}", bien_juridico=name, incidencia=count)
+            for group in range(6)
+            for member in range(3)
+            for name, count in [*((f"b{n}", 900) for n in range(256)), (f"own{group}", 800 + member)]
+        ]
+        found = rows_of(risk_profiles(frame(rows, MONTHLY)), "cvegeo", "cluster")
+        assert len({(code[0], cluster) for code, cluster in found}) == 6
+        assert len({cluster for _, cluster in found}) == 6
+
 
 class TestForecast:
     def test_every_series_of_the_last_year_gets_twelve_months(self, spark, archive):
@@ -156,3 +180,14 @@ class TestCommercialRisk:
         assert found.offences.sort_index().equals(expected)
         assert found.filter(like="_score").stack(future_stack=True).between(0, 100).all()
         assert set(found.tier) == {1, 2, 3, 4, 5}
+
+    def test_a_stray_year_changes_nothing(self, spark, sample_archive):
+        monthly, silver = monthly_table(spark, sample_archive), latest_silver(spark, sample_archive)
+        strays = frame([monthly_row(anio=2052)], MONTHLY), frame(silver_series([9], 2052), SILVER)
+        upset = commercial_risk(monthly.union(strays[0]), silver.union(strays[1]))
+        assert rows_of(upset) == rows_of(commercial_risk(monthly, silver))
+
+    def test_each_score_ranks_the_held_out_year_better_than_volume_does(self, spark, data_root):
+        results = queries.commercial_risk_backtest(spark, str(data_root / "sf0.1")).collect()
+        assert len(results) == 3 and all(row.municipalities > 1000 for row in results)
+        assert all(row.score_correlation > max(0.9, row.volume_correlation) for row in results)
