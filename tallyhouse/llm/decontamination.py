@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.llm.batches import as_lists, as_struct, offsets_of, owners, ranges, text_slices
-from tallyhouse.llm.storage import TaskFolder, task_folder
 from tallyhouse.llm.words import ALPHANUMERIC, Words, split_words
 from tallyhouse.llm.wu_manber import Matcher
+from tallyhouse.sources.files import task_folder
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.task_files import TaskFolder
 
 WINDOW_WORDS = 10
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import as_lists, text_slices
-from tallyhouse.llm.storage import stored, task_folder
 from tallyhouse.llm.tokens import Encoder, share_tokenizer
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, task_folder
+from tallyhouse.sources.scratch import stored
 
 BLOCK_TOKENS = 1 << 22
 BLOCKS_PER_TASK = 8

@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import SLICE_BYTES, text_slices
-from tallyhouse.llm.storage import TaskFolder, stored, task_folder
 from tallyhouse.llm.warc_records import Page, info_member, page_member, read_pages
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import running_totals
 from tallyhouse.session import utc_clock
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, task_folder
+from tallyhouse.sources.scratch import stored
+from tallyhouse.sources.task_files import TaskFolder
 
 MANIFEST_FOLDER = "manifest"
 MANIFEST = "file string, shard int, records long, bytes long, sha256 string"
