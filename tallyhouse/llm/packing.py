@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.llm.batches import as_binaries, ranges, text_slices
+from tallyhouse.llm.batches import as_binaries, ranges
 from tallyhouse.llm.bins import Slots, pack_histogram, slots_of
 from tallyhouse.llm.tokens import Encoder, share_tokenizer
 from tallyhouse.operators.joins import lookup
@@ -43,9 +43,7 @@ def cut_documents(
     shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared, special_strings=True)
-        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-            ids, offsets = encoder.encode(part["text"])
+        for part, (ids, offsets) in Encoder(shared, special_strings=True).encode_batches(batches):
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-sizes // capacity)
             document, piece = np.repeat(np.arange(len(part)), counts), ranges(0, counts)

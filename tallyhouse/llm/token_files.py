@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import as_lists, text_slices
+from tallyhouse.llm.batches import as_lists
 from tallyhouse.llm.tokens import Encoder, share_tokenizer
 from tallyhouse.sources.files import Folder, task_folder
 from tallyhouse.sources.scratch import stored
@@ -40,14 +40,12 @@ def write_token_files(
     shared, target = share_tokenizer(spark, tokenizer), task_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+        parts = Encoder(shared).encode_batches(batches)
         if (first := next(parts, None)) is None:
             return
         name, written = f"tokens-{TaskContext.get().partitionId():06d}.bin", 0
-        encoder = Encoder(shared)
         with target.create(name) as file:
-            for part in chain([first], parts):
-                ids, offsets = encoder.encode(part["text"])
+            for part, (ids, offsets) in chain([first], parts):
                 if (ids == separator).any():
                     raise ValueError(f"Id {separator} occurs in a text and cannot separate texts.")
                 file.write(np.insert(ids, offsets[1:], separator).astype(dtype))
@@ -120,7 +118,8 @@ def _scan_blocks(
     files = listing.selectExpr(
         "substring_index(path, '/', -1) AS file", f"length div {dtype.itemsize} AS size"
     ).where("size > 0")
-    blocks = files.selectExpr("*", f"explode(sequence(0L, size - 1, {tokens}L)) AS first").selectExpr(
+    firsts = f"explode(sequence(0L, size - 1, {tokens}L)) AS first"
+    blocks = files.selectExpr("*", firsts).selectExpr(
         "file", "first", f"least(first + {tokens}, size) AS stop", "stop = size AS is_last"
     )
 

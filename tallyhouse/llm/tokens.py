@@ -1,22 +1,28 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Iterable, Iterator
 from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.batches import as_binaries, offsets_of, ranges, utf8_bytes
+from tallyhouse.llm.batches import as_binaries, offsets_of, ranges, text_slices, utf8_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-CACHE_BYTES = 96 << 20
-CACHE_ENTRY_BYTES = 130
-WORDS_PER_CALL = 128
+CACHE_BYTES = 6 << 20
+SLICES_TOGETHER = 8
+WORDS_PER_RUN = 128
+SPACE = ord(" ")
+
+# The ids of several texts, and each text's offset among them.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
@@ -38,8 +44,8 @@ class Encoder:
     """One task's tokenizer, which gives the library's ids but encodes each distinct word once.
 
     A byte-level tokenizer always starts a new token at a space that is followed by a visible
-    character. Texts are cut there, and the words' ids are kept in a cache of bounded size. With any
-    other tokenizer a text is encoded whole.
+    character. Texts are cut there, and the ids of the first ``CACHE_BYTES`` of distinct words,
+    which include the frequent ones, are kept. With any other tokenizer a text is encoded whole.
 
     The string of a special token in a text is ordinary text, unless ``special_strings`` is set.
     """
@@ -50,53 +56,69 @@ class Encoder:
         self._tokenizer, self._widths = shared.value
         self._tokenizer.encode_special_tokens = not special_strings
         self._opens_word = _word_openers(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts, which must be valid UTF-8, and each text's offset among them."""
+        return next(self._encode_together([texts]))
+
+    def encode_batches(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, Encoded]]:
+        """Cut batches into slices, and give each with what ``encode`` makes of its ``text``."""
+        slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+        for parts in batched(slices, SLICES_TOGETHER):
+            yield from zip(parts, self._encode_together([part["text"] for part in parts]))
+
+    def _encode_together(self, slices: list[pa.Array]) -> Iterator[Encoded]:
+        words, first_words = zip(*map(self._split, slices))
+        coded = pa.concat_arrays([self._words, *words]).dictionary_encode()
+        new_ids, new_offsets = self._tokenize(coded.dictionary[len(self._words) :])
+        ids = np.concatenate([self._ids, new_ids])
+        offsets = np.concatenate([self._offsets[:-1], len(self._ids) + new_offsets])
+        starts = len(self._words) + offsets_of(list(map(len, words)))
+        self._remember(coded.dictionary, ids, offsets)
+        for (start, stop), firsts in zip(pairwise(starts), first_words):
+            codes = coded.indices[start:stop].to_numpy()
+            own = offsets.take(codes)
+            counts = offsets[1:].take(codes) - own
+            yield ids.take(ranges(own, counts)), offsets_of(counts)[firsts]
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         raw, bounds = utf8_bytes(texts)
         data = np.frombuffer(raw, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        spaces = np.flatnonzero(data[:-1] == SPACE)
         is_cut[spaces[self._opens_word[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
         cuts = np.flatnonzero(is_cut)
-
-        words = as_binaries(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        codes = words.indices.to_numpy()
-        counts = sizes[codes]
-        ids = np.frombuffer(b"".join(encoded), "<u4")[ranges(offsets_of(sizes)[codes], counts)]
-        return ids, offsets_of(counts)[np.searchsorted(cuts, bounds)]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        joinable = []
-        for word in words:
-            if word in self._known:
-                continue
-            if len(word) > 1 and word[0] == ord(" ") and self._opens_word[word[1]]:
-                joinable.append(word)
-            else:
-                self._learn((word,))
-        for group in batched(joinable, WORDS_PER_CALL):
-            self._learn(group)
-        return list(map(self._known.get, words))
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        """Encode words as one text, and tell their ids apart by the bytes that they cover."""
-        text = b"".join(words)
+        return as_binaries(data, cuts), np.searchsorted(cuts, bounds)
+
+    def _tokenize(self, words: pa.Array) -> Encoded:
+        """Encode runs of words as one text each, and tell their ids apart by the bytes covered."""
+        raw, starts = utf8_bytes(words)
+        data = np.frombuffer(raw + b"\0\0", np.uint8)
+        joinable = (data[starts] == SPACE) & self._opens_word[data[starts + 1]]
+        joinable[:-1] &= np.diff(starts) > 1
+        joinable[::WORDS_PER_RUN] = False
+        (breaks,) = np.nonzero(~joinable)
+        runs = [self._ids_of(raw[start:stop]) for start, stop in pairwise(starts[breaks].tolist())]
+        ids = np.concatenate([self._ids[:0], *runs])
+        offsets = np.searchsorted(offsets_of(self._widths[ids]), starts)
+        offsets[breaks] = offsets_of(list(map(len, runs)))
+        return ids, offsets
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4")
-        starts = offsets_of(np.fromiter(map(len, words), np.int64))[:-1]
-        firsts = np.searchsorted(offsets_of(self._widths[ids]), starts)
-        packed = ids.tobytes()
-        cuts = pairwise([*(4 * firsts).tolist(), len(packed)])
-        self._known.update(zip(words, (packed[start:stop] for start, stop in cuts)))
-        self._known_bytes += len(text) + len(packed) + CACHE_ENTRY_BYTES * len(words)
+        return np.array(encoding.ids, "<u4")
+
+    def _remember(self, words: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> None:
+        kept = np.searchsorted(np.cumsum(pc.binary_length(words)), CACHE_BYTES)
+        self._words, self._offsets = words[:kept], offsets[: kept + 1]
+        self._ids = ids[: offsets[kept]]
+        # Python workers outlive their tasks, and Arrow would hold on to the freed hash table.
+        pa.default_memory_pool().release_unused()
 
 
 def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
