@@ -24,9 +24,6 @@ from tallyhouse.sources.scratch import stored
 
 CAPACITY = 1024
 
-# Pieces of one length are ranked in blocks of about this many.
-BLOCK_PIECES = 2000
-
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 
 
@@ -105,8 +102,11 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _rank_within_length(pieces: DataFrame, histogram: dict[int, int], capacity: int) -> DataFrame:
-    """Number the pieces of each length from 0. A frequent length is split into many blocks."""
-    ways = (math.ceil(histogram.get(length, 1) / BLOCK_PIECES) for length in range(capacity + 1))
+    """Number the pieces of each length from 0.
+
+    Of n such pieces, a task ranks blocks of about the root of n, and one adds up as many sizes.
+    """
+    ways = (math.isqrt(histogram.get(length, 1)) for length in range(capacity + 1))
     listed = F.expr(f"array({', '.join(f'{n}L' for n in ways)})")
     whole = F.struct(*map(quoted, pieces.columns)).alias("piece")
     rows = pieces.select(whole, F.col("length").cast("long").alias("length"))

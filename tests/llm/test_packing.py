@@ -42,14 +42,14 @@ def gapless_loads(placed) -> list[int]:
 
 @given(st.lists(st.integers(1, 30), max_size=80), st.integers(30, 33))
 def test_the_histogram_packs_like_its_items(lengths, capacity):
-    packing = [bins for bins in pack_histogram(Counter(lengths), capacity) for _ in range(bins.count)]
+    kinds = pack_histogram(Counter(lengths), capacity)
+    packing = [bins for bins in kinds for _ in range(bins.count)]
     held = [[length for length, times in bins.contents for _ in range(times)] for bins in packing]
     assert sorted(sum(held, [])) == sorted(lengths)
     assert sorted(map(sum, held)) == loads_item_by_item(lengths, capacity)
 
 
-def test_places_do_not_depend_on_partitions_even_with_a_hot_length(limit):
-    limit("llm.packing.BLOCK_PIECES", 50)
+def test_places_do_not_depend_on_partitions_even_with_a_hot_length():
     dice = random.Random(0)
     lengths = [dice.choice([7, dice.randint(1, 64), dice.randint(1, 30)]) for _ in range(1500)]
     pieces = with_clashes(frame(list(enumerate(lengths)), "doc_id long, length long"))
