@@ -21,11 +21,12 @@ from tallyhouse.llm.warc_records import Page, info_member, page_member, read_pag
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import running_totals
 from tallyhouse.session import utc_clock
-from tallyhouse.sources.files import Folder, task_folder
+from tallyhouse.sources.files import task_folder
+from tallyhouse.sources.lake import UNDATED
 from tallyhouse.sources.scratch import stored
+from tallyhouse.sources.snapshots import VersionedFolders, new_version
 from tallyhouse.sources.task_files import TaskFolder
 
-MANIFEST_FOLDER = "manifest"
 MANIFEST = "file string, shard int, records long, bytes long, sha256 string"
 RECORDS = {
     "page_id": ("long", pa.int64()),
@@ -68,7 +69,8 @@ def write_archive(
     an interrupted one is completed by writing it again.
     """
     spark = pages.sparkSession
-    if _is_committed(spark, folder):
+    manifests = _manifests(spark, folder)
+    if manifests.dates():
         raise FileExistsError(f"{folder} already holds an archive.")
     date = f"{utc_clock(captured_at):%Y-%m-%dT%H:%M:%SZ}"
     records = pages.selectExpr(
@@ -89,17 +91,15 @@ def write_archive(
                 yield pa.RecordBatch.from_pylist([entry])
 
     files = members.sortWithinPartitions("shard", "key", "member").mapInArrow(write, MANIFEST)
-    # Listing a file twice is harmless, so an interrupted manifest need not be removed.
-    stored(files).write.json(f"{folder}/{MANIFEST_FOLDER}", mode="append")
-    Folder(spark, f"{folder}/{MANIFEST_FOLDER}").put("_COMMITTED", "")
+    with new_version([manifests], UNDATED) as (path,):
+        files.write.json(path)
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file``, ``shard``, ``records``, ``bytes`` and ``sha256`` of a finished archive."""
-    if not _is_committed(spark, folder):
-        raise FileNotFoundError(f"{folder} holds no finished archive.")
-    return spark.read.schema(MANIFEST).json(f"{folder}/{MANIFEST_FOLDER}").distinct()
+    manifests = _manifests(spark, folder)
+    return spark.read.schema(MANIFEST).json(manifests.complete_paths(manifests.resolve()))
 
 
 def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -129,8 +129,8 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     return spread.mapInArrow(read, ", ".join(f"{name} {sql}" for name, (sql, _) in columns.items()))
 
 
-def _is_committed(spark: SparkSession, folder: str) -> bool:
-    return Folder(spark, f"{folder}/{MANIFEST_FOLDER}/_COMMITTED").exists()
+def _manifests(spark: SparkSession, folder: str) -> VersionedFolders:
+    return VersionedFolders(spark, folder, label="manifest")
 
 
 def _sort_key() -> Column:

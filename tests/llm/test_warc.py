@@ -116,7 +116,8 @@ def test_an_interrupted_archive_is_invisible_and_is_completed_to_the_same_bytes(
     with pytest.raises(FileExistsError):
         write_archive(shuffled, str(tmp_path), CLOCK, **SMALL_FILES)
 
-    (tmp_path / "manifest" / "_COMMITTED").unlink()
+    (commit,) = tmp_path.glob("_status/[0-9]*")
+    commit.unlink()
     with pytest.raises(FileNotFoundError):
         read_archive(spark, str(tmp_path))
     write_archive(shuffled, str(tmp_path), CLOCK, **SMALL_FILES)
