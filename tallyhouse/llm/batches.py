@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Vectorised work on text takes some twenty times the text's size in temporary arrays.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each run starts if runs of these lengths follow one another, and where the last ends."""
+    """Where each of consecutive runs of these lengths starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 

@@ -84,7 +84,8 @@ class Assembler:
             yield control(self.template.begin)
         for turn in turns:
             trained = turn["role"] in self.template.trained
-            opening, *naming, closing = self.template.roles.get(turn["role"], self.template.other_role)
+            markup = self.template.roles.get(turn["role"], self.template.other_role)
+            opening, *naming, closing = markup
             yield control(opening)
             if naming:
                 yield self.escaping.escape(turn["role"]), CONTENT, False
@@ -106,7 +107,8 @@ class Assembler:
             if control == self.template.other_role[0]:
                 role = self.escaping.restore(written)
             elif role is not None or control in self.role_opened_by:
-                turns.append((self.role_opened_by.get(control, role), self.escaping.restore(written)))
+                speaker = self.role_opened_by.get(control, role)
+                turns.append((speaker, self.escaping.restore(written)))
                 role = None
         return turns, "".join(trained), chars
 
@@ -123,7 +125,7 @@ def format_chats(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per conversation.
 
-    Gives its ``n_turns``, its marked-up and escaped ``text``, the ``token_ids`` and a ``loss_mask``.
+    Gives its ``n_turns``, its marked-up and escaped ``text``, ``token_ids`` and a ``loss_mask``.
     A conversation above ``part_bytes`` is not ``is_whole``: it comes in several rows, cut between
     turns, which give the whole when joined in the order of ``part``.
 

@@ -30,11 +30,13 @@ WINDOW_WORDS = 10
 # Benchmark text per search table, which takes about twenty times as much memory.
 TABLE_TEXT_BYTES = 4 << 20
 
-FINDINGS = "n_words long, n_hit long, spans array<struct<start long, stop long>>, items array<string>"
+FINDINGS = (
+    "n_words long, n_hit long, spans array<struct<start long, stop long>>, items array<string>"
+)
 
 
 class Windows(NamedTuple):
-    """The distinct windows of one length; ``items[offsets[i]:offsets[i + 1]]`` have window ``i``."""
+    """Distinct windows of one length; ``items[offsets[i]:offsets[i + 1]]`` have window ``i``."""
 
     matcher: Matcher
     items: np.ndarray
@@ -79,7 +81,8 @@ class Findings:
                 whole = starts + matcher.length <= bounds[documents + 1]
                 for step in range(matcher.length):
                     self.hit[starts[whole] + step] = True
-                for document, found in set(zip(documents[whole].tolist(), patterns[whole].tolist())):
+                occurring = set(zip(documents[whole].tolist(), patterns[whole].tolist()))
+                for document, found in occurring:
                     having = items[offsets[found] : offsets[found + 1]].tolist()
                     self.items[document].update(table.names[item] for item in having)
 
@@ -133,7 +136,8 @@ def _findings(text: Column, benchmark: DataFrame, window_words: int) -> Column:
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         loaded, table = None, None
         for texts in batches:
-            parts = [Findings(split_words(texts[rows], ALPHANUMERIC)) for rows in text_slices(texts)]
+            slices = (texts[rows] for rows in text_slices(texts))
+            parts = [Findings(split_words(part, ALPHANUMERIC)) for part in slices]
             for name in sorted(names, key=lambda other: other != loaded):
                 if name != loaded:
                     with folder.open(name) as file:
@@ -153,7 +157,8 @@ def _compile(benchmark: DataFrame, window_words: int) -> tuple[TaskFolder, list[
     spark = benchmark.sparkSession
     folder = task_folder(spark, scratch_folder(spark))
     items = benchmark.selectExpr("STRING(item_id) AS item_id", "STRING(text) AS text")
-    tables = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / TABLE_TEXT_BYTES)
+    (size,) = items.agg(F.sum(F.octet_length("text"))).first()
+    tables = F.lit(math.ceil((size or 1) / TABLE_TEXT_BYTES))
 
     def store(share: pa.Table) -> pa.Table:
         name = f"table-{share['table'][0].as_py()}"
@@ -161,6 +166,6 @@ def _compile(benchmark: DataFrame, window_words: int) -> tuple[TaskFolder, list[
             file.write(cloudpickle.dumps(SearchTable(share, window_words)))
         return pa.table({"name": [name]})
 
-    dealt = items.distinct().withColumn("table", F.pmod(F.xxhash64("item_id", "text"), F.lit(tables)))
+    dealt = items.distinct().withColumn("table", F.pmod(F.xxhash64("item_id", "text"), tables))
     files = dealt.groupBy("table").applyInArrow(store, "name string")
     return folder, [row.name for row in files.collect()]

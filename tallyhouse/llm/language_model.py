@@ -38,7 +38,7 @@ class LanguageModel(NamedTuple):
     log_chances: np.ndarray
 
     def likelihoods(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's ``n_letters`` in bytes, and its ``likelihood`` by language, scaled to sum 1."""
+        """Each text's ``n_letters`` in bytes, and its ``likelihood`` by language, as shares."""
         slots, offsets = trigram_slots(texts)
         counts = np.diff(offsets)
         scores = np.zeros((len(texts), len(self.languages)))

@@ -107,7 +107,7 @@ class SizeClass:
     def retrieve(self, window: np.ndarray) -> set[int]:
         """The numbers of the templates that share a band with a window."""
         keys = self._band_keys(window)
-        firsts, lasts = np.searchsorted(self._keys, keys), np.searchsorted(self._keys, keys, "right")
+        firsts, lasts = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
         found = zip(firsts[firsts < lasts], lasts[firsts < lasts])
         return {number for first, last in found for number in self._holders[first:last].tolist()}
 
@@ -182,7 +182,8 @@ def scan_licenses(
     null or empty text has no licences and null terms. Every row stays, repeated or not, with its
     other columns; those with the two new names are replaced. Nothing is shuffled.
     """
-    index = LicenseIndex(standard_templates() if templates is None else templates, percent, miss_chance)
+    templates = standard_templates() if templates is None else templates
+    index = LicenseIndex(templates, percent, miss_chance)
     fields = ", ".join(f"{name} {sql}" for name, (sql, _) in MATCH.items())
     found = per_text(index.scan, f"array<struct<{fields}>>", F.col(quoted(text)))
     by_strictness = F.array(*map(F.lit, reversed(TERMS)))
@@ -206,5 +207,6 @@ def _unrivalled(found: list[tuple[Wording, Match]]) -> list[dict]:
         overlaps = (min(match.stop, m["stop"]) - max(match.start, m["start"]) for m in listed)
         if 2 * max(overlaps, default=0) <= match.stop - match.start:
             containment = match.shared / len(wording.shingles)
-            listed.append(wording.template._asdict() | match._asdict() | {"containment": containment})
+            described = wording.template._asdict() | match._asdict()
+            listed.append(described | {"containment": containment})
     return sorted(listed, key=lambda m: (m["start"], m["stop"]))

@@ -26,7 +26,7 @@ BLANKS = " \t\n\v\f\r"
 
 
 def line_occurrences(docs: DataFrame, text: str = "text", site: str = "source") -> DataFrame:
-    """Each line that is not blank: its ``text_key``, ``line_no``, ``line_hash`` and ``site_hash``."""
+    """The ``text_key``, ``line_no``, ``line_hash`` and ``site_hash`` of each non-blank line."""
     body, origin = F.col(quoted(text)).cast("string"), F.col(quoted(site))
     texts = docs.select(
         _text_key(body).alias("text_key"),
@@ -40,14 +40,15 @@ def line_occurrences(docs: DataFrame, text: str = "text", site: str = "source")
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Each ``line_hash`` of at least ``min_sites`` sites, its ``sites``, and if that is ``exact``."""
+    """Each ``line_hash`` on ``min_sites`` or more ``sites``, and if that number is ``exact``."""
     margin = 1 + CERTAIN_ERRORS * STANDARD_ERROR * min_sites
     sketches = occurrences.groupBy("line_hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site_hash", SKETCH_BITS)).alias("sites")
     )
     likely = stored(sketches.where(F.col("sites") >= min_sites - margin))
     certain = F.col("sites") > min_sites + margin
-    in_doubt = lookup(occurrences, likely.where(~certain).select("line_hash"), ["line_hash"], "semi")
+    near = likely.where(~certain).select("line_hash")
+    in_doubt = lookup(occurrences, near, ["line_hash"], "semi")
     counted = in_doubt.groupBy("line_hash").agg(F.count_distinct("site_hash").alias("sites"))
     confirmed = counted.where(F.col("sites") >= min_sites).withColumn("exact", F.lit(True))
     return likely.where(certain).withColumn("exact", F.lit(False)).unionByName(confirmed)

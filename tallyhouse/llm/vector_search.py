@@ -162,7 +162,9 @@ def _survivors(
     return np.nonzero(upper >= to_beat[:, None])
 
 
-def _cosines(queries: Block, candidates: Block, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _cosines(
+    queries: Block, candidates: Block, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     """Each pair is summed on its own, so that equal vectors tie wherever they lie."""
     dots, step = np.empty(len(rows)), max(1, RESCORED_VALUES // queries.vectors.shape[1])
     for start in range(0, len(rows), step):

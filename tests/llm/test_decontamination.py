@@ -42,7 +42,7 @@ def test_the_matcher_finds_every_occurrence(length, alphabet, size, seed):
     source = dice.integers(1, alphabet, size + length, np.uint32)
     windows = np.lib.stride_tricks.sliding_window_view(source, length)
     patterns, words = np.unique(dice.choice(windows, 20), axis=0), source[:size]
-    found = [pair for starts, which in Matcher(patterns).search(words) for pair in zip(starts, which)]
+    found = [pair for instalment in Matcher(patterns).search(words) for pair in zip(*instalment)]
     numbers = {tuple(pattern): number for number, pattern in enumerate(patterns)}
     stretches = (tuple(words[at : at + length]) for at in range(size))
     assert sorted(found) == [(at, numbers[s]) for at, s in enumerate(stretches) if s in numbers]
@@ -61,7 +61,7 @@ def test_several_search_tables_give_the_result_of_brute_force(limit):
     dice = random.Random(0)
 
     def text(words: int) -> str:
-        return "".join(dice.choice(["a ", "A,", "b\n", "é-", "É ", "c_", "1. "]) for _ in range(words))
+        return "".join(dice.choices(["a ", "A,", "b\n", "é-", "É ", "c_", "1. "], k=words))
 
     items = [(number % 25, text(dice.choice([0, 3, 4, 5, 9]))) for number in range(30)]
     texts = [text(dice.randint(0, 60)) for _ in range(200)]
@@ -73,7 +73,8 @@ def test_odd_documents_and_items():
     item, words = prose(12, 1), prose(12, 1).split()
     items = [(10, item), (9, item), (9, item), (None, "Secret"), (3, None), (4, " ... ")]
     halves, nine = [" ".join(words[:6]), " ".join(words[6:])], " ".join(words[:9])
-    texts = [None, "", *halves, nine, "a SECRET!", f"{prose(300_000, 2)} {item.upper()}", item, item]
+    far_in = f"{prose(300_000, 2)} {item.upper()}"
+    texts = [None, "", *halves, nine, "a SECRET!", far_in, item, item]
     docs = with_clashes(documents(texts, [None, *range(7), 6])).coalesce(1)
     found = findings(docs, items)
     assert found == [by_brute_force(text, items, 10) for text in texts]

@@ -79,7 +79,8 @@ def test_the_posterior_is_that_of_the_smoothed_votes_of_all_others(model):
 
 
 def test_odd_rows_are_kept_or_rejected_with_their_columns(model):
-    texts = [None, "", "12 + 34", "это совсем другой язык", prose(300_000, 3), FRENCH, FRENCH, GERMAN]
+    rejected = [None, "", "12 + 34", "это совсем другой язык"]
+    texts = [*rejected, prose(300_000, 3), FRENCH, FRENCH, GERMAN]
     docs = with_clashes(documents(texts, [0, 1, 2, 3, 3, 5, 5, None], [None, *"abcdeef"]))
     kept = keep_languages(docs, model, address="source")
     assert kept.columns == docs.columns

@@ -66,7 +66,8 @@ def test_every_wording_is_told_from_its_relatives(index):
 def test_odd_rows_all_stay_with_their_columns():
     far_in = f"{prose(300_000, 0)} {MIT_GRANT} {prose(5, 1)} All rights reserved."
     texts = [None, "", "all rights", "reserved", far_in, *["Licensed under CC BY-NC 4.0."] * 2]
-    docs = with_clashes(documents(texts, [0, 1, 2, 3, None, 5, 5])).withColumnRenamed("n", "licenses")
+    docs = with_clashes(documents(texts, [0, 1, 2, 3, None, 5, 5]))
+    docs = docs.withColumnRenamed("n", "licenses")
     scanned = scan_licenses(docs)
     assert rows_of(scanned, "doc_id", "licenses.license", "license_terms") == [
         (None, ["MIT", "All-Rights-Reserved"], "proprietary"),

@@ -38,7 +38,7 @@ def test_coordinates_are_minima_under_circular_shifts_of_one_permutation():
 @pytest.mark.parametrize("size", [10, 3000])
 def test_bands_of_sets_at_the_threshold_agree_as_often_as_independent_ones_would(size):
     hasher, unions = CirculantMinHash(5 * Similarity().bands), random_hashes((400, size), size)
-    left, right = (hasher.signatures(part) for part in (unions[:, size // 10 :], unions[:, : -size // 10]))
+    left, right = map(hasher.signatures, (unions[:, size // 10 :], unions[:, : -size // 10]))
     agreeing = (band_keys(left, 5) == band_keys(right, 5)).sum(axis=1)
     assert (left == right).mean() == pytest.approx(0.8, abs=0.01)
     assert agreeing.min() > 0

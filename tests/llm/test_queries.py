@@ -15,7 +15,8 @@ from tests.samples import rows_of
 
 
 def table(folder: str, name: str, *columns: str) -> list[tuple]:
-    return sorted(zip(*pq.read_table(f"{folder}/{name}.parquet").select(columns).to_pydict().values()))
+    values = pq.read_table(f"{folder}/{name}.parquet").select(columns).to_pydict()
+    return sorted(zip(*values.values()))
 
 
 @pytest.mark.parametrize(
@@ -27,7 +28,7 @@ def test_query_matches_its_sql(spark, sample_archive, name):
             connection.execute(f"CREATE VIEW {view} AS FROM '{sample_archive}/{view}.parquet'")
         expected = connection.sql(queries.equivalent_sql(name)).to_arrow_table()
     actual = getattr(queries, name)(spark, sample_archive).toArrow()
-    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     order = [(column, "ascending") for column in actual.column_names[:2]]
     for found, wanted in zip(actual.sort_by(order).columns, expected.sort_by(order).columns):
         assert found.to_pylist() == pytest.approx(wanted.to_pylist(), rel=1e-12)
@@ -35,7 +36,10 @@ def test_query_matches_its_sql(spark, sample_archive, name):
 
 def test_every_page_is_read_back_with_its_digest(spark, sample_archive):
     payloads = [(n, html.encode()) for n, html in table(sample_archive, "pages", "page_id", "html")]
-    expected = [(n, len(p), base64.b32encode(hashlib.sha1(p).digest()).decode()) for n, p in payloads]
+    expected = [
+        (n, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
+        for n, payload in payloads
+    ]
     found = queries.archived_pages(spark, sample_archive)
     assert rows_of(found, "page_id", "payload_bytes", "payload_digest") == expected
 

@@ -20,7 +20,7 @@ def scanned_in_order(name: str, ids: list[int]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("dtype, block_tokens", [("<u2", 1), ("<u2", 7), ("<u4", 1000)])
-def test_blocks_of_any_size_are_stitched_to_the_same_documents(spark, tmp_path, dtype, block_tokens):
+def test_blocks_of_any_size_are_stitched_alike(spark, tmp_path, dtype, block_tokens):
     files = {
         "adjacent.bin": [END, END, 5, END, END],
         "empty.bin": [],

@@ -36,7 +36,8 @@ def test_hashed_shingle_sets_overlap_like_the_true_ones(texts, width):
 @given(st.lists(st.integers(0, 4), min_size=1).map(sorted), st.integers(1, 5))
 def test_no_group_is_divided_and_no_row_lost(keys, batch_rows):
     table = pa.table({"key": keys, "text": ["x"] * len(keys)})
-    parts = [p["key"].to_pylist() for p in batches.whole_groups(table.to_batches(batch_rows), "key")]
+    groups = batches.whole_groups(table.to_batches(batch_rows), "key")
+    parts = [part["key"].to_pylist() for part in groups]
     assert all(parts) and sum(parts, []) == keys
     assert [key for part in parts for key, _ in groupby(part)] == sorted(set(keys))
 
