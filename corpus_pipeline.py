@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
-``documents`` and ``benchmark`` tables. All but the last return some of the rows of ``docs`` with all
-its columns, extra ones included. Nulls, repeats and odd texts are treated as each operator says,
-and no documents give no rows.
+``documents`` and ``benchmark`` tables. All but the last return some of the rows of ``docs`` with
+all its columns, extra ones included. Nulls, repeats and odd texts are treated as each operator
+says, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
