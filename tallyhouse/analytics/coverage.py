@@ -94,11 +94,12 @@ def _fit(cohorts: DataFrame, calendars: DataFrame, iterations: int) -> np.ndarra
     totals = _as_vector(by_place)
     index = np.ones(len(totals))
     for _ in range(iterations):
-        exposure = F.aggregate("places", F.lit(0.0), lambda summed, at: summed + _as_array(index)[at])
+        exposure = _array_sum(F.transform("places", lambda place: _as_array(index)[place]))
         levels = cohorts.select("places", ratio_or_zero("offences", exposure).alias("level"))
         present = levels.select(F.explode("places").alias("place"), "level")
         summed = _as_vector(present.groupBy("place").sum("level"))
-        earlier, index = index, np.divide(totals, summed, out=np.zeros(len(index)), where=summed != 0)
+        earlier = index
+        index = np.divide(totals, summed, out=np.zeros(len(totals)), where=summed != 0)
         if np.allclose(index, earlier, rtol=SETTLED, atol=0):
             break
     return index

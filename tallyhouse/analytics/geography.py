@@ -31,7 +31,8 @@ def hot_zones(
     rate = (F.col("total") * float(PER_INHABITANTS) / F.col("population")).alias("rate")
     rates = pin(totals.join(populations(census), [CODE, "anio"]).select(CODE, rate))
     spread = "IF(min(rate) < max(rate), stddev_pop(rate), NULL)"
-    n, mean, deviation = map(F.lit, rates.selectExpr("double(count(*))", "avg(rate)", spread).first())
+    figures = rates.selectExpr("double(count(*))", "avg(rate)", spread).first()
+    n, mean, deviation = map(F.lit, figures)
 
     borders = _both_ways(links.where("shares_border")).select("source", "target").distinct()
     borders = pin(lookup(borders, rates.toDF("target", "rate"), ["target"]))
@@ -40,7 +41,8 @@ def hot_zones(
     )
     w = F.col("neighbours") + 1
     excess = F.col("excess") + F.col("rate") - mean
-    z_score = F.when(w < n, F.try_divide(excess, deviation * F.sqrt(F.try_divide(w * (n - w), n - 1))))
+    expected_spread = deviation * F.sqrt(F.try_divide(w * (n - w), n - 1))
+    z_score = F.when(w < n, F.try_divide(excess, expected_spread))
     scored = rates.join(around, CODE, "left").fillna(0, ["neighbours", "excess"])
     scored = pin(scored.select(CODE, "rate", "neighbours", z_score.alias("z_score")))
 
@@ -71,7 +73,8 @@ def freight_routes(
     roads = _both_ways(links.where("road_km > 0")).groupBy("source", "target").min("road_km")
     counted = (F.col("anio") == year) & (F.col("tipo_delito") == offence_type)
     thefts = silver.where(counted).where("cantidad > 0").groupBy(CODE).sum("cantidad")
-    legs = lookup(roads.toDF("source", "target", "km"), thefts.toDF("target", "thefts"), ["target"], "left")
+    roads, thefts = roads.toDF("source", "target", "km"), thefts.toDF("target", "thefts")
+    legs = lookup(roads, thefts, ["target"], "left")
     legs = pin(legs.fillna(0, ["thefts"]))
     places = legs.groupBy(F.col("source").alias(CODE)).count()
     if depot is None:

@@ -46,7 +46,8 @@ def offence_rates(silver: DataFrame, census: DataFrame) -> DataFrame:
     codes = _PLACE[1:]
     totals = reported(silver, "tipo_delito", *codes).groupBy(*_SERIES, *codes).sum("cantidad")
     named = totals.toDF(*_SERIES, "state", "member", "total")
-    inhabited = lookup(named, populations(census).toDF("member", "anio", "people"), ["member", "anio"], "left")
+    people = populations(census).toDF("member", "anio", "people")
+    inhabited = lookup(named, people, ["member", "anio"], "left")
     levels = "'municipality', state, member, 'state', state, NULL, 'nation', NULL, NULL"
     # A code that occurs in two states brings its inhabitants to the nation only once.
     members = (
@@ -85,4 +86,5 @@ def _with_exact_rate(places: DataFrame) -> DataFrame:
     for _ in range(3):
         digits.append(f"({rest}) div population")
         rest = f"CAST(({rest}) % population AS DECIMAL(19, 0)) * {2**63}BD"
-    return places.withColumn("exact", F.expr(f"IF(population > 0, array({', '.join(digits)}), NULL)"))
+    quotient = F.when(F.col("population") > 0, F.array(*map(F.expr, digits)))
+    return places.withColumn("exact", quotient)

@@ -15,7 +15,7 @@ def spelling_catalog(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Spellings are one name if they differ only in case, accents, spacing or punctuation, or by the
     ``ß`` that a wrong code page makes of ``á``. The canonical form is the commonest, cleaned. A
-    spelling without any Latin letter or digit is one name only with those that it equals when clean.
+    spelling without any Latin letter or digit merges only with those that it equals when clean.
     """
     values = df.unpivot([], list(columns), "column_name", "spelling").where("spelling IS NOT NULL")
     plain = F.nullif(snake_case(F.translate("spelling", "ß", "á")), F.lit(""))

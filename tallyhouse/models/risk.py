@@ -106,9 +106,10 @@ def backtest(silver: DataFrame, year: int, weights: Weights = OFFENCE_WEIGHTS) -
     counts = counts.withColumnsRenamed({"clave_municipio_str": "cvegeo", "cantidad": MEASURE})
     outcomes = _exposures(counts.where(F.col("anio") == year + 1), weights).drop("offences")
     kinds = {"score": "{}_score", "volume": "double(offences)", "outcome": "round({}, 6)"}
-    series = [f"'{use}', '{kind}', {value.format(use)}" for use in weights for kind, value in kinds.items()]
+    series = [f"'{use}', '{kind}', {kinds[kind].format(use)}" for use in weights for kind in kinds]
     both = commercial_risk(counts, silver, year, weights).join(outcomes, "cvegeo")
-    values = both.selectExpr("cvegeo", f"stack({len(series)}, {', '.join(series)}) AS (use, kind, value)")
+    stacked = f"stack({len(series)}, {', '.join(series)}) AS (use, kind, value)"
+    values = both.selectExpr("cvegeo", stacked)
     ranked = percentile_tiers(values, "value", ["use", "kind"])
     ranks = ranked.groupBy("use", "cvegeo").pivot("kind", list(kinds)).max("percentile")
 

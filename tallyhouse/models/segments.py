@@ -70,7 +70,8 @@ def _sparse_points(profiles: DataFrame) -> DataFrame:
     shares = _shares(profiles)
     axes = running_totals(shares.select("interest").distinct(), {"axis": F.lit(1)}, ["interest"])
     entries = "sort_array(collect_list(named_struct('axis', axis - 1, 'share', share)))"
-    layout = f"'type', 0, 'size', max(axis_overall), 'indices', {entries}.axis, 'values', {entries}.share"
+    contents = f"'indices', {entries}.axis, 'values', {entries}.share"
+    layout = f"'type', 0, 'size', max(axis_overall), {contents}"
     # SQL has no constructor for sparse vectors, but the JSON reader takes their stored layout.
     text = F.expr(f"to_json(named_struct('vector', named_struct({layout})))")
     vector = F.from_json(text, table_type(vector=VectorUDT()))["vector"]

@@ -50,7 +50,8 @@ def typed_values(passages: DataFrame) -> DataFrame:
     def as_type(name: str) -> Column:
         return F.when(F.col("inferred_type") == name, text.try_cast(name))
 
-    return cells.withColumns({f"{name.lower()}_value": as_type(name) for name in TYPES}).drop("fields")
+    values = {f"{name.lower()}_value": as_type(name) for name in TYPES}
+    return cells.withColumns(values).drop("fields")
 
 
 def first_look(passages: DataFrame, first_records: int = 5) -> DataFrame:
@@ -60,4 +61,5 @@ def first_look(passages: DataFrame, first_records: int = 5) -> DataFrame:
     samples = opening.groupBy("file_id").agg(in_order.alias("records"))
     values = "transform(records, fields -> nullif(get(fields, position - 1), ''))"
     columns = inferred_columns(passages).join(samples, "file_id", "left")
-    return columns.withColumn("first_values", F.expr(f"coalesce({values}, array())")).drop("records")
+    shown = columns.withColumn("first_values", F.expr(f"coalesce({values}, array())"))
+    return shown.drop("records")

@@ -103,7 +103,7 @@ def audit_manifests(measured: DataFrame, manifests: DataFrame) -> DataFrame:
 
 
 def changed_files(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per name of a measured file, whether it was ``added``, ``removed``, ``changed`` or ``kept``."""
+    """Per name of measured files: ``added``, ``removed``, ``changed`` or ``kept``."""
     sides = {"old_bytes": old, "new_bytes": new}
     files = stack(
         side.selectExpr("raw_filename", "file_sha256", f"file_size_bytes AS {name}")

@@ -38,7 +38,8 @@ def _latest_raw(spark: SparkSession, data_dir: str, manifests: bool) -> tuple[La
     paths = restore_raw(data.raw, sidecars, lake.raw, [data.raw.resolve()])
 
     def with_archived_ids(rows: DataFrame) -> DataFrame:
-        return lookup(rows.withColumnRenamed("file_id", "path"), paths, ["path"]).select(rows.columns)
+        identified = lookup(rows.withColumnRenamed("file_id", "path"), paths, ["path"])
+        return identified.select(rows.columns)
 
     return lake, with_archived_ids
 

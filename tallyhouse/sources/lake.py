@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import SnapshotNotFound
-from tallyhouse.schema import BRONZE, EXTRA_VALUES, MONTHLY, QUARANTINE, CONTEXT_TABLES, SILVER, Origin
+from tallyhouse.schema import (
+    BRONZE,
+    CONTEXT_TABLES,
+    EXTRA_VALUES,
+    MONTHLY,
+    QUARANTINE,
+    SILVER,
+    Origin,
+)
 from tallyhouse.sources.files import Folder, empty_table
 from tallyhouse.sources.raw import RawFolder, RawTable
 from tallyhouse.sources.scratch import scratch_folder
@@ -27,7 +35,9 @@ class Lake:
         self.bronze = self.layer("bronze", BRONZE)
         self.extras = self.layer("bronze_extras", EXTRA_VALUES, beside=self.bronze, role="extras")
         self.silver = self.layer("silver", SILVER)
-        self.quarantine = self.layer("quarantine", QUARANTINE, beside=self.silver, role="quarantine")
+        self.quarantine = self.layer(
+            "quarantine", QUARANTINE, beside=self.silver, role="quarantine"
+        )
         self.monthly_store = self.layer("monthly", MONTHLY, label="table")
         self.vault = TableSetFolder(spark, self.folder("vault"))
 

@@ -219,7 +219,7 @@ class VersionedFolders(DatedFolders):
 def new_version(
     layers: Sequence[VersionedFolders], date: str, action: str = REPLACE, origin: str = ""
 ) -> Iterator[list[str]]:
-    """Give a new folder in each of these layers of one journal; publish all if the block ends well."""
+    """Give a new folder in each of these layers of one journal, and publish all on success."""
     (journal,) = {layer.journal for layer in layers}
     # A failed attempt has left a folder but no note.
     attempts = (Folder(layer.spark, layer.path(date)).entries("version=*") for layer in layers)

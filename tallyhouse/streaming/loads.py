@@ -216,4 +216,5 @@ class VaultLoad(StreamJob):
 def _key_range() -> Column:
     """One of 25,600 ranges: the year within its century, then a byte of the municipality's key."""
     year = "pmod(coalesce(try_cast(left(anio_mes, 4) AS INT), 0), 100)"
-    return F.expr(f"{year} * 256 + int(conv(left({MUNICIPALITY.hashkey}, 2), 16, 10))").alias("key_range")
+    byte = f"int(conv(left({MUNICIPALITY.hashkey}, 2), 16, 10))"
+    return F.expr(f"{year} * 256 + {byte}").alias("key_range")

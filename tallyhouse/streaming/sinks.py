@@ -61,7 +61,8 @@ class BatchRuns:
             is_sorted = sorted_by in rows.columns
             if first_batch < batch_id:
                 rows = rows.unionByName(self.read(name, first_batch))
-                return rows.sort(sorted_by, rows.columns[0]) if is_sorted else rows.hint("rebalance")
+                order = sorted_by, rows.columns[0]
+                return rows.sort(*order) if is_sorted else rows.hint("rebalance")
             return rows.sortWithinPartitions(sorted_by) if is_sorted else rows
 
         self._runs.write(batch_name(batch_id), {n: run_of(n, rows) for n, rows in tables.items()})

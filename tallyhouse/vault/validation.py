@@ -90,7 +90,8 @@ def _figures(vault: Mapping[str, DataFrame], silver: DataFrame, needed: set) ->
     tags = {home: tag for tag, home in enumerate(_OWN_KEYS)}
 
     def keys_in(table: str) -> DataFrame:
-        own = [f"{tags[home]}Y, {_OWN_KEYS[home]}, {owner}" for at, home, owner in uses if at == table]
+        held = ((home, owner) for holder, home, owner in uses if holder == table)
+        own = [f"{tags[home]}Y, {_OWN_KEYS[home]}, {owner}" for home, owner in held]
         return vault[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (home, key, owner)")
 
     keys = stack(map(keys_in, dict.fromkeys(table for table, _, _ in uses)))

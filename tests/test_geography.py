@@ -69,8 +69,10 @@ class TestRates:
 
     def test_rates_that_doubles_cannot_tell_apart_are_still_ranked(self):
         large = 2**60
-        rates = offence_rates(counts({1: large, 2: large + 1}), census((1, large + 1), (2, large + 2)))
-        found = rows_of(rates.where("level = 'municipality'"), "clave_municipio", "rate", "position")
+        people = census((1, large + 1), (2, large + 2))
+        rates = offence_rates(counts({1: large, 2: large + 1}), people)
+        places = rates.where("level = 'municipality'")
+        found = rows_of(places, "clave_municipio", "rate", "position")
         assert found == [(1, 100_000, 2), (2, 100_000, 1)]
 
 
@@ -79,7 +81,8 @@ class TestHotZones:
 
     def zones(self, offences: dict[int, int]):
         everywhere = dict.fromkeys(range(40), 1)
-        return hot_zones(counts(everywhere | offences), census(*everywhere.items()), links(*self.CHAIN))
+        people = census(*everywhere.items())
+        return hot_zones(counts(everywhere | offences), people, links(*self.CHAIN))
 
     def test_separate_clusters_along_a_chain_are_separate_zones(self):
         hot = self.zones(dict.fromkeys([5, 6, 7, 30, 31], 99)).where("zone_code IS NOT NULL")
@@ -94,7 +97,8 @@ class TestRoutes:
     def test_the_archives_routes_are_those_of_a_plain_search(self, spark, archive):
         roads = run_sql("SELECT municipio_a, municipio_b, road_km FROM municipal_links", archive)
         thefts = run_sql(
-            f"SELECT clave_municipio, sum(cantidad)::BIGINT FROM ({equivalent_sql('latest_silver')})"
+            "SELECT clave_municipio, sum(cantidad)::BIGINT"
+            f" FROM ({equivalent_sql('latest_silver')})"
             " WHERE anio = 2025 AND tipo_delito = 'Robo' AND cantidad > 0 GROUP BY 1",
             archive,
         )

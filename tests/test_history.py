@@ -82,7 +82,7 @@ def test_a_repaired_snapshot_is_merged_again(lake):
         assert rows_of(current, "cantidad") == [(count,)]
 
 
-def test_a_repair_of_an_earlier_date_survives_stops_and_corrects_every_table(spark, lake, interrupt):
+def test_repairing_an_earlier_date_survives_stops_and_corrects_every_table(spark, lake, interrupt):
     bronze = layer([bronze_row(day, enero=4) for day in (JAN, FEB)], BRONZE)
     sound = {day: [silver_row(day, mes=mes) for mes in range(2, 13)] for day in (JAN, FEB)}
     lake.silver.write(JAN, frame([silver_row(JAN, cantidad=99), *sound[JAN][1:]], SILVER))

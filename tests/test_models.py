@@ -76,11 +76,12 @@ class TestClusters:
         assert {cluster for _, cluster in found} == set(range(min(kinds, 6)))
 
     def test_groups_that_differ_only_in_their_lightest_spellings_are_told_apart(self):
+        common = [(f"b{number}", 900) for number in range(256)]
         rows = [
             monthly_row(cvegeo=f"{group}{member}", bien_juridico=name, incidencia=count)
             for group in range(6)
             for member in range(3)
-            for name, count in [*((f"b{n}", 900) for n in range(256)), (f"own{group}", 800 + member)]
+            for name, count in [*common, (f"own{group}", 800 + member)]
         ]
         found = rows_of(risk_profiles(frame(rows, MONTHLY)), "cvegeo", "cluster")
         assert len({(code[0], cluster) for code, cluster in found}) == 6
@@ -163,7 +164,8 @@ class TestCommercialRisk:
             for code, (kind, subtype) in offences.items()
             for count in (10, -1)
         ]
-        silver = silver_series([5] * 24, code=1) + silver_series([5] * 12 + [10], code=4)
+        silver = silver_series([5] * 24, 2024, code=1)
+        silver += silver_series([5] * 12 + [10], 2024, code=4)
         risk = commercial_risk(frame(monthly, MONTHLY), frame(silver, SILVER))
         columns = ["offences", "growth", "site_score", "freight_score", "tier", "confidence"]
         assert rows_of(risk, "cvegeo", *columns) == [

@@ -144,9 +144,11 @@ class TestBronze:
         assert rows_of(refused, "raw_filename", "status") == [("cut.csv", "bad_record")]
 
     def test_added_columns_are_kept_beside_bronze_until_a_rerun_has_none(self, lake):
-        put_raw(lake, "a.csv", csv_bytes([["Nota Nº", *HEADER], [], *([n, *RECORDS[0]] for n in ("x", ""))]))
+        noted = ([note, *RECORDS[0]] for note in ("x", ""))
+        put_raw(lake, "a.csv", csv_bytes([["Nota Nº", *HEADER], [], *noted]))
         load_bronze(lake)
-        extras = rows_of(lake.extras.latest(), "record_no", "position", "column_name", "value", "ano")
+        columns = "record_no", "position", "column_name", "value", "ano"
+        extras = rows_of(lake.extras.latest(), *columns)
         assert extras == [(1, 1, "nota_no", "x", 2025), (2, 1, "nota_no", None, 2025)]
         put_raw(lake, "a.csv", RELEASE)
         load_bronze(lake)
@@ -156,7 +158,7 @@ class TestBronze:
         put_raw(lake, "a.csv", RELEASE)
         put_raw(lake, "drifted.csv", csv_bytes([HEADER[1:], *RECORDS]))
         assert scan_csv_year(spark, lake.root).count() == 3
-        assert "1 raw files of 2026-01-15 were left out, such as drifted.csv (lacks ano)" in caplog.text
+        assert f"1 raw files of {DAY} were left out, such as drifted.csv (lacks ano)" in caplog.text
 
     @pytest.mark.parametrize("job", [load_bronze, load_monthly, refresh])
     def test_no_raw_release_is_an_error(self, lake, job):

@@ -43,7 +43,7 @@ class TestSnapshots:
 
     def test_snapshots_are_zstd_parquet_in_dated_folders(self, lake):
         lake.bronze.write(DAY, frame([bronze_row()], BRONZE))
-        (file,) = Path(lake.root).glob(f"bronze/registro/*/ingestion_date={DAY}/*.parquet")
+        (file,) = Path(lake.root).glob(f"bronze/registro/*/ingestion_date={DAY}/*/*.parquet")
         assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
 
     def test_a_half_written_snapshot_is_never_the_latest(self, lake, interrupt):
@@ -140,9 +140,10 @@ class TestDelimited:
         self.assert_read_like_the_csv_module(delimited.file_passages(files), contents)
 
     @pytest.mark.parametrize("block_bytes", [1, 7, 1000])
-    def test_stray_and_unclosed_quotes_read_alike_in_blocks_of_any_size(self, lake, limit, block_bytes):
+    def test_stray_and_unclosed_quotes_read_alike_in_any_blocks(self, lake, limit, block_bytes):
         dice = random.Random(block_bytes)
-        contents = {f"{n}.csv": bytes(dice.choices(b'aa,""\n\r \xf1', k=n % 60)) for n in range(150)}
+        alphabet = b'aa,""\n\r \xf1'
+        contents = {f"{n}.csv": bytes(dice.choices(alphabet, k=n % 60)) for n in range(150)}
         for name, content in contents.items():
             put_raw(lake, name, content, manifest=False)
         limit("sources.raw.BLOCK_BYTES", block_bytes)

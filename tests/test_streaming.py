@@ -161,7 +161,7 @@ def test_upserts_survive_compaction_and_readers_skip_what_it_covers(spark, tmp_p
     for batch_id in (0, 1, 2, 3, 3, 4):
         table.upsert(frame(batches[batch_id], schema), batch_id)
     assert rows_of(table.read()) == [(1, 1, 11), (2, 5, 20), (3, 1, 30)]
-    assert {file.split("/")[-2][-1] for file in table.read().inputFiles()} == {"3", "4"}
+    assert {file.split("/")[-3][-1] for file in table.read().inputFiles()} == {"3", "4"}
 
 
 def test_bronze_can_follow_the_raw_zone_and_logs_each_empty_file_once(lake, setting, limit):

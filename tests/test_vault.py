@@ -102,8 +102,18 @@ def test_the_gate_names_the_first_failure_and_refuses_an_unfinished_vault(lake,
     "query, table, damage, check",
     [
         (queries.vault_row_counts, "hub_delito", None, "hub_delito_exists"),
-        (queries.vault_referential_integrity, "hub_periodo", lambda t: t.where("mes = 1"), "hub_periodo_orphans"),
-        (queries.vault_total_reconciliation, SATELLITE, lambda t: t.replace(1, 2), f"{SATELLITE}_total"),
+        (
+            queries.vault_referential_integrity,
+            "hub_periodo",
+            lambda hub: hub.where("mes = 1"),
+            "hub_periodo_orphans",
+        ),
+        (
+            queries.vault_total_reconciliation,
+            SATELLITE,
+            lambda satellite: satellite.replace(1, 2),
+            f"{SATELLITE}_total",
+        ),
     ],
 )
 def test_the_named_checks_see_damage_to_a_lakes_stored_vault(

@@ -24,7 +24,8 @@ def held(day: str = DAY, mes: int = 1, cantidad: int | None = -1) -> dict:
 
 
 def test_cell_reconciliation(ask):
-    silver = [silver_row(mes=mes) for mes in (2, 2, *range(6, 13))] + [silver_row(mes=3, cantidad=9)]
+    silver = [silver_row(mes=mes) for mes in (2, 2, *range(6, 13))]
+    silver.append(silver_row(mes=3, cantidad=9))
     assert ask(
         "cell_reconciliation",
         *("mes", "expected_rows", "stored_rows", "expected_total", "stored_total", "problem"),
@@ -86,7 +87,8 @@ def test_vault_to_state_mart(ask):
 
 def test_vault_orphan_keys(ask):
     newest = [silver_row(tipo_delito="ROBO"), silver_row(code=2), silver_row(code=2, mes=2)]
-    found = ask("vault_orphan_keys", "hub_name", "link_rows", silver_counts=[silver_row(DEC), *newest])
+    silver = [silver_row(DEC), *newest]
+    found = ask("vault_orphan_keys", "hub_name", "link_rows", silver_counts=silver)
     assert found == [("hub_municipio", 2), ("hub_periodo", 1)]
 
 
@@ -135,7 +137,8 @@ def test_offence_hierarchy_totals(ask):
 
 
 def test_offence_specialisation(ask):
-    cells = [("a", "Robo", 3), ("a", "Fraude", 1), ("b", "Robo", 1), ("b", "Fraude", 3), ("b", "Robo", -1)]
+    cells = [("a", "Robo", 3), ("a", "Fraude", 1), ("b", "Robo", 1), ("b", "Fraude", 3)]
+    cells.append(("b", "Robo", -1))
     monthly = [monthly_row(cvegeo=c, tipo_delito=t, incidencia=n) for c, t, n in cells]
     assert ask("offence_specialisation", monthly_counts=monthly) == [
         ("a", "Fraude", 1, 25, 50, 0.5),
