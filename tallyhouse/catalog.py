@@ -2,7 +2,7 @@
 
 A named query is a public function of ``(spark, data_dir)`` in a package's ``queries`` module. Its
 SQL, if any, is ``sql/NAME.sql`` beside that module, in which ``$other`` stands for the SQL of that
-name as a subquery.
+name as a subquery. The SQL serves the tests, and is in the source tree but not installed.
 """
 
 import importlib
