@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
@@ -76,9 +76,9 @@ def train_language_model(
     named = (f"lower(trim({quoted(label)})) AS label", f"STRING({quoted(text)}) AS text")
     rows = labelled.selectExpr(*named).where(f"label NOT IN ('', '{UNDETERMINED}') AND text != ''")
     rows = rows.withColumn("draw", F.xxhash64("label", "text"))
-    nth = F.row_number().over(Window.partitionBy("label").orderBy("draw")).alias("nth")
-    drawn = rows.select("label", "draw").distinct().select("draw", nth)
-    chosen = lookup(rows, drawn.where(F.col("nth") <= texts_per_language), ["draw"], "semi")
+    # One text from each of so many lots, which needs no task to see all of a language's texts.
+    lots = rows.groupBy("label", F.pmod("draw", F.lit(texts_per_language)))
+    chosen = lookup(rows, lots.agg(F.min("draw").alias("draw")).select("draw"), ["draw"], "semi")
 
     def count(batches):
         for batch in batches:

@@ -31,7 +31,9 @@ def test_query_matches_its_sql(spark, sample_archive, name):
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     order = [(column, "ascending") for column in actual.column_names[:2]]
     for found, wanted in zip(actual.sort_by(order).columns, expected.sort_by(order).columns):
-        assert found.to_pylist() == pytest.approx(wanted.to_pylist(), rel=1e-12)
+        values = wanted.to_pylist()
+        is_exact = wanted.type != "double"
+        assert found.to_pylist() == (values if is_exact else pytest.approx(values, rel=1e-12))
 
 
 def test_every_page_is_read_back_with_its_digest(spark, sample_archive):
