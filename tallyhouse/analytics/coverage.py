@@ -3,8 +3,8 @@
 Per offence type, a reported count is modelled as the municipality's level times the period's
 index, and the two are fitted in turn (iterative proportional fitting). Municipalities that are
 present in the same periods enter that fit only through their summed total, so they are merged
-into one *cohort* first. Each round is then one parallel aggregation over the cohorts, and only
-the model, one number per type and period, passes between rounds.
+into one *cohort* first. Each iteration is then one parallel aggregation over the cohorts, and only
+the model, one number per type and period, passes between iterations.
 """
 
 import json
@@ -27,7 +27,7 @@ TYPE = "tipo_delito"
 # Types are fitted in batches of about this many periods in all, which bounds the model's size.
 BATCH_PERIODS = 200_000
 
-# Once a round changes no index by more than this share, further ones would only repeat it.
+# Once an iteration changes no index by more than this share, further ones would only repeat it.
 SETTLED = 1e-13
 
 

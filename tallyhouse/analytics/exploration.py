@@ -31,7 +31,7 @@ def overview(monthly: DataFrame) -> DataFrame:
     )
 
 
-def description(monthly: DataFrame) -> DataFrame:
+def description(monthly: DataFrame, times: str | None = None) -> DataFrame:
     """Statistics of the numeric columns, of the date in seconds, and of the positive counts."""
     variables = {
         "anio": "anio",
@@ -41,25 +41,29 @@ def description(monthly: DataFrame) -> DataFrame:
         f"{MEASURE}_positive": F.when(F.col(MEASURE) > 0, F.col(MEASURE)),
     }
     deviation = F.when(F.col("variable") != "fecha", F.col("stddev"))
-    return distribution.describe(monthly, variables).withColumn("stddev", deviation)
+    return distribution.describe(monthly, variables, times).withColumn("stddev", deviation)
 
 
 def data_quality(long: DataFrame, measure: str = MEASURE) -> DataFrame:
     """One row: null values, whole-row duplicates, and the share of counts that are zero."""
-    nulls = profile.table_profile(long).agg(
-        F.max("row_count").alias("row_count"), F.sum("null_count").alias("null_cells")
-    )
-    return side_by_side([nulls, profile.duplicate_rows(long), profile.zero_share(long, measure)])
+    null_cells = sum(map(profile.null_count, long.columns)).alias("null_cells")
+    counts = long.agg(F.count("*").alias("row_count"), null_cells, *profile.zero_figures(measure))
+    figures = side_by_side([counts, profile.duplicate_rows(long)])
+    return figures.select(*counts.columns[:2], "duplicate_rows", *counts.columns[2:])
 
 
-def positive_histogram(long: DataFrame, measure: str = MEASURE, bins: int = 100) -> DataFrame:
+def positive_histogram(
+    long: DataFrame, measure: str = MEASURE, bins: int = 100, times: str | None = None
+) -> DataFrame:
     """The distribution of the counts above zero; the many zeros would flatten it."""
-    return distribution.histogram(long.where(F.col(measure) > 0), measure, bins)
+    return distribution.histogram(long.where(F.col(measure) > 0), measure, bins, times)
 
 
-def positive_box_stats(long: DataFrame, measure: str = MEASURE) -> DataFrame:
+def positive_box_stats(
+    long: DataFrame, measure: str = MEASURE, times: str | None = None
+) -> DataFrame:
     """The box plot of the counts above zero."""
-    return distribution.box_stats(long.where(F.col(measure) > 0), measure)
+    return distribution.box_stats(long.where(F.col(measure) > 0), measure, times)
 
 
 def month_totals(monthly: DataFrame) -> DataFrame:

@@ -21,13 +21,18 @@ Analysis = Callable[[DataFrame], DataFrame]
 
 OF_ROWS: dict[str, Analysis] = {
     "data_quality": exploration.data_quality,
-    "description": exploration.description,
     "overview": exploration.overview,
-    "histogram": exploration.positive_histogram,
-    "box_stats": exploration.positive_box_stats,
     "top_municipalities": exploration.leading_municipalities,
 }
 
+# These only need to know how often each combination of VALUE_KEYS occurs.
+VALUE_KEYS = ("anio", "mes", "fecha", MEASURE)
+OF_FREQUENCIES: dict[str, Analysis] = {
+    "description": partial(exploration.description, times="count"),
+    "histogram": partial(exploration.positive_histogram, times="count"),
+    "box_stats": partial(exploration.positive_box_stats, times="count"),
+}
+
 # These only add up the measure along ROLLUP_KEYS, so they share one pass over the rows.
 ROLLUP_KEYS = ("entidad", "bien_juridico", "tipo_delito", "mes", "mes_nombre")
 OF_ROLLUP: dict[str, Analysis] = {
@@ -50,12 +55,15 @@ def analysis_reports(spark: SparkSession, folder: str) -> TableSetFolder:
 
 def write_analysis_report(monthly: DataFrame, folder: str) -> DataFrame:
     """Replace the report's Parquet tables all at once; the last, ``headlines``, is returned."""
-    rollup = pin(monthly.groupBy(*ROLLUP_KEYS).agg(F.sum(MEASURE).alias(MEASURE)))
+    spark, analyses = monthly.sparkSession, OF_FREQUENCIES | OF_ROWS | OF_ROLLUP
+    sums = monthly.groupBy(*ROLLUP_KEYS).agg(F.sum(MEASURE).alias(MEASURE))
+    reductions = (partial(pin, table) for table in (sums, monthly.groupBy(*VALUE_KEYS).count()))
+    rollup, frequencies = in_parallel(spark, reductions)
+    sources = dict.fromkeys(OF_ROLLUP, rollup) | dict.fromkeys(OF_FREQUENCIES, frequencies)
 
     def store(name: str, analysis: Analysis) -> DataFrame:
-        return write_table(analysis(monthly if name in OF_ROWS else rollup), f"{path}/{name}")
+        return write_table(analysis(sources.get(name, monthly)), f"{path}/{name}")
 
-    spark, analyses = monthly.sparkSession, OF_ROWS | OF_ROLLUP
     with new_version([analysis_reports(spark, folder)], UNDATED) as (path,):
         stored = in_parallel(spark, (partial(store, *item) for item in analyses.items()))
         return write_table(_headlines(dict(zip(analyses, stored))), f"{path}/headlines")

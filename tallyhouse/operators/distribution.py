@@ -2,6 +2,7 @@
 
 Rows are first reduced to one per distinct value, which for counts is a tiny fraction of them.
 Quantiles are then read off the cumulative frequencies, so no task ever holds a group's values.
+A table that is reduced already can name in ``times`` the column with the rows that each stands for.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,10 +23,13 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_REACH = 1.5
 
 
-def frequencies(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def frequencies(
+    df: DataFrame, value: str, by: Sequence[str] = (), times: str | None = None
+) -> DataFrame:
     """The number ``n`` of rows that hold each non-null ``value``."""
     known = df.where(F.col(value).isNotNull())
-    return known.groupBy(*by, F.col(value).alias("value")).agg(F.count("*").alias("n"))
+    rows = F.sum(times) if times else F.count("*")
+    return known.groupBy(*by, F.col(value).alias("value")).agg(rows.alias("n"))
 
 
 def quartiles(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -33,13 +37,15 @@ def quartiles(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     return _cumulative(frequencies(df, value, by), by).groupBy(*by).agg(*_quartiles())
 
 
-def describe(df: DataFrame, variables: Mapping[str, ColumnLike]) -> DataFrame:
+def describe(
+    df: DataFrame, variables: Mapping[str, ColumnLike], times: str | None = None
+) -> DataFrame:
     """One row per named expression: count, mean, sample deviation, extremes and quartiles."""
     names = list(variables)
     values = F.array(*(as_column(variable).cast("double") for variable in variables.values()))
-    long = df.select(F.posexplode(values).alias("place", "value"))
+    long = df.select(F.posexplode(values).alias("place", "value"), *filter(None, [times]))
     counted = running_totals(
-        frequencies(long, "value", ["place"]),
+        frequencies(long, "value", ["place"], times),
         {"rank": F.col("n"), "mass": F.col("n") * F.col("value")},
         ["value"],
         ["place"],
@@ -60,12 +66,12 @@ def describe(df: DataFrame, variables: Mapping[str, ColumnLike]) -> DataFrame:
     return figures.select(F.lit(names)[F.col("place")].alias("variable"), *figures.columns[1:])
 
 
-def histogram(df: DataFrame, value: str, bins: int = 100) -> DataFrame:
+def histogram(df: DataFrame, value: str, bins: int = 100, times: str | None = None) -> DataFrame:
     """The non-empty ones of equal-width bins between an integer column's extremes.
 
     A value on an edge goes to the upper bin, decided in integers; the greatest closes the last bin.
     """
-    counts = pin(frequencies(df, value))
+    counts = pin(frequencies(df, value, times=times))
     least, greatest = (bound or 0 for bound in counts.agg(F.min("value"), F.max("value")).first())
     span = greatest - least
     steps = F.call_function("div", (exact("value") - least) * bins, F.expr(f"{span or 1}BD"))
@@ -79,9 +85,9 @@ def histogram(df: DataFrame, value: str, bins: int = 100) -> DataFrame:
     )
 
 
-def box_stats(df: DataFrame, value: str) -> DataFrame:
+def box_stats(df: DataFrame, value: str, times: str | None = None) -> DataFrame:
     """One row of box-plot figures. The whiskers are the furthest values within the fences."""
-    counted = _cumulative(frequencies(df, value))
+    counted = _cumulative(frequencies(df, value, times=times))
     box = counted.agg(*_quartiles()).first()
     edges = {name: F.lit(box[name]).cast("double") for name in QUARTILES}
     outside = _outside_fences(F.col("value"), edges["q1"], edges["q3"])

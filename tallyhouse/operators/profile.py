@@ -91,13 +91,18 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 
 def zero_share(df: DataFrame, measure: str) -> DataFrame:
     """One row: how many rows have a measure of 0, how many do not, and both as percentages."""
+    return df.agg(*zero_figures(measure))
+
+
+def zero_figures(measure: str) -> list[Column]:
+    """The aggregates of ``zero_share``."""
     rows, zeros = F.count("*"), F.count_if(F.col(measure) == 0)
-    return df.agg(
+    return [
         zeros.alias("zero_rows"),
         percent(zeros, rows).alias("zero_pct"),
         (rows - zeros).alias("nonzero_rows"),
         percent(rows - zeros, rows).alias("nonzero_pct"),
-    )
+    ]
 
 
 def months_covered(df: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from tallyhouse.analytics.report import analysis_reports, write_analysis_report
 from tallyhouse.analytics.spellings import harmonize
 from tallyhouse.catalog import equivalent_sql
 from tallyhouse.schema import GRAIN, MONTHLY, OFFENCE_LEVELS, SILVER
-from tallyhouse.sources.lake import latest_silver
-from tests.compare import run_sql
+from tallyhouse.sources.lake import latest_silver, monthly_table
+from tests.compare import assert_matches_sql, run_sql
 from tests.samples import frame, monthly_row, rows_of, silver_series
 
 
@@ -49,6 +49,17 @@ def test_the_report_stores_every_table_and_a_rerun_replaces_them(spark, tmp_path
     assert len(tables) == 16 and rows_of(tables["state_ranking"]) == [(1, "Sur", 1)]
 
 
+def test_the_reports_shared_frequencies_give_the_figures_of_the_rows(
+    spark, awkward_archive, tmp_path
+):
+    write_analysis_report(monthly_table(spark, awkward_archive), str(tmp_path))
+    tables = analysis_reports(spark, str(tmp_path)).read()
+    assert_matches_sql(tables["description"], "monthly_describe", awkward_archive)
+    assert_matches_sql(tables["histogram"], "incidence_histogram", awkward_archive)
+    assert_matches_sql(tables["box_stats"], "incidence_box_stats", awkward_archive)
+    assert_matches_sql(tables["data_quality"], "monthly_data_quality", awkward_archive)
+
+
 def test_the_peak_month_counts_all_spellings_of_its_name(tmp_path):
     rows = [monthly_row(1), monthly_row(2), monthly_row(2, mes_nombre="FEBRERO")]
     assert write_analysis_report(frame(rows, MONTHLY), str(tmp_path)).first().peak_month == 2
