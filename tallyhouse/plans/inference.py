@@ -1,4 +1,4 @@
-"""Reading CSV files of unknown layout: each column's type is judged on all its values."""
+"""Reading CSV files of unknown layout: each column's type follows from all its values."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

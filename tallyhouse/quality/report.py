@@ -25,8 +25,6 @@ REPORT = table_type(
 class QualityReports(VersionedFolders, Snapshots):
     """A lake's reports. Each holds the dataset's name, the time, a summary and all its checks."""
 
-    FOREIGN_FILES = "*.json"
-
     def __init__(self, lake: Lake):
         super().__init__(lake.spark, lake.folder("reports/data_quality"))
         self.dataset_name = lake.origin.dataset_name
@@ -76,7 +74,7 @@ class QualityReports(VersionedFolders, Snapshots):
         )
 
     def _read_folders(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(REPORT).json([f"{path}/*.json" for path in paths])
+        return self.spark.read.schema(REPORT).json(paths, pathGlobFilter="*.json")
 
 
 def _as_markdown(report: Row) -> str:

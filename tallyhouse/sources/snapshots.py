@@ -179,7 +179,9 @@ class VersionedFolders(DatedFolders):
 
     def origins(self) -> dict[str, str]:
         """What each date's last write said it was made from."""
-        return {date: own[-1].origin for date, own in self.in_force().items() if own}
+        state = self.in_force()
+        noted = {date: own[-1].origin for date, own in state.items() if own}
+        return dict.fromkeys(self._foreign(state), "") | noted
 
     def written_whole(self) -> set[str]:
         """The dates that a job has written as a whole, rather than a stream batch by batch."""
