@@ -35,7 +35,8 @@ def cheapest_paths(edges: DataFrame, origin: int) -> DataFrame:
     blocks = stored(numbered.selectExpr(*edges.columns, f"(nth - 1) div {BLOCK_EDGES} AS block"))
     exits = blocks.selectExpr("source AS node", "block").distinct()
 
-    labels = edges.sparkSession.sql(f"SELECT {origin:d}L node, 0L cost, 0L tie, -1L found_in")
+    start = f"SELECT {origin:d}L AS node, 0L AS cost, 0L AS tie, -1L AS found_in"
+    labels = stored(edges.sparkSession.sql(start))
     while True:
         news = labels.join(exits, "node").where("found_in != block")
         if (seeds := stored(news.drop("found_in"))).isEmpty():
