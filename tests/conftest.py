@@ -22,7 +22,13 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "50",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     # Nothing may depend on the session's time zone, so the tests run in one with summer time.
