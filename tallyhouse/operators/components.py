@@ -4,13 +4,18 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 never adds to the number of edges and needs about log n passes even for one long chain.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import pin, stored
+from tallyhouse.sources.scratch import pin, pin_measured, stored
+
+# So many edges are solved together within a task before the passes begin.
+TASK_EDGES = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,8 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two BIGINT columns. A component's least node gets no row of its own.
     """
-    links = pin(_solve_batches(_downward(edges)))
-    while not _is_star_forest(links):
+    links, size = pin_measured(_downward(edges), F.count("*"))
+    links = pin(_solve_shares(links.coalesce(math.ceil(max(size, 1) / TASK_EDGES))))
+    while size > TASK_EDGES and not _is_star_forest(links):
         # A checkpoint would inherit the size estimates of all earlier self-joins, and their number
         # of digits grows exponentially. A written table starts from its true size.
         links = stored(_small_star(_large_star(links)))
@@ -31,21 +37,32 @@ def _downward(edges: DataFrame) -> DataFrame:
     return ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
 
 
-def _solve_batches(links: DataFrame) -> DataFrame:
-    """Solve each batch of neighbouring edges on the spot, which spares most passes a shuffle."""
+def _solve_shares(links: DataFrame) -> DataFrame:
+    """Replace each share of the edges by stars, which spares most passes."""
+    most = TASK_EDGES
+
+    def stars(share: list[pa.RecordBatch]) -> pa.RecordBatch:
+        edges = pa.concat_batches(share)
+        nodes, ends = np.unique([edges["high"], edges["low"]], return_inverse=True)
+        root = np.arange(len(nodes))
+        while not np.array_equal(*(roots := root[ends.reshape(2, -1)])):
+            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+        below = root != np.arange(len(nodes))
+        return pa.record_batch({"high": nodes[below], "low": nodes[root[below]]})
 
     def solve(batches):
+        share = []
         for batch in batches:
-            nodes, ends = np.unique([batch["high"], batch["low"]], return_inverse=True)
-            root = np.arange(len(nodes))
-            while not np.array_equal(*(roots := root[ends.reshape(2, -1)])):
-                np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-                while not np.array_equal(root, root[root]):
-                    root = root[root]
-            below = root != np.arange(len(nodes))
-            yield pa.record_batch({"high": nodes[below], "low": nodes[root[below]]})
-
-    return links.sortWithinPartitions("low").mapInArrow(solve, "high bigint, low bigint")
+            share.append(batch)
+            if sum(map(len, share)) >= most:
+                yield stars(share)
+                share = []
+        if share:
+            yield stars(share)
+
+    return links.mapInArrow(solve, "high bigint, low bigint")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

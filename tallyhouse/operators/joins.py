@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.numbers import MEBIBYTE, total
-from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.scratch import pin_measured
 
 BROADCAST_BYTES = 64 * MEBIBYTE
 
@@ -17,8 +17,8 @@ BROADCAST_BYTES = 64 * MEBIBYTE
 PARTS = 1000
 
 
-def size_in_bytes(df: DataFrame) -> int:
-    """Measure roughly what the rows take in memory; file sizes say little about that."""
+def size_in_bytes(df: DataFrame) -> Column:
+    """Aggregate: roughly what the rows take in memory; file sizes say little about that."""
 
     def width(field: T.StructField) -> str:
         name = quoted(field.name)
@@ -28,7 +28,7 @@ def size_in_bytes(df: DataFrame) -> int:
             return f"16L + 4L * coalesce(octet_length(CAST({name} AS STRING)), 0)"
         return "8L"
 
-    return df.agg(total(F.expr(" + ".join(["16L", *map(width, df.schema)])))).first()[0]
+    return total(F.expr(" + ".join(["16L", *map(width, df.schema)])))
 
 
 def lookup(
@@ -39,8 +39,8 @@ def lookup(
     The dimension is computed once and measured. If it is small it is broadcast and the facts do
     not move; otherwise both are shuffled, with the hot keys split.
     """
-    dimension = pin(dimension)
-    if size_in_bytes(dimension) <= BROADCAST_BYTES:
+    dimension, size = pin_measured(dimension, size_in_bytes(dimension))
+    if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(dimension), list(on), how)
     return salted_join(facts, dimension, on, how)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike
-from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.scratch import pin, pin_measured
 
 ONE_TASK_ROWS = 100_000
 
@@ -27,8 +27,8 @@ def running_totals(
     For each amount, column ``NAME`` is its sum up to and including the row, and ``NAME_overall``
     its sum over the row's partition. An amount of 1 numbers the rows.
     """
-    df = pin(df)
-    if df.count() <= ONE_TASK_ROWS:
+    df, rows = pin_measured(df, F.count("*"))
+    if rows <= ONE_TASK_ROWS:
         order = Window.partitionBy(*partition_by).orderBy(*order_by)
         return df.select(
             "*",

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.sources.files import Folder, write_table
@@ -35,6 +35,13 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def pin_measured(df: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
+    """``pin``, and a sum over the rows taken on the way. A retried task can only raise it."""
+    observation = Observation()
+    pinned = pin(df.observe(observation, aggregate.alias("measure")))
+    return pinned, observation.get["measure"]
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Like ``pin``, but as a Parquet table: smaller, read by column, and of known size."""
     return write_table(df, f"{scratch_folder(df.sparkSession)}/table")

@@ -103,7 +103,7 @@ class TestJoins:
 
     def test_size_counts_the_text_that_files_compress_away(self):
         table = frame([("x" * 1000, [1])] * 50, "s string, a array<int>")
-        assert joins.size_in_bytes(table) > 50_000
+        assert table.agg(joins.size_in_bytes(table)).first()[0] > 50_000
 
     def test_a_null_key_is_an_orphan_even_if_the_parent_has_one(self):
         orphans = joins.orphan_keys(values(1, 2, 2, None), values(1, 1, 3, None), ["v"])
@@ -196,9 +196,10 @@ class TestProfile:
         ]
 
 
-@pytest.mark.parametrize("batch_rows", ["2", "10000"])
-def test_components_of_a_long_chain_a_star_and_a_loop(setting, batch_rows):
-    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+@pytest.mark.parametrize("task_edges", [100, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_loop(setting, limit, task_edges):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    limit("operators.components.TASK_EDGES", task_edges)
     chain = random.Random(0).sample(range(-3000, 60), 3060)
     star = [(500, leaf) for leaf in range(100, 300)]
     edges = frame([*pairwise(chain), *star, *star, (900, 900)], "a bigint, b bigint")

@@ -54,6 +54,7 @@ def test_results_are_the_same_when_nothing_is_small(spark, awkward_archive, sett
     limit("operators.joins.BROADCAST_BYTES", 0)
     limit("operators.running.ONE_TASK_ROWS", 0)
     limit("operators.balance.LEAST_TASK_ROWS", 1)
+    limit("operators.components.TASK_EDGES", 1)
     limit("sources.raw.BLOCK_BYTES", 300)
     limit("streaming.loads.LEAST_TASK_BYTES", 1)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
