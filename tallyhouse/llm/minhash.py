@@ -7,7 +7,7 @@ import numpy as np
 
 from tallyhouse.llm.words import absorb
 
-UNIVERSE_BITS = 22
+UNIVERSE_BITS = 20
 GATHERED_ROWS = 1024
 SLAB_COLUMNS = 4096
 
@@ -53,7 +53,7 @@ def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
 
 
 def jaccard_links(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
-    """The matrix of whether two of these sets, neither empty, overlap in ``percent`` of their union."""
+    """For every two sets, whether they are not empty and overlap in ``percent`` of their union."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     elements = np.concatenate(sets)
     order = np.argsort(elements, kind="stable")
@@ -70,6 +70,7 @@ def jaccard_links(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
         slab = np.zeros((len(sets), columns[stop - 1] - first + 1), np.float32)
         slab[holders[start:stop], columns[start:stop] - first] = 1
         overlap += (slab @ slab.T).astype(np.int64)
+    np.fill_diagonal(overlap, sizes)
     return (overlap > 0) & (100 * overlap >= percent * (sizes[:, None] + sizes - overlap))
 
 

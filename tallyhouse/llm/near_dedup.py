@@ -83,10 +83,11 @@ def near_duplicate_groups(
     marked = lookup(linkable, twins.where("differ").drop("differ"), ["fingerprint"], "left")
 
     members = _bucket_members(marked.where("twin IS NULL OR twin = doc_id"))
-    wanted = members.select("doc_id").distinct()
+    seats = _home_seats(members)
+    wanted = seats.where("NOT guest").select("doc_id")
     candidates = stored(lookup(texts, wanted, ["doc_id"], "semi").distinct())
-    homes = stored(_verify(_home_seats(members), candidates, similarity))
-    bridges = _verify(_open_seats(members, homes), candidates, similarity)
+    homes = stored(_verify(seats, candidates, similarity))
+    bridges = _verify(_open_seats(stored(_open_parts(members, homes))), candidates, similarity)
 
     links = homes.union(bridges).select("node", "root").union(marked.select("doc_id", "twin"))
     components = connected_components(links).withColumnRenamed("node", "doc_id")
@@ -151,20 +152,20 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     company = F.sum("count").over(Window.partitionBy("doc_id")).alias("company")
     members = stored(lookup(entries, shared, ["bucket"]).select(*entries.columns, company))
     centres = members.groupBy("bucket").agg(F.max(F.struct("company", "doc_id")).alias("centre"))
-    return lookup(members, centres, ["bucket"])
+    return stored(lookup(members.drop("company"), centres, ["bucket"]))
 
 
-def _in_blocks(docs: DataFrame, by: str) -> DataFrame:
-    """Deal each group of documents into ``blocks`` of bounded weight, and name each ``block``."""
+def _in_blocks(rows: DataFrame, by: str) -> DataFrame:
+    """Deal each group's documents into ``blocks`` of bounded weight, and name each ``block``."""
     blocks = F.ceil(F.sum("weight") / BLOCK_BYTES).alias("blocks")
-    heavy = docs.groupBy(by).agg(blocks).where("blocks > 1")
-    sized = lookup(docs, heavy, [by], "left").fillna({"blocks": 1})
+    heavy = rows.groupBy(by).agg(blocks).where("blocks > 1")
+    sized = lookup(rows, heavy, [by], "left").fillna({"blocks": 1})
     return sized.withColumn("block", F.xxhash64(by, F.pmod(F.xxhash64("doc_id"), "blocks")))
 
 
 def _home_seats(members: DataFrame) -> DataFrame:
     """Seat every candidate in one tile, and the centre of a divided group in all of its tiles."""
-    votes = members.groupBy("doc_id", "weight", "centre").count()
+    votes = members.repartition("doc_id").groupBy("doc_id", "weight", "centre").count()
     chosen = votes.groupBy("doc_id").agg(
         F.max("weight").alias("weight"),
         F.max(F.struct("count", "centre"))["centre"]["doc_id"].alias("centre"),
@@ -176,28 +177,38 @@ def _home_seats(members: DataFrame) -> DataFrame:
     return seats.union(guests.distinct()).withColumn("node", F.col("doc_id"))
 
 
-def _open_seats(members: DataFrame, homes: DataFrame) -> DataFrame:
+def _open_parts(members: DataFrame, homes: DataFrame) -> DataFrame:
+    """The ``docs`` that each open ``bucket`` has in each ``block``, and their ``sole`` root if any.
+
+    Texts tied to the centre of a large group get blocks to themselves. Those of one such group in
+    each bucket are ``settled``: they need not meet each other, however many they are.
+    """
+    seated = lookup(members, homes.withColumnRenamed("node", "doc_id"), ["doc_id"])
+    main_root = F.max(F.when(F.col("anchored"), F.col("root"))).alias("main_root")
+    undecided = seated.groupBy("bucket").agg(_differ("tile", "root"), main_root).where("differ")
+    own_buckets = Window.partitionBy("doc_id")
+    most_central = F.max("centre").over(own_buckets)["doc_id"]
+    side = F.xxhash64(F.when(F.col("anchored"), F.col("root")).otherwise(most_central), "anchored")
+    share = F.ceil(F.col("weight") / F.count("*").over(own_buckets))
+    waiting = lookup(seated, undecided, ["bucket"]).select(
+        "bucket", "doc_id", "root", "main_root", side.alias("side"), share.alias("weight")
+    )
+    parts = _in_blocks(stored(waiting), "side").groupBy("bucket", "block")
+    return parts.agg(
+        F.expr("IF(min(root) = max(root), min(root), NULL) AS sole"),
+        F.expr("every(root <=> main_root) AS settled"),
+        F.collect_set(F.struct("doc_id", "root")).alias("docs"),
+    )
+
+
+def _open_seats(parts: DataFrame) -> DataFrame:
     """Seat the members of open buckets so that any two not known to be connected share a tile."""
-    # An id with several texts has one seat, so its rows agree.
-    seated = stored(lookup(members, homes.withColumnRenamed("node", "doc_id"), ["doc_id"]))
-    undecided = seated.groupBy("bucket").agg(_differ("tile", "root")).where("differ")
-    waiting = stored(lookup(seated, undecided.select("bucket"), ["bucket"], "semi"))
-
-    # Texts tied to the centre of a large group keep to themselves, so their blocks need not meet.
-    side = F.expr("IF(anchored, xxhash64(root, 1), xxhash64(max(centre).doc_id)) AS side")
-    sides = waiting.groupBy("doc_id", "root", "anchored").agg(F.max("weight").alias("weight"), side)
-    blocks = _in_blocks(sides, "side").select("doc_id", "block")
-    placed = lookup(waiting.select("bucket", "doc_id", "root"), blocks, ["doc_id"])
-
-    sole_root = F.expr("IF(min(root) = max(root), min(root), NULL) AS sole")
-    parts = stored(placed.groupBy("bucket", "block").agg(sole_root, F.collect_set("doc_id")))
-    here, there = parts.toDF("bucket", "block", "sole", "docs"), parts.toDF("bucket", "other", "its", "_")
-    meetings = here.join(there, "bucket").where("coalesce(sole != its, true)")
+    others = parts.toDF("bucket", "other", "other_sole", "other_settled", "other_docs")
+    needed = "(other_settled OR block <= other) AND coalesce(sole != other_sole, true)"
+    meetings = parts.where("NOT settled").join(others, "bucket").where(needed)
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    seats = meetings.select(tile, F.explode("docs").alias("doc_id")).distinct()
-    return lookup(seats, sides.select("doc_id", "root"), ["doc_id"]).selectExpr(
-        "tile", "doc_id", "BIGINT(NULL) AS anchor", "false AS guest", "root AS node"
-    )
+    seats = meetings.select(tile, F.inline(F.concat("docs", "other_docs"))).distinct()
+    return seats.selectExpr("tile", "doc_id", "BIGINT(NULL) anchor", "false guest", "root node")
 
 
 def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -224,5 +235,6 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
     filled = seats.hint("shuffle_hash").join(texts, "doc_id")
     rows = filled.selectExpr("tile", "node", "node <=> anchor AS leads", "guest", "text")
-    ordered = rows.repartition("tile").sortWithinPartitions("tile", F.desc("leads"), "node", "guest")
+    order = "tile", F.desc("leads"), "node", "guest"
+    ordered = rows.repartition("tile").sortWithinPartitions(*order)
     return ordered.mapInArrow(verify, "tile long, node long, root long, anchored boolean")
