@@ -9,16 +9,20 @@ A text's own vote is taken out again, so that it does not count twice.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, as_column, quoted
-from tallyhouse.llm.batches import per_text
+from tallyhouse.llm.batches import as_struct, per_text
 from tallyhouse.llm.language_model import LIKELIHOODS, UNDETERMINED, LanguageModel
 from tallyhouse.llm.markup import domain_of, host_of, suffix_of
 from tallyhouse.operators.joins import lookup
+from tallyhouse.schema import DOUBLE, TEXT, table_type
 from tallyhouse.sources.scratch import stored
 
 LEAST_CONFIDENCE = 0.65
@@ -50,6 +54,7 @@ COUNTRY_SUFFIXES = {
 }
 
 LEVELS = ("suffix", "domain", "host")
+VERDICT = table_type(language=TEXT, confidence=DOUBLE, text_language=TEXT)
 
 
 def identify_languages(
@@ -78,23 +83,17 @@ def identify_languages(
     places = {"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}
     scored = stored(found.select("kept", "text.*", "host", "tag").withColumns(places))
 
-    width = len(model.languages)
-    voters = scored.where("n_letters > 0").withColumnRenamed("likelihood", "votes")
-    cells = stored(_summed(voters, [*LEVELS, "tag"], width))
-    by_tagging = _summed(cells.withColumn("tagged", F.col("tag").isNotNull()), ["tagged"], width)
-    totals = {False: [0.0] * width, True: [0.0] * width} | dict(by_tagging.collect())
+    known, everyone, tagged = _with_votes(scored, len(model.languages))
 
-    hosts = _summed(cells.where("host IS NOT NULL"), LEVELS, width, "host_votes")
-    for level in ("domain", "suffix"):
-        hosts = lookup(hosts, _summed(cells, [level], width, f"{level}_votes"), [level], "left")
-    known = lookup(scored, hosts.drop("domain", "suffix"), ["host"], "left")
-    known = lookup(known, _summed(cells, ["tag"], width, "tag_votes"), ["tag"], "left")
+    def decide(rows: pa.Array) -> pa.Array:
+        return _verdicts(rows, model.languages, everyone, tagged)
 
-    corpus = [1 + plain + tagged for plain, tagged in zip(totals[False], totals[True])]
-    known = _with_prior(known, model.languages, [votes / sum(corpus) for votes in corpus])
-    context = _product(_doubted(F.col("prior"), width), _tag_chances(model.languages, totals[True]))
-    fused = known.withColumn("odds", _product(context, F.col("likelihood")))
-    return _verdicts(fused, model.languages)
+    evidence = F.struct(*known.drop("kept", "host", "domain").columns)
+    # Spark would otherwise decide again for a filter on the verdict.
+    decided = known.select("kept", F.arrow_udf(decide, VERDICT).asNondeterministic()(evidence))
+    names = (name for name in scored.select("kept.*").columns if name.lower() not in VERDICT.names)
+    kept = (F.col("kept")[name].alias(name) for name in names)
+    return decided.toDF("kept", "verdict").select(*kept, "verdict.*")
 
 
 def keep_languages(
@@ -110,14 +109,16 @@ def keep_languages(
     """The rows of ``docs``, unchanged, that are in one of ``languages`` with enough confidence.
 
     By default every trained language is wanted. Texts that are null or have no letters always go.
-    A model that knows no language can judge no other text, and lets them all stay.
+    A model that knows no language can tell no other text from foreign ones, so they all stay.
     """
     wanted = list(languages or model.languages[:-1] or model.languages)
     key = f"_key_{uuid.uuid4().hex}"
     # Rows with the same evidence get the same verdict, so a hash of that needs no id.
     evidence = [F.struct(c.isNull(), c) for c in map(_optional, (text, address, declared))]
     keyed = docs.withColumn(key, F.array(*(F.xxhash64(F.lit(n), *evidence) for n in (0, 1))))
-    verdicts = identify_languages(keyed, model, [key], text=text, address=address, declared=declared)
+    verdicts = identify_languages(
+        keyed, model, [key], text=text, address=address, declared=declared
+    )
     accepted = F.col("language").isin(wanted) & (F.col("confidence") >= least_confidence)
     rejected = verdicts.where(~accepted | (F.col("confidence") == 0)).select(key).distinct()
     return lookup(keyed, rejected, [key], "anti").drop(key)
@@ -127,73 +128,66 @@ def _optional(column: ColumnLike | None) -> Column:
     return (F.lit(None) if column is None else as_column(column)).cast("string")
 
 
-def _summed(cells: DataFrame, by: Sequence[str], width: int, name: str = "votes") -> DataFrame:
-    sums = ", ".join(f"sum(votes[{language}])" for language in range(width))
-    return cells.groupBy(*by).agg(F.expr(f"array({sums})").alias(name))
-
+def _with_votes(scored: DataFrame, width: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Add the votes of each row's tag and ``LEVELS``; also sum all votes, and all tagged ones."""
 
-def _literal(numbers: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{number!r}D' for number in numbers)})")
+    def summed(rows: DataFrame, by: Sequence[str], name: str = "votes") -> DataFrame:
+        sums = ", ".join(f"sum(votes[{language}])" for language in range(width))
+        return rows.groupBy(*by).agg(F.expr(f"array({sums})").alias(name))
 
-
-def _product(first: Column, second: Column) -> Column:
-    return F.zip_with(first, second, lambda a, b: a * b)
+    voters = scored.where("n_letters > 0").withColumnRenamed("likelihood", "votes")
+    cells = stored(summed(voters, [*LEVELS, "tag"]))
+    hosts = summed(cells.where("host IS NOT NULL"), LEVELS, "host_votes")
+    for level in ("domain", "suffix"):
+        hosts = lookup(hosts, summed(cells, [level], f"{level}_votes"), [level], "left")
+    known = lookup(scored, hosts.drop("domain", "suffix"), ["host"], "left")
+    known = lookup(known, summed(cells, ["tag"], "tag_votes"), ["tag"], "left")
+    totals = dict(summed(cells.withColumn("tag", F.col("tag").isNotNull()), ["tag"]).collect())
+    untagged, tagged = (np.array(totals.get(has_tag, [0.0] * width)) for has_tag in (False, True))
+    return known, untagged + tagged, tagged
 
 
-def _doubted(chances: Column, width: int) -> Column:
-    return F.transform(chances, lambda chance: (1 - DOUBT) * chance + DOUBT / width)
+def _verdicts(
+    rows: pa.StructArray, languages: Sequence[str], everyone: np.ndarray, tagged: np.ndarray
+) -> pa.StructArray:
+    width = len(languages)
 
+    def by_language(name: str) -> np.ndarray:
+        return rows.field(name).fill_null([0.0] * width).flatten().to_numpy().reshape(-1, width)
 
-def _by_others(votes: Column) -> Column:
-    return F.zip_with(votes, "likelihood", lambda total, own: F.greatest(total - own, F.lit(0.0)))
+    def is_among(name: str, choices: Iterable[Sequence[str]]) -> np.ndarray:
+        found = (pc.is_in(rows.field(name), pa.array(own, pa.string())) for own in choices)
+        return np.column_stack([column.to_numpy(zero_copy_only=False) for column in found])
 
+    def of_others(votes: np.ndarray) -> np.ndarray:
+        return np.maximum(votes - likelihood, 0)
 
-def _with_prior(rows: DataFrame, languages: Sequence[str], corpus: Sequence[float]) -> DataFrame:
-    """Add the ``prior``, refined level by level from the corpus down to the row's host."""
-    hinted = (
-        share * (1 - SUFFIX_TRUST)
-        + F.when(F.col("suffix").isin(*COUNTRY_SUFFIXES.get(language, ())), SUFFIX_TRUST).otherwise(0)
-        for language, share in zip(languages, corpus)
-    )
-    rows = _normalised(rows, F.array(*hinted))
+    likelihood = by_language("likelihood")
+    hinted = is_among("suffix", (COUNTRY_SUFFIXES.get(code, ()) for code in languages))
+    prior = _shares((1 - SUFFIX_TRUST) * _shares(1 + everyone) + SUFFIX_TRUST * hinted)
     for level in LEVELS:
-        votes = F.col(f"{level}_votes")
-        smoothed = F.zip_with(_by_others(votes), "prior", lambda n, p: n + PARENT_VOTES * p)
-        rows = _normalised(rows, F.coalesce(smoothed, "prior"))
-    return rows
-
-
-def _normalised(rows: DataFrame, weights: Column) -> DataFrame:
-    scaled = "aggregate(w, 0D, (sum, n) -> sum + n, sum -> transform(w, n -> n / sum))"
-    return rows.withColumn("w", weights).withColumn("prior", F.expr(scaled))
+        prior = _shares(of_others(by_language(f"{level}_votes")) + PARENT_VOTES * prior)
+
+    # How often a tagged text of each language bears this row's tag.
+    expected = np.where(is_among("tag", zip(languages)), TAG_TRUST, (1 - TAG_TRUST) / width)
+    bearing = of_others(by_language("tag_votes")) + PARENT_VOTES * expected
+    tag_chance = bearing / (of_others(tagged) + PARENT_VOTES)
+    tag_chance[rows.field("tag").is_null().to_numpy(zero_copy_only=False)] = 1
+
+    prior, tag_chance = ((1 - DOUBT) * factor + DOUBT / width for factor in (prior, tag_chance))
+    posterior = _shares(likelihood * tag_chance * prior)
+    has_letters = rows.field("n_letters").to_numpy() > 0
+
+    def likeliest(chances: np.ndarray) -> pa.Array:
+        best = np.where(has_letters, chances.argmax(axis=1), languages.index(UNDETERMINED))
+        return pa.array(languages).take(best)
+
+    return as_struct(
+        language=likeliest(posterior),
+        confidence=posterior.max(axis=1) * has_letters,
+        text_language=likeliest(likelihood),
+    )
 
 
-def _tag_chances(languages: Sequence[str], tagged: Sequence[float]) -> Column:
-    """How often a tagged text of each language bears the row's tag; all alike if it has none."""
-    width = len(languages)
-    expected = F.array(
-        *(F.when(F.col("tag") == code, TAG_TRUST).otherwise((1 - TAG_TRUST) / width) for code in languages)
-    )
-    bearing = F.zip_with(_by_others(F.col("tag_votes")), expected, lambda n, p: n + PARENT_VOTES * p)
-    shares = F.zip_with(bearing, _by_others(_literal(tagged)), lambda n, of: n / (of + PARENT_VOTES))
-    return F.coalesce(_doubted(shares, width), _literal([1.0] * width))
-
-
-def _verdicts(fused: DataFrame, languages: Sequence[str]) -> DataFrame:
-    codes, has_letters = F.array(*map(F.lit, languages)), F.col("n_letters") > 0
-
-    def likeliest(odds: str) -> Column:
-        best = codes[F.array_position(odds, F.array_max(odds)) - 1]
-        return F.when(has_letters, best).otherwise(UNDETERMINED)
-
-    share = F.expr("array_max(odds) / aggregate(odds, 0D, (sum, n) -> sum + n)")
-    results = {
-        "language": likeliest("odds"),
-        "confidence": F.when(has_letters, share).otherwise(0.0),
-        "text_language": likeliest("likelihood"),
-    }
-    kept = (name for name in fused.schema["kept"].dataType.names if name.lower() not in results)
-    return fused.select(
-        *(F.col("kept")[name].alias(name) for name in kept),
-        *(column.alias(name) for name, column in results.items()),
-    )
+def _shares(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)
