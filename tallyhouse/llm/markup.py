@@ -18,7 +18,7 @@ DOMAIN = r"(?:^|\.)([^.]+\.(?:ac|co|com|edu|gob|gov|net|org)\.[a-z]{2}|[^.]+\.[a
 
 
 def visible_text(html: Column) -> Column:
-    """The page with a space for each comment, script, style, tag and character reference."""
+    """The page with a space for each comment, script, style, tag and entity."""
     return F.regexp_replace(html, INVISIBLE, " ")
 
 
