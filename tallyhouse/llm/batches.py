@@ -1,17 +1,37 @@
 """Working through Arrow batches in bounded slices, with ragged arrays as values and offsets."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Vectorised work on text takes some twenty times the text's size in temporary arrays.
 SLICE_BYTES = 1 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 8 MiB at a time, unless its owner has chosen a size.
+
+    Every running task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "8m")
+
+
+def release_memory() -> None:
+    """Return freed memory to the system, since a Python worker outlives its tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of these lengths starts, and where the last one ends."""
@@ -72,6 +92,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column
     """The column that ``compute`` makes of a text column, slice by slice."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
 
     # Spark would otherwise run the function again for a filter on its result.

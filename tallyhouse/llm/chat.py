@@ -35,7 +35,7 @@ class Assembler:
 
     def __init__(self, shared: Broadcast, template: ChatTemplate):
         self.template, self.encoder = template, Encoder(shared)
-        self.tokenizer, _ = shared.value
+        self.tokenizer, *_ = shared.value
         self.first_id = self.tokenizer.get_vocab_size()
         self.controls = template.controls
         self.ids = {control: self.first_id + nth for nth, control in enumerate(self.controls)}

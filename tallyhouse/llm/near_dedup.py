@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.llm.batches import as_lists, equal_runs, text_slices, whole_groups
+from tallyhouse.llm.batches import as_lists, equal_runs, release_memory, text_slices, whole_groups
 from tallyhouse.llm.minhash import (
     CirculantMinHash,
     band_keys,
@@ -136,6 +136,7 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "buckets": as_lists(keys.ravel(), np.arange(len(sets) + 1) * similarity.bands),
                 }
             )
+        release_memory()
 
     weight = F.greatest(F.octet_length("text"), F.lit(LEAST_TEXT_BYTES)).cast("long")
     return texts.withColumn("weight", weight).mapInArrow(sign, SIGNED)
@@ -232,6 +233,7 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
             found = found.append_column("anchored", part["leads"].take(first))
             fresh = np.append(True, (nodes[1:] != nodes[:-1]) | (tiles[1:] != tiles[:-1]))
             yield found.filter(fresh & ~part["guest"].to_numpy(zero_copy_only=False))
+        release_memory()
 
     filled = seats.hint("shuffle_hash").join(texts, "doc_id")
     rows = filled.selectExpr("tile", "node", "node <=> anchor AS leads", "guest", "text")

@@ -12,13 +12,20 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.batches import as_binaries, offsets_of, ranges, text_slices, utf8_bytes
+from tallyhouse.llm.batches import (
+    as_binaries,
+    offsets_of,
+    ranges,
+    release_memory,
+    text_slices,
+    utf8_bytes,
+)
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 CACHE_BYTES = 6 << 20
 SLICES_TOGETHER = 8
-WORDS_PER_RUN = 128
+WORDS_PER_RUN = 32
 SPACE = ord(" ")
 
 # The ids of several texts, and each text's offset among them.
@@ -31,21 +38,35 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 
 
 def share_tokenizer(spark: SparkSession, tokenizer: Tokenizer) -> Broadcast:
-    """Send a vocabulary to the executors, with the bytes that each byte-level token stands for."""
+    """Send a vocabulary to the executors, with the bytes that each byte-level token stands for.
+
+    A Python worker keeps its copy from task to task, so the copy also holds that worker's caches.
+    """
     widths = np.zeros(tokenizer.get_vocab_size(), np.int64)
     vocabulary = tokenizer.get_vocab()
     widths[list(vocabulary.values())] = list(map(len, vocabulary))
     for token_id, added in tokenizer.get_added_tokens_decoder().items():
         widths[token_id] = len(added.content.encode())
-    return spark.sparkContext.broadcast((tokenizer, widths))
+    return spark.sparkContext.broadcast((tokenizer, widths, {}))
+
+
+class WordCache:
+    """The ids of the first ``CACHE_BYTES`` of distinct words, which include the frequent ones."""
+
+    def __init__(self):
+        self.keep(pa.array([], pa.large_binary()), np.zeros(0, "<u4"), np.zeros(1, np.int64))
+
+    def keep(self, words: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> None:
+        kept = np.searchsorted(np.cumsum(pc.binary_length(words)), CACHE_BYTES)
+        self.words, self.ids, self.offsets = words[:kept], ids[: offsets[kept]], offsets[: kept + 1]
 
 
 class Encoder:
     """One task's tokenizer, which gives the library's ids but encodes each distinct word once.
 
     A byte-level tokenizer always starts a new token at a space that is followed by a visible
-    character. Texts are cut there, and the ids of the first ``CACHE_BYTES`` of distinct words,
-    which include the frequent ones, are kept. With any other tokenizer a text is encoded whole.
+    character. Texts are cut there, and the words are looked up in a ``WordCache``. With any other
+    tokenizer a text is encoded whole.
 
     The string of a special token in a text is ordinary text, unless ``special_strings`` is set.
     """
@@ -53,11 +74,10 @@ class Encoder:
     def __init__(self, shared: Broadcast, special_strings: bool = False):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._widths = shared.value
+        self._tokenizer, self._widths, caches = shared.value
         self._tokenizer.encode_special_tokens = not special_strings
         self._opens_word = _word_openers(self._tokenizer)
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        self._cache = caches.setdefault(special_strings, WordCache())
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts, which must be valid UTF-8, and each text's offset among them."""
@@ -70,15 +90,18 @@ class Encoder:
         slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
         for parts in batched(slices, SLICES_TOGETHER):
             yield from zip(parts, self._encode_together([part["text"] for part in parts]))
+        release_memory()
 
     def _encode_together(self, slices: list[pa.Array]) -> Iterator[Encoded]:
         words, first_words = zip(*map(self._split, slices))
-        coded = pa.concat_arrays([self._words, *words]).dictionary_encode()
-        new_ids, new_offsets = self._tokenize(coded.dictionary[len(self._words) :])
-        ids = np.concatenate([self._ids, new_ids])
-        offsets = np.concatenate([self._offsets[:-1], len(self._ids) + new_offsets])
-        starts = len(self._words) + offsets_of(list(map(len, words)))
-        self._remember(coded.dictionary, ids, offsets)
+        known = self._cache
+        coded = pa.concat_arrays([known.words, *words]).dictionary_encode()
+        release_memory()
+        new_ids, new_offsets = self._tokenize(coded.dictionary[len(known.words) :])
+        ids = np.concatenate([known.ids, new_ids])
+        offsets = np.concatenate([known.offsets[:-1], len(known.ids) + new_offsets])
+        starts = len(known.words) + offsets_of(list(map(len, words)))
+        known.keep(coded.dictionary, ids, offsets)
         for (start, stop), firsts in zip(pairwise(starts), first_words):
             codes = coded.indices[start:stop].to_numpy()
             own = offsets.take(codes)
@@ -104,7 +127,7 @@ class Encoder:
         joinable[::WORDS_PER_RUN] = False
         (breaks,) = np.nonzero(~joinable)
         runs = [self._ids_of(raw[start:stop]) for start, stop in pairwise(starts[breaks].tolist())]
-        ids = np.concatenate([self._ids[:0], *runs])
+        ids = np.concatenate([np.zeros(0, "<u4"), *runs])
         offsets = np.searchsorted(offsets_of(self._widths[ids]), starts)
         offsets[breaks] = offsets_of(list(map(len, runs)))
         return ids, offsets
@@ -113,13 +136,6 @@ class Encoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoding.ids, "<u4")
 
-    def _remember(self, words: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> None:
-        kept = np.searchsorted(np.cumsum(pc.binary_length(words)), CACHE_BYTES)
-        self._words, self._offsets = words[:kept], offsets[: kept + 1]
-        self._ids = ids[: offsets[kept]]
-        # Python workers outlive their tasks, and Arrow would hold on to the freed hash table.
-        pa.default_memory_pool().release_unused()
-
 
 def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
     """Which bytes, after a space, prove that this space starts a token."""
