@@ -9,6 +9,7 @@ says, and no documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import use_small_batches
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.language_id import keep_languages
 from tallyhouse.llm.language_model import train_language_model
@@ -20,12 +21,25 @@ from tallyhouse.llm.tokens import load_tokenizer
 from tallyhouse.sources.scratch import stored
 
 
+def _make_room_for_python(spark: SparkSession) -> None:
+    """Use small batches, and have the executors give back the heap that earlier stages grew.
+
+    Python workers live outside the heap, and the JVM only shrinks that in a full collection.
+    """
+    use_small_batches(spark)
+    cores = spark.sparkContext.defaultParallelism
+    one_per_core = spark.range(cores, numPartitions=cores)
+    collected = one_per_core.selectExpr("java_method('java.lang.System', 'gc')")
+    collected.write.format("noop").mode("append").save()
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that the corpus has labels for.
 
     Texts that are null, have no letters or fit no such language go. ``lang`` stays as it is, and a
     document's own label plays no part in its verdict.
     """
+    _make_room_for_python(spark)
     model = train_language_model(corpus_table(spark, sf_dir, "documents"))
     return keep_languages(docs, model, address="source")
 
@@ -43,11 +57,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     A repeated row stays once. Rows without an id or without words all stay.
     """
+    _make_room_for_python(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat ten consecutive words of a benchmark item; null texts stay."""
+    _make_room_for_python(spark)
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -56,6 +72,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is one piece that holds only the end-of-document id.
     """
+    _make_room_for_python(spark)
     return place_pieces(cut_documents(docs, load_tokenizer(), END_OF_DOCUMENT))
 
 
