@@ -14,19 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.series import PAIR, reported
-from tallyhouse.functions.numbers import ratio_or_zero
+from tallyhouse.functions.numbers import ratio_or_zero, total
 from tallyhouse.functions.periods import month_index, month_of_index, year_of_index
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.months import fold_months, unfold_months
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.running import running_totals
-from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.scratch import pin, pin_measured
 
 TYPE = "tipo_delito"
 
 # Types are fitted in batches of about this many periods in all, which bounds the model's size.
 BATCH_PERIODS = 200_000
 
+# An iteration gives each task about this many of the cohorts' periods, or else a stored partition.
+TASK_PERIODS = 2_000_000
+
 # Once an iteration changes no index by more than this share, further ones would only repeat it.
 SETTLED = 1e-13
 
@@ -44,7 +47,7 @@ def adjusted_index(silver: DataFrame, iterations: int = 20) -> DataFrame:
     calendars = pin(numbered.selectExpr("*", *places))
     present = "transform(present, p -> int(first + array_position(period, p) - 1)) AS places"
     placed = lookup(_cohorts(years), calendars.select(TYPE, "period", "batch", "first"), [TYPE])
-    cohorts = pin(placed.selectExpr("batch", "offences", present))
+    cohorts = _in_full_tasks(placed.selectExpr("batch", "offences", present))
 
     def fitted(batch: int) -> DataFrame:
         types, members = (rows.where(F.col("batch") == batch) for rows in (calendars, cohorts))
@@ -77,6 +80,12 @@ def _cohorts(years: DataFrame) -> DataFrame:
     return municipalities.groupBy(TYPE, "present").agg(F.sum("n").alias("offences"))
 
 
+def _in_full_tasks(cohorts: DataFrame) -> DataFrame:
+    """Pin the cohorts, and merge small partitions, whose overhead every iteration would pay."""
+    pinned, periods = pin_measured(cohorts, total(F.size("places")))
+    return pinned.coalesce(1 + periods // TASK_PERIODS)
+
+
 def _calendars(years: DataFrame) -> DataFrame:
     """Per type, arrays in time order of each ``period``, its ``total`` and ``municipalities``."""
     months = unfold_months(years, ["n"])
@@ -92,11 +101,12 @@ def _fit(cohorts: DataFrame, calendars: DataFrame, iterations: int) -> np.ndarra
     """The index at each place of a batch's model."""
     by_place = calendars.selectExpr("first", "posexplode(total)").selectExpr("first + pos", "col")
     totals = _as_vector(by_place)
+    exposure = "aggregate(places, 0D, (summed, place) -> summed + index[place])"
+    level = f"coalesce(try_divide(offences, {exposure}), 0D) AS level"
     index = np.ones(len(totals))
     for _ in range(iterations):
-        exposure = _array_sum(F.transform("places", lambda place: _as_array(index)[place]))
-        levels = cohorts.select("places", ratio_or_zero("offences", exposure).alias("level"))
-        present = levels.select(F.explode("places").alias("place"), "level")
+        levels = cohorts.withColumn("index", _as_array(index)).selectExpr("places", level)
+        present = levels.selectExpr("explode(places) AS place", "level")
         summed = _as_vector(present.groupBy("place").sum("level"))
         earlier = index
         index = np.divide(totals, summed, out=np.zeros(len(totals)), where=summed != 0)
