@@ -101,19 +101,21 @@ class Assembler:
             control = self.controls[ids[mark] - self.first_id]
             following, masked = ids[mark + 1 : stop], mask[mark + 1 : stop]
             written = self._decode(following)
+            said = self.escaping.restore(written)
             chars += len(control) + len(written)
-            learnt = written if masked.all() else self._decode(following[masked])
-            trained.append(self.escaping.restore(learnt))
+            if (n_masked := np.count_nonzero(masked)) == len(masked):
+                trained.append(said)
+            elif n_masked:
+                trained.append(self.escaping.restore(self._decode(following[masked])))
             if control == self.template.other_role[0]:
-                role = self.escaping.restore(written)
+                role = said
             elif role is not None or control in self.role_opened_by:
-                speaker = self.role_opened_by.get(control, role)
-                turns.append((speaker, self.escaping.restore(written)))
+                turns.append((self.role_opened_by.get(control, role), said))
                 role = None
         return turns, "".join(trained), chars
 
     def _decode(self, ids: np.ndarray) -> str:
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False) if len(ids) else ""
 
 
 def format_chats(

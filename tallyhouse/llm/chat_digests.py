@@ -20,13 +20,23 @@ DIGESTS = {
 }
 BATCH_ROWS = 5000
 
+DIGESTS_OF_WHOLE = r"""struct(
+    BIGINT(size(turns)) AS n_turns,
+    sha2(array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), ''), 256)
+        AS turns_sha256,
+    BIGINT(char_length(trained_text)) AS loss_chars,
+    sha2(trained_text, 256) AS loss_sha256,
+    n_chars AS formatted_chars
+)"""
+
 
 def conversation_digests(parsed: DataFrame) -> DataFrame:
     """One row per conversation in the result of ``read_chats``.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_sha256``
-    and ``loss_chars`` cover the text under the mask. A digest can only be computed in order, so a
-    conversation's parts stream through one task, which holds one at a time.
+    and ``loss_chars`` cover the text under the mask. A whole conversation is digested where it is,
+    so its text is not shuffled. A digest can only be computed in order, so the parts of a divided
+    one stream through one task, which holds one at a time.
     """
     schema = pa.schema({name: arrow for name, (_, arrow) in DIGESTS.items()})
 
@@ -36,7 +46,15 @@ def conversation_digests(parsed: DataFrame) -> DataFrame:
         for rows in batched((_digests(*conversation) for conversation in parts), BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    ordered = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    reduced = parsed.selectExpr(
+        "conv_id",
+        "part",
+        "n_chars",
+        f"IF(is_whole, {DIGESTS_OF_WHOLE}, NULL) AS digests",
+        "IF(is_whole, NULL, turns) AS turns",
+        "IF(is_whole, NULL, trained_text) AS trained_text",
+    )
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return ordered.mapInArrow(digest, ", ".join(f"{n} {sql}" for n, (sql, _) in DIGESTS.items()))
 
 
@@ -44,6 +62,8 @@ def _digests(conv_id: int | None, parts: Iterable[dict]) -> dict:
     said, trained = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
+        if part["digests"]:
+            return {"conv_id": conv_id, **part["digests"]}
         for turn in part["turns"]:
             said.update(f"{turn['role']}\n{turn['text']}\n".encode())
         trained.update(part["trained_text"].encode())

@@ -5,6 +5,7 @@ import hashlib
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.chat import format_chats, read_chats
 from tallyhouse.llm.chat_digests import conversation_digests
@@ -90,6 +91,13 @@ def test_odd_conversations_are_read_back_exactly_whole_or_in_parts(tokenizer, li
     assert rows_of(conversation_digests(read_chats(formatted, tokenizer))) == expected
 
 
+def test_a_mask_over_part_of_a_turn_is_read_back_as_that_part(tokenizer):
+    formatted = format_chats(frame([(1, 0, "assistant", "one two three")], TURNS), tokenizer)
+    (word,) = tokenizer.encode(" two").ids
+    narrowed = formatted.withColumn("loss_mask", F.transform("token_ids", lambda own: own == word))
+    assert rows_of(read_chats(narrowed, tokenizer), "trained_text") == [(" two",)]
+
+
 def test_no_turns_give_no_rows(tokenizer):
     formatted = format_chats(frame([], TURNS), tokenizer)
     assert conversation_digests(read_chats(formatted, tokenizer)).isEmpty()
