@@ -5,6 +5,9 @@ import hashlib
 import io
 import json
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -188,3 +191,24 @@ def assert_scales(df: DataFrame) -> None:
 def files_in(folder: str) -> dict[Path, int]:
     """Every file below a folder with its modification time, to show that nothing was rewritten."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def shuffled_rows() -> Iterator[list[int]]:
+    """After the block, the list holds how many rows each of its stages wrote to a shuffle."""
+    context, group, counts = SparkSession.active().sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(None, map(tracker.getStageInfo, {at for job in jobs for at in job.stageIds}))
+    counts += (store.lastStageAttempt(stage.stageId).shuffleWriteRecords() for stage in stages)
+
+
+def full_years(places: int, day: str = DAY) -> list[dict]:
+    """Silver rows for all twelve months of each of so many municipalities."""
+    return [silver_row(day, mes=mes, code=code) for code in range(places) for mes in range(1, 13)]
