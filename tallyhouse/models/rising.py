@@ -5,7 +5,7 @@ logistic regression learns their weights from every past pair of consecutive yea
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from tallyhouse.functions.periods import distinct_months
 from tallyhouse.sources.scratch import pin
 
 CODE = "clave_municipio"
+FEATURES = ("trend", "surprise")
 
 # Added to the years' scatter when a trend is fitted, which flattens the trends of short histories.
 TREND_DAMPING = 5.0
@@ -29,13 +30,16 @@ def predict_rises(silver: DataFrame, year: int) -> DataFrame:
     examples = years.where((F.col("anio") < year) & F.col("rose").isNotNull())
     rises, cases = examples.agg(F.count_if("rose"), F.count("*")).first()
 
-    features = array_to_vector(F.array("trend", "surprise")).alias("features")
-    current = years.where(F.col("anio") == year).select(CODE, "level", "rose", features)
+    current = years.where(F.col("anio") == year)
     if 0 < rises < cases:
+        features = array_to_vector(F.array(*FEATURES)).alias("features")
         labelled = examples.select(features, F.col("rose").cast("double").alias("label"))
         model = LogisticRegression(regParam=1 / cases).fit(labelled)
-        chance = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(current).withColumn("score", F.round(chance, 6))
+        # ``transform`` would send the model to the tasks together with its training summary and
+        # session, and a session that has observed metrics cannot be serialized.
+        terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+        chance = 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
+        scored = current.withColumn("score", F.round(chance, 6))
     else:
         scored = current.withColumn("score", F.lit((rises + 1) / (cases + 2)))
     return scored.select(CODE, "level", "score", "rose")

@@ -12,6 +12,7 @@ from tallyhouse.models.risk import commercial_risk
 from tallyhouse.models.segments import risk_profiles
 from tallyhouse.schema import MONTHLY, SILVER
 from tallyhouse.sources.lake import latest_silver, monthly_table
+from tallyhouse.sources.scratch import pin_measured
 from tests.compare import run_sql
 from tests.samples import frame, monthly_row, rows_of, silver_series
 
@@ -146,6 +147,14 @@ class TestRises:
         real, other = (predict_rises(rows, 2024) for rows in (silver, with_another_future(silver)))
         assert rows_of(real.drop("rose")) == rows_of(other.drop("rose"))
 
+    def test_scores_in_a_session_that_has_observed_metrics(self, spark):
+        pin_measured(spark.range(1), F.count("*"))
+        rising = silver_series(list(range(48)), 2021, code=1)
+        falling = silver_series(list(range(48, 0, -1)), 2021, code=2)
+        scored = predict_rises(frame(rising + falling, SILVER), 2024)
+        (_, high), (_, low) = rows_of(scored, "clave_municipio", "score")
+        assert 0 <= low < 0.5 < high <= 1
+
     def test_without_history_the_chance_is_even(self):
         scored = predict_rises(frame(silver_series([4], 2024), SILVER), 2024)
         assert rows_of(scored) == [(1001, 4, 0.5, None)]
