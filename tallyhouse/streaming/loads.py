@@ -7,21 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MEBIBYTE, across_months
-from tallyhouse.history.vault import countable, hub_keys, linkable, new_link_rows
+from tallyhouse.history.vault import hub_keys, new_link_years
 from tallyhouse.operators.balance import balanced, tasks_to_even_out
 from tallyhouse.operators.joins import unseen
-from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.reshape import stack, where_known
 from tallyhouse.plans.bronze import admit_files, extra_values, stamp_lineage, wide_rows
 from tallyhouse.plans.silver import load_summary, to_silver
 from tallyhouse.schema import BRONZE, INT, LONG, SNAPSHOT_DATE, TEXT, table_type
 from tallyhouse.session import in_parallel, utc_clock
 from tallyhouse.sources.delimited import file_passages
 from tallyhouse.sources.lake import Lake
-from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.scratch import pin, stored_meanwhile
 from tallyhouse.sources.snapshots import SnapshotFolder, SnapshotTable
+from tallyhouse.streaming.counts import fold_batch, key_range, keyed_months, new_counts, periods_by
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.sinks import BatchRuns, append_batch, batch_name
-from tallyhouse.vault.build import earliest_audit, with_link_key
 from tallyhouse.vault.model import (
     AUDIT,
     HUBS,
@@ -29,9 +29,10 @@ from tallyhouse.vault.model import (
     LINK_KEY,
     LINKED_KEYS,
     MUNICIPALITY,
+    PERIOD,
     SATELLITE,
-    count_hashdiff,
 )
+from tallyhouse.vault.years import LINK_YEAR
 
 # Less CSV text than this is not worth a task.
 LEAST_TASK_BYTES = 4 * MEBIBYTE
@@ -159,7 +160,7 @@ class VaultLoad(StreamJob):
         LINK: table_type(
             **dict.fromkeys((LINK_KEY, *LINKED_KEYS, "anio_mes"), TEXT), **_AUDIT, key_range=INT
         ),
-        SATELLITE: table_type(**_COUNT, key_range=INT, **_AUDIT, hashdiff=TEXT),
+        SATELLITE: table_type(**_COUNT, key_range=INT, **_AUDIT, hashdiff=TEXT, year_hash=LONG),
     }
 
     def __init__(self, spark: SparkSession, root: str):
@@ -176,29 +177,34 @@ class VaultLoad(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id >= self.runs.stored_batches():
-            self.runs.append(self.unseen_rows(batch), batch_id, sorted_by="key_range")
+            with stored_meanwhile(fold_batch(batch)) as years:
+                self.runs.append(self._unseen_in(years), batch_id, sorted_by="key_range")
 
     def unseen_rows(self, batch: DataFrame) -> dict[str, DataFrame]:
         """What a batch adds to each table."""
+        return self._unseen_in(fold_batch(batch))
+
+    def _unseen_in(self, years: DataFrame) -> dict[str, DataFrame]:
         link, counts = self.table(LINK), self.table(SATELLITE)
+        linked = where_known(years, *LINK_YEAR)
         if self.runs.stored_batches():
-            places = linkable(batch).select(*MUNICIPALITY.key_columns, "anio_mes", SNAPSHOT_DATE)
-            touched = places.distinct().select("*", MUNICIPALITY.hash())
-            ranges, dates = touched.agg(*map(F.collect_set, (_key_range(), SNAPSHOT_DATE))).first()
+            touched = periods_by(linked, MUNICIPALITY.hashkey, "ingestion_date")
+            ranges, dates = touched.agg(*map(F.collect_set, (key_range(), "ingestion_date"))).head()
             within = f"key_range IN ({', '.join(map(str, ranges or [-1]))})"
             link = link.where(within)
             counts = counts.where(within).where(F.col("ingestion_date").isin(dates))
 
-        keyed = with_link_key(countable(batch)).select("*", MUNICIPALITY.hash())
-        keyed = keyed.select("*", _key_range()).withColumnRenamed(SNAPSHOT_DATE, "ingestion_date")
-        key = [*self._COUNT, "key_range"]
-        offered = keyed.groupBy(*key).agg(*earliest_audit())
-        hubs = {hub.name: hub_keys(batch, hub) for hub in HUBS}
-        return {
+        periods = periods_by(years, *AUDIT)
+        hubs = {hub.name: hub_keys(periods if hub is PERIOD else years, hub) for hub in HUBS}
+        # Where releases have the same months, their earliest lineage speaks for all.
+        offers = linked.groupBy(*LINK_YEAR, "_dozen", "_filled")
+        offered = offers.agg(*(F.min(column).alias(column) for column in AUDIT))
+        added = {
             **{name: unseen(rows, self.table(name), ["hashkey"]) for name, rows in hubs.items()},
-            LINK: new_link_rows(batch, link).select("*", _key_range()),
-            SATELLITE: unseen(offered, counts, key).select("*", count_hashdiff()),
+            LINK: keyed_months(new_link_years(offered, link)),
+            SATELLITE: new_counts(years, counts),
         }
+        return {name: rows.select(*self.SCHEMAS[name].names) for name, rows in added.items()}
 
     def result(self) -> DataFrame:
         """Each table's rows and the range of its hash keys."""
@@ -211,10 +217,3 @@ class VaultLoad(StreamJob):
             )
             for name, (key, *_) in self.SCHEMAS.items()
         )
-
-
-def _key_range() -> Column:
-    """One of 25,600 ranges: the year within its century, then a byte of the municipality's key."""
-    year = "pmod(coalesce(try_cast(left(anio_mes, 4) AS INT), 0), 100)"
-    byte = f"int(conv(left({MUNICIPALITY.hashkey}, 2), 16, 10))"
-    return F.expr(f"{year} * 256 + {byte}").alias("key_range")

@@ -54,16 +54,19 @@ class BatchRuns:
         return spark.read.schema(self._schemas[name]).parquet(*(f"{path}/{name}" for path in paths))
 
     def append(self, tables: Mapping[str, DataFrame], batch_id: int, sorted_by: str) -> None:
-        """Store the next batch. Tables with the column ``sorted_by`` can be pruned by it."""
+        """Store the next batch.
+
+        Tables with the column ``sorted_by`` should come with each partition in its order. Merging
+        keeps that order, so that readers can prune by it.
+        """
         first_batch = batch_id + 1 - self._run_length(batch_id + 1)
 
         def run_of(name: str, rows: DataFrame) -> DataFrame:
-            is_sorted = sorted_by in rows.columns
-            if first_batch < batch_id:
-                rows = rows.unionByName(self.read(name, first_batch))
-                order = sorted_by, rows.columns[0]
-                return rows.sort(*order) if is_sorted else rows.hint("rebalance")
-            return rows.sortWithinPartitions(sorted_by) if is_sorted else rows
+            if first_batch == batch_id:
+                return rows
+            rows = rows.unionByName(self.read(name, first_batch))
+            order = sorted_by, rows.columns[0]
+            return rows.sort(*order) if sorted_by in rows.columns else rows.hint("rebalance")
 
         self._runs.write(batch_name(batch_id), {n: run_of(n, rows) for n, rows in tables.items()})
 
