@@ -10,7 +10,16 @@ from tallyhouse.history.revisions import changed_cells
 from tallyhouse.history.vault import merge_hubs, merge_link, merge_satellite
 from tallyhouse.schema import BRONZE, SILVER
 from tallyhouse.sources.lake import Lake
-from tests.samples import bronze_row, files_in, frame, layer, rows_of, silver_row
+from tests.samples import (
+    bronze_row,
+    files_in,
+    frame,
+    full_years,
+    layer,
+    rows_of,
+    shuffled_rows,
+    silver_row,
+)
 
 JAN, FEB, MAR = "2026-01-01", "2026-02-01", "2026-03-01"
 
@@ -127,3 +136,12 @@ def test_names_chain_codes_together_within_a_state_only():
     rows.append(silver_row(code=1, municipio="A", clave_entidad=2))
     groups = [(1, 1, 1), (3, 3, 3), (5, 3, 3), (7, 7, 1), (8, 8, 1), (9, 3, 3)]
     assert rows_of(same_as_groups(frame(rows, SILVER))) == groups
+
+
+def test_only_replaced_versions_are_shuffled_to_be_closed(lake, limit):
+    limit("operators.joins.BROADCAST_BYTES", 0)
+    silver = layer([*full_years(50, JAN), silver_row(FEB, code=7, cantidad=2)], SILVER)
+    with shuffled_rows() as moved:
+        versions = rows_of(merge_satellite(silver, lake), "valid_from", "valid_to")
+    assert versions == [(JAN, None)] * 599 + [(JAN, FEB), (FEB, None)]
+    assert max(moved) < 200
