@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics import series
 from tallyhouse.catalog import named_queries
-from tallyhouse.history.vault import hub_keys
+from tallyhouse.history.vault import LINK_ROWS, hub_keys, new_link_rows
 from tallyhouse.operators.balance import balanced
 from tallyhouse.operators.joins import unseen
 from tallyhouse.operators.months import fold_months
 from tallyhouse.plans.silver import to_silver
-from tallyhouse.schema import YEAR_GRAIN
+from tallyhouse.schema import SILVER, YEAR_GRAIN
 from tallyhouse.sources.lake import Archive
 from tallyhouse.vault.build import build_hub, build_satellite, build_vault
 from tallyhouse.vault.model import LINK, SATELLITE, STATE
 from tallyhouse.vault.validation import check_vault
 from tests.compare import assert_matches_sql
-from tests.samples import DAY, frame, plan_of
+from tests.samples import DAY, frame, plan_of, rows_of, silver_row
 
 
 @pytest.fixture(scope="module")
@@ -124,3 +124,15 @@ def test_validation_scans_the_link_once(sample, lake):
     silver = sample.silver.latest().limit(5)
     plan = plan_of(check_vault(lake.vault.write(DAY, build_vault(silver)), silver))
     assert len(re.findall(r"FileScan parquet \[[^\]]*delito_hashkey", plan)) == len(["hub", "link"])
+
+
+def test_new_link_rows_find_their_lineage_without_an_aggregate_for_each_month(setting):
+    setting("spark.sql.debug.maxToStringFields", "100")
+    rows = [
+        silver_row(mes=mes, tipo_delito=kind, _load_datetime_utc=time, _record_source=source)
+        for mes, kind, time, source in [(1, "A", "1", "Z"), (2, "A", "1", "Z"), (1, "a", "2", "B")]
+    ]
+    added = new_link_rows(frame(rows, SILVER), frame([], LINK_ROWS))
+    lineage = rows_of(added, "anio_mes", "load_datetime_utc", "record_source")
+    assert lineage == [("2025-01", "1", "B"), ("2025-02", "1", "Z")]
+    assert plan_of(added).count("partial_min(") == 2
