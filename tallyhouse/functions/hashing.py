@@ -32,6 +32,13 @@ def hashdiff(prefix: str, *measures: ColumnLike) -> Column:
     return hash_key(prefix, *(as_column(measure).cast("string") for measure in measures))
 
 
+def packed_key(hashkey: ColumnLike) -> Column:
+    """A sound key as its 32 bytes. Any other text is padded beyond that, so that it equals none."""
+    key = as_column(hashkey)
+    sound = F.when((F.octet_length(key) == 64) & (key == F.lower(key)), F.unhex(key))
+    return F.coalesce(sound, F.concat(F.lit(bytes(33)), key.cast("binary")))
+
+
 def fingerprint(*columns: ColumnLike) -> Column:
     """A 64-bit hash for sketches in which a null counts as a value in its own place."""
     return F.xxhash64(*columns, *(as_column(column).isNull() for column in columns))

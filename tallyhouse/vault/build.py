@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.balance import LEAST_TASK_ROWS, tasks_for_loads
+from tallyhouse.operators.months import unfold_months
 from tallyhouse.operators.ranking import sort_rows
 from tallyhouse.operators.reshape import combinations
 from tallyhouse.sources.files import table_inventory
@@ -20,17 +21,17 @@ from tallyhouse.vault.model import (
     LINK,
     LINK_KEY,
     LINKED_HUBS,
+    LINKED_KEYS,
+    MUNICIPALITY,
+    PERIOD,
     SATELLITE,
+    STATE,
     Hub,
     count_hashdiff,
     link_hash,
 )
-from tallyhouse.vault.years import link_rows, linked_years
-
-# ``earliest_audit`` for each month of folded rows.
-EARLIEST_AUDIT_BY_MONTH = {
-    name: f"min(IF({{filled}}, {column}, NULL))" for column, name in AUDIT.items()
-}
+from tallyhouse.vault.recurring import with_hashdiff, with_hub_key
+from tallyhouse.vault.years import disjoint_years, linked_years, with_link_keys
 
 
 def earliest_audit() -> list[Column]:
@@ -51,7 +52,8 @@ def _hub_rows(descriptions: DataFrame, hub: Hub) -> DataFrame:
 
 def build_link(silver: DataFrame) -> DataFrame:
     """One row per municipality, offence class and period; repeats and case variants merge."""
-    return link_rows(linked_years(silver, list(AUDIT)), EARLIEST_AUDIT_BY_MONTH).drop("anio_mes")
+    years = disjoint_years(linked_years(silver, list(AUDIT)), *earliest_audit())
+    return with_link_keys(unfold_months(years, [])).select(LINK_KEY, *LINKED_KEYS, *AUDIT.values())
 
 
 def with_link_key(silver: DataFrame) -> DataFrame:
@@ -62,10 +64,14 @@ def with_link_key(silver: DataFrame) -> DataFrame:
 
 def build_satellite(silver: DataFrame) -> DataFrame:
     """One row per silver row: its count, hashdiff and lineage under its link key. No shuffle."""
-    return with_link_key(silver).select(
+    return _satellite_rows(with_link_key(silver).select("*", count_hashdiff()))
+
+
+def _satellite_rows(hashed: DataFrame) -> DataFrame:
+    return hashed.select(
         LINK_KEY,
         *(F.col(column).alias(name) for column, name in AUDIT.items()),
-        count_hashdiff(),
+        "hashdiff",
         F.col("fecha_periodo").alias("effective_from_date"),
         "cantidad",
         F.col("_source_file").alias("source_file"),
@@ -77,24 +83,32 @@ def build_satellite(silver: DataFrame) -> DataFrame:
 def build_vault(silver: DataFrame) -> dict[str, DataFrame]:
     """The six tables by name, from three scans: one for all hubs, the link's and the satellite's.
 
-    The first also counts each task's rows, so that a lopsided scan is spread before it is hashed.
+    The first also counts each task's rows, so that a lopsided scan is spread before it is hashed,
+    and each key's, so that the satellite need not hash the common hub keys again for every row.
     """
-    kept = [[*hub.columns, *AUDIT] for hub in HUBS] + [["_task"]]
-    columns = list(dict.fromkeys(name for names in kept for name in names))
+    kept = {hub: [*hub.columns, *AUDIT] for hub in LINKED_HUBS}
+    # Each grouping copies every row, so tasks go with periods and states with their places.
+    kept[PERIOD].append("_task")
+    columns = list(dict.fromkeys(name for names in kept.values() for name in names))
     tagged = silver.withColumn("_task", F.spark_partition_id())
     figures = F.grouping_id().alias("_left_out"), F.count("*").alias("load")
-    groups = pin(tagged.groupingSets(kept, *columns).agg(*figures))
+    groups = pin(tagged.groupingSets(list(kept.values()), *columns).agg(*figures))
 
     def grouped_by(names: list[str]) -> DataFrame:
         bits = "".join("0" if name in names else "1" for name in columns)
         return groups.where(F.col("_left_out") == int(bits, 2))
 
-    *descriptions, loads = map(grouped_by, kept)
+    described = {hub: grouped_by(names) for hub, names in kept.items()}
+    described[STATE] = described[MUNICIPALITY]
+    loads = described[PERIOD].groupBy("_task").agg(F.sum("load").alias("load"))
     tasks = tasks_for_loads(loads, LEAST_TASK_ROWS)
+    counts = silver.repartition(tasks) if tasks else silver
+    for hub in LINKED_HUBS:
+        counts = with_hub_key(counts, hub, described[hub])
     return {
-        **{hub.name: _hub_rows(rows, hub) for hub, rows in zip(HUBS, descriptions)},
+        **{hub.name: _hub_rows(described[hub], hub) for hub in HUBS},
         LINK: build_link(silver),
-        SATELLITE: build_satellite(silver.repartition(tasks) if tasks else silver),
+        SATELLITE: _satellite_rows(with_hashdiff(counts).select("*", link_hash())),
     }
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.hashing import packed_key
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import upper_case
 from tallyhouse.operators.joins import lookup
@@ -33,11 +34,17 @@ def state_mart(vault: Mapping[str, DataFrame]) -> DataFrame:
         labels = vault[hub.name].groupBy(hub.hashkey).agg(attribute)
         described = lookup(described, labels, [hub.hashkey])
 
-    counts = vault[SATELLITE].groupBy(LINK_KEY).agg(
-        F.count("*").alias("rows"), F.sum("cantidad").alias("cantidad")
+    # Link keys don't compress, so they are shuffled as bytes. If those could be null, the join
+    # would pack each key a second time to test it.
+    packed = F.coalesce(packed_key(LINK_KEY), F.lit(b"")).alias(LINK_KEY)
+    counts = (
+        where_known(vault[SATELLITE], LINK_KEY)
+        .withColumn(LINK_KEY, packed)
+        .groupBy(LINK_KEY)
+        .agg(F.count("*").alias("rows"), F.sum("cantidad").alias("cantidad"))
     )
     return (
-        counts.join(described.hint("merge"), LINK_KEY)
+        counts.join(described.withColumn(LINK_KEY, packed).hint("merge"), LINK_KEY)
         .groupBy("clave_entidad", "tipo_delito", "anio_mes")
         .agg(F.sum("rows").alias("satellite_rows"), total("cantidad").alias("total"))
     )

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.vault.model import PERIOD, count_hashdiff
+from tallyhouse.vault.model import PERIOD, Hub, count_hashdiff
 
+COMMON_KEYS = 200_000
 SMALL_COUNTS = 4096
 CALENDAR_YEARS = range(1970, 2100)
 
@@ -28,6 +29,13 @@ def with_period_key(rows: DataFrame) -> DataFrame:
     return _with_hash(rows, calendar, PERIOD.key_columns, PERIOD.hashkey, PERIOD.hash())
 
 
+def with_hub_key(rows: DataFrame, hub: Hub, uses: DataFrame) -> DataFrame:
+    """Add a hub's hash key. ``uses`` has its key columns, with a ``load`` of rows for each."""
+    loads = uses.groupBy(*hub.key_columns).agg(F.sum("load").alias("load"))
+    common = loads.orderBy(F.desc("load"), *hub.key_columns).limit(COMMON_KEYS)
+    return _with_hash(rows, common, hub.key_columns, hub.hashkey, hub.hash())
+
+
 def _with_hash(
     rows: DataFrame, common: DataFrame, on: Sequence[str], name: str, digest: Column
 ) -> DataFrame:

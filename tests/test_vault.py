@@ -10,10 +10,11 @@ from tallyhouse.errors import GateFailed, SnapshotNotFound
 from tallyhouse.schema import SILVER, Expectations
 from tallyhouse.sources.lake import Lake
 from tallyhouse.vault import queries
-from tallyhouse.vault.build import build_vault, load_vault
+from tallyhouse.vault.build import build_satellite, build_vault, load_vault
+from tallyhouse.vault.mart import state_mart
 from tallyhouse.vault.model import HUBS, LINK, LINK_KEY, SATELLITE
 from tallyhouse.vault.validation import check_vault, gate_vault
-from tests.samples import DAY, frame, layer, rows_of, silver_row
+from tests.samples import DAY, frame, layer, plan_of, rows_of, silver_row
 
 ROWS = [silver_row(), silver_row(mes=2), silver_row(tipo_delito="Fraude")]
 SMALL = Expectations(states=1, periods=2)
@@ -131,3 +132,18 @@ def test_the_named_checks_see_damage_to_a_lakes_stored_vault(
 def test_a_key_in_another_spelling_is_an_orphan(sound_vault):
     shouting = sound_vault[SATELLITE].withColumn(LINK_KEY, F.upper(LINK_KEY))
     assert failures(sound_vault | {SATELLITE: shouting}) == {25: 3}
+
+
+def test_the_satellite_is_the_same_whichever_keys_are_common(limit):
+    limit("vault.recurring.COMMON_KEYS", 1)
+    odd = [silver_row(anio=1900, cantidad=10**9), silver_row(code=2, modalidad=None, cantidad=None)]
+    silver = frame([*ROWS, *odd], SILVER)
+    assert rows_of(build_vault(silver)[SATELLITE]) == rows_of(build_satellite(silver))
+
+
+def test_the_mart_joins_on_packed_keys_and_still_tells_spellings_apart(sound_vault):
+    satellite = sound_vault[SATELLITE]
+    with_orphans = satellite.union(satellite.withColumn(LINK_KEY, F.upper(LINK_KEY)))
+    mart = state_mart(sound_vault | {SATELLITE: with_orphans})
+    assert rows_of(mart, "satellite_rows", "total") == [(1, 1)] * 3
+    assert plan_of(mart).count("unhex(") == 2
