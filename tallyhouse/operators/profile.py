@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.numbers import percent, total
+from tallyhouse.operators.joins import KeyFilter
 from tallyhouse.operators.months import Aggregates, aggregate_by_month
 from tallyhouse.operators.reshape import combinations, side_by_side
 
@@ -84,8 +85,15 @@ def duplicate_keys(
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
-    """One row: the whole-row copies beyond the first, so that three equal rows count 2."""
-    repeated = duplicate_keys(df, list(map(quoted, df.columns)))
+    """One row: the whole-row copies beyond the first, so that three equal rows count 2.
+
+    Equal rows have equal hashes, so only the rows whose hash recurs are held and compared whole.
+    """
+    hashable = (quoted(name) for name, kind in df.dtypes if "map<" not in kind)
+    hashed = df.withColumn("_row_hash", F.xxhash64(F.lit(0), *hashable))
+    recurring = hashed.groupBy("_row_hash").count().where("count > 1").select("_row_hash")
+    suspects = KeyFilter(recurring).candidates(hashed)
+    repeated = duplicate_keys(suspects, list(map(quoted, df.columns)))
     return repeated.agg(total(F.col("copies") - 1).alias("duplicate_rows"))
 
 

@@ -11,13 +11,13 @@ import pytest
 from tallyhouse.analytics import queries, series
 from tallyhouse.analytics.coverage import adjusted_index
 from tallyhouse.analytics.exploration import seasonality
-from tallyhouse.analytics.report import analysis_reports, write_analysis_report
+from tallyhouse.analytics.report import OF_ROWS, analysis_reports, write_analysis_report
 from tallyhouse.analytics.spellings import harmonize
 from tallyhouse.catalog import equivalent_sql
 from tallyhouse.schema import GRAIN, MONTHLY, OFFENCE_LEVELS, SILVER
 from tallyhouse.sources.lake import latest_silver, monthly_table
 from tests.compare import assert_matches_sql, run_sql
-from tests.samples import frame, monthly_row, rows_of, silver_series
+from tests.samples import frame, monthly_row, plan_of, rows_of, silver_series
 
 
 @pytest.mark.parametrize(
@@ -175,3 +175,11 @@ class TestEstimates:
                 assert (counts < value).sum() <= (share + 0.005) * n + 1
                 assert (counts <= value).sum() >= (share - 0.005) * n - 1
         assert not groups
+
+
+def test_the_report_groups_whole_rows_only_where_their_hash_recurs():
+    rows = [monthly_row(incidencia=count) for count in (1, 1, 1, 2, 3)]
+    quality = OF_ROWS["data_quality"](frame(rows, MONTHLY))
+    assert rows_of(quality, "row_count", "duplicate_rows") == [(5, 2)]
+    plan = plan_of(quality)
+    assert plan.rindex("HashAggregate(keys=[anio") < plan.rindex("BroadcastHashJoin")
