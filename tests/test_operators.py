@@ -235,3 +235,11 @@ class TestNeighbours:
         found = self.search(np.eye(3), 5, block_items=1)
         assert found[:, :, 2].tolist() == [[1, 2], [0, 2], [0, 1]]
         assert not found[:, :, 3].any()
+
+
+def test_rows_that_only_share_a_hash_are_no_duplicates():
+    table = frame([(1, None), (None, 1), (None, None), (None, None)], "a int, b int")
+    assert table.select(F.xxhash64("a", "b")).distinct().count() == 2
+    duplicates = profile.duplicate_rows(table)
+    assert rows_of(duplicates) == [(1,)]
+    assert "BroadcastHashJoin" in plan_of(duplicates)
