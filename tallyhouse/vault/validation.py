@@ -3,9 +3,10 @@
 import re
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.hashing import packed_key
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.joins import key_audit, orphan_keys
 from tallyhouse.operators.profile import null_count
@@ -81,7 +82,7 @@ def _assertions(
 
 
 def _figures(vault: Mapping[str, DataFrame], silver: DataFrame, needed: set) -> DataFrame:
-    """One row with the figures that are ``needed``. All share one scan and shuffle of keys."""
+    """One row with the figures that are ``needed``. Each column of keys is read once."""
     pointing_to = {LINK: SATELLITE, **{hub.name: LINK for hub in LINKED_HUBS}}
     uses = [(name, name, True) for name in _OWN_KEYS]
     for home, table in pointing_to.items():
@@ -89,13 +90,20 @@ def _figures(vault: Mapping[str, DataFrame], silver: DataFrame, needed: set) ->
             uses.append((table, home, False))
     tags = {home: tag for tag, home in enumerate(_OWN_KEYS)}
 
-    def keys_in(table: str) -> DataFrame:
-        held = ((home, owner) for holder, home, owner in uses if holder == table)
+    def keys_in(table: str, homes: set[str]) -> DataFrame:
+        held = ((home, owner) for holder, home, owner in uses if holder == table and home in homes)
         own = [f"{tags[home]}Y, {_OWN_KEYS[home]}, {owner}" for home, owner in held]
         return vault[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (home, key, owner)")
 
-    keys = stack(map(keys_in, dict.fromkeys(table for table, _, _ in uses)))
-    of_keys = key_audit(keys.withColumn("key", _packed(F.col("key"))), ["home"]).selectExpr(
+    def keys_of(homes: set[str]) -> DataFrame:
+        holders = dict.fromkeys(table for table, home, _ in uses if home in homes)
+        return stack(keys_in(table, homes) for table in holders)
+
+    # Hub keys recur, and are counted down to a few before they move. Link keys are nearly all
+    # different, so only they are worth packing.
+    link_keys = keys_of({LINK}).withColumn("key", packed_key("key"))
+    kinds = keys_of({hub.name for hub in HUBS}), link_keys
+    of_keys = stack(key_audit(keys, ["home"]) for keys in kinds).selectExpr(
         *(
             f"coalesce(max(IF(home = {tag}, {figure}, NULL)), 0) AS {name}_{figure}"
             for name, tag in tags.items()
@@ -114,12 +122,6 @@ def _figures(vault: Mapping[str, DataFrame], silver: DataFrame, needed: set) ->
     return side_by_side([part for part in parts if needed & set(part.columns)] or [of_silver])
 
 
-def _packed(key: Column) -> Column:
-    """A sound key as its 32 bytes. Any other text is padded beyond that, so that it equals none."""
-    sound = F.when((F.octet_length(key) == 64) & (key == F.lower(key)), F.unhex(key))
-    return F.coalesce(sound, F.concat(F.lit(bytes(33)), key.cast("binary")))
-
-
 def vault_results(lake: Lake) -> SnapshotFolder:
     """Where the results of the vault gate are kept."""
     return lake.layer("reports/vault_validation", ASSERTIONS)
