@@ -16,10 +16,11 @@ from tallyhouse.quality.gates import (
     gate_silver,
     suite_checks,
 )
+from tallyhouse.quality.reconciliation import resolutions
 from tallyhouse.quality.report import QualityReports
 from tallyhouse.schema import BRONZE, QUARANTINE, SILVER, Expectations
 from tests.compare import run_sql
-from tests.samples import CLOCK, DAY, bronze_row, frame, rows_of, silver_row
+from tests.samples import CLOCK, DAY, bronze_row, frame, plan_of, rows_of, silver_row
 
 ONE_TOWN = Expectations(states=1, min_municipalities=1)
 YEAR = [silver_row(mes=month) for month in range(1, 13)]
@@ -159,3 +160,15 @@ class TestGates:
 
         gate_quality(lake, lake, expected=ONE_TOWN)
         assert stored_report()["summary"]["status"] == "PASS"
+
+
+def test_resolutions_order_the_releases_before_they_unfold_the_months():
+    held = [silver_row(day, mes=mes) for day, mes in [("2", 1), ("4", 1), ("4", 2)]]
+    reported = [silver_row(day, mes=mes, cantidad=int(day)) for day in "12334" for mes in (1, 2, 3)]
+    cells = resolutions(frame(held, QUARANTINE), frame(reported, SILVER))
+    assert rows_of(cells, "mes", *cells.columns[-4:]) == [
+        (1, "2", 2, "3", 6),
+        (2, "4", 1, None, None),
+    ]
+    after_unfolding, _ = plan_of(cells).split("Generate explode")
+    assert "Window" not in after_unfolding
