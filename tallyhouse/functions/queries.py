@@ -8,7 +8,7 @@ from tallyhouse.schema import MUNICIPALITY_CODE_WIDTH, STATE_CODE_WIDTH, TEXT, W
 from tallyhouse.sources.delimited import headers
 from tallyhouse.sources.lake import latest_silver, monthly_table, open_layers
 from tallyhouse.vault import model
-from tallyhouse.vault.build import with_link_key
+from tallyhouse.vault.years import spelled_link_keys
 
 
 def _values(df: DataFrame, *columns: str) -> DataFrame:
@@ -86,8 +86,7 @@ def hash_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_link_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map business keys to link keys, for tracing a satellite row back to its cell."""
-    keys = [column for hub in model.LINKED_HUBS for column in hub.key_columns]
-    return with_link_key(_values(latest_silver(spark, data_dir), *keys))
+    return spelled_link_keys(latest_silver(spark, data_dir))
 
 
 def hashdiff(spark: SparkSession, data_dir: str) -> DataFrame:

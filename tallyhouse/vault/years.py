@@ -70,3 +70,11 @@ def with_link_keys(months: DataFrame) -> DataFrame:
 def with_periods(months: DataFrame) -> DataFrame:
     """Give the unfolded months of ``fold_periods`` their ``anio_mes`` back."""
     return months.selectExpr("*", "concat(_year, coalesce(lpad(mes, 2, '0'), '')) AS anio_mes")
+
+
+def spelled_link_keys(silver: DataFrame) -> DataFrame:
+    """Each spelling of a link's business keys, with its ``occurrences`` and its link key."""
+    spelling = [*MUNICIPALITY.key_columns, *OFFENCE.key_columns]
+    years = fold_periods(silver, spelling, {"occurrences": ("count", F.lit(1))})
+    months = unfold_months(years.select("*", MUNICIPALITY.hash(), OFFENCE.hash()), ["occurrences"])
+    return with_link_keys(months).select(*spelling, "anio_mes", "occurrences", LINK_KEY)

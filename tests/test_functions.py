@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import hashing, numbers, periods, text
+from tallyhouse.functions import hashing, numbers, periods, queries, text
 from tallyhouse.functions.columns import text_literal
-from tests.samples import frame
+from tests.awkward import write_archive
+from tests.compare import assert_matches_sql
+from tests.samples import frame, full_years, shuffled_rows, silver_row
 
 latin1 = st.text(st.characters(max_codepoint=0xFF), max_size=12)
 few_examples = settings(max_examples=5)
@@ -120,3 +122,11 @@ def test_fingerprints_tell_where_the_null_is():
 def test_text_literals_survive_the_sql_parser(spark):
     awkward = "it's \\ a\n`name`"
     assert spark.sql(f"SELECT {text_literal(awkward)}").first()[0] == awkward
+
+
+def test_link_keys_are_listed_without_shuffling_monthly_rows(spark, tmp_path):
+    odd = [silver_row(anio_mes=period) for period in ("1900-01", "2025-13", "07", "", None, None)]
+    archive = write_archive(tmp_path, {"silver_counts": full_years(50) + odd})
+    with shuffled_rows() as moved:
+        assert_matches_sql(queries.hash_link_key(spark, archive), "hash_link_key", archive)
+    assert max(moved) < 200
