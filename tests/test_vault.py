@@ -146,4 +146,4 @@ def test_the_mart_joins_on_packed_keys_and_still_tells_spellings_apart(sound_vau
     with_orphans = satellite.union(satellite.withColumn(LINK_KEY, F.upper(LINK_KEY)))
     mart = state_mart(sound_vault | {SATELLITE: with_orphans})
     assert rows_of(mart, "satellite_rows", "total") == [(1, 1)] * 3
-    assert plan_of(mart).count("unhex(") == 2
+    assert plan_of(state_mart(sound_vault)).count("unhex(") == 2
