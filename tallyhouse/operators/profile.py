@@ -1,7 +1,9 @@
 """Exact profiles of a table: nulls, distinct values, duplicates and zeros."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,14 @@ from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.numbers import percent, total
 from tallyhouse.operators.joins import KeyFilter
 from tallyhouse.operators.months import Aggregates, aggregate_by_month
-from tallyhouse.operators.reshape import combinations, side_by_side
+from tallyhouse.operators.reshape import combinations, side_by_side, stack
+from tallyhouse.sources.scratch import pin
+
+# About the most rows that one task groups in the search for duplicates.
+TASK_ROWS = 1_000_000
+
+# A row with more copies than this is counted where they lie, since they would crowd one task.
+MOST_MOVED_COPIES = 10_000
 
 
 def null_count(column: str) -> Column:
@@ -88,15 +97,45 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     """One row: the whole-row copies beyond the first, so that three equal rows count 2.
 
     Equal rows have equal hashes, so only the rows whose hash recurs are held and compared whole.
+    Spark sizes tasks by compressed bytes, which can stand for any number of rows. So hashes and
+    rows are dealt out by their number before they are grouped, ``TASK_ROWS`` to a task.
     """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(df.count() / TASK_ROWS))
     hashable = (quoted(name) for name, kind in df.dtypes if "map<" not in kind)
     hashed = df.withColumn("_row_hash", F.xxhash64(F.lit(0), *hashable))
-    recurring = hashed.groupBy("_row_hash").count().where("count > 1").select("_row_hash")
-    suspects = KeyFilter(recurring).candidates(hashed)
-    repeated = duplicate_keys(suspects, list(map(quoted, df.columns)))
+    recurring = pin(_hash_counts(hashed, tasks).where("copies > 1"))
+    suspects = KeyFilter(recurring.select("_row_hash")).candidates(hashed)
+
+    crowding = recurring.where(F.col("copies") > MOST_MOVED_COPIES).select("_row_hash")
+    if crowding.isEmpty():
+        parts = [suspects.repartition(tasks, "_row_hash")]
+    else:
+        common, rare = KeyFilter(crowding).split(suspects)
+        parts = [common, rare.repartition(tasks, "_row_hash")]
+
+    # With the hash among the keys, the rows that were dealt out need no second shuffle.
+    keys = [*map(quoted, df.columns), "_row_hash"]
+    repeated = stack([duplicate_keys(part, keys).select("copies") for part in parts])
     return repeated.agg(total(F.col("copies") - 1).alias("duplicate_rows"))
 
 
+def _hash_counts(hashed: DataFrame, tasks: int) -> DataFrame:
+    """The ``copies`` of each ``_row_hash``, spread evenly over so many ``tasks``.
+
+    A plain grouping would hold all hashes of a scan task. Counting a batch at a time holds only
+    that batch, and still keeps the copies of a common row from all moving to one task.
+    """
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(batch[0].value_counts().flatten(), ["_row_hash", "copies"])
+
+    counts = hashed.select("_row_hash").mapInArrow(count_batches, "_row_hash long, copies long")
+    dealt = counts.repartition(tasks, "_row_hash")
+    return dealt.groupBy("_row_hash").agg(F.sum("copies").alias("copies"))
+
+
 def zero_share(df: DataFrame, measure: str) -> DataFrame:
     """One row: how many rows have a measure of 0, how many do not, and both as percentages."""
     return df.agg(*zero_figures(measure))
